@@ -1,4 +1,4 @@
-"""Rounding and averaging whose results do not depend on how the rows are partitioned."""
+"""Rounding, averaging and hashing whose results do not depend on how the rows are partitioned."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def row_hash(*columns: str, seed: int = 0) -> Column:
+    """A 64-bit hash that tells ('a', null) from (null, 'a'), which Spark's hashes alone do not."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
 def price_mean(price: Column, copies: Column, skip_nulls: bool = False) -> Column:
     """Aggregate: round each price to 6 decimals, average exactly, and round half up to 2 decimals.
 

@@ -20,9 +20,10 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number, such as a model year. White space around it is ignored."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+def parse_year(text: Column) -> Column:
+    """A model year as a decimal number, ignoring white space around it. Plain years skip the pattern."""
+    plain = F.when(F.octet_length(text) == 4, text.try_cast("int"))
+    return F.coalesce(plain, F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
 
 
 def parse_mileage(text: Column) -> Column:
@@ -39,11 +40,3 @@ def parse_date(text: Column) -> Column:
 def loose_label(text: Column) -> Column:
     """A label without spaces and with ASCII letters in lower case; other scripts stay as they are."""
     return F.translate(text, string.ascii_uppercase + " ", string.ascii_lowercase)
-
-
-def row_text(*columns: str) -> Column:
-    """The columns as one text that differs whenever a value does.
-
-    Hash this rather than the columns: Spark's hashes skip nulls, so ('a', null) meets (null, 'a').
-    """
-    return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})

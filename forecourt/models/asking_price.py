@@ -22,6 +22,8 @@ _LAYERS = (
     Layer("trim", ("id_che300",), prior_rows=10, max_residual=0.2),
 )
 _DESCRIPTION = ["series", "province", "car_platform", "color", "id_che300", "update_time", "user_years", "mile"]
+# A level that no listing has, and that therefore shifts nothing.
+_NO_PARTICULAR = "(no particular)"
 _EXTENT_DDL = "first_month date, last_month date"
 _MARGINS_DDL = "below double, above double"
 
@@ -71,21 +73,20 @@ class AskingPriceModel:
         self, requests: DataFrame, catalog: DataFrame, auction_factor: float = AUCTION_FACTOR
     ) -> DataFrame:
         """Act as a price model: price each request in every known province, for no particular site or colour."""
-        provinces = self._layers.levels(requests.sparkSession, "setting", "province")
-        provinces = provinces.selectExpr("level AS province").dropna()
-        placed = in_every_province(describe_trims(requests, catalog), provinces, F.isnotnull("series"))
-        as_listings = placed.withColumns(
+        as_listings = describe_trims(requests, catalog).withColumns(
             {
                 "id_che300": F.col("select_model_id"),
                 "update_time": F.col("select_partition_month"),
                 "user_years": request_age(),
                 "mile": F.col("select_mile"),
-                "car_platform": F.lit("any site"),
-                "color": F.lit("any colour"),
+                **dict.fromkeys(["province", "car_platform", "color"], F.lit(_NO_PARTICULAR)),
             }
         )
-        retention = F.when(F.isnotnull("province"), F.exp("score"))
-        return self._score(as_listings).select(*requests.columns, *price_columns(retention, auction_factor))
+        levels = self._layers.levels(requests.sparkSession, "setting", "province")
+        provinces = levels.selectExpr("level AS province", "shift").dropna()
+        placed = in_every_province(self._score(as_listings).drop("province"), provinces, F.isnotnull("series"))
+        retention = F.exp(F.col("score") + F.col("shift"))
+        return placed.select(*requests.columns, *price_columns(retention, auction_factor))
 
     @property
     def _layers(self) -> LayeredModel:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_of, epoch_micros
@@ -15,22 +15,27 @@ RELISTING_GAP = timedelta(hours=720)
 def price_periods(clean: DataFrame) -> DataFrame:
     """Each ad's history as periods of constant price. At any one time its lowest price counts.
 
-    No window spans all sightings of an ad. Periods are found within each day first. Only a day's
-    first and last period can depend on other days, so only those meet in the ad's own window.
+    No window spans all sightings of an ad. Periods are found within each day first. Only three of
+    them concern other days and meet in the ad's own window: the last, the first, and the second,
+    which takes its place if the first merely continues an earlier price.
     """
     prices = clean.groupBy(*AD, F.col("update_time").alias("valid_from")).agg(F.min("quotes").alias("quotes"))
     unlinked = prices.selectExpr(
         "*", "CAST(NULL AS timestamp_ntz) AS valid_to", "CAST(NULL AS double) AS previous_quotes"
     )
     daily = _link_periods(unlinked.withColumn("stretch", day_of("valid_from")))
-    is_inner = F.col("valid_to").isNotNull() & F.col("previous_quotes").isNotNull()
+    is_inner = (F.row_number().over(_stretch_in_order()) > 2) & F.col("valid_to").isNotNull()
     periods = _link_periods(daily.withColumn("stretch", F.when(is_inner, F.col("stretch"))))
     return periods.select(*AD, "valid_from", "valid_to", "quotes", "previous_quotes")
 
 
+def _stretch_in_order() -> WindowSpec:
+    return Window.partitionBy(*AD, "stretch").orderBy("valid_from")
+
+
 def _link_periods(periods: DataFrame) -> DataFrame:
     """Within each stretch of an ad, drop periods that only repeat a price, and fill in unknown neighbours."""
-    in_order = Window.partitionBy(*AD, "stretch").orderBy("valid_from")
+    in_order = _stretch_in_order()
     return (
         periods.withColumn("previous_quotes", F.coalesce("previous_quotes", F.lag("quotes").over(in_order)))
         .where("quotes IS DISTINCT FROM previous_quotes")

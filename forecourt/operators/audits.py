@@ -50,7 +50,7 @@ def _cars_per_type(inventory: DataFrame) -> DataFrame:
 def unmapped_projects(inventory: DataFrame, config: DataFrame) -> DataFrame:
     """The projects that have cars but no configuration, once per name that they go by."""
     projects = inventory.dropna(subset="belong_project").select("belong_project", "project_name").distinct()
-    return projects.join(config.select("belong_project").distinct(), "belong_project", "left_anti")
+    return projects.join(size_checked(config.select("belong_project").distinct()), "belong_project", "left_anti")
 
 
 def config_conflicts(inventory: DataFrame, config: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def config_suggestions(inventory: DataFrame, config: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col(COPIES), "id_che300"))["id_che300"].alias("suggested_trim"),
         F.max(COPIES).alias("votes"),
     )
-    return unconfigured.join(favourites, label == F.col("label"), "left").drop("label").fillna({"votes": 0})
+    suggested = unconfigured.join(size_checked(favourites), label == F.col("label"), "left")
+    return suggested.drop("label").fillna({"votes": 0})
 
 
 def ledger_reconciliation(inventory: DataFrame, financials: DataFrame) -> DataFrame:

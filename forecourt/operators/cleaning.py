@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_time, next_month
 from forecourt.functions.numbers import round_half_up
-from forecourt.functions.text import parse_number
+from forecourt.functions.text import parse_year
 from forecourt.schemas import LISTINGS
 
 CLEAN_COLUMNS = [*LISTINGS.columns, "quotes_p"]
@@ -32,7 +32,7 @@ class CleaningRules:
 
     def conditions(self, run_date: date) -> dict[str, Column]:
         """Each rule's condition, in the order in which failures are blamed. Null means failed."""
-        years_after_model = F.year("regdate") - parse_number(F.col("model_year"))
+        years_after_model = F.year("regdate") - parse_year(F.col("model_year"))
         return {
             "retention": _strictly_between("quotes_p", *self.retention),
             "age": _strictly_between("user_years", *self.age),

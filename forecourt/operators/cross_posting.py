@@ -99,11 +99,11 @@ def _sparse_links(ads: DataFrame, reach: dict[str, float]) -> DataFrame:
     )
     sweeps = ads.join(materialize(_facing_patches(ads)), _PATCH).select("node", F.inline(F.array(offer, seeker)))
 
-    targets = []
     for along, across in (("mile", "time"), ("time", "mile")):
         passed = Window.partitionBy("seeking", "offering").orderBy(along, "seeks")
         offered = F.when(~F.col("seeks"), F.struct(across, along, "node"))
         nearest = F.min(offered).over(passed.rowsBetween(Window.unboundedPreceding, 0))
-        targets.append(F.when(F.col("seeks") & (nearest[across] <= F.col(across)), nearest["node"]))
-    found = sweeps.select(F.col("node").alias("source"), F.array(*targets).alias("targets"))
-    return found.select("source", F.explode(F.array_distinct("targets")).alias("target")).dropna()
+        sweeps = sweeps.withColumn(f"nearest_{across}", nearest)
+    targets = (F.when(F.col(f"nearest_{axis}.{axis}") <= F.col(axis), F.col(f"nearest_{axis}.node")) for axis in reach)
+    target = F.explode(F.array_distinct(F.array(*targets))).alias("target")
+    return sweeps.where("seeks").select(F.col("node").alias("source"), target).dropna()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import parse_number, row_text
+from forecourt.functions.numbers import row_hash
+from forecourt.functions.text import parse_year
 from forecourt.operators.comparables import MIN_SAMPLE, exact_comparables, watchlist
 from forecourt.schemas import COMPARABLES
 from forecourt.workspace import materialize, size_checked
@@ -41,7 +42,7 @@ def stepwise_widening(
     is less than k years away. Every count is assigned the step at which it enters, so all steps
     come from one running sum.
     """
-    year = parse_number(F.col("model_year"))
+    year = parse_year(F.col("model_year"))
     sums = [F.sum("rows").alias("rows"), F.sum("retention").alias("retention")]
     counts = size_checked(
         clean.groupBy("id_che300", "series", "auto", year.alias("year")).agg(
@@ -83,16 +84,17 @@ def stepwise_widening(
 def sample_per_trim(clean: DataFrame, config: DataFrame, seed: int, size: int = MIN_SAMPLE) -> DataFrame:
     """Up to `size` distinct listings of each watched trim, with the `weight` that scales them back up.
 
-    The draw orders rows by a seeded hash of their content, so it does not depend on partitioning.
-    Spark keeps only the first `size` rows of a trim in each partition before it shuffles them.
+    Each row's lot, between 0 and 1, is a seeded hash of its content, and the lowest lots win. The
+    draw thus does not depend on partitioning. Only a few times `size` rows per trim have a lot low
+    enough to be ranked; the odds that they are too few are below 1e-40.
     """
-    ticket = F.xxhash64(row_text(*clean.columns), F.lit(seed))
-    population = materialize(exact_comparables(clean, config).distinct().withColumn("ticket", ticket))
+    population = materialize(exact_comparables(clean, config).distinct())
     sizes = population.groupBy("id_che300").agg(F.count("*").alias("population"))
-    draw = F.row_number().over(Window.partitionBy("id_che300").orderBy("ticket", *clean.columns))
-    drawn = population.withColumn("draw", draw).where(F.col("draw") <= size)
+    lot = row_hash(*COMPARABLES.columns, seed=seed) / 2.0**64 + 0.5
+    contenders = population.join(size_checked(sizes), "id_che300").where(lot * F.col("population") < 2 * size + 200)
+    draw = F.row_number().over(Window.partitionBy("id_che300").orderBy(lot, *COMPARABLES.columns))
     weight = F.greatest(F.col("population") / size, F.lit(1.0)).alias("weight")
-    return drawn.join(sizes, "id_che300").select(*clean.columns, weight)
+    return contenders.withColumn("draw", draw).where(F.col("draw") <= size).select(*clean.columns, weight)
 
 
 def changed_comparables(appearances: DataFrame) -> DataFrame:

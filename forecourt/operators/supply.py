@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_of
-from forecourt.functions.text import row_text
+from forecourt.functions.numbers import row_hash
 from forecourt.operators.comparables import mark_watched
 from forecourt.operators.copies import row_count
 from forecourt.operators.ranking import top_n_with_ties
@@ -89,12 +89,12 @@ def hot_markets(clean: DataFrame, min_share: float = 0.001) -> DataFrame:
     pair = ["id_che300", "location"]
     counts = materialize(clean.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("listings")))
     with_total = counts.withColumn("total_rows", counts.select(F.sum("listings")).scalar())
-    return with_total.where(F.col("listings") >= F.floor(F.col("total_rows") * min_share + 0.5))
+    return with_total.where(F.col("listings") / F.col("total_rows") >= min_share)
 
 
 def monthly_car_sketches(clean: DataFrame) -> DataFrame:
     """Per series and month, the listings and a mergeable HyperLogLog sketch of the cars behind them."""
-    car = row_text("id_che300", "regdate", "color", "location")
+    car = row_hash("id_che300", "regdate", "color", "location")
     period = F.substring(day_of("update_time").cast("string"), 1, 7).alias("period")
     return clean.groupBy("series", period).agg(
         F.count("*").alias("listings"), F.hll_sketch_agg(car, _SKETCH_BITS).alias("sketch")

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.scoring import RateCard
+from forecourt.models.scoring import PriceModel, RateCard
 from forecourt.operators.cleaning import clean_listings
-from forecourt.schemas import INVENTORY, LISTINGS, PRICE_RATES, PROJECT_CONFIG, TRIM_CATALOG
+from forecourt.operators.valuation import NO_CORRECTIONS, Corrections, car_valuation
+from forecourt.schemas import FINANCIALS, INVENTORY, LISTINGS, PRICE_RATES, PROJECT_CONFIG, TRIM_CATALOG
 from forecourt.sources.store import read_table, read_tables
 
 
@@ -28,3 +29,15 @@ def read_fleet(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def read_rate_card(spark: SparkSession, data_dir: str) -> RateCard:
     """The price model that applies when a caller supplies none."""
     return RateCard(*read_tables(spark, data_dir, TRIM_CATALOG, PRICE_RATES))
+
+
+def value_cars(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date,
+    model: PriceModel | None = None,
+    corrections: Corrections = NO_CORRECTIONS,
+) -> DataFrame:
+    """The rows of the car valuation, without publishing them."""
+    tables = read_tables(spark, data_dir, INVENTORY, FINANCIALS, PROJECT_CONFIG)
+    return car_valuation(*tables, model or read_rate_card(spark, data_dir), run_date, corrections)

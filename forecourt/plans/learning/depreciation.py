@@ -10,8 +10,7 @@ from forecourt.models.robust_lines import fit_robust_lines
 from forecourt.models.segments import segment_series, series_traits
 from forecourt.models.series_lines import AUCTION_FACTOR, SeriesLineModel
 from forecourt.plans import RUN_DATE
-from forecourt.plans.inputs import read_clean
-from forecourt.plans.valuation.tables import value_cars
+from forecourt.plans.inputs import read_clean, value_cars
 from forecourt.schemas import TRIM_CATALOG
 from forecourt.sources.store import read_table
 from forecourt.workspace import scratch_path

@@ -12,8 +12,8 @@ from forecourt.models.deal_price import DealPriceModel, with_car_details
 from forecourt.models.series_lines import AUCTION_FACTOR
 from forecourt.operators.portfolio import completed_deals
 from forecourt.plans import RUN_DATE
-from forecourt.plans.inputs import read_clean
-from forecourt.plans.valuation.tables import score_requests, value_cars
+from forecourt.plans.inputs import read_clean, value_cars
+from forecourt.plans.valuation.tables import score_requests
 from forecourt.schemas import INVENTORY, TRIM_CATALOG
 from forecourt.sources.store import read_table, read_tables
 from forecourt.workspace import materialize, scratch_path

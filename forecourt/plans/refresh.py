@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from forecourt.schemas import Table
 from forecourt.sources.csv_files import read_requests
 from forecourt.sources.publishing import Destination
 from forecourt.sources.store import Store
-from forecourt.workspace import materialize
+from forecourt.workspace import concurrently, materialize
 
 # The column whose sum serves as each published table's control total.
 CONTROL_COLUMNS = {
@@ -89,7 +89,8 @@ class ValuationJob:
 
 def run_jobs(jobs: Sequence[MarketJob | ValuationJob], destination: Destination, run_date: date) -> None:
     """Compute all tables of the jobs, then publish them in the jobs' order."""
-    destination.publish({table: rows for job in jobs for table, rows in job.tables(run_date).items()}, run_date)
+    results = concurrently(destination.primary.spark, [partial(job.tables, run_date) for job in jobs])
+    destination.publish({table: rows for tables in results for table, rows in tables.items()}, run_date)
 
 
 def refresh_week(

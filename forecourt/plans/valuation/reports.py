@@ -8,8 +8,7 @@ from forecourt.operators import exposure, portfolio, requests
 from forecourt.operators.neighbours import nearest_listings_value
 from forecourt.operators.valuation import counted_requests
 from forecourt.plans import RUN_DATE
-from forecourt.plans.inputs import read_clean, read_fleet, read_rate_card
-from forecourt.plans.valuation.tables import value_cars
+from forecourt.plans.inputs import read_clean, read_fleet, read_rate_card, value_cars
 from forecourt.schemas import ADHOC_REQUESTS, FINANCIALS, TRIM_CATALOG
 from forecourt.sources.store import read_table, read_tables
 

@@ -12,10 +12,10 @@ from forecourt.operators import requests, valuation
 from forecourt.operators.requests import PLANNED_ANCHORS
 from forecourt.operators.valuation import ALL_CORRECTIONS, NO_CORRECTIONS, Corrections
 from forecourt.plans import RUN_DATE
-from forecourt.plans.inputs import read_fleet, read_rate_card
+from forecourt.plans.inputs import read_fleet, read_rate_card, value_cars
 from forecourt.sources.csv_files import read_requests
 from forecourt.sources.publishing import Destination, publish_table
-from forecourt.sources.store import FolderStore, Store, read_table, read_tables
+from forecourt.sources.store import FolderStore, Store, read_table
 from forecourt.workspace import scratch_path
 
 PREDICTION_COLUMNS = [
@@ -66,18 +66,6 @@ def score_with_function(
     return score_batches(priced, function, schema)
 
 
-def value_cars(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = RUN_DATE,
-    model: PriceModel | None = None,
-    corrections: Corrections = NO_CORRECTIONS,
-) -> DataFrame:
-    """The rows of the car valuation, without publishing them."""
-    tables = read_tables(spark, data_dir, schemas.INVENTORY, schemas.FINANCIALS, schemas.PROJECT_CONFIG)
-    return valuation.car_valuation(*tables, model or read_rate_card(spark, data_dir), run_date, corrections)
-
-
 def car_valuation(
     spark: SparkSession,
     data_dir: str,

@@ -19,7 +19,7 @@ SHEET_WIDTH = 32
 
 _HANDOFF_FORMAT = {"header": True, "encoding": "UTF-8", "nullValue": "NA", "escape": '"'}
 _HANDOFF_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

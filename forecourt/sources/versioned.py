@@ -32,6 +32,10 @@ class VersionedTable:
         live = self._live_folders()
         return int(live[-1].partition("-")[0]) if live else -1
 
+    def holds(self, version: int) -> bool:
+        """Whether this version has been written."""
+        return version <= self.latest_version()
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those whose key occurs in it. Null keys are equal."""
         live = self._live_folders()
@@ -62,7 +66,7 @@ class VersionedTable:
             self._write(untouched.unionByName(rows), version, "full")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version > self.latest_version():
+        if not self.holds(version):
             rows.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
 
     def _live_folders(self) -> list[str]:

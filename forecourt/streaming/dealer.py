@@ -30,7 +30,7 @@ def request_quotes(
         table.append(quotes.select(*REQUEST, "problem", "fb_price", "pm_price"), batch_id)
 
     arriving = sheet_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), inbox, encoding)
-    return StreamJob(arriving.writeStream.foreachBatch(answer), table, folder)
+    return StreamJob(arriving, "append", answer, table, folder)
 
 
 def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str) -> StreamJob:
@@ -51,7 +51,7 @@ def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str) -> St
         arrived, earlier, so_far = (log.read(f"batch {relation} {batch_id}") for relation in ("=", "<", "<="))
         table.append(_bookings(arrived, so_far).union(_bookings(earlier, arrived)), batch_id)
 
-    return StreamJob(records.writeStream.foreachBatch(book), table, folder)
+    return StreamJob(records, "append", book, table, folder)
 
 
 def _bookings(sales_from: DataFrame, money_from: DataFrame) -> DataFrame:

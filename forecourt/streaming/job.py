@@ -1,11 +1,11 @@
-"""What the streaming jobs share: their file feed, their checkpoint, and two exactly-once ways to store."""
+"""What the streaming jobs share: a file feed, a checkpoint, and storing each batch exactly once."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.schemas import Table
 from forecourt.sources.files import child_names, is_complete
@@ -36,10 +36,14 @@ class BatchLog:
     path: str
     ddl: str
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether this batch has been written to its end."""
+        return is_complete(self.spark, f"{self.path}/batch={batch_id}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        partition = f"{self.path}/batch={batch_id}"
-        if not is_complete(self.spark, partition):
-            rows.write.parquet(partition, mode="overwrite")
+        """Store a batch's rows, unless they are already there."""
+        if not self.holds(batch_id):
+            rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
 
     def read(self, batches: str = "true") -> DataFrame:
         """The stored rows, of all batches or of those that meet a condition on `batch`."""
@@ -50,22 +54,34 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the table that it maintains. Starting it on the same `folder` again resumes it."""
+    """A stream of `rows` whose batches `store` puts into `table`. A job on the same `folder` resumes it."""
 
-    writer: DataStreamWriter
+    rows: DataFrame
+    output_mode: str
+    store: Callable[[DataFrame, int], None]
     table: BatchLog | VersionedTable
     folder: str
     large_state: bool = False
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Run in the background. `trigger` is as for `DataStreamWriter.trigger`; none means without pause."""
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.table.spark, _LARGE_STATE_SETTINGS if self.large_state else {}):
-            return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+    def start(self, every: str = "1 minute") -> StreamingQuery:
+        """Look for new input at this interval, in the background, until the query is stopped."""
+        return self._start(processingTime=every)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self._start(availableNow=True).awaitTermination()
+
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once).trigger(**trigger)
+        with _defaults(self.rows.sparkSession, _LARGE_STATE_SETTINGS if self.large_state else {}):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.holds(batch_id):
+            # The job stopped between storing and checkpointing. The state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, batch_id)
 
 
 @contextmanager

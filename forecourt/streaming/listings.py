@@ -16,6 +16,7 @@ from forecourt.operators.supply import supply_counts, watched_supply
 from forecourt.schemas import PROVINCE_SUPPLY
 from forecourt.sources.versioned import VersionedTable
 from forecourt.streaming.job import BatchLog, StreamJob
+from forecourt.workspace import cached
 
 _SPELL_DDL = (
     f"{AD_DDL}, first_seen timestamp_ntz, last_seen timestamp_ntz, updates bigint, first_quotes double,"
@@ -41,8 +42,7 @@ def distinct_clean_listings(listings: DataFrame, run_date: date, folder: str) ->
     def store(seen: DataFrame, batch_id: int) -> None:
         table.append(seen.where("is_new").drop("is_new"), batch_id)
 
-    writer = _track_arrivals(clean, CLEAN_COLUMNS).writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(writer, table, folder, large_state=True)
+    return StreamJob(_track_arrivals(clean, CLEAN_COLUMNS), "update", store, table, folder, large_state=True)
 
 
 def province_supply(listings: DataFrame, config: DataFrame, run_date: date, folder: str) -> StreamJob:
@@ -56,7 +56,7 @@ def province_supply(listings: DataFrame, config: DataFrame, run_date: date, fold
         table.replace(watched_supply(counts), batch_id)
 
     counts = supply_counts(clean_listings(listings, run_date), config)
-    return StreamJob(counts.writeStream.outputMode("complete").foreachBatch(store), table, folder)
+    return StreamJob(counts, "complete", store, table, folder)
 
 
 def watched_weekly_prices(listings: DataFrame, config: DataFrame, run_date: date, folder: str) -> StreamJob:
@@ -73,7 +73,7 @@ def watched_weekly_prices(listings: DataFrame, config: DataFrame, run_date: date
         )
     )
     table = VersionedTable(listings.sparkSession, f"{folder}/table", weeks.schema.toDDL(), ["id_che300", "week_start"])
-    return StreamJob(weeks.writeStream.outputMode("update").foreachBatch(table.upsert), table, folder)
+    return StreamJob(weeks, "update", table.upsert, table, folder)
 
 
 def feed_health(listings: DataFrame, folder: str, late_after: timedelta = timedelta(hours=168)) -> StreamJob:
@@ -91,7 +91,7 @@ def feed_health(listings: DataFrame, folder: str, late_after: timedelta = timede
         previous = F.lag("load_day").over(Window.partitionBy("car_platform").orderBy("load_day"))
         table.replace(all_days.withColumn("silent_days", F.zeroifnull(F.datediff("load_day", previous) - 1)), batch_id)
 
-    return StreamJob(days.writeStream.outputMode("complete").foreachBatch(store), table, folder)
+    return StreamJob(days, "complete", store, table, folder)
 
 
 def ad_spells(listings: DataFrame, run_date: date, folder: str) -> StreamJob:
@@ -110,15 +110,13 @@ def ad_spells(listings: DataFrame, run_date: date, folder: str) -> StreamJob:
         "quotes AS first_quotes",
         "quotes AS last_quotes",
     )
-    log = BatchLog(listings.sparkSession, f"{folder}/sightings", _SPELL_DDL)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        arrived = log.read(f"batch = {batch_id}")
-        known = table.read(only=arrived.select(AD).distinct())
-        table.upsert(merge_spells(known.unionByName(arrived)), batch_id)
+        with cached(batch) as arrived:
+            known = table.read(only=arrived.select(AD).distinct())
+            table.upsert(merge_spells(known.unionByName(arrived)), batch_id)
 
-    return StreamJob(sightings.writeStream.outputMode("update").foreachBatch(store), table, folder, large_state=True)
+    return StreamJob(sightings, "update", store, table, folder, large_state=True)
 
 
 def bargain_alerts(
@@ -134,4 +132,4 @@ def bargain_alerts(
         .select("car_platform", "id_che300", "province", "location", "update_time", "user_years", "mile", "quotes", "fb")
     )
     table = BatchLog(listings.sparkSession, f"{folder}/table", alerts.schema.toDDL())
-    return StreamJob(alerts.writeStream.foreachBatch(table.append), table, folder)
+    return StreamJob(alerts, "append", table.append, table, folder)

@@ -1,18 +1,26 @@
 """Comparing a query's result with what DuckDB makes of the same tables."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-TABLES = ("listings", "trim_catalog", "project_config", "inventory", "financials", "adhoc_requests", "price_rates")
+
+def write_tables(folder: Path, **tables: DataFrame) -> str:
+    """Store hand-built tables as a data folder."""
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
