@@ -4,6 +4,7 @@ Log retention is a line in age and mileage for the whole market, corrected per s
 by month, province, site, colour and trim.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,27 +12,30 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import epoch_micros, month_of
 from forecourt.models.layered import Layer, LayeredModel
-from forecourt.models.scoring import describe_trims, price_columns, request_age
-from forecourt.models.series_lines import AUCTION_FACTOR, in_every_province
+from forecourt.models.scoring import AUCTION_FACTOR, describe_trims, in_every_province, price_columns, request_age
 from forecourt.workspace import materialize
 
+_SETTING = Layer("setting", ("month", "province", "car_platform", "color"), prior_rows=10, max_residual=0.25)
 _LAYERS = (
-    Layer("market", ("market",), prior_rows=0.01, sloped=True),
+    Layer("market", (), prior_rows=0.01, sloped=True),
     Layer("series", ("series",), prior_rows=3, sloped=True, max_residual=0.6),
-    Layer("setting", ("month", "province", "car_platform", "color"), prior_rows=10, max_residual=0.25),
+    _SETTING,
     Layer("trim", ("id_che300",), prior_rows=10, max_residual=0.2),
 )
-_DESCRIPTION = ["series", "province", "car_platform", "color", "id_che300", "update_time", "user_years", "mile"]
 # A level that no listing has, and that therefore shifts nothing.
 _NO_PARTICULAR = "(no particular)"
-_EXTENT_DDL = "first_month date, last_month date"
-_MARGINS_DDL = "below double, above double"
 
 
 def _log_retention() -> Column:
     return F.ln(F.col("quotes") / F.col("model_price"))
 
 
+def _with_features(listings: DataFrame) -> DataFrame:
+    """Age and mileage are centred on a car of 4 years and 70,000 km."""
+    features = {"x": (F.col("user_years") - 4) / 2, "y": (F.col("mile") - 7) / 10}
+    return listings.withColumns({**features, "month": month_of("update_time").cast("string")})
+
+
 @dataclass(frozen=True)
 class AskingPriceModel:
     """The model stored in `folder`. Every prediction reads the stored tables."""
@@ -40,10 +44,9 @@ class AskingPriceModel:
 
     def fit(self, clean: DataFrame) -> None:
         """Learn from clean listings and store the result."""
-        training = materialize(clean.select(*_DESCRIPTION, _log_retention().alias("target")))
-        month = month_of("update_time")
-        self._write("extent", training.select(F.min(month).alias("first_month"), F.max(month).alias("last_month")))
-        self._layers.fit(self._with_features(training), F.col("target"))
+        attributes = [name for layer in _LAYERS for name in layer.attributes]
+        training = _with_features(clean).select(*attributes, "x", "y", _log_retention().alias("target"))
+        self._layers.fit(materialize(training), F.col("target"))
 
     def fit_with_ranges(self, clean: DataFrame, coverage: float = 0.8, held_out: float = 0.15) -> None:
         """Learn from the earlier listings, and size the ranges by the errors on the latest `held_out` share.
@@ -53,21 +56,22 @@ class AskingPriceModel:
         """
         time = epoch_micros("update_time")
         first, cut = clean.select(F.min(time), F.percentile_approx(time, 1 - held_out)).first()
-        splits = first != cut
-        self.fit(clean.where(time < cut) if splits else clean)
-        checked = self._score(clean.where(time >= cut) if splits else clean)
+        earlier, latest = (clean, clean) if first == cut else (clean.where(time < cut), clean.where(time >= cut))
+        self.fit(earlier)
         ends = F.percentile_approx(_log_retention() - F.col("score"), [(1 - coverage) / 2, (1 + coverage) / 2])
-        self._write("margins", checked.select(ends[0].alias("below"), ends[1].alias("above")).fillna(0))
+        margins = self._score(latest).select(ends[0].alias("below"), ends[1].alias("above"))
+        margins.fillna(0).write.parquet(f"{self.folder}/margins", mode="overwrite")
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted`, the expected asking price. The listings' own prices are not read."""
-        return self._score(listings).select(*listings.columns, (F.col("model_price") * F.exp("score")).alias("predicted"))
+        predicted = F.col("model_price") * F.exp("score")
+        return self._score(listings).select(*listings.columns, predicted.alias("predicted"))
 
     def predict_ranges(self, listings: DataFrame) -> DataFrame:
         """Add `predicted`, and the range from `low` to `high`. Needs `fit_with_ranges`."""
-        below, above = self._read(listings, "margins", _MARGINS_DDL)
-        ends = {name: F.col("predicted") * F.exp(F.lit(margin)) for name, margin in (("low", below), ("high", above))}
-        return self.predict(listings).withColumns(ends)
+        margins = listings.sparkSession.read.parquet(f"{self.folder}/margins").first()
+        ends = [F.col("predicted") * math.exp(margin) for margin in margins]
+        return self.predict(listings).withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
 
     def price_requests(
         self, requests: DataFrame, catalog: DataFrame, auction_factor: float = AUCTION_FACTOR
@@ -82,8 +86,8 @@ class AskingPriceModel:
                 **dict.fromkeys(["province", "car_platform", "color"], F.lit(_NO_PARTICULAR)),
             }
         )
-        levels = self._layers.levels(requests.sparkSession, "setting", "province")
-        provinces = levels.selectExpr("level AS province", "shift").dropna()
+        levels = self._layers.levels(requests.sparkSession, _SETTING, "province")
+        provinces = levels.selectExpr("level AS province", "line.shift").dropna()
         placed = in_every_province(self._score(as_listings).drop("province"), provinces, F.isnotnull("series"))
         retention = F.exp(F.col("score") + F.col("shift"))
         return placed.select(*requests.columns, *price_columns(retention, auction_factor))
@@ -93,22 +97,8 @@ class AskingPriceModel:
         return LayeredModel(self.folder, _LAYERS)
 
     def _score(self, listings: DataFrame) -> DataFrame:
-        return self._layers.score(self._with_features(listings))
-
-    def _with_features(self, listings: DataFrame) -> DataFrame:
-        """Centre on a car of 4 years and 70,000 km. Months outside the training take the nearest one's level."""
-        first, last = (F.lit(month).cast("date") for month in self._read(listings, "extent", _EXTENT_DDL))
-        return listings.withColumns(
-            {
-                "market": F.lit("all"),
-                "month": F.greatest(first, F.least(last, month_of("update_time"))),
-                "x": F.zeroifnull((F.col("user_years") - 4) / 2),
-                "y": F.zeroifnull((F.col("mile") - 7) / 10),
-            }
-        )
-
-    def _write(self, name: str, single_row: DataFrame) -> None:
-        single_row.write.parquet(f"{self.folder}/{name}", mode="overwrite")
-
-    def _read(self, listings: DataFrame, name: str, ddl: str):
-        return listings.sparkSession.read.schema(ddl).parquet(f"{self.folder}/{name}").first()
+        """A month outside the training period takes the price level of the nearest month inside it."""
+        months = self._layers.levels(listings.sparkSession, _SETTING, "month")
+        first, last = months.select(F.min("level"), F.max("level")).first()
+        nearest = F.greatest(F.lit(first), F.least(F.lit(last), "month"))
+        return self._layers.score(_with_features(listings).withColumn("month", nearest))

@@ -7,20 +7,22 @@ answer. A layer costs one pre-aggregated pass, and is stored as a table that sco
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import clamp
 
-_LAYER_DDL = "attribute string, level string, shift double, x_slope double, y_slope double"
+_LAYER_DDL = "attribute string, level string, line struct<shift: double, x_slope: double, y_slope: double>"
 
 
 @dataclass(frozen=True)
 class Layer:
     """Each level of each attribute gets a shift and, if `sloped`, slopes in the features `x` and `y`.
 
-    The attributes of one layer are fitted side by side, so they should be nearly independent.
+    The attributes of one layer are fitted side by side, so they should be nearly independent. A
+    layer without attributes has one line for all rows.
     """
 
     name: str
@@ -50,38 +52,40 @@ class LayeredModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the stored model's estimate of the target."""
-        scored = rows.withColumn("score", F.lit(0.0))
-        for layer in self.layers:
-            scored = self._apply(scored, layer)
-        return scored
+        return reduce(self._apply, self.layers, rows.withColumn("score", F.lit(0.0)))
 
-    def levels(self, spark: SparkSession, layer_name: str, attribute: str) -> DataFrame:
-        """The stored coefficients of one attribute, by `level`."""
-        stored = spark.read.schema(_LAYER_DDL).parquet(f"{self.folder}/{layer_name}")
-        return stored.where(F.col("attribute") == attribute)
+    def levels(self, spark: SparkSession, layer: Layer, attribute: str = "") -> DataFrame:
+        """The stored `line` of each `level` of one attribute."""
+        stored = spark.read.schema(_LAYER_DDL).parquet(f"{self.folder}/{layer.name}")
+        return stored.where(F.col("attribute") == attribute).drop("attribute")
 
     def _apply(self, rows: DataFrame, layer: Layer) -> DataFrame:
+        if not layer.attributes:
+            return _add_line(rows.withColumn("line", self.levels(rows.sparkSession, layer).select("line").scalar()))
         for attribute in layer.attributes:
-            levels = self.levels(rows.sparkSession, layer.name, attribute)
-            rows = (
-                rows.join(levels, F.expr(f"CAST({attribute} AS string) <=> level"), "left")
-                .withColumn("score", F.expr("score + coalesce(shift + x_slope * x + y_slope * y, 0)"))
-                .drop(*levels.columns)
-            )
+            levels = self.levels(rows.sparkSession, layer, attribute)
+            rows = _add_line(rows.join(levels, F.expr(f"CAST({attribute} AS string) <=> level"), "left"))
         return rows
 
 
+def _add_line(rows: DataFrame) -> DataFrame:
+    score = F.expr("score + coalesce(line.shift + line.x_slope * x + line.y_slope * y, 0)")
+    return rows.withColumn("score", score).drop("level", "line")
+
+
 def _fit_layer(rows: DataFrame, layer: Layer) -> DataFrame:
-    """Ridge regression of `r` on 1, `x` and `y` per level, solved in closed form from sums."""
-    pairs = ", ".join(f"'{name}', CAST({name} AS string)" for name in layer.attributes)
+    """Ridge regression of `r` on 1, `x` and `y` per level, solved in closed form from sums.
+
+    The penalty acts like `prior_rows` extra rows at the origin, plus as much extra spread in each feature.
+    """
+    pairs = [f"'{name}', CAST({name} AS string)" for name in layer.attributes] or ["'', ''"]
     features = ("x", "y") if layer.sloped else ("0D AS x", "0D AS y")
-    stacked = rows.selectExpr(f"stack({len(layer.attributes)}, {pairs}) AS (attribute, level)", *features, "r")
+    stacked = rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (attribute, level)", *features, "r")
 
-    prior = f"{layer.prior_rows}D"
-    weight = f"(count(*) + {prior})"
-    means = (F.expr(f"sum({a}) / {weight} AS mean_{a}") for a in "xyr")
+    size = F.count("*") + layer.prior_rows
+    means = ((F.sum(a) / size).alias(f"mean_{a}") for a in "xyr")
     products = (
-        F.expr(f"sum({a} * {b}) - sum({a}) * sum({b}) / {weight} + {prior if a == b else 0} AS {a}{b}")
+        (F.sum(F.col(a) * F.col(b)) - F.sum(a) * F.sum(b) / size + (layer.prior_rows if a == b else 0)).alias(a + b)
         for a, b in ("xx", "xy", "yy", "xr", "yr")
     )
     return (
@@ -89,5 +93,6 @@ def _fit_layer(rows: DataFrame, layer: Layer) -> DataFrame:
         .agg(*means, *products)
         .withColumn("x_slope", F.expr("(xr * yy - yr * xy) / (xx * yy - xy * xy)"))
         .withColumn("y_slope", F.expr("(yr * xx - xr * xy) / (xx * yy - xy * xy)"))
-        .selectExpr("attribute", "level", "mean_r - x_slope * mean_x - y_slope * mean_y AS shift", "x_slope", "y_slope")
+        .withColumn("shift", F.expr("mean_r - x_slope * mean_x - y_slope * mean_y"))
+        .selectExpr("attribute", "level", "struct(shift, x_slope, y_slope) AS line")
     )

@@ -48,9 +48,11 @@ def _per_level(cells: DataFrame) -> DataFrame:
 
 
 def _solve_directly(cells: DataFrame, levels: pd.DataFrame) -> np.ndarray:
+    """The effects of a checked number of levels, which also bounds the cells that a peer group can have."""
     size = len(levels)
-    members = F.collect_list(F.struct(*ATTRIBUTES, "listings", "value")).alias("cells")
-    groups = cells.groupBy(*_PEERS).agg(members).select(*(f"cells.{name}" for name in (*ATTRIBUTES, "listings", "value")))
+    fields = [*ATTRIBUTES, "listings", "value"]
+    members = F.collect_list(F.struct(*fields)).alias("cells")
+    groups = cells.groupBy(*_PEERS).agg(members).select(*(f"cells.{name}" for name in fields))
     parts = groups.mapInPandas(partial(_equation_parts, levels), "entry int, amount double")
     equations = np.zeros((size, size + 1))
     for entry, amount in parts.groupBy("entry").sum("amount").collect():

@@ -21,10 +21,13 @@ from forecourt.functions.dates import DAYS_PER_YEAR, age_years
 from forecourt.functions.numbers import clamp
 
 PriceModel = Callable[[DataFrame], DataFrame]
+PricingFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 TRIM_DETAILS = ["select_model_name", "select_model_price"]
 # No model values a car below or above these shares of its new price.
 RETENTION_LIMITS = (0.05, 0.95)
+# Listings say nothing about auctions, so models learned from them assume this share of the listing price.
+AUCTION_FACTOR = 0.9
 
 
 def describe_trims(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -36,6 +39,12 @@ def describe_trims(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return requests.join(trims, "select_model_id", "left").withColumn("series", F.when(complete, F.col("series")))
 
 
+def in_every_province(rows: DataFrame, provinces: DataFrame, scorable: Column) -> DataFrame:
+    """Repeat each scorable row with the columns of each of a model's provinces; keep the others once, with nulls."""
+    everywhere = provinces.select(F.collect_list(F.struct(*provinces.columns))).scalar()
+    return rows.select("*", F.inline_outer(F.when(scorable, everywhere)))
+
+
 def request_age() -> Column:
     """The car's unrounded age on the valuation date."""
     return age_years("select_partition_month", "select_regdate")
@@ -65,31 +74,30 @@ class RateCard:
         return rated.select(*requests.columns, *price_columns(retention, F.col("auction_ratio")))
 
 
-def score_each(requests: DataFrame, function: Callable[[dict], Iterable[Mapping]], schema: str) -> DataFrame:
-    """Call `function` on every request, given as a dict with None for null, and stack the rows it returns."""
+def score_batches(requests: DataFrame, function: PricingFunction, schema: str) -> DataFrame:
+    """Pass the requests to `function` in pandas frames, and stack the frames of `schema` that it returns.
+
+    The frames have Arrow-backed columns, so that a 64-bit id stays exact next to a null.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for request in batch.to_pylist() for row in function(request)]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            priced = function(batch.to_pandas(types_mapper=pd.ArrowDtype))
+            if not priced.empty:
+                yield from pa.Table.from_pandas(priced, arrow_schema, preserve_index=False).to_batches()
 
     return requests.mapInArrow(score, schema)
 
 
-def score_batches(requests: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """The faster form of `score_each`, for a function that prices a pandas frame of requests at once.
-
-    The frame has Arrow-backed columns, so that a 64-bit id stays exact next to a null.
-    """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def per_request(function: Callable[[dict], Iterable[Mapping]]) -> PricingFunction:
+    """Adapt a function of one request, a dict with None for null. It is slower than pricing whole frames."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            priced = function(batch.to_pandas(types_mapper=pd.ArrowDtype))
-            yield from pa.Table.from_pandas(priced, arrow_schema, preserve_index=False).to_batches()
+    def price_frame(requests: pd.DataFrame) -> pd.DataFrame:
+        asked = pa.Table.from_pandas(requests).to_pylist()
+        return pd.DataFrame([row for request in asked for row in function(request)], dtype=object)
 
-    return requests.mapInArrow(score, schema)
+    return price_frame
 
 
 SCENARIO_LOSSES = {"slow": 0.10, "base": 0.15, "fast": 0.20}
@@ -97,7 +105,7 @@ SCENARIO_SCHEMA = "car_id bigint, select_model_id bigint, select_partition_month
 
 
 def depreciation_scenarios(requests: pd.DataFrame) -> pd.DataFrame:
-    """A pricing function for `score_batches`: the `model_price` after a slow, base and fast yearly loss."""
+    """A pricing function: the `model_price` after a slow, base and fast yearly loss."""
     known = requests.dropna(subset=["model_price", "select_regdate"])
     days = (known["select_partition_month"] - known["select_regdate"]).to_numpy("timedelta64[D]")
     age = np.maximum(days.astype(float) / DAYS_PER_YEAR, 0)

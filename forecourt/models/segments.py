@@ -40,12 +40,15 @@ def segment_series(traits: DataFrame, segments: int = 4, seed: int = 0, seed_poi
         (F.col(name) - mean) / spread if (spread or 0) > _NO_SPREAD else F.lit(0.0)
         for name, (mean, spread) in zip(TRAITS, scales)
     ]
-    distinct = traits.select(F.array(*axes).alias("point")).distinct()
-    sample = np.array([row.point for row in distinct.orderBy(F.xxhash64("point")).take(seed_points)])
-    if not len(sample):
+    distinct = traits.groupBy(F.array(*axes).alias("point")).count()
+    sample = distinct.orderBy(F.xxhash64("point")).take(seed_points)
+    if not sample:
         return traits.withColumn("segment", F.lit(1))
 
-    centres = _best_start(np.unique(sample, axis=0), min(segments, len(sample)), np.random.default_rng(seed))
+    points, weights = map(np.array, zip(*sorted(sample)))
+    random = np.random.default_rng(seed)
+    starts = (_k_means(points, weights, min(segments, len(points)), random) for _ in range(_STARTS))
+    centres = min(starts, key=lambda start: weights @ _squared_distances(points, start).min(axis=1))
     while True:
         centres = centres[np.lexsort(centres.T[::-1])]
         assigned = traits.withColumn("segment", _nearest(axes, centres))
@@ -66,20 +69,15 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def _best_start(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    runs = (_k_means(points, count, random) for _ in range(_STARTS))
-    return min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
-
-
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """One run on distinct points, seeded as in k-means++."""
+def _k_means(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The centres from one run on distinct, weighted points, seeded as in k-means++."""
     centres = random.choice(points, 1)
     while len(centres) < count:
-        gaps = _squared_distances(points, centres).min(axis=1)
+        gaps = weights * _squared_distances(points, centres).min(axis=1)
         centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
     previous = None
     while not np.array_equal(members := _squared_distances(points, centres).argmin(axis=1), previous):
         for cluster in np.unique(members):
-            centres[cluster] = points[members == cluster].mean(axis=0)
+            centres[cluster] = np.average(points, axis=0, weights=weights * (members == cluster))
         previous = members
     return centres

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import date_array, month_of
 from forecourt.functions.numbers import clamp, round_half_up
-from forecourt.models.scoring import RETENTION_LIMITS, describe_trims, price_columns, request_age
+from forecourt.models.scoring import (
+    AUCTION_FACTOR,
+    RETENTION_LIMITS,
+    describe_trims,
+    in_every_province,
+    price_columns,
+    request_age,
+)
 from forecourt.schemas import Table
 from forecourt.sources.store import FolderStore
 from forecourt.workspace import size_checked
@@ -23,8 +30,6 @@ SERIES_LINES = Table(
     "series string, listings bigint, intercept double, age_slope double, mile_slope double, singular boolean",
 )
 PROVINCE_OFFSETS = Table("province_offsets", "province string, listings bigint, ratio_offset double")
-# Listings say nothing about auctions, so the auction price is an assumed share of the listing price.
-AUCTION_FACTOR = 0.9
 
 _DIGITS = 6
 _MAX_SQUARED_CORRELATION = 0.999999
@@ -116,12 +121,6 @@ def train(clean: DataFrame, model_dir: str) -> DataFrame:
     return store.read(PROVINCE_OFFSETS)
 
 
-def in_every_province(rows: DataFrame, provinces: DataFrame, scorable: Column) -> DataFrame:
-    """Repeat each scorable row with the columns of every province, and keep the others once with nulls."""
-    everywhere = provinces.select(F.collect_list(F.struct(*provinces.columns))).scalar()
-    return rows.select("*", F.inline_outer(F.when(scorable, everywhere)))
-
-
 @dataclass(frozen=True)
 class SeriesLineModel:
     """The price model that `train` stores: it scores a request in every province that has an offset."""

@@ -55,7 +55,8 @@ def nearest_listings_value(
     probe = ["ask", "series", "age", "select_mile", "u", "v"]
     cell = F.lit(0)
     frontier = asked.withColumns({"cell": cell, **_rotated(F.col("age") * age_weight, F.col("select_mile"))})
-    frontier = frontier.repartition(asked.sparkSession.sparkContext.defaultParallelism, "ask")
+    # Each request fans out into many rows, so its partitions must not be merged for being small.
+    frontier = frontier.repartition(int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ask")
     for cell, grid in _nested_grids(points, points_per_cell):
         frontier = _within_reach(frontier.join(grid, ["series", "cell"]), k).selectExpr(*probe, "child AS cell")
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.models import series_lines
 from forecourt.models.price_factors import price_factors
 from forecourt.models.robust_lines import fit_robust_lines
+from forecourt.models.scoring import AUCTION_FACTOR
 from forecourt.models.segments import segment_series, series_traits
-from forecourt.models.series_lines import AUCTION_FACTOR, SeriesLineModel
+from forecourt.models.series_lines import SeriesLineModel
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, value_cars
 from forecourt.schemas import TRIM_CATALOG

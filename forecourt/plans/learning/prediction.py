@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import local_time
 from forecourt.models.asking_price import AskingPriceModel
 from forecourt.models.deal_price import DealPriceModel, with_car_details
-from forecourt.models.series_lines import AUCTION_FACTOR
+from forecourt.models.scoring import AUCTION_FACTOR
 from forecourt.operators.portfolio import completed_deals
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, value_cars
@@ -22,7 +22,16 @@ from forecourt.workspace import materialize, scratch_path
 LISTINGS_TESTED_FROM = date(2018, 8, 1)
 DEALS_TESTED_FROM = date(2018, 6, 1)
 
-_LISTING_COLUMNS = ["car_platform", "id_che300", "province", "update_time", "user_years", "mile", "model_price", "quotes"]
+_LISTING_COLUMNS = [
+    "car_platform",
+    "id_che300",
+    "province",
+    "update_time",
+    "user_years",
+    "mile",
+    "model_price",
+    "quotes",
+]
 _DEAL_COLUMNS = ["car_id", "select_model_id", "select_partition_month", "detection_level", "pm_price", "deal_price"]
 
 

@@ -66,8 +66,8 @@ def comparables_csv_handoff(
     target: Store | None = None,
 ) -> DataFrame:
     """Export the comparables as CSV, bulk-load the files into a table, and return that table."""
-    export_dir = export_dir or scratch_path(spark, "export")
+    export = f"{export_dir or scratch_path(spark, 'export')}/{COMPARABLES.name}"
     target = target or FolderStore(spark, scratch_path(spark, "loaded"))
-    write_csv(choosing.comparables(*read_market(spark, data_dir, run_date)), export_dir)
-    load_csv(export_dir, COMPARABLES, target)
+    write_csv(choosing.comparables(*read_market(spark, data_dir, run_date)), export)
+    load_csv(export, COMPARABLES, target)
     return target.read(COMPARABLES)

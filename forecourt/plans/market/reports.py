@@ -8,7 +8,7 @@ from forecourt.operators import asking_prices, supply
 from forecourt.operators.clipping import clipped_prices
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, read_market
-from forecourt.workspace import scratch_path
+from forecourt.workspace import keep_table
 
 
 def top_trims_by_province(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -35,9 +35,8 @@ def approx_distinct_cars(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of the cars per series and month, and estimate monthly and overall numbers from them."""
-    output_dir = output_dir or scratch_path(spark, "sketches")
-    supply.monthly_car_sketches(read_clean(spark, data_dir, run_date)).write.parquet(output_dir, mode="overwrite")
-    return supply.distinct_car_estimates(spark.read.parquet(output_dir))
+    sketches = supply.monthly_car_sketches(read_clean(spark, data_dir, run_date))
+    return supply.distinct_car_estimates(keep_table(sketches, "car_sketches", output_dir))
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

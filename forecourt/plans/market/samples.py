@@ -11,7 +11,7 @@ from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_market
 from forecourt.schemas import LISTINGS, LOADED_LISTINGS, PROJECT_CONFIG, TRIM_CATALOG
 from forecourt.sources.store import read_table, read_tables
-from forecourt.workspace import scratch_path
+from forecourt.workspace import keep_table
 
 
 def series_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +64,9 @@ def comparables_changes(
     The earlier run, by default that of three weeks before, saw the listings loaded before its date.
     """
     earlier_run = earlier_run or run_date - timedelta(weeks=3)
-    output_dir = output_dir or scratch_path(spark, "changes")
     listings, config = read_tables(spark, data_dir, LOADED_LISTINGS, PROJECT_CONFIG)
     old = cleaning.is_clean(earlier_run) & (F.col("load_time") < local_time(earlier_run))
     new = cleaning.is_clean(run_date)
     appearances = comparables.appearances_in_runs(cleaning.retention_ratio(listings), config, old=old, new=new)
-    evidence.changed_comparables(appearances).write.parquet(output_dir, mode="overwrite")
-    return evidence.change_summary(appearances, spark.read.parquet(output_dir))
+    changes = keep_table(evidence.changed_comparables(appearances), "changed_comparables", output_dir)
+    return evidence.change_summary(appearances, changes)

@@ -10,7 +10,7 @@ from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_fleet, read_rate_card
 from forecourt.schemas import FINANCIALS, INVENTORY, LISTINGS, LOADED_LISTINGS, PROJECT_CONFIG, TRIM_CATALOG
 from forecourt.sources.store import read_table, read_tables
-from forecourt.workspace import scratch_path
+from forecourt.workspace import keep_table
 
 
 def listing_rejects(
@@ -18,8 +18,7 @@ def listing_rejects(
 ) -> DataFrame:
     """Quarantine every rejected listing with the rule that it failed first, and count the losses per site."""
     judged = cleaning.judge_listings(read_table(spark, data_dir, LOADED_LISTINGS), run_date)
-    rejected = judged.dropna(subset="failed_rule").drop("fails")
-    rejected.write.parquet(output_dir or scratch_path(spark, "quarantine"), mode="overwrite")
+    keep_table(judged.dropna(subset="failed_rule").drop("fails"), "rejected_listings", output_dir)
     return cleaning.reject_counts(judged)
 
 

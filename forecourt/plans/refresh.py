@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,11 +115,9 @@ def control_totals(destination: Destination, run_dates: Sequence[date]) -> DataF
             day = F.col("add_date") if table.dated else F.lit(None)
             held.append(target.read(table).select(F.lit(name), F.lit(table.name), day, F.lit(1), column))
             expected += [(name, table.name, run_date, 0, 0.0) for run_date in (run_dates if table.dated else [None])]
-    zeros = destination.primary.spark.createDataFrame(
-        expected, "target string, table_name string, add_date date, row_count bigint, total double"
-    )
-    tables = reduce(DataFrame.union, held, zeros).groupBy("target", "table_name", "add_date")
-    return tables.agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
+    keys, sums = ["target", "table_name", "add_date"], ["row_count", "total"]
+    zeros = destination.primary.spark.createDataFrame(pa.table(list(zip(*expected)), names=keys + sums))
+    return reduce(DataFrame.union, held, zeros).groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def reconcile_market(target: Store) -> DataFrame:

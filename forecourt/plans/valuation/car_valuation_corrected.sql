@@ -11,7 +11,8 @@ repaired AS (
 scored AS (
     SELECT q.*, model_name, model_price,
            CASE WHEN province IS NOT NULL THEN
-               model_price * least(0.95e0, greatest(0.05e0, base_ratio - per_year * age - per_mile * mileage)) END AS fb,
+               model_price * least(0.95e0, greatest(0.05e0, base_ratio - per_year * age - per_mile * mileage))
+               END AS fb,
            fb * auction_ratio AS pm
     FROM repaired q
     LEFT JOIN trim_catalog t ON t.id_che300 = select_model_id

@@ -1,13 +1,19 @@
 """Requests, predictions and the published valuation tables. `model` defaults to the folder's rate card."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.models.scoring import SCENARIO_SCHEMA, TRIM_DETAILS, PriceModel, depreciation_scenarios, score_batches
+from forecourt.models.scoring import (
+    SCENARIO_SCHEMA,
+    TRIM_DETAILS,
+    PriceModel,
+    PricingFunction,
+    depreciation_scenarios,
+    score_batches,
+)
 from forecourt.operators import requests, valuation
 from forecourt.operators.requests import PLANNED_ANCHORS
 from forecourt.operators.valuation import ALL_CORRECTIONS, NO_CORRECTIONS, Corrections
@@ -57,7 +63,7 @@ def score_with_function(
     spark: SparkSession,
     data_dir: str,
     run_date: date = RUN_DATE,
-    function: Callable[[pd.DataFrame], pd.DataFrame] = depreciation_scenarios,
+    function: PricingFunction = depreciation_scenarios,
     schema: str = SCENARIO_SCHEMA,
 ) -> DataFrame:
     """Pass all requests, with their trim's `model_price`, through a Python function that returns `schema`."""

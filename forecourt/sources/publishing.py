@@ -1,5 +1,6 @@
 """Publication of result tables: one CSV export, and the same rows in every target."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -12,6 +13,8 @@ from forecourt.sources.csv_files import write_csv
 from forecourt.sources.store import FolderStore, Store
 from forecourt.workspace import concurrently, materialize, scratch_path
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -46,11 +49,12 @@ class Destination:
             concurrently(spark, [export, partial(self._write_targets, table, rows, run_date)])
 
     def _write_targets(self, table: Table, rows: DataFrame, run_date: date) -> None:
-        for target in self.targets.values():
+        for name, target in self.targets.items():
             if table.dated:
                 target.replace_snapshot(table, rows, run_date)
             else:
                 target.replace(table, rows)
+            _log.info("Published %s of %s to %s", table.name, run_date, name)
 
 
 def publish_table(table: Table, rows: DataFrame, run_date: date, destination: Destination | None) -> DataFrame:

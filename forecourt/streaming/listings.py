@@ -18,6 +18,7 @@ from forecourt.sources.versioned import VersionedTable
 from forecourt.streaming.job import BatchLog, StreamJob
 from forecourt.workspace import cached
 
+_ALERT_DETAILS = ["car_platform", "id_che300", "province", "location", "update_time", "user_years", "mile", "quotes"]
 _SPELL_DDL = (
     f"{AD_DDL}, first_seen timestamp_ntz, last_seen timestamp_ntz, updates bigint, first_quotes double,"
     " last_quotes double"
@@ -129,7 +130,7 @@ def bargain_alerts(
         .join(rates, ["series", "province"])
         .withColumn("fb", F.col("model_price") * retention)
         .where(F.col("quotes") < F.col("fb") * share)
-        .select("car_platform", "id_che300", "province", "location", "update_time", "user_years", "mile", "quotes", "fb")
+        .select(*_ALERT_DETAILS, "fb")
     )
     table = BatchLog(listings.sparkSession, f"{folder}/table", alerts.schema.toDDL())
     return StreamJob(alerts, "append", table.append, table, folder)

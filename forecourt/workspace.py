@@ -41,14 +41,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return them as a scan of the stored result."""
+def keep_table(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Store `rows` as `<output_dir>/<name>.parquet`, or else in scratch space, and return the stored table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    path = f"{output_dir}/{name}.parquet" if output_dir else scratch_path(spark, name)
+    rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, and return them as a scan of the stored result."""
+    return keep_table(rows, "table", output_dir=None)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of a block. For endless jobs, which must leave no tables behind."""

@@ -97,7 +97,9 @@ def test_sparse_links_connect_the_same_cars_as_all_links(spark, tmp_path):
 @pytest.mark.parametrize("points_per_cell", [4, 10_000], ids=["deep grid", "one grid"])
 def test_nearest_listings_with_ties_clumps_and_remote_requests(spark, tmp_path, points_per_cell):
     chance = random.Random(3)
-    clump = [{"user_years": chance.randrange(290, 310) / 100, "mile": chance.randrange(45, 55) / 10} for _ in range(600)]
+    clump = [
+        {"user_years": chance.randrange(290, 310) / 100, "mile": chance.randrange(45, 55) / 10} for _ in range(600)
+    ]
     scatter = [{"user_years": chance.uniform(0.1, 9.9), "mile": chance.uniform(0.1, 49)} for _ in range(300)]
     few = [{"series": "Few", "mile": mile} for mile in (1, 1, 40)]
     asked = [

@@ -28,7 +28,11 @@ def test_each_rule_has_strict_bounds(column, kept, dropped):
 
 @pytest.mark.parametrize(
     ("run_date", "first_day"),
-    [(date(2018, 9, 1), date(2017, 10, 1)), (date(2018, 12, 31), date(2018, 1, 1)), (date(2016, 8, 31), date(2015, 10, 1))],
+    [
+        (date(2018, 9, 1), date(2017, 10, 1)),
+        (date(2018, 12, 31), date(2018, 1, 1)),
+        (date(2016, 8, 31), date(2015, 10, 1)),
+    ],
 )
 def test_recency_goes_by_whole_months(run_date, first_day):
     assert CleaningRules().first_recent_day(run_date) == first_day

@@ -79,10 +79,10 @@ def test_written_changes_carry_their_numbers_of_copies(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     store.replace(LOADED_LISTINGS, listings({}, expiring, late_copy))
     store.replace(PROJECT_CONFIG, watching(1))
-    output = f"{tmp_path}/changes"
-    summary = samples.comparables_changes(spark, store.folder, RUN_DATE, date(2018, 8, 28), output)
+    summary = samples.comparables_changes(spark, store.folder, RUN_DATE, date(2018, 8, 28), store.folder)
     assert set(bag(summary)) == {("Line", 2, 2, 2)}
-    assert set(bag(spark.read.parquet(output), "quotes", "change", "copies")) == {(40, "removed", 2), (50, "added", 2)}
+    written = spark.read.parquet(f"{tmp_path}/changed_comparables.parquet")
+    assert set(bag(written, "quotes", "change", "copies")) == {(40, "removed", 2), (50, "added", 2)}
 
 
 def test_sample_is_whole_unbiased_and_weighted(spark, rough_dir):

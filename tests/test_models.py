@@ -58,7 +58,8 @@ def assert_least_huber_loss(fits, listed):
         rows = groups[series]
         design = np.column_stack([np.ones(size), rows["user_years"], rows["mile"]])
         residual = rows["quotes_p"].to_numpy() - design @ line
-        losses = np.where(abs(residual) <= HUBER_LIMIT, residual**2 / 2, HUBER_LIMIT * (abs(residual) - HUBER_LIMIT / 2))
+        miss = np.abs(residual)
+        losses = np.where(miss <= HUBER_LIMIT, miss**2 / 2, HUBER_LIMIT * (miss - HUBER_LIMIT / 2))
         assert loss == pytest.approx(losses.sum(), rel=1e-9, abs=1e-15)
         assert np.abs(design.T @ residual.clip(-HUBER_LIMIT, HUBER_LIMIT)).max() / size < 1e-6
 
@@ -112,7 +113,8 @@ def test_price_factors_ignore_the_mix_of_cars(max_direct_levels):
     rows = clean(*dear_trim, *cheap_trim, {"id_che300": 3, "province": "Island"}, {"province": None})
     factors = price_factors(rows, max_direct_levels)
     assert_ridge_solution(factors, rows.toPandas())
-    assert list(bag(factors.where("attribute = 'province'"), "price_factor").elements()) == pytest.approx([1] * 3, abs=0.01)
+    provinces = factors.where("attribute = 'province'").collect()
+    assert [row.price_factor for row in provinces] == pytest.approx([1] * 3, abs=0.01)
 
 
 def assert_stable_segments(found):

@@ -67,7 +67,8 @@ def test_an_interrupted_week_is_completed_by_running_it_again(spark, small_dir,
             expected = run_sql(small_dir, statement("comparables_csv_handoff"))
         assert_same_rows(read_csv(spark, f"{tmp_path}/export/{table.name}", table), expected)
     totals = refresh.control_totals(destination, [last_week, RUN_DATE]).where(F.col("add_date") == last_week)
-    assert bag(totals, "table_name", "row_count", "total") == {("planned_forecast", 1, 1.5): 2, ("adhoc_valuation", 0, 0): 2}
+    kept = bag(totals, "table_name", "row_count", "total")
+    assert kept == {("planned_forecast", 1, 1.5): 2, ("adhoc_valuation", 0, 0): 2}
 
 
 def test_a_bad_valuation_input_stops_the_week_before_the_market_is_published(spark, small_dir, tmp_path):
@@ -120,6 +121,7 @@ def test_monthly_counts_take_each_listing_once_and_expire_old_months(spark, tmp_
         return dict(counts.table.read().select("update_month", "count_s").collect())
 
     assert run([], date(2018, 8, 21)) == {}
-    assert run([september, {}, late], date(2018, 8, 28), date(2018, 8, 28)) == {date(2017, 9, 1): 1, date(2018, 6, 1): 1}
+    august = date(2018, 8, 28)
+    assert run([september, {}, late], august, loaded_before=august) == {date(2017, 9, 1): 1, date(2018, 6, 1): 1}
     assert run([late], RUN_DATE) == {date(2018, 6, 1): 2}
     assert run([september, {}, late], RUN_DATE) == {date(2018, 6, 1): 2}

@@ -96,11 +96,13 @@ def test_a_damaged_export_is_refused(spark, tmp_path):
 
 def test_each_request_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "first.csv").write_text(
-        '\ufeffselect_model_id,select_regDate,select_mile,select_partition_month\r\n1,2015-01-01,"6,5\n""?""",2018-01-01\r\n',
+        '\ufeffselect_model_id,select_regDate,select_mile,select_partition_month\r\n'
+        '1,2015-01-01,"6,5\n""?""",2018-01-01\r\n',
         encoding="utf-8",
     )
     (tmp_path / "second.csv").write_text(
-        "select_partition_month,asked by, select_mile ,select_regdate,select_model_id\n2018/2/2,Li,3,2016/2/2,2\nsoon,Li\n"
+        "select_partition_month,asked by, select_mile ,select_regdate,select_model_id\n"
+        "2018/2/2,Li,3,2016/2/2,2\nsoon,Li\n"
     )
     assert set(bag(read_requests(spark, str(tmp_path)))) == {
         (1, "2015-01-01", '6,5\n"?"', "2018-01-01"),
@@ -116,7 +118,7 @@ def test_request_files_may_be_gbk(spark, tmp_path):
 
 
 def test_a_request_file_without_a_column_is_refused(spark, tmp_path):
-    (tmp_path / "short.csv").write_text("select_model_id,select_regdate,select_partition_month\n1,2015-01-01,2018-01-01\n")
+    (tmp_path / "short.csv").write_text("select_model_id,select_regdate,select_partition_month\n1,2015/1/1,2018/1/1\n")
     with pytest.raises(SchemaError, match="short.csv lacks select_mile"):
         read_requests(spark, str(tmp_path))
 

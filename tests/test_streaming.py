@@ -131,7 +131,7 @@ def test_every_request_gets_one_answer(spark, tmp_path, folder):
     job = dealer.request_quotes(str(requests), catalog({}), RateCard(catalog({}), rates({})), folder)
     files = [
         "select_model_id,select_regdate,select_mile,select_partition_month\n1,2017/1/1,10,2019/1/1\n7,,,\n",
-        "select_partition_month,select_regdate,select_mile,select_model_id\n2019-01-01,2017-01-01,10,1\n,2017/1/1,?,1\n",
+        "select_partition_month,select_regdate,select_mile,select_model_id\n2019-1-1,2017-1-1,10,1\n,2017/1/1,?,1\n",
     ]
     for number, text in enumerate(files):
         (requests / f"{number}.csv").write_text(text)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models.scoring import SCENARIO_SCHEMA, RateCard, depreciation_scenarios, score_batches, score_each
+from forecourt.models.scoring import SCENARIO_SCHEMA, RateCard, depreciation_scenarios, per_request, score_batches
 from forecourt.operators import audits, requests, valuation
 from forecourt.operators.valuation import Corrections
 from tests.rows import PLACEHOLDER, RUN_DATE, bag, catalog, config, financials, frame, inventory, rates
@@ -69,7 +69,8 @@ def test_a_placeholder_takes_its_trims_commonest_date(others, known_dates_only,
 @pytest.mark.parametrize(("config_copies", "winner"), [(1, 2017), (2, 2015)])
 def test_unsold_cars_and_repeated_configuration_vote_more_often(config_copies, winner):
     sold = [{"type_name": "U", "license_reg_date": new_year(2015)}] * 3
-    fleet = inventory(*sold, {"is_sold": 0, "license_reg_date": new_year(2017)}, {"car_id": 9, "license_reg_date": PLACEHOLDER})
+    unsold = {"is_sold": 0, "license_reg_date": new_year(2017)}
+    fleet = inventory(*sold, unsold, {"car_id": 9, "license_reg_date": PLACEHOLDER})
     found = valuation.counted_requests(fleet, config({}, *[{"type_name": "U"}] * config_copies), RUN_DATE)
     assert found.where("car_id = 9").first().select_regdate == new_year(winner)
 
@@ -117,7 +118,8 @@ def test_unsold_cars_are_marked_to_the_model(dealer, skip_nulls, third_car):
 def test_each_unvalued_car_gets_its_first_reason(dealer):
     cars, money, types = dealer
     more = inventory({"car_id": 5, "type_name": "t"}, {"car_id": 6, "is_sold": None}, {"car_id": None, "is_sold": 2})
-    reasons = audits.unvalued_cars(cars.union(more), money.union(financials({"car_id": 7})), types, two_provinces, RUN_DATE)
+    money = money.union(financials({"car_id": 7}))
+    reasons = audits.unvalued_cars(cars.union(more), money, types, two_provinces, RUN_DATE)
     assert dict(reasons.collect()) == {3: "no_price", 4: "no_financials", 5: "no_config", 6: "no_cohort"}
 
 
@@ -126,7 +128,7 @@ def test_a_row_function_may_return_any_number_of_rows():
         return ({"trim": request["select_model_id"], "step": step} for step in range(int(request["select_mile"] or 0)))
 
     asked = frame(REQUEST_DDL, [(2**53 + 1, None, 2, None), (None, None, 1, None), (5, None, None, None)])
-    scored = score_each(asked.coalesce(1), one_row_per_10_000_km, "trim bigint, step int")
+    scored = score_batches(asked.coalesce(1), per_request(one_row_per_10_000_km), "trim bigint, step int")
     assert set(bag(scored)) == {(2**53 + 1, 0), (2**53 + 1, 1), (None, 0)}
 
 
