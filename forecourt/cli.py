@@ -1,23 +1,26 @@
-"""Publish the weekly tables, run a query, or keep a table current from arriving files."""
+"""Publish the weekly tables, run a query, or keep a table current from arriving data."""
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from forecourt import schemas
+from forecourt.plans.ads.current import CurrentAds
 from forecourt.plans.catalog import find_queries
 from forecourt.plans.inputs import read_rate_card
+from forecourt.plans.market.incremental import MonthlySeriesCounts
 from forecourt.plans.refresh import run_jobs
+from forecourt.plans.valuation.tables import check_request_file
+from forecourt.schemas import ADHOC_REQUESTS, FINANCIALS, INVENTORY, LOADED_LISTINGS, PRICE_RATES, PROJECT_CONFIG, Table
 from forecourt.session import build_session
 from forecourt.settings import RefreshSettings
-from forecourt.sources.store import read_table
+from forecourt.sources.store import FolderStore, read_table
 from forecourt.streaming import dealer, listings
-from forecourt.streaming.job import read_feed
+from forecourt.streaming.job import StreamJob, read_feed
 
 _STREAMS = {
     job.__name__: job
@@ -36,84 +39,128 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    if options.command is None:
+        _describe()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(options)
+    options.command(build_session(options.master), options)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="forecourt", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    shared = ArgumentParser(add_help=False)
-    shared.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    shared.add_argument("--master", help="Spark master, unless spark-submit names one")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="Describe the queries and streams.").set_defaults(command=None)
 
-    commands.add_parser("list", help="describe the queries and streams").set_defaults(command=_describe)
+    def add(name: str, command: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+        added.add_argument("--master", help="Spark master, unless spark-submit names one")
+        added.set_defaults(command=command)
+        return added
 
-    refresh = commands.add_parser("refresh", parents=[shared], help="publish the weekly tables")
+    refresh = add("refresh", _refresh)
     refresh.add_argument("settings", type=Path, help="TOML file that names the source and the targets")
     refresh.add_argument("--only", choices=["market", "valuation"], help="run just one of the two jobs")
-    refresh.set_defaults(command=_refresh)
 
-    query = commands.add_parser("query", parents=[shared], help="run one query")
-    query.add_argument("name", choices=find_queries(), metavar="name")
+    query = add("query", _query)
+    query.add_argument("name", choices=find_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help="folder with the input tables")
     query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
-    query.set_defaults(command=_query)
+    query.add_argument("--keep", help="folder for the model, quarantine or other table that the query stores")
 
-    stream = commands.add_parser("stream", parents=[shared], help="run one streaming job")
-    stream.add_argument("name", choices=_STREAMS, metavar="name")
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS, metavar="name", help="see 'list'")
     stream.add_argument("data_dir", help="folder with the static tables")
     stream.add_argument("inbox", help="folder with one subfolder of arriving files per table")
     stream.add_argument("folder", help="where the job keeps its table and its checkpoint")
     stream.add_argument("--every", help="interval such as '5 minutes'; without it the job stops once it has caught up")
-    stream.set_defaults(command=_stream)
+
+    check = add("check-requests", _check_requests)
+    check.add_argument("data_dir", help="folder with the trim catalog")
+    check.add_argument("requests_csv", help="CSV file or folder of requests")
+    check.add_argument("--encoding", default="UTF-8")
+
+    merge = add("merge-ads", _merge_ads)
+    merge.add_argument("delivery", help="Parquet file or folder of listings, whose name identifies the delivery")
+    merge.add_argument("folder", help="where the table and its quarantine are kept")
+
+    counts = add("update-counts", _update_counts)
+    counts.add_argument("data_dir", help="folder with the listings")
+    counts.add_argument("folder", help="where the counts are kept")
     return parser
 
 
-def _describe(_: Namespace) -> None:
+def _describe() -> None:
     for kind, functions in (("query", find_queries()), ("stream", _STREAMS)):
         for name, function in functions.items():
             print(f"{kind:7}{name:29}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def _refresh(options: Namespace) -> None:
-    settings = RefreshSettings.read(build_session(options.master), options.settings)
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Publish the weekly tables."""
+    settings = RefreshSettings.read(spark, options.settings)
     builders = {"market": settings.market_job, "valuation": settings.valuation_job}
     jobs = [build() for name, build in builders.items() if options.only in (None, name)]
     run_jobs(jobs, settings.destination, options.run_date)
 
 
-def _query(options: Namespace) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run one query."""
     query = find_queries()[options.name]
-    dated = {"run_date": options.run_date} if "run_date" in inspect.signature(query).parameters else {}
-    result = query(build_session(options.master), options.data_dir, **dated)
+    offered = {"run_date": options.run_date, "output_dir": options.keep, "model_dir": options.keep}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    result = query(spark, options.data_dir, **taken)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
-def _stream(options: Namespace) -> None:
-    spark, build = build_session(options.master), _STREAMS[options.name]
-    parameters = inspect.signature(build).parameters.values()
-    job = build(*(_stream_input(spark, options, each.name) for each in parameters if each.default is each.empty))
+def _check_requests(spark: SparkSession, options: Namespace) -> None:
+    """Count the requests of a hand-kept file by their problem, and show the first unusable ones."""
+    checked = check_request_file(spark, options.data_dir, options.requests_csv, options.encoding)
+    checked.groupBy("problem").count().show()
+    checked.dropna(subset="problem").show()
+
+
+def _merge_ads(spark: SparkSession, options: Namespace) -> None:
+    """Merge one delivery of listings into the table of current ads."""
+    CurrentAds(spark, options.folder).merge(spark.read.parquet(options.delivery), PurePosixPath(options.delivery).name)
+
+
+def _update_counts(spark: SparkSession, options: Namespace) -> None:
+    """Add the newly loaded listings to the monthly series counts."""
+    loaded = read_table(spark, options.data_dir, LOADED_LISTINGS)
+    MonthlySeriesCounts(spark, options.folder).update(loaded, options.run_date)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run one streaming job."""
+    job = _stream_job(spark, options)
     if options.every:
         job.start(options.every).awaitTermination()
     else:
         job.catch_up()
 
 
-def _stream_input(spark: SparkSession, options: Namespace, parameter: str):
-    """The value of a streaming job's parameter. Only the tables that the job asks for need to exist."""
-    feeds = {"listings": schemas.LOADED_LISTINGS, "inventory": schemas.INVENTORY, "financials": schemas.FINANCIALS}
-    static = {"config": schemas.PROJECT_CONFIG, "rates": schemas.PRICE_RATES, "catalog": schemas.TRIM_CATALOG}
-    if parameter in feeds:
-        return read_feed(spark, f"{options.inbox}/{parameter}", feeds[parameter])
-    if parameter in static:
-        return read_table(spark, options.data_dir, static[parameter])
-    if parameter == "model":
-        return read_rate_card(spark, options.data_dir)
-    if parameter == "inbox":
-        return f"{options.inbox}/{schemas.ADHOC_REQUESTS.name}"
-    return getattr(options, parameter)
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    def feed(table: Table) -> DataFrame:
+        return read_feed(spark, f"{options.inbox}/{table.name}", table)
+
+    static, build = FolderStore(spark, options.data_dir).read, _STREAMS[options.name]
+    match build:
+        case listings.feed_health:
+            inputs = [feed(LOADED_LISTINGS)]
+        case listings.distinct_clean_listings | listings.ad_spells:
+            inputs = [feed(LOADED_LISTINGS), options.run_date]
+        case listings.province_supply | listings.watched_weekly_prices:
+            inputs = [feed(LOADED_LISTINGS), static(PROJECT_CONFIG), options.run_date]
+        case listings.bargain_alerts:
+            inputs = [feed(LOADED_LISTINGS), static(PROJECT_CONFIG), static(PRICE_RATES), options.run_date]
+        case dealer.sales_ledger:
+            inputs = [feed(INVENTORY), feed(FINANCIALS)]
+        case dealer.request_quotes:
+            model = read_rate_card(spark, options.data_dir)
+            inputs = [f"{options.inbox}/{ADHOC_REQUESTS.name}", model.catalog, model]
+    return build(*inputs, options.folder)

@@ -56,23 +56,25 @@ def group_cross_posts(
 
 
 def _facing_patches(ads: DataFrame) -> DataFrame:
-    """For each patch, the patches of other sites around it, and the direction in which they lie."""
+    """For each patch, the patches of other sites around it, and the direction in which they lie.
+
+    One side steps in mileage and the other in time, which covers nine cells with three copies of each.
+    """
     patches = ads.groupBy(*_PATCH).agg(F.min("node").alias("patch"))
     steps = F.explode(F.lit([-1, 0, 1]))
-    seen_from = (
-        patches.withColumn("mile_step", steps)
-        .withColumn("time_step", steps)
-        .selectExpr(
-            *VEHICLE,
-            "mile_cell - mile_step AS mile_cell",
-            "time_cell - time_step AS time_cell",
-            "car_platform AS other_platform",
-            "patch AS other_patch",
-            "mile_step",
-            "time_step",
-        )
+    here = patches.withColumn("mile_step", steps).selectExpr(
+        "*", "mile_cell + mile_step AS meeting_mile", "time_cell AS meeting_time"
+    )
+    there = patches.withColumn("time_step", steps).selectExpr(
+        *VEHICLE,
+        "mile_cell AS meeting_mile",
+        "time_cell - time_step AS meeting_time",
+        "car_platform AS other_platform",
+        "patch AS other_patch",
+        "time_step",
     )
-    return patches.join(seen_from, [*VEHICLE, "mile_cell", "time_cell"]).where("car_platform != other_platform")
+    facing = here.join(there, [*VEHICLE, "meeting_mile", "meeting_time"]).where("car_platform != other_platform")
+    return facing.select(*_PATCH, "patch", "other_patch", "mile_step", "time_step")
 
 
 def _sparse_links(ads: DataFrame, reach: dict[str, float]) -> DataFrame:

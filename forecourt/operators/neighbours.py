@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import age_years
 from forecourt.functions.numbers import round_half_up
 from forecourt.operators.requests import REQUEST
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, spread
 
 # Cell widths are powers of two, so that the grids nest exactly in floating point.
 _COARSEST_WIDTH = 8.0
@@ -54,9 +54,8 @@ def nearest_listings_value(
 
     probe = ["ask", "series", "age", "select_mile", "u", "v"]
     cell = F.lit(0)
-    frontier = asked.withColumns({"cell": cell, **_rotated(F.col("age") * age_weight, F.col("select_mile"))})
-    # Each request fans out into many rows, so its partitions must not be merged for being small.
-    frontier = frontier.repartition(int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ask")
+    position = _rotated(F.col("age") * age_weight, F.col("select_mile"))
+    frontier = spread(asked, "ask").withColumns({"cell": cell, **position})
     for cell, grid in _nested_grids(points, points_per_cell):
         frontier = _within_reach(frontier.join(grid, ["series", "cell"]), k).selectExpr(*probe, "child AS cell")
 

@@ -14,7 +14,7 @@ from forecourt.functions.numbers import round_half_up
 from forecourt.functions.text import parse_date, parse_mileage
 from forecourt.operators.copies import COPIES, collapse, row_count
 from forecourt.schemas import KM_PER_MILEAGE_UNIT, PROJECT_CONFIG
-from forecourt.workspace import materialize, size_checked
+from forecourt.workspace import materialize, size_checked, spread
 
 REQUEST = ["select_model_id", "select_regdate", "select_mile", "select_partition_month"]
 CONFIG_KEY = ["type_name", "belong_project"]
@@ -145,7 +145,7 @@ def valuation_requests(
     The vote on registration dates follows the repetition, so an unsold car votes five times. The
     join is stored because both the vote and the result read it.
     """
-    recorded = materialize(recorded_requests(inventory, config, run_date))
+    recorded = materialize(recorded_requests(spread(inventory), config, run_date))
     repaired = impute_registration(rolling_horizon(recorded, horizon_dates(run_date)), known_dates_only)
     return estimate_mileage(repaired, CAR_MILEAGE_PER_YEAR, keep_odometer)
 

@@ -26,7 +26,8 @@ from forecourt.operators.requests import (
     typed_requests,
     valuation_requests,
 )
-from forecourt.schemas import CAR_LEDGER, CAR_VALUATION, YUAN_PER_PRICE_UNIT
+from forecourt.schemas import CAR_LEDGER, CAR_VALUATION, YUAN_PER_PRICE_UNIT, SchemaError
+from forecourt.workspace import is_small, materialize
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,11 @@ def counted_requests(
 
 def predict(requests: DataFrame, model: PriceModel) -> DataFrame:
     """Counted predictions. The model sees each distinct request once, however many cars share it."""
-    return model(collapse(requests, *REQUEST))
+    distinct = collapse(requests, *REQUEST)
+    predictions = model(distinct)
+    if missing := {*distinct.columns, *TRIM_DETAILS, "province", "fb", "pm"} - set(predictions.columns):
+        raise SchemaError(f"The price model does not return {', '.join(sorted(missing))}")
+    return predictions
 
 
 def mean_prices(predictions: DataFrame, keys: Sequence[str], skip_nulls: bool = False) -> DataFrame:
@@ -109,6 +114,15 @@ def mark_to_model(valued: DataFrame) -> DataFrame:
     return valued.withColumn("deal_price", marked.otherwise(F.col("deal_price")))
 
 
+def valued_ledger(prices: DataFrame, inventory: DataFrame, financials: DataFrame) -> DataFrame:
+    """`car_prices` beside the ledger, with unsold cars marked to the model."""
+    ledger = car_ledger(inventory, financials)
+    if not is_small(financials):
+        # Spark can split a hot car id in a shuffle join of two tables, but not in one of three.
+        ledger = materialize(ledger)
+    return mark_to_model(attach_ledger(prices, ledger))
+
+
 def stamp_run_date(rows: DataFrame, run_date: date) -> DataFrame:
     """Add `add_date`, which names the snapshot that the rows belong to."""
     return rows.withColumn("add_date", F.lit(run_date))
@@ -125,7 +139,7 @@ def car_valuation(
     """The listing and auction value of every sold, in-stock and forward car, beside its ledger."""
     requests = counted_requests(inventory, config, run_date, corrections)
     prices = car_prices(requests, predict(requests, model), corrections.skip_null_prices)
-    return mark_to_model(attach_ledger(prices, car_ledger(inventory, financials)))
+    return valued_ledger(prices, inventory, financials)
 
 
 def planned_prices(

@@ -76,12 +76,11 @@ class ValuationJob:
         skip_nulls = self.corrections.skip_null_prices
         requests = valuation.counted_requests(self.inventory, self.config, run_date, self.corrections)
         predictions = materialize(valuation.predict(requests, self.model))
-        ledger = valuation.car_ledger(self.inventory, self.financials)
-        valued = valuation.attach_ledger(valuation.car_prices(requests, predictions, skip_nulls), ledger)
+        car_prices = valuation.car_prices(requests, predictions, skip_nulls)
         planned = valuation.planned_prices(self.config, self.model, skip_nulls=skip_nulls)
         one_off = valuation.one_off_prices(self.one_off, self.model, skip_nulls)
         return {
-            schemas.CAR_VALUATION: valuation.mark_to_model(valued),
+            schemas.CAR_VALUATION: valuation.valued_ledger(car_prices, self.inventory, self.financials),
             schemas.PROVINCE_VALUATION: valuation.province_prices(predictions, skip_nulls),
             schemas.PLANNED_FORECAST: valuation.stamp_run_date(planned, run_date),
             schemas.ADHOC_VALUATION: valuation.stamp_run_date(one_off, run_date),

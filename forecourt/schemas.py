@@ -14,7 +14,7 @@ KM_PER_MILEAGE_UNIT = 10_000
 
 # For each declared type, the other types in which a source may deliver it.
 _ALSO_ACCEPTED = {
-    "int": {"tinyint", "smallint"},
+    "int": {"boolean", "tinyint", "smallint", "bigint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"tinyint", "smallint", "int", "bigint", "float", "decimal"},
     "string": {"char", "varchar"},

@@ -14,8 +14,8 @@ from forecourt.sources.store import Store
 from forecourt.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
-# A request file is refused unless it names the request columns among this many leading ones.
-SHEET_WIDTH = 32
+# How many leading columns of a request file are searched for the request columns, by default.
+SHEET_WIDTH = 12
 
 _HANDOFF_FORMAT = {"header": True, "encoding": "UTF-8", "nullValue": "NA", "escape": '"'}
 _HANDOFF_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -49,14 +49,16 @@ def load_csv(path: str, table: Table, target: Store) -> None:
     target.append(table, read_csv(target.spark, path, table))
 
 
-def read_requests(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_requests(spark: SparkSession, path: str, encoding: str = "UTF-8", width: int = SHEET_WIDTH) -> DataFrame:
     """Read a file or folder of valuation requests. Dates and mileages stay as they were typed."""
-    return bind_request_columns(sheet_lines(spark.read, path, encoding))
+    return bind_request_columns(sheet_lines(spark.read, path, encoding, width))
 
 
-def sheet_lines(reader: DataFrameReader | DataStreamReader, path: str, encoding: str = "UTF-8") -> DataFrame:
+def sheet_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, encoding: str = "UTF-8", width: int = SHEET_WIDTH
+) -> DataFrame:
     """Every line of hand-kept CSV files, headers included, as its `file` and an array of `cells`."""
-    schema = ", ".join(f"cell_{position} string" for position in range(SHEET_WIDTH))
+    schema = ", ".join(f"cell_{position} string" for position in range(width))
     lines = reader.csv(path, schema=schema, encoding=encoding, escape='"', multiLine=True)
     return lines.selectExpr("_metadata.file_path AS file", "array(*) AS cells")
 
@@ -65,7 +67,7 @@ def bind_request_columns(lines: DataFrame) -> DataFrame:
     """Pick the request columns out of `sheet_lines` by each file's own header.
 
     Spark would apply one file's column order to a whole folder, which silently swaps the two dates
-    when people order their columns differently.
+    when people order their columns differently. A file that lacks a request column is refused.
     """
     names = ADHOC_REQUESTS.columns
     lines = lines.withColumn("line", F.monotonically_increasing_id())

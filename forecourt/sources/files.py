@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -27,7 +27,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """Write Parquet over any unfinished attempt, with a marker at the end even if the cluster turns markers off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
+    """Whether `write_marked` to this folder ran to its end."""
     file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
     return file_system.exists(marker)

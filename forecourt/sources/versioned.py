@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_null_safe
-from forecourt.sources.files import child_names, is_complete
+from forecourt.sources.files import child_names, is_complete, write_marked
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 for a new table."""
-        live = self._live_folders()
+        live = self._live_labels()
         return int(live[-1].partition("-")[0]) if live else -1
 
     def holds(self, version: int) -> bool:
@@ -38,14 +37,11 @@ class VersionedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those whose key occurs in it. Null keys are equal."""
-        live = self._live_folders()
+        live = self._live_labels()
         if not live:
             return self.spark.createDataFrame([], self.ddl).limit(0)
-        versions = [
-            self.spark.read.schema(self.ddl).parquet(f"{self.path}/{name}").withColumn("version", F.lit(order))
-            for order, name in enumerate(live)
-        ]
-        rows = reduce(DataFrame.union, versions)
+        reader = self.spark.read.schema(f"{self.ddl}, version string").option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, live))
         if only is not None:
             rows = join_null_safe(rows, only.select(*self.keys), self.keys, "left_semi")
         if len(live) > 1:
@@ -59,7 +55,7 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace all stored rows of the keys that occur in `rows`, unless this version is already stored."""
-        if len(self._live_folders()) <= self.max_changes:
+        if len(self._live_labels()) <= self.max_changes:
             self._write(rows, version, "changes")
         else:
             untouched = join_null_safe(self.read(), rows.select(*self.keys), self.keys, "left_anti")
@@ -67,14 +63,18 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if not self.holds(version):
-            rows.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+            write_marked(rows, self._folder(f"{version:012d}-{kind}"))
 
-    def _live_folders(self) -> list[str]:
-        """The finished folders from the latest full one on, oldest first."""
+    def _folder(self, label: str) -> str:
+        return f"{self.path}/version={label}"
+
+    def _live_labels(self) -> list[str]:
+        """The labels of the finished versions from the latest full one on, oldest first."""
         live = []
         for name in reversed(child_names(self.spark, self.path)):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                live.insert(0, name)
-                if name.endswith("-full"):
+            label = name.removeprefix("version=")
+            if is_complete(self.spark, self._folder(label)):
+                live.insert(0, label)
+                if label.endswith("-full"):
                     break
         return live

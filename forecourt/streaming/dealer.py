@@ -7,6 +7,7 @@ from forecourt.operators.requests import REQUEST, checked_requests
 from forecourt.operators.valuation import attach_prices, predict
 from forecourt.sources.csv_files import bind_request_columns, sheet_lines
 from forecourt.streaming.job import MAX_BYTES_PER_BATCH, BatchLog, StreamJob
+from forecourt.workspace import cached
 
 _QUOTE_DDL = (
     "select_model_id bigint, select_regdate date, select_mile double, select_partition_month date, problem string,"
@@ -25,9 +26,9 @@ def request_quotes(
     table = BatchLog(spark, f"{folder}/table", _QUOTE_DDL)
 
     def answer(lines: DataFrame, batch_id: int) -> None:
-        requests = checked_requests(bind_request_columns(lines), catalog)
-        quotes = attach_prices(requests, predict(requests, model))
-        table.append(quotes.select(*REQUEST, "problem", "fb_price", "pm_price"), batch_id)
+        with cached(checked_requests(bind_request_columns(lines), catalog)) as requests:
+            quotes = attach_prices(requests, predict(requests, model))
+            table.append(quotes.select(*REQUEST, "problem", "fb_price", "pm_price"), batch_id)
 
     arriving = sheet_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), inbox, encoding)
     return StreamJob(arriving, "append", answer, table, folder)

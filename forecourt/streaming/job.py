@@ -1,14 +1,14 @@
 """What the streaming jobs share: a file feed, a checkpoint, and storing each batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.schemas import Table
-from forecourt.sources.files import child_names, is_complete
+from forecourt.session import overriding
+from forecourt.sources.files import child_names, is_complete, write_marked
 from forecourt.sources.versioned import VersionedTable
 
 # Bounds a batch, so that a long backlog is worked off in steps that each leave a checkpoint.
@@ -20,6 +20,7 @@ _LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +44,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless they are already there."""
         if not self.holds(batch_id):
-            rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+            write_marked(rows, f"{self.path}/batch={batch_id}")
 
     def read(self, batches: str = "true") -> DataFrame:
         """The stored rows, of all batches or of those that meet a condition on `batch`."""
@@ -62,6 +63,9 @@ class StreamJob:
     table: BatchLog | VersionedTable
     folder: str
     large_state: bool = False
+    """Whether the stream's state grows with the data."""
+    partitions: int | None = None
+    """Shuffle partitions instead of the session's. The state keeps its number from the first start on."""
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Look for new input at this interval, in the background, until the query is stopped."""
@@ -73,25 +77,20 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once).trigger(**trigger)
-        with _defaults(self.rows.sparkSession, _LARGE_STATE_SETTINGS if self.large_state else {}):
+        with overriding(self.rows.sparkSession, self._query_settings()):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
+    def _query_settings(self) -> dict[str, str]:
+        """What this query needs beyond the session's settings, which it copies when it starts."""
+        settings = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        if self.large_state:
+            chosen = self.rows.sparkSession.conf
+            settings.update({key: chosen.get(key, value) for key, value in _LARGE_STATE_SETTINGS.items()})
+        return settings
+
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.holds(batch_id):
             # The job stopped between storing and checkpointing. The state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
             self.store(batch, batch_id)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for as long as it takes a starting query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -81,6 +81,11 @@ def size_checked(lookup: DataFrame) -> DataFrame:
     return lookup if is_small(lookup) else materialize(lookup)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table out to all cores, ahead of work that multiplies it. A large one already is."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent Spark actions side by side, wait for all, and return their results in order."""
     with ThreadPoolExecutor() as pool:

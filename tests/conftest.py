@@ -1,12 +1,15 @@
 import os
 from collections.abc import Iterator
+from uuid import uuid4
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.session import build_session
-from tests.rows import session_setting
+from forecourt.session import build_session, overriding
+from forecourt.sources.database import DatabaseStore
+from tests.comparison import write_tables
+from tests.crowded import crowded_tables
 
 TABLES = ("listings", "trim_catalog", "project_config", "inventory", "financials", "adhoc_requests", "price_rates")
 # Columns that are never null in any source.
@@ -60,6 +63,11 @@ def rough_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -68,8 +76,15 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def database(spark) -> DatabaseStore:
+    """An in-memory database inside the test's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return DatabaseStore(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture
 def nothing_is_small(spark) -> Iterator[None]:
     """Make every operator take the path that it takes on large tables."""
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -2,14 +2,18 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.operators.valuation import Corrections
-from forecourt.schemas import SERIES_COUNTS
+from forecourt.plans.ads.current import CurrentAds
+from forecourt.plans.market.incremental import MonthlySeriesCounts
+from forecourt.schemas import ADHOC_REQUESTS, SERIES_COUNTS
 from forecourt.settings import RefreshSettings
 from forecourt.sources.store import read_table
 from tests.comparison import write_tables
-from tests.rows import bag, listings, rates, watching
+from tests.rows import bag, catalog, financials, inventory, listings, rates, watching
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+REQUEST_HEADER = ",".join(ADHOC_REQUESTS.columns)
+
 
 def test_every_query_and_stream_is_described(capsys):
     main(["list"])
@@ -58,8 +62,37 @@ def test_settings_take_secrets_from_the_environment_and_refuse_unknown_keys(spar
         RefreshSettings.read(spark, path)
 
 
-def test_a_stream_catches_up_and_stops(spark, tmp_path):
-    folder = write_tables(tmp_path, project_config=watching(1), price_rates=rates({}))
-    listings({"quotes": 20}, {}).write.parquet(f"{tmp_path}/inbox/listings")
-    main(["stream", "bargain_alerts", folder, f"{tmp_path}/inbox", f"{tmp_path}/alerts", "--run-date", "2018-09-18"])
-    assert bag(spark.read.parquet(f"{tmp_path}/alerts/table"), "quotes") == {20: 1}
+def test_rejected_listings_are_kept_where_asked(spark, tmp_path):
+    folder = write_tables(tmp_path, listings=listings({}, {"mile": 0}, {"mile": 0, "quotes": None}))
+    main(["query", "listing_rejects", folder, "--run-date", "2018-09-18", "--keep", folder])
+    rejected = spark.read.parquet(f"{folder}/rejected_listings.parquet")
+    assert bag(rejected, "failed_rule") == {"mileage": 1, "retention": 1}
+
+
+def test_unusable_requests_are_shown(tmp_path, capsys):
+    folder = write_tables(tmp_path, trim_catalog=catalog({}))
+    (tmp_path / "asked.csv").write_text(f"{REQUEST_HEADER}\n1,2017/1/1,4,2018/1/1\n777,2017/1/1,4,2018/1/1\n")
+    main(["check-requests", folder, f"{tmp_path}/asked.csv"])
+    assert "777" in capsys.readouterr().out
+
+
+def test_incremental_tables_are_updated(spark, tmp_path):
+    folder = write_tables(tmp_path, listings=listings({}, {}))
+    main(["merge-ads", f"{folder}/listings.parquet", f"{folder}/ads"])
+    main(["update-counts", folder, f"{folder}/counts", "--run-date", "2018-09-18"])
+    assert CurrentAds(spark, f"{folder}/ads").table.read().count() == 1
+    assert bag(MonthlySeriesCounts(spark, f"{folder}/counts").table.read(), "count_s") == {2: 1}
+
+
+@pytest.mark.parametrize(
+    "name", ["feed_health", "ad_spells", "province_supply", "bargain_alerts", "sales_ledger", "request_quotes"]
+)
+def test_a_stream_catches_up_and_stops(spark, tmp_path, name):
+    folder = write_tables(tmp_path, project_config=watching(1), price_rates=rates({}), trim_catalog=catalog({}))
+    arriving = {"listings": listings({"quotes": 20}), "inventory": inventory({}), "financials": financials({})}
+    for table, rows in arriving.items():
+        rows.write.parquet(f"{folder}/inbox/{table}")
+    (tmp_path / "inbox/adhoc_requests").mkdir()
+    (tmp_path / "inbox/adhoc_requests/1.csv").write_text(f"{REQUEST_HEADER}\n1,2017/1/1,4,2018/1/1\n")
+    main(["stream", name, folder, f"{folder}/inbox", f"{folder}/job", "--run-date", "2018-09-18"])
+    assert spark.read.parquet(f"{folder}/job/table").count() == 1

@@ -71,6 +71,17 @@ def test_an_interrupted_week_is_completed_by_running_it_again(spark, small_dir,
     assert kept == {("planned_forecast", 1, 1.5): 2, ("adhoc_valuation", 0, 0): 2}
 
 
+def test_a_week_runs_from_a_database_into_a_database(spark, small_dir, database, tmp_path):
+    inputs = [schemas.LISTINGS, schemas.PROJECT_CONFIG, schemas.INVENTORY, schemas.FINANCIALS]
+    for table in [*inputs, schemas.TRIM_CATALOG, schemas.PRICE_RATES]:
+        database.replace(table, read_table(spark, small_dir, table))
+    write_csv(read_table(spark, small_dir, schemas.ADHOC_REQUESTS), f"{tmp_path}/requests")
+    destination = Destination(f"{tmp_path}/export", {"office": database})
+    refresh.refresh_week(RUN_DATE, database, f"{tmp_path}/requests", destination)
+    for table in refresh.CONTROL_COLUMNS:
+        assert_same_rows(database.read(table), run_sql(small_dir, published_rows(table)))
+
+
 def test_a_bad_valuation_input_stops_the_week_before_the_market_is_published(spark, small_dir, tmp_path):
     (tmp_path / "requests.csv").write_text("select_model_id\n1\n")
     destination = Destination.in_folder(spark, f"{tmp_path}/published")

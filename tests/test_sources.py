@@ -1,5 +1,4 @@
 from datetime import date, datetime
-from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -27,13 +26,6 @@ def awkward_notes():
     return frame(NOTES.ddl, [*rows, rows[0], (None,) * 6])
 
 
-@pytest.fixture
-def database(spark):
-    """An in-memory database inside the test's own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return DatabaseStore(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
-
-
 @pytest.fixture(params=["folder", "database"])
 def store(request, spark, tmp_path):
     return FolderStore(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue("database")

@@ -21,6 +21,19 @@ SIZE_DEPENDENT = [
     "price_outliers",
     "stepwise_widening",
 ]
+TIE_PRONE = [
+    "adhoc_prices",
+    "best_sale_province",
+    "comparable_price_bands",
+    "comparables_changes",
+    "cross_posted_cars",
+    "ledger_reconciliation",
+    "project_profit",
+    "province_price_gaps",
+    "registration_repair_audit",
+    "sale_versus_market",
+    "stock_holding_loss",
+]
 LOOPING_OR_STORING = [
     "comparables_changes",
     "comparables_csv_handoff",
@@ -52,6 +65,11 @@ def test_plans_for_large_tables(spark, rough_dir, nothing_is_small, name):
     check(spark, rough_dir, name)
 
 
+@pytest.mark.parametrize("name", TIE_PRONE)
+def test_tables_full_of_ties_and_repeated_keys(spark, crowded_dir, name):
+    check(spark, crowded_dir, name)
+
+
 @pytest.mark.parametrize("name", LOOPING_OR_STORING)
 def test_empty_tables(spark, empty_dir, name):
     check(spark, empty_dir, name)

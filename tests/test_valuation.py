@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from forecourt.models.scoring import SCENARIO_SCHEMA, RateCard, depreciation_scenarios, per_request, score_batches
 from forecourt.operators import audits, requests, valuation
 from forecourt.operators.valuation import Corrections
+from forecourt.schemas import SchemaError
 from tests.rows import PLACEHOLDER, RUN_DATE, bag, catalog, config, financials, frame, inventory, rates
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -115,6 +116,11 @@ def test_unsold_cars_are_marked_to_the_model(dealer, skip_nulls, third_car):
     assert bag(valued, "car_id", "pm_price", "deal_price") == {(1, 8.5, 83_000): 1, (2, 8.5, 85_000): 5, third_car: 5}
 
 
+def test_a_model_that_drops_a_given_column_is_refused():
+    with pytest.raises(SchemaError, match="copies"):
+        valuation.predict(frame(REQUEST_DDL, []), lambda asked: two_provinces(asked).drop("copies"))
+
+
 def test_each_unvalued_car_gets_its_first_reason(dealer):
     cars, money, types = dealer
     more = inventory({"car_id": 5, "type_name": "t"}, {"car_id": 6, "is_sold": None}, {"car_id": None, "is_sold": 2})

@@ -7,7 +7,8 @@ import pytest
 from forecourt import workspace
 from forecourt.operators import comparables, supply
 from forecourt.plans.inputs import read_clean, read_market, value_cars
-from tests.rows import RUN_DATE, session_setting
+from forecourt.session import overriding
+from tests.rows import RUN_DATE
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def test_cleaning_is_pushed_into_a_pruned_scan(spark, data_dir, plan_of):
 
 
 def test_listings_too_large_to_broadcast_are_not_shuffled_for_comparables(spark, data_dir, plan_of):
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20KB"):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
         plan = plan_of(comparables.comparables(*read_market(spark, data_dir, RUN_DATE)))
     assert "SortMergeJoin" not in plan and plan.count("listings.parquet") == 1
 
