@@ -5,6 +5,7 @@ most `rows_per_task` listings takes all its steps inside one task. A larger one
 line from a sample of that size, and then steps over all of its rows with Spark aggregations.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,7 +28,7 @@ _STATE = (
 
 def fit_robust_lines(clean: DataFrame, min_rows: int = 30, rows_per_task: int = 250_000) -> DataFrame:
     """The line of retention in age and mileage with the least summed Huber loss, per series."""
-    points = clean.dropna(subset="series").select("series", "user_years", "mile", "quotes_p")
+    points = materialize(clean.dropna(subset="series").select("series", "user_years", "mile", "quotes_p"))
     sizes = points.groupBy("series").agg(F.count("*").alias("listings")).where(F.col("listings") >= min_rows)
     bounded = points.join(size_checked(sizes), "series").where(F.rand(seed=0) * F.col("listings") < rows_per_task)
     states = [materialize(bounded.groupBy("series").applyInPandas(_fit_in_task, _STATE))]
@@ -51,6 +52,7 @@ def _advance(line: np.ndarray, gram: np.ndarray, pull: np.ndarray, loss: float)
 
 
 def _fit_in_task(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fit a bounded number of rows. The line is final only if they are all of the series' listings."""
     use = rows[["user_years", "mile"]].to_numpy()
     centre = use.mean(axis=0)
     design = np.column_stack([np.ones(len(rows)), use - centre])
@@ -84,7 +86,7 @@ def _step_sums(points: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _step_from_sums(batches):
+def _step_from_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for sums in batches:
         moves = [_advance(row.line, row.gram.reshape(3, 3), row.pull, row.loss) for row in sums.itertuples()]
         lines, settled = zip(*moves)

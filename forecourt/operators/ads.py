@@ -43,6 +43,24 @@ def _link_periods(periods: DataFrame) -> DataFrame:
     )
 
 
+def price_cuts(periods: DataFrame) -> DataFrame:
+    """Per site, from `price_periods`: how many ads lower their price, how soon, and by what share at first."""
+    is_cut = F.col("quotes") < F.col("previous_quotes")
+    cut_time = F.when(is_cut, F.col("valid_from"))
+    per_ad = periods.groupBy(*AD).agg(
+        F.count_if(is_cut).alias("cuts"),
+        F.datediff(F.min(cut_time), F.min("valid_from")).alias("waited"),
+        F.min_by(1 - F.try_divide("quotes", "previous_quotes"), cut_time).alias("first_cut"),
+    )
+    return per_ad.groupBy("car_platform").agg(
+        F.count("*").alias("ads"),
+        F.count("waited").alias("ads_cut"),
+        F.sum("cuts").alias("cuts"),
+        F.avg("waited").alias("days_to_first_cut"),
+        F.avg("first_cut").alias("first_cut_share"),
+    )
+
+
 def survival_curve(clean: DataFrame, run_date: date, quiet_days: int = 30) -> DataFrame:
     """Per series, the Kaplan-Meier share of ads that are still listed after each duration.
 

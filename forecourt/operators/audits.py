@@ -1,4 +1,4 @@
-"""Checks that explain where the valuation's inputs lose, multiply or distort cars."""
+"""Checks that explain where the inputs disagree with each other, or lose, multiply or distort cars."""
 
 from datetime import date
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import DAYS_PER_YEAR, day_of
+from forecourt.functions.numbers import clamp
 from forecourt.functions.text import loose_label
-from forecourt.models.scoring import PriceModel
+from forecourt.models.scoring import RETENTION_LIMITS, PriceModel, rated_retention
 from forecourt.operators.copies import COPIES, collapse
 from forecourt.operators.joins import join_null_safe
 from forecourt.operators.ranking import GROUP_SIZE, exact_quantiles
@@ -43,6 +44,18 @@ def catalog_mismatches(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_site.select("car_platform", F.inline("tallies"))
 
 
+def rate_card_drift(clean: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per series: how many listings the rate card covers, and by how much it overrates their retention."""
+    excess = clamp(rated_retention(F.col("user_years"), F.col("mile")), *RETENTION_LIMITS) - F.col("quotes_p")
+    rated = clean.dropna(subset="series").join(rates, ["series", "province"], "left").withColumn("excess", excess)
+    return rated.groupBy("series").agg(
+        F.count("*").alias("listings"),
+        F.count("excess").alias("rated_listings"),
+        F.avg("excess").alias("bias"),
+        F.avg(F.abs("excess")).alias("mae"),
+    )
+
+
 def _cars_per_type(inventory: DataFrame) -> DataFrame:
     return inventory.dropna(subset=CONFIG_KEY).groupBy(*CONFIG_KEY).agg(F.count("*").alias("car_rows"))
 

@@ -45,13 +45,14 @@ def _named_year() -> Column:
     return F.substring("model_name", 1, 4)
 
 
-def _thin_groups(support: DataFrame, min_count: int) -> DataFrame:
+def thin_groups(support: DataFrame, min_count: int) -> DataFrame:
+    """The groups that borrow, with the `model_year` of their pool."""
     return support.where(F.col("cou") < min_count).withColumn("model_year", _named_year())
 
 
 def count_borrowers(clean: DataFrame, support: DataFrame, min_count: int = MIN_SAMPLE) -> DataFrame:
     """Add `thin_groups`: how many thin groups borrow each listing."""
-    pools = _thin_groups(support, min_count).groupBy(*POOL).agg(F.count("*").alias("thin_groups"))
+    pools = thin_groups(support, min_count).groupBy(*POOL).agg(F.count("*").alias("thin_groups"))
     return clean.join(size_checked(pools), POOL, "left").fillna({"thin_groups": 0})
 
 
@@ -119,7 +120,7 @@ def price_bands(clean: DataFrame, config: DataFrame, min_count: int = MIN_SAMPLE
     exact = prices.where("watched")
     support = size_checked(exact.groupBy(*GROUP).agg(F.sum(COPIES).alias("cou")))
 
-    borrowed = collapse(prices, *POOL, "quotes").join(_thin_groups(support, min_count), POOL)
+    borrowed = collapse(prices, *POOL, "quotes").join(thin_groups(support, min_count), POOL)
     has_pool = (F.col("cou") < min_count) & F.col("series").isNotNull() & F.col("auto").isNotNull()
     in_own_pool = (has_pool & (F.col("model_year") == _named_year())).eqNullSafe(True)
     unborrowed = join_null_safe(exact, support, GROUP).where(~in_own_pool)

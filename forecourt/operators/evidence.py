@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import row_hash
 from forecourt.functions.text import parse_year
-from forecourt.operators.comparables import MIN_SAMPLE, exact_comparables, watchlist
+from forecourt.operators.comparables import GROUP, MIN_SAMPLE, POOL, exact_comparables, thin_groups, watchlist
 from forecourt.schemas import COMPARABLES
 from forecourt.workspace import materialize, size_checked
 
@@ -33,6 +33,21 @@ def watchlist_coverage(
     )
 
 
+def widening_bias(clean: DataFrame, config: DataFrame, min_count: int = MIN_SAMPLE) -> DataFrame:
+    """Each thin group's mean asking price beside that of the pool it borrows, and the pool's relative excess."""
+    totals = size_checked(
+        clean.groupBy("id_che300", "model_name", *POOL).agg(F.count("*").alias("rows"), F.sum("quotes").alias("quotes"))
+    )
+
+    def summarised(rows: DataFrame, keys: list[str], count: str, mean: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.sum("rows").alias(count), (F.sum("quotes") / F.sum("rows")).alias(mean))
+
+    groups = thin_groups(summarised(exact_comparables(totals, config), GROUP, "cou", "own_quotes"), min_count)
+    compared = groups.join(summarised(totals, POOL, "pool_rows", "pool_quotes"), POOL, "left").fillna({"pool_rows": 0})
+    bias = (F.try_divide("pool_quotes", "own_quotes") - 1).alias("bias")
+    return compared.select(*GROUP, "cou", "own_quotes", "pool_rows", "pool_quotes", bias)
+
+
 def stepwise_widening(
     clean: DataFrame, config: DataFrame, catalog: DataFrame, min_count: int = MIN_SAMPLE, max_step: int = 6
 ) -> DataFrame:

@@ -15,6 +15,11 @@ def ad_price_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return ads.price_periods(read_clean(spark, data_dir, run_date))
 
 
+def price_cuts_by_site(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How often, how soon and how far sellers on each site come down, which shows how firm its prices are."""
+    return ads.price_cuts(ad_price_history(spark, data_dir, run_date))
+
+
 def days_on_market(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How long each series' ads stay up, allowing for those that are still running."""
     return ads.survival_curve(read_clean(spark, data_dir, run_date), run_date)

@@ -46,6 +46,11 @@ def watchlist_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return evidence.watchlist_coverage(cleaning.judge_listings(listings, run_date), config, catalog)
 
 
+def widening_bias(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How far the cars that a thin model borrows are priced from its own, and so distort its comparables."""
+    return evidence.widening_bias(*read_market(spark, data_dir, run_date))
+
+
 def stepwise_widening(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """By how many model years each watched trim's sample must be widened to be large enough."""
     catalog = read_table(spark, data_dir, TRIM_CATALOG)

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import audits, cleaning
 from forecourt.operators.requests import voting_requests
 from forecourt.plans import RUN_DATE
-from forecourt.plans.inputs import read_fleet, read_rate_card
-from forecourt.schemas import FINANCIALS, INVENTORY, LISTINGS, LOADED_LISTINGS, PROJECT_CONFIG, TRIM_CATALOG
+from forecourt.plans.inputs import read_clean, read_fleet, read_rate_card
+from forecourt.schemas import (
+    FINANCIALS,
+    INVENTORY,
+    LISTINGS,
+    LOADED_LISTINGS,
+    PRICE_RATES,
+    PROJECT_CONFIG,
+    TRIM_CATALOG,
+)
 from forecourt.sources.store import read_table, read_tables
 from forecourt.workspace import keep_table
 
@@ -27,6 +35,11 @@ def listing_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.catalog_mismatches(*read_tables(spark, data_dir, LISTINGS, TRIM_CATALOG))
 
 
+def rate_card_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How much of each series' market the appraiser's rates cover, and how far they have drifted from it."""
+    return audits.rate_card_drift(read_clean(spark, data_dir, run_date), read_table(spark, data_dir, PRICE_RATES))
+
+
 def unmapped_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase projects that still need a configuration before their cars can be valued."""
     return audits.unmapped_projects(*read_fleet(spark, data_dir))
