@@ -46,7 +46,7 @@ def fit_robust_lines(clean: DataFrame, min_rows: int = 30, rows_per_task: int =
 
 def _advance(line: np.ndarray, gram: np.ndarray, pull: np.ndarray, loss: float) -> tuple[np.ndarray, bool]:
     """The next line; or the same line, settled, once a step promises next to nothing."""
-    step = np.linalg.lstsq(gram, pull, rcond=1e-14)[0]
+    step = np.linalg.lstsq(gram, pull, rcond=1e-12)[0]
     settled = bool(step @ pull <= 1e-12 * loss + 1e-20)
     return (line if settled else line + step), settled
 

@@ -70,18 +70,17 @@ def bind_request_columns(lines: DataFrame) -> DataFrame:
     when people order their columns differently. A file that lacks a request column is refused.
     """
     names = ADHOC_REQUESTS.columns
-    lines = lines.withColumn("line", F.monotonically_increasing_id())
-    titles = F.transform(
-        F.min_by("cells", "line"), lambda title: F.lower(F.btrim(title, F.lit(f" {_BYTE_ORDER_MARK}")))
-    )
+    header = F.min_by("cells", "line")
+    titles = F.transform(header, lambda title: F.lower(F.btrim(title, F.lit(f" {_BYTE_ORDER_MARK}"))))
     positions = [F.array_position(titles, name).cast("int").alias(name) for name in names]
-    headers = materialize(lines.groupBy("file").agg(F.min("line").alias("header_line"), *positions))
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    headers = materialize(numbered.groupBy("file").agg(header.alias("header"), *positions))
 
     incomplete = headers.where(F.least(*names) == 0).first()
     if incomplete:
         missing = ", ".join(name for name in names if incomplete[name] == 0)
         raise SchemaError(f"{incomplete.file} lacks {missing}")
 
-    body = lines.join(headers, "file").where("line > header_line")
+    body = lines.join(headers, "file").where("cells != header")
     cells = body.select(*(F.element_at("cells", F.col(name)).alias(name) for name in names))
     return cells.withColumn("select_model_id", parse_id(F.col("select_model_id")))

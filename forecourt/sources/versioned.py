@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_null_safe
 from forecourt.sources.files import child_names, is_complete, write_marked
+from forecourt.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,10 @@ class VersionedTable:
         """Replace all stored rows of the keys that occur in `rows`, unless this version is already stored."""
         if len(self._live_labels()) <= self.max_changes:
             self._write(rows, version, "changes")
-        else:
-            untouched = join_null_safe(self.read(), rows.select(*self.keys), self.keys, "left_anti")
-            self._write(untouched.unionByName(rows), version, "full")
+            return
+        with cached(rows) as changed:
+            untouched = join_null_safe(self.read(), changed.select(*self.keys), self.keys, "left_anti")
+            self._write(changed.unionByName(untouched), version, "full")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if not self.holds(version):

@@ -6,7 +6,7 @@ from forecourt.models.scoring import PriceModel
 from forecourt.operators.requests import REQUEST, checked_requests
 from forecourt.operators.valuation import attach_prices, predict
 from forecourt.sources.csv_files import bind_request_columns, sheet_lines
-from forecourt.streaming.job import MAX_BYTES_PER_BATCH, BatchLog, StreamJob
+from forecourt.streaming.job import BatchLog, StreamJob, file_feed
 from forecourt.workspace import cached
 
 _QUOTE_DDL = (
@@ -30,7 +30,7 @@ def request_quotes(
             quotes = attach_prices(requests, predict(requests, model))
             table.append(quotes.select(*REQUEST, "problem", "fb_price", "pm_price"), batch_id)
 
-    arriving = sheet_lines(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), inbox, encoding)
+    arriving = sheet_lines(file_feed(spark), inbox, encoding)
     return StreamJob(arriving, "append", answer, table, folder)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from forecourt.schemas import Table
 from forecourt.session import overriding
@@ -24,9 +24,14 @@ _LARGE_STATE_SETTINGS = {
 }
 
 
+def file_feed(spark: SparkSession, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every arriving file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, folder: str, table: Table, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the table's declared columns."""
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", max_bytes).parquet(folder)
+    return file_feed(spark, max_bytes).schema(table.ddl).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for the length of a block. For endless jobs, which must leave no tables behind."""
+    """Compute `rows` once for the length of a block. For endless jobs, in which stored tables would pile up."""
     try:
         rows.persist().count()
         yield rows

@@ -5,7 +5,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from forecourt.plans.refresh import refresh_ledger
-from forecourt.schemas import CAR_LEDGER, FINANCIALS, INVENTORY, LISTINGS, SchemaError, Table
+from forecourt.schemas import ADHOC_REQUESTS, CAR_LEDGER, FINANCIALS, INVENTORY, LISTINGS, SchemaError, Table
+from forecourt.session import overriding
 from forecourt.sources.csv_files import load_csv, read_csv, read_requests, write_csv
 from forecourt.sources.database import DatabaseStore
 from forecourt.sources.store import FolderStore
@@ -103,6 +104,14 @@ def test_each_request_file_is_bound_by_its_own_header(spark, tmp_path):
     }
 
 
+def test_requests_survive_a_change_in_how_files_are_packed_into_tasks(spark, tmp_path):
+    for number in range(6):
+        (tmp_path / f"{number}.csv").write_text(f"{','.join(ADHOC_REQUESTS.columns)}\n{number},,,\n")
+    requests = read_requests(spark, str(tmp_path))
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert bag(requests, "select_model_id") == dict.fromkeys(range(6), 1)
+
+
 def test_request_files_may_be_gbk(spark, tmp_path):
     text = "select_model_id,select_regdate,select_mile,select_partition_month\n1,明年,3万,待定\n"
     (tmp_path / "requests.csv").write_bytes(text.encode("gbk"))

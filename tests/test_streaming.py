@@ -1,7 +1,9 @@
 """Every delivery is processed by a newly started query, so each test also covers resuming."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,8 +74,22 @@ def test_a_series_that_becomes_watched_brings_its_earlier_listings(inbox, folder
     assert set(bag(process(job, inbox, {}), "province", "count_n")) == {("North", 2), (None, 1)}
 
 
-def test_a_late_listing_revises_its_own_week(inbox, folder):
+def test_a_file_that_was_written_long_ago_still_counts(inbox, folder):
+    job = jobs.province_supply(inbox.feed, watching(1), RUN_DATE, folder)
+    process(job, inbox, {})
+    earlier_files = set(Path(inbox.path).iterdir())
+    inbox.deliver(listings({}))
+    for path in set(Path(inbox.path).iterdir()) - earlier_files:
+        os.utime(path, (START.timestamp(),) * 2)
+    job.catch_up()
+    assert bag(job.table.read(), "count_n") == {2: 1}
+
+
+@pytest.mark.parametrize("max_changes", [16, 0], ids=["changes only", "whole table"])
+def test_a_late_listing_revises_its_own_week(inbox, folder, max_changes):
     job = jobs.watched_weekly_prices(inbox.feed, watching(1), RUN_DATE, folder)
+    table = replace(job.table, max_changes=max_changes)
+    job = replace(job, table=table, store=table.upsert)
     process(job, inbox, {"update_time": START}, {"update_time": datetime(2030, 1, 7)}, {"id_che300": 2})
     weeks = process(job, inbox, {"update_time": datetime(2018, 1, 7, 23, 59), "quotes": 30})
     assert bag(weeks) == {(1, date(2018, 1, 1), 2, 30, 40, 50): 1, (1, date(2030, 1, 7), 1, 50, 50, 50): 1}
