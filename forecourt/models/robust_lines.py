@@ -26,7 +26,7 @@ _STATE = (
 )
 
 
-def fit_robust_lines(clean: DataFrame, min_rows: int = 30, rows_per_task: int = 250_000) -> DataFrame:
+def fit_robust_lines(clean: DataFrame, min_rows: int = 30, rows_per_task: int = 50_000) -> DataFrame:
     """The line of retention in age and mileage with the least summed Huber loss, per series."""
     points = materialize(clean.dropna(subset="series").select("series", "user_years", "mile", "quotes_p"))
     sizes = points.groupBy("series").agg(F.count("*").alias("listings")).where(F.col("listings") >= min_rows)

@@ -69,7 +69,7 @@ def clean_listings(listings: DataFrame, run_date: date, rules: CleaningRules = S
     return retention_ratio(listings).where(is_clean(run_date, rules)).selectExpr(*CLEAN_COLUMNS)
 
 
-def judge_listings(listings: DataFrame, run_date: date, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+def screen_listings(listings: DataFrame, run_date: date, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Add `fails`, a struct with a flag per rule, and `failed_rule`, the first one failed or null."""
     fails = {name: ~passes.eqNullSafe(True) for name, passes in rules.conditions(run_date).items()}
     return retention_ratio(listings).withColumns(
@@ -80,7 +80,7 @@ def judge_listings(listings: DataFrame, run_date: date, rules: CleaningRules = S
     )
 
 
-def reject_counts(judged: DataFrame) -> DataFrame:
+def reject_counts(screened: DataFrame) -> DataFrame:
     """Per site and rule: the listings received, failing the rule, and failing it before any other."""
     tallies = [
         F.struct(
@@ -89,7 +89,7 @@ def reject_counts(judged: DataFrame) -> DataFrame:
             F.count_if(f"fails.{rule}").alias("failed"),
             F.count_if(F.col("failed_rule") == rule).alias("failed_first"),
         )
-        for rule in judged.schema["fails"].dataType.names
+        for rule in screened.schema["fails"].dataType.names
     ]
-    per_site = judged.groupBy("car_platform").agg(F.array(*tallies).alias("tallies"))
+    per_site = screened.groupBy("car_platform").agg(F.array(*tallies).alias("tallies"))
     return per_site.select("car_platform", F.inline("tallies"))

@@ -11,14 +11,14 @@ from forecourt.workspace import materialize, size_checked
 
 
 def watchlist_coverage(
-    judged: DataFrame, config: DataFrame, catalog: DataFrame, min_count: int = MIN_SAMPLE
+    screened: DataFrame, config: DataFrame, catalog: DataFrame, min_count: int = MIN_SAMPLE
 ) -> DataFrame:
-    """Raw and clean listing counts of every watched trim, from the output of `judge_listings`.
+    """Raw and clean listing counts of every watched trim, from the output of `screen_listings`.
 
     A trim without clean listings forms no group and is never widened; here it shows up as 'none'.
     """
     is_clean = F.col("failed_rule").isNull()
-    seen = judged.groupBy("id_che300").agg(
+    seen = screened.groupBy("id_che300").agg(
         F.count("*").alias("raw_rows"),
         F.count_if(is_clean).alias("clean_rows"),
         F.max(F.when(is_clean, F.col("update_time"))).alias("last_update"),

@@ -43,7 +43,7 @@ def comparable_sample(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 def watchlist_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How many listings each watched trim has, including the trims that have none."""
     listings, config, catalog = read_tables(spark, data_dir, LISTINGS, PROJECT_CONFIG, TRIM_CATALOG)
-    return evidence.watchlist_coverage(cleaning.judge_listings(listings, run_date), config, catalog)
+    return evidence.watchlist_coverage(cleaning.screen_listings(listings, run_date), config, catalog)
 
 
 def widening_bias(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -25,9 +25,9 @@ def listing_rejects(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every rejected listing with the rule that it failed first, and count the losses per site."""
-    judged = cleaning.judge_listings(read_table(spark, data_dir, LOADED_LISTINGS), run_date)
-    keep_table(judged.dropna(subset="failed_rule").drop("fails"), "rejected_listings", output_dir)
-    return cleaning.reject_counts(judged)
+    screened = cleaning.screen_listings(read_table(spark, data_dir, LOADED_LISTINGS), run_date)
+    keep_table(screened.dropna(subset="failed_rule").drop("fails"), "rejected_listings", output_dir)
+    return cleaning.reject_counts(screened)
 
 
 def listing_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

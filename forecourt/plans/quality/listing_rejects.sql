@@ -1,5 +1,5 @@
 -- uses: retention_ratio
-WITH judged AS (
+WITH screened AS (
     SELECT car_platform,
            [(quotes_p > 0.05e0 AND quotes_p < 0.95e0) IS NOT TRUE,
             (user_years > 0 AND user_years < 10) IS NOT TRUE,
@@ -11,5 +11,5 @@ WITH judged AS (
     FROM retention_ratio)
 SELECT car_platform, rule_name, count(*) AS received, count(*) FILTER (fails[rule_number]) AS failed,
        count(*) FILTER (list_position(fails, true) = rule_number) AS failed_first
-FROM judged
+FROM screened
 GROUP BY car_platform, rule_name

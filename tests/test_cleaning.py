@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from forecourt.operators.cleaning import CleaningRules, clean_listings, judge_listings, reject_counts
+from forecourt.operators.cleaning import CleaningRules, clean_listings, screen_listings, reject_counts
 from forecourt.plans.inputs import read_clean
 from tests.rows import PLACEHOLDER, RUN_DATE, bag, listings
 
@@ -44,8 +44,8 @@ def test_limits_can_be_changed():
 
 
 def test_a_listing_is_blamed_on_its_first_failed_rule():
-    judged = judge_listings(listings({}, {"mile": 0, "user_years": None}, {"mile": 60}), RUN_DATE)
-    assert set(bag(reject_counts(judged), "rule_name", "received", "failed", "failed_first")) == {
+    screened = screen_listings(listings({}, {"mile": 0, "user_years": None}, {"mile": 60}), RUN_DATE)
+    assert set(bag(reject_counts(screened), "rule_name", "received", "failed", "failed_first")) == {
         ("retention", 3, 0, 0),
         ("age", 3, 1, 1),
         ("mileage", 3, 2, 1),
