@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import epoch_micros, month_of
 from forecourt.models.layered import Layer, LayeredModel
 from forecourt.models.scoring import AUCTION_FACTOR, describe_trims, in_every_province, price_columns, request_age
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, spread
 
 _SETTING = Layer("setting", ("month", "province", "car_platform", "color"), prior_rows=10, max_residual=0.25)
 _LAYERS = (
@@ -46,7 +46,7 @@ class AskingPriceModel:
         """Learn from clean listings and store the result."""
         attributes = [name for layer in _LAYERS for name in layer.attributes]
         training = _with_features(clean).select(*attributes, "x", "y", _log_retention().alias("target"))
-        self._layers.fit(materialize(training), F.col("target"))
+        self._layers.fit(materialize(spread(training)), F.col("target"))
 
     def fit_with_ranges(self, clean: DataFrame, coverage: float = 0.8, held_out: float = 0.15) -> None:
         """Learn from the earlier listings, and size the ranges by the errors on the latest `held_out` share.

@@ -28,6 +28,8 @@ TRIM_DETAILS = ["select_model_name", "select_model_price"]
 RETENTION_LIMITS = (0.05, 0.95)
 # Listings say nothing about auctions, so models learned from them assume this share of the listing price.
 AUCTION_FACTOR = 0.9
+# A learned model's provinces go to every task and multiply every request, so an absurd number is refused.
+MAX_PROVINCES = 100_000
 
 
 def describe_trims(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -41,6 +43,8 @@ def describe_trims(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def in_every_province(rows: DataFrame, provinces: DataFrame, scorable: Column) -> DataFrame:
     """Repeat each scorable row with the columns of each of a model's provinces; keep the others once, with nulls."""
+    if provinces.count() > MAX_PROVINCES:
+        raise ValueError(f"The model has over {MAX_PROVINCES} provinces; its province column must hold something else")
     everywhere = provinces.select(F.collect_list(F.struct(*provinces.columns))).scalar()
     return rows.select("*", F.inline_outer(F.when(scorable, everywhere)))
 

@@ -12,7 +12,7 @@ from forecourt.operators.copies import COPIES, collapse, repeat, row_count
 from forecourt.operators.joins import join_null_safe
 from forecourt.operators.ranking import GROUP_SIZE, exact_quantiles
 from forecourt.schemas import COMPARABLES
-from forecourt.workspace import materialize, size_checked
+from forecourt.workspace import materialize, size_checked, spread
 
 MIN_SAMPLE = 800
 GROUP = ["model_name", "series", "auto"]
@@ -70,7 +70,7 @@ def comparables(
     parts would take two. Pass `support` if `trim_support` is already known.
     """
     support = trim_support(clean, config) if support is None else support
-    marked = count_borrowers(mark_watched(clean, config), support, min_count)
+    marked = count_borrowers(mark_watched(spread(clean), config), support, min_count)
     return repeat(marked, _appearances()).select(COMPARABLES.columns)
 
 

@@ -4,7 +4,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models.scoring import SCENARIO_SCHEMA, RateCard, depreciation_scenarios, per_request, score_batches
+from forecourt.models.scoring import (
+    MAX_PROVINCES,
+    SCENARIO_SCHEMA,
+    RateCard,
+    depreciation_scenarios,
+    in_every_province,
+    per_request,
+    score_batches,
+)
 from forecourt.operators import audits, requests, valuation
 from forecourt.operators.valuation import Corrections
 from forecourt.schemas import SchemaError
@@ -121,6 +129,11 @@ def test_a_model_that_drops_a_given_column_is_refused():
         valuation.predict(frame(REQUEST_DDL, []), lambda asked: two_provinces(asked).drop("copies"))
 
 
+def test_a_model_with_absurdly_many_provinces_is_refused(spark):
+    with pytest.raises(ValueError, match="provinces"):
+        in_every_province(frame(REQUEST_DDL, []), spark.range(MAX_PROVINCES + 1), F.lit(True))
+
+
 def test_each_unvalued_car_gets_its_first_reason(dealer):
     cars, money, types = dealer
     more = inventory({"car_id": 5, "type_name": "t"}, {"car_id": 6, "is_sold": None}, {"car_id": None, "is_sold": 2})
