@@ -1,197 +1,76 @@
-"""Byte-level BPE encoding and decoding as a reduction over a tree.
+"""Byte-level BPE encoding and decoding of documents, by the tree reduction of `bpe_monoid`.
 
-Encodings form a monoid: `join(encode(a), encode(b)) == encode(a + b)`. So a run of bytes is encoded
-by encoding its halves and joining them, and the halves may just as well be encoded by different
-tasks. The matches of the split pattern are encoded separately, which makes a join between two
-matches a plain concatenation. Inside a match, `Codec.join` re-encodes a window around the seam.
+A text that fits one block is encoded where it is read. A longer one is cut into blocks, which are
+dealt out as the subtrees of its tree and joined again by document. Ids are a binary column of
+little-endian unsigned 32-bit integers, as training shards hold them.
 
-Ids are a binary column of little-endian unsigned 32-bit integers, as training shards hold them.
-
-Odd input: a null text is empty and has no ids; null ids decode to no bytes. A text longer than a
-block, even if it is a single word, is shared out among tasks. Of two equal merges the left one is
-made first. Every row gets its own result, also a repeated one or one without an id. An empty table
-gives an empty result. `encode` ignores other columns, and `decode` passes them through.
+Odd input: a null text is empty and has no ids; null ids decode to no bytes. A very long text is
+shared out among tasks even if it is a single word. Of two equal merges the left one is made first.
+Every row gets its own result, also a repeated one or one without an id. An empty table gives an
+empty result. `encode` ignores other columns, and `decode` passes them through.
 """
 
-import base64
-import heapq
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import bounded_slices, flat_bytes, text_slices
+from forecourt.llm.bpe_monoid import Codec
 from forecourt.llm.frames import on_all_cores, text_or_empty
 
-# The split pattern that the public byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ID_BYTES = 4
-_LEAF_BYTES = 4
-_LEAF_IDS = 1024
-_MEMO_BYTES = 40 << 20
-_MEMO_ENTRY_BYTES = 140
-_TEXT_BYTES_AT_ONCE = 2 << 20
-_BLOCK_KEY = "doc_id long, digest string, copies long"
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A rank file: one base64 token and its rank on each line. The rank is also the token's id."""
-    lines = Path(path).read_bytes().splitlines()
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
-
-
-class Codec:
-    """The monoid of encodings for one table of ranks, which must hold every single byte."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self._merged = _Memo(self.merge)
-        self._halves = _Memo(self.encode)
-
-    def encode_match(self, data: bytes) -> tuple[int, ...]:
-        """The ids of one whole match of the split pattern, which need no merging if it is a token itself."""
-        return (self.ranks[data],) if data in self.ranks else self.encode(data)
-
-    def encode(self, data: bytes) -> tuple[int, ...]:
-        """What `merge` gives, from the encodings of the two halves. These recur far more often than words do."""
-        if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
-        middle = len(data) // 2
-        return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
-
-    def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
-        """The encoding of two neighbouring runs of bytes, from their own encodings.
-
-        A sequence of tokens is an encoding exactly if every two neighbours are the encoding of their
-        own bytes, since a merge across two tokens would also happen with those two alone. If the
-        re-encoded window still begins and ends with the same tokens, every pair of neighbours in the
-        result comes from one of three encodings, which proves the result. Otherwise the window doubles.
-        """
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = left[-back:] + right[:ahead]
-            redone = self._merged[b"".join(map(self.tokens.__getitem__, window))]
-            left_holds = back >= len(left) or redone[0] == window[0]
-            right_holds = ahead >= len(right) or redone[-1] == window[-1]
-            if left_holds and right_holds:
-                return left[:-back] + redone + right[ahead:]
-            back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
-
-    def join_all(self, parts: Sequence[tuple[int, ...]]) -> tuple[int, ...]:
-        """Join one or more neighbouring encodings in a balanced tree."""
-        middle = len(parts) // 2
-        return self.join(self.join_all(parts[:middle]), self.join_all(parts[middle:])) if middle else parts[0]
-
-    def merge(self, data: bytes) -> tuple[int, ...]:
-        """Plain BPE, for leaves and windows: merge the neighbours of lowest rank until none have a rank."""
-        size, rank_of = len(data), self.ranks.get
-        # Each token is known by where it starts; its end becomes 0 when it is merged into the one before.
-        ends, before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = ((rank_of(data[start : start + 2]), start, start + 1, start + 2) for start in range(size - 1))
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
-        while queue:
-            _, start, seam, end = heapq.heappop(queue)
-            if ends[start] != seam or ends[seam] != end:
-                continue
-            ends[start], ends[seam], before[end] = end, 0, start
-            if start and (rank := rank_of(data[before[start] : end])) is not None:
-                heapq.heappush(queue, (rank, before[start], start, end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heapq.heappush(queue, (rank, start, end, ends[end]))
-        return tuple([self.ranks[data[start:end]] for start, end in enumerate(ends) if end])
-
-
-def encode(
-    documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = 1 << 16
-) -> DataFrame:
+TEXT_BYTES_AT_ONCE = 16 << 20
+_ID_BYTES_AT_ONCE = 2 << 20
+
+
+def encode(documents: DataFrame, codec: Codec, block_bytes: int = 1 << 16) -> DataFrame:
     """Each document's `doc_id` and `ids`. There are no special tokens. `block_bytes` does not affect results."""
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    # A match that is cut must be too long to be a token itself.
-    block_bytes = max(block_bytes, *map(len, ranks))
     is_one_block = F.octet_length("text") <= block_bytes
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, matches = Codec(ranks), regex.compile(pattern).findall
-        ids_of = _Memo(lambda match: _packed(codec.encode_match(match.encode()))).__getitem__
         for batch in batches:
-            for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                ids = [b"".join(map(ids_of, matches(text))) for text in batch["text"][part].to_pylist()]
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": pa.array(ids, pa.binary())})
+            for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+                ids = codec.encode_texts(batch["text"][part])
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids.cast(pa.binary())})
 
     in_place = on_all_cores(texts.where(is_one_block)).mapInArrow(encode_texts, "doc_id long, ids binary")
-    blocks = _encode_blocks(_cut_blocks(texts.where(~is_one_block), pattern, block_bytes), ranks)
-    return in_place.unionByName(_join_blocks(blocks, ranks))
+    blocks = _cut_blocks(texts.where(~is_one_block), codec, block_bytes)
+    return in_place.unionByName(_join_blocks(_encode_blocks(blocks, codec), codec))
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     """Set `decoded` to the bytes that `ids` stand for. An id that has no token is an error."""
-    by_id = dict(zip(ranks.values(), ranks))
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def concatenated(ids: np.ndarray) -> bytes:
-        if len(ids) > _LEAF_IDS:
-            return concatenated(ids[: len(ids) // 2]) + concatenated(ids[len(ids) // 2 :])
-        leaf = tokens.take(ids)
-        if leaf.null_count:
-            raise ValueError("An id has no token in these ranks")
-        return flat_bytes(leaf)[0].tobytes()
 
     @F.arrow_udf("binary")
-    def decode_ids(rows: pa.Array) -> pa.Array:
-        texts = (concatenated(np.frombuffer(ids.as_py() or b"", "<u4")) for ids in rows)
-        return pa.array(texts, pa.binary(), size=len(rows))
-
-    return encoded.withColumn("decoded", decode_ids("ids"))
-
-
-class _Memo(dict):
-    """Remembers a function's results for strings, and starts afresh when they take too much memory."""
-
-    def __init__(self, function: Callable):
-        self.function, self.room = function, _MEMO_BYTES
+    def decode_ids(ids: pa.Array) -> pa.Array:
+        parts = [codec.decode(ids[part]).cast(pa.binary()) for part in text_slices(ids, _ID_BYTES_AT_ONCE)]
+        return pa.concat_arrays(parts)
 
-    def __missing__(self, key: str | bytes):
-        if self.room < 0:
-            self.clear()
-            self.room = _MEMO_BYTES
-        self.room -= _MEMO_ENTRY_BYTES + 4 * len(key)
-        self[key] = value = self.function(key)
-        return value
+    return encoded.withColumn("decoded", decode_ids(F.coalesce("ids", F.lit(b""))))
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+def _cut_blocks(texts: DataFrame, codec: Codec, block_bytes: int) -> DataFrame:
+    """Blocks of whole matches, numbered by their first `match`. A match longer than a block is cut into `part`s."""
+    pattern = codec.pattern
 
-
-def _cut_blocks(texts: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
-    """Blocks of whole matches, numbered by their first. A match longer than a block is cut into `part`s."""
+    def blocks_of(text: str) -> Iterator[tuple[int, int, list[bytes]]]:
+        matches = [match.encode() for match in pattern.findall(text)] or [b""]
+        for block in bounded_slices(np.array(list(map(len, matches))), block_bytes):
+            for part in range(0, len(matches[block.start]) or 1, block_bytes):
+                yield block.start, part, [match[part : part + block_bytes] for match in matches[block]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches_in = regex.compile(pattern).findall
         for batch in batches:
-            for index, text in enumerate(batch["text"]):
-                matches = [match.encode() for match in matches_in(text.as_py())] or [b""]
-                blocks = []
-                for block in bounded_slices(np.array(list(map(len, matches))), block_bytes):
-                    first = matches[block.start]
-                    if len(first) <= block_bytes:
-                        blocks.append((block.start, None, matches[block]))
-                    else:
-                        cuts = range(0, len(first), block_bytes)
-                        blocks.extend((block.start, at, [first[at : at + block_bytes]]) for at in cuts)
-                starts, parts, contents = zip(*blocks)
-                keys = batch.drop_columns("text").take([index] * len(blocks))
-                columns = [pa.array(starts), pa.array(parts, pa.int64()), pa.array(contents, pa.list_(pa.binary()))]
-                yield pa.record_batch([*keys.columns, *columns], [*keys.column_names, "match", "part", "runs"])
+            for row, text in enumerate(batch["text"]):
+                matches, parts, contents = zip(*blocks_of(text.as_py()))
+                keys = {name: batch[name].take([row] * len(parts)) for name in ("doc_id", "digest")}
+                runs = pa.array(contents, pa.list_(pa.binary()))
+                yield pa.record_batch({**keys, "match": list(matches), "part": list(parts), "runs": runs})
 
     keyed = texts.select("doc_id", F.sha2("text", 256).alias("digest"), "text")
     blocks = keyed.mapInArrow(cut, "doc_id long, digest string, match long, part long, runs array<binary>")
@@ -201,39 +80,24 @@ def _cut_blocks(texts: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
     )
 
 
-def _encode_blocks(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks)
-        ids_of = _Memo(lambda match: _packed(codec.encode_match(match))).__getitem__
-        for batch in batches:
-            ids = [
-                _packed(codec.encode(runs[0].as_py())) if part.is_valid else b"".join(map(ids_of, runs.as_py()))
-                for part, runs in zip(batch["part"], batch["runs"])
-            ]
-            yield batch.drop_columns("runs").append_column("ids", pa.array(ids, pa.binary()))
+def _encode_blocks(blocks: DataFrame, codec: Codec) -> DataFrame:
+    @F.arrow_udf("binary")
+    def encode_runs(contents: pa.Array) -> pa.Array:
+        return pa.array([flat_bytes(codec.encode_runs(runs.values))[0].tobytes() for runs in contents], pa.binary())
 
-    ordered = blocks.select("doc_id", "digest", "copies", "match", "part", "runs")
-    return ordered.mapInArrow(encode_runs, f"{_BLOCK_KEY}, match long, part long, ids binary")
+    return blocks.withColumn("ids", encode_runs("runs")).drop("runs")
 
 
-def _join_blocks(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _join_blocks(blocks: DataFrame, codec: Codec) -> DataFrame:
     """The top of the tree. A group holds no more than the one row that it becomes."""
 
-    @F.arrow_udf("binary")
-    def join_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks)
+    def whole(document: list[dict]) -> bytes:
+        by_match = groupby(document, itemgetter("match"))
+        return b"".join(codec.join_parts([part["ids"] for part in parts]) for _, parts in by_match)
 
-        def joined(parts: list[bytes]) -> bytes:
-            if len(parts) == 1:
-                return parts[0]
-            return _packed(codec.join_all([tuple(np.frombuffer(part, "<u4").tolist()) for part in parts]))
-
-        def whole(document: list[dict]) -> bytes:
-            by_match = groupby(document, itemgetter("match"))
-            return b"".join(joined([part["ids"] for part in parts]) for _, parts in by_match)
-
-        for documents in batches:
-            yield pa.array([whole(document.as_py()) for document in documents], pa.binary())
+    @F.arrow_udf("binary")
+    def join_documents(documents: pa.Array) -> pa.Array:
+        return pa.array([whole(document.as_py()) for document in documents], pa.binary())
 
     in_order = F.sort_array(F.collect_list(F.struct("match", "part", "ids")))
     documents = blocks.groupBy("doc_id", "digest", "copies").agg(in_order.alias("blocks"))

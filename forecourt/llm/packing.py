@@ -10,47 +10,39 @@ placed in a repeatable order. An empty table gives an empty result. Other column
 are ignored.
 """
 
-import json
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from forecourt.llm.batches import binary_array, flat_bytes, offsets_of, pre_tokens, runs, text_slices
+from forecourt.llm.batches import binary_array, flat_bytes, offsets_of, runs, text_slices
+from forecourt.llm.bpe_monoid import ID_BYTES, Codec
+from forecourt.llm.byte_bpe import TEXT_BYTES_AT_ONCE
 from forecourt.llm.frames import lane, on_all_cores, shuffle_partitions, text_or_empty
 from forecourt.llm.pack_plan import Slot, plan_slots
 from forecourt.workspace import materialize
 
 CAPACITY = 2048
-_ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 12 << 20
-_TEXT_BYTES_PER_CALL = 4 << 10
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def pack_documents(documents: DataFrame, codec: Codec, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Training sequences: `sequence_id`, `ids`, and the `doc_ids` and `lengths` of the pieces in order."""
-    return assemble_sequences(place_pieces(cut_pieces(documents, tokenizer_path, capacity, end_id), capacity))
+    return assemble_sequences(place_pieces(cut_pieces(documents, codec, capacity, end_id), capacity))
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_pieces(documents: DataFrame, codec: Codec, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Each document's ids, followed by `end_id`, as pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
 
-    Only a document over `capacity` is cut, and only its first piece is shorter than that. The file is
-    a byte-level BPE for the tokenizers library. Names of special tokens in a text are ordinary text.
+    Only a document over `capacity` is cut, and only its first piece is shorter than that.
+    Names of special tokens in a text are ordinary text.
     """
-    definition = _read_byte_level_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordwiseEncoder(definition)
         for batch in batches:
-            for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                ids, offsets = encoder.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+                yield _pieces(batch["doc_id"][part], codec.encode_texts(batch["text"][part]), capacity, end_id)
 
     texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -108,47 +100,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-class _WordwiseEncoder:
-    """Gives the library's ids for many texts while asking it only once for each distinct pre-token."""
-
-    def __init__(self, definition: str):
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        vocabulary = self.tokenizer.get_vocab()
-        # A byte-level token is spelled with one character for each byte.
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and each text's offset among them."""
-        words = pre_tokens(texts)
-        parts = [self._ids(words.distinct[part]) for part in text_slices(words.distinct, _TEXT_BYTES_PER_CALL)]
-        ids = np.concatenate([np.empty(0, "<u4"), *parts])
-        first_ids = offsets_of(self.token_bytes[ids]).searchsorted(flat_bytes(words.distinct)[1])
-        data, offsets = flat_bytes(binary_array(ids, first_ids * _ID_BYTES).take(words.indices))
-        return data.view("<u4"), offsets[words.offsets] // _ID_BYTES
-
-    def _ids(self, words: pa.Array) -> np.ndarray:
-        encodings = self.tokenizer.encode_batch_fast([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encodings[0].ids, "<u4")
-
-
-def _read_byte_level_tokenizer(path: str) -> str:
-    """The file's content, if its tokens cover a text byte by byte and never span words."""
-    definition = Path(path).read_text(encoding="utf-8")
-    parsed = json.loads(definition)
-    splitter = parsed.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not parsed.get("normalizer")
-    if not is_plain or splitter["add_prefix_space"] or not all(token["special"] for token in parsed["added_tokens"]):
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return definition
-
-
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
+    data, offsets = flat_bytes(encoded)
+    ids = np.insert(data.view("<u4"), offsets[1:] // ID_BYTES, end_id)
+    sizes = np.diff(offsets) // ID_BYTES + 1
     counts = -(-sizes // capacity)
     owner, piece = np.repeat(np.arange(len(sizes)), counts), runs(0, counts)
     end = sizes[owner] - (counts[owner] - 1 - piece) * capacity
@@ -159,7 +114,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": binary_array(ids, offsets_of(end - start) * _ID_BYTES).cast(pa.binary()),
+            "ids": binary_array(ids, offsets_of(end - start) * ID_BYTES).cast(pa.binary()),
         }
     )
 

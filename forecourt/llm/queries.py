@@ -3,16 +3,16 @@
 `tokenizer_dir` is the folder of vocabulary files. It defaults to the environment variable TOKENIZER_DIR.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import byte_bpe
+from forecourt.llm.bpe_monoid import ID_BYTES, Codec
 from forecourt.llm.language import fit_language_model
 from forecourt.llm.line_dedup import dedup_lines
 from forecourt.llm.packing import cut_pieces, place_pieces
-from forecourt.llm.token_counts import count_tokens, read_unigram_scores
+from forecourt.llm.token_counts import count_tokens
+from forecourt.llm.vocabularies import read_ranks, read_tokenizer_ranks, read_unigram_scores, vocabulary_path
 
 FOLDS = 5
 
@@ -31,7 +31,7 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of `documents`, with a checksum in place of their ids."""
-    pieces = cut_pieces(documents, _vocabulary(tokenizer_dir, "byte_bpe_50k.json"))
+    pieces = cut_pieces(documents, Codec(read_tokenizer_ranks(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -45,10 +45,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and digest of its byte-level BPE ids, and a digest of what they decode to."""
-    ranks = byte_bpe.read_ranks(_vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
-    return byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
+    codec = Codec(read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)))
+    return byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), codec), codec).select(
         "doc_id",
-        (F.octet_length("ids") / byte_bpe.ID_BYTES).cast("long").alias("n_tokens"),
+        (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -56,7 +56,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of unigram tokens over a vocabulary of 32,000 pieces."""
-    scores = read_unigram_scores(_vocabulary(tokenizer_dir, "piece_bpe_32k.model"))
+    scores = read_unigram_scores(vocabulary_path("piece_bpe_32k.model", tokenizer_dir))
     return count_tokens(_texts(spark, data_dir), scores).drop("text")
 
 
@@ -66,7 +66,3 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _vocabulary(tokenizer_dir: str | None, name: str) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

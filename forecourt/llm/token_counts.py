@@ -20,7 +20,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,30 +28,11 @@ from forecourt.llm.frames import on_all_cores, text_or_empty
 
 # How much less probable than the rarest piece an unknown character is, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
-_SPACE_MARK = "▁"
 _SCORE = ""
 _TEXT_BYTES_PER_TRIE = 16 << 20
 _WORDS_AT_ONCE = 1 << 14
 
 
-def read_unigram_scores(path: str) -> dict[str, float]:
-    """The pieces of a SentencePiece model, spelled with plain spaces, and their log-probabilities.
-
-    A unigram model states them. A BPE model has whole-numbered merge ranks in their place, and
-    Zipf's law turns those into probabilities. Counts then come close to that model's own, but are
-    not the same.
-    """
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ids = [index for index in range(len(model)) if not any(test(index) for test in special)]
-    scores = {model.id_to_piece(index).replace(_SPACE_MARK, " "): model.get_score(index) for index in ids}
-    if not all(score.is_integer() for score in scores.values()):
-        return scores
-    total = sum(1 / rank for rank in range(1, len(scores) + 1))
-    by_rank = sorted(scores, key=scores.get, reverse=True)
-    return {piece: -math.log(rank * total) for rank, piece in enumerate(by_rank, start=1)}
-
-
 def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     """The documents with `n_tokens` and `log_prob`, the log-probability of that segmentation.
 
@@ -136,4 +116,5 @@ def _totals(texts: pa.Array, trie: ScoreTrie) -> np.ndarray:
         inserted = map(trie.insert, words.distinct.take(part).to_numpy(zero_copy_only=False))
         terminals[part] = np.fromiter(chain.from_iterable(inserted), np.float64).reshape(-1, 2)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    return np.column_stack([np.bincount(owner, values[words.indices], len(texts)) for values in terminals.T]).astype(float)
+    sums = [np.bincount(owner, values[words.indices], len(texts)) for values in terminals.T]
+    return np.column_stack(sums).astype(np.float64)
