@@ -3,6 +3,9 @@
 In each step every node joins the one with the lowest hash among itself and its neighbours. A fresh
 hash per step shrinks any graph by a constant factor, so long chains take logarithmically many
 steps. A step is one pre-aggregated minimum and two joins; no neighbourhood is ever collected.
+
+Every other step orders the nodes by themselves instead of by a hash, which settles at once the
+common case of many nodes that all point to a lower one.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_hubs(edges: DataFrame, salt: int) -> DataFrame:
     ends = ["source", "target"]
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(salt)).alias("lot"), F.col(end).alias("hub")) for end in ends))
+    lots = {end: F.xxhash64(end, F.lit(salt)) if salt % 2 else F.col(end) for end in ends}
+    lower_end = F.least(*(F.struct(lot.alias("lot"), F.col(end).alias("hub")) for end, lot in lots.items()))
     offers = edges.select(F.explode(F.array(*ends)).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer.hub", "offer.lot").alias("component"))
 
