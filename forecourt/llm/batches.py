@@ -88,3 +88,23 @@ def _white_space_endings() -> np.ndarray:
         *lead, last = character.encode()
         endings[lead[-1] if lead else slice(None), last] = True
     return endings
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Re-cut batches that are sorted by the integer `key`, so that no group is split. Groups must be bounded."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_group := int(keys.searchsorted(keys[-1])):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, filled up with zeros."""
+    matrix = np.zeros((len(vectors), width), dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix

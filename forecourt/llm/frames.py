@@ -26,3 +26,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def lane(ways: int | Column, *columns: str | Column) -> Column:
     """A repeatable, even choice among `ways` for each value of `columns`."""
     return F.pmod(F.xxhash64(*columns), F.lit(ways)).cast("int")
+
+
+def is_finite(number: Column) -> Column:
+    """False for null, NaN and the infinities."""
+    return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
+
+
+def norm(vector: Column | str) -> Column:
+    """The Euclidean length of an array of numbers."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import byte_bpe
 from forecourt.llm.bpe_monoid import ID_BYTES, Codec
+from forecourt.llm.embedding_dedup import near_duplicates
+from forecourt.llm.frames import is_finite
+from forecourt.llm.html_text import extract_text
+from forecourt.llm.jaccard_join import jaccard_join
 from forecourt.llm.language import fit_language_model
+from forecourt.llm.licences import scan_licences
 from forecourt.llm.line_dedup import dedup_lines
 from forecourt.llm.packing import cut_pieces, place_pieces
 from forecourt.llm.token_counts import count_tokens
+from forecourt.llm.top_k import top_inner_products
 from forecourt.llm.vocabularies import read_ranks, read_tokenizer_ranks, read_unigram_scores, vocabulary_path
 
 FOLDS = 5
+QUERY_EVERY = 50
+QUANTISATION_STEPS = 256
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +51,34 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the most restrictive one and the evidence as plain text."""
+    found = scan_licences(_texts(spark, data_dir))
+    return found.withColumns({name: F.array_join(name, " ") for name in ("licences", "sentence_ids")})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantisation."""
+    steps = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(QUANTISATION_STEPS * x.cast("double"))))
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", steps.alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and component among those of its label, at a cosine of 0.93."""
+    return near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links and class, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard_join(_texts(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and laid-out visible text of each web page."""
+    return extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number and digest of its byte-level BPE ids, and a digest of what they decode to."""
     codec = Codec(read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)))
