@@ -18,9 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` on an edge (`source`, `target`) with a `component`, one of its component's nodes."""
     edges = materialize(edges.select("source", "target"))
     steps = []
-    while not steps or not edges.isEmpty():
+    while not edges.isEmpty():
         steps.append(materialize(_choose_hubs(edges, salt=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
+    if not steps:
+        return edges.toDF("node", "component").limit(0)
 
     # Composing from the last and smallest step joins the full set of nodes only once.
     labels = steps.pop()
