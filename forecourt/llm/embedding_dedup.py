@@ -45,10 +45,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, tree_size: int
     )
     leaves, pairs, tallies = _descend_trunk(points, chord(threshold), tree_size)
     tallies.append(_traverse(leaves, pairs, threshold))
-    classes = classify(points.drop("branch", "unit"), reduce(DataFrame.unionByName, tallies))
+    classes = classify(points, reduce(DataFrame.unionByName, tallies))
 
     component = F.coalesce("leader", "vec_id")
-    return rows.join(size_checked(classes.where("n_links > 0")), "fingerprint", "left").select(
+    return rows.join(classes, "fingerprint", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -91,10 +91,12 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
             F.min("member").alias("first"), F.count("*").alias("copies")
         )
     )
-    candidates = _candidates(nodes, settings)
-    visits = materialize(_prune(candidates, settings).join(nodes.select("node", "first", "copies"), "node"))
-    classes = classify(nodes.drop("signature"), _verify(visits, texts, settings))
-    return sketches.join(size_checked(classes), "fingerprint").select("member", "leader", "n_links")
+    survivors = _prune(_candidates(nodes, settings), settings)
+    visits = materialize(survivors.join(nodes.select("node", "first", "copies"), "node").distinct())
+    classes = classify(nodes, _verify(visits, texts, settings))
+    return sketches.join(classes, "fingerprint", "left").select(
+        "member", F.coalesce("leader", "member").alias("leader"), F.zeroifnull("n_links").alias("n_links")
+    )
 
 
 def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -142,7 +144,7 @@ def _in_tiles(rows: DataFrame, own: str, other: str, *within: str) -> DataFrame:
 
 
 def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each `node` in a `block`, every `partner_block` that holds a partner which survives pruning."""
+    """For each `node` in a `block`, every `partner_block` with a partner that survives, once or more."""
     required = minhash.required_matches(settings.threshold, settings.tolerance, settings.hashes)
 
     def prune_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +166,7 @@ def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
     tiles = _in_tiles(seats, "part", "other_part", "bucket").select("tile", "side", "band", "node", "block", "signature")
-    return tiles.mapInArrow(prune_tiles, "node long, block long, partner_block long").distinct()
+    return tiles.mapInArrow(prune_tiles, "node long, block long, partner_block long")
 
 
 def _tile_pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -37,18 +37,20 @@ def tally(nodes: np.ndarray, links: np.ndarray, left: np.ndarray, right: np.ndar
 
 
 def classify(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add `n_links` and `leader` to nodes, each of which stands for `copies` items of which `first` is the least.
+    """The `fingerprint`, `n_links` and `leader` of every node that has a link.
 
-    An item is linked to its own copies too. `leader` is the least `first` that links lead to.
+    A node stands for `copies` items, which are linked to each other, and of which `first` is the least.
+    `leader` is the least `first` that links lead to.
     """
-    tallies = materialize(tallies)
-    components = connected_components(tallies.where("node != hub").selectExpr("node AS source", "hub AS target"))
-    counts = tallies.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = materialize(nodes.select("node", "first").join(counts, "node").join(components, "node"))
-    leaders = size_checked(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    found = linked.join(leaders, "component").select("node", "links", "leader")
-    return nodes.join(found, "node", "left").select(
-        *nodes.columns,
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("leader", "first").alias("leader"),
-    )
+    summed = tallies.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("hub").alias("hubs"))
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    hub = F.coalesce(F.array_min("hubs"), "node").alias("hub")
+    linked = nodes.join(summed, "node", "left").select("fingerprint", "first", n_links, hub, "hubs")
+    linked = materialize(linked.where("n_links > 0"))
+
+    # Most classes have a single hub. Only where a node has several is there anything left to connect.
+    bridges = linked.selectExpr("hub AS source", "explode(hubs) AS target").where("source != target")
+    components = connected_components(bridges).withColumnRenamed("node", "hub")
+    labelled = linked.join(components, "hub", "left").withColumn("component", F.coalesce("component", "hub"))
+    leaders = size_checked(labelled.groupBy("component").agg(F.min("first").alias("leader")))
+    return size_checked(labelled.join(leaders, "component").select("fingerprint", "n_links", "leader"))
