@@ -3,7 +3,7 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path, PurePosixPath
 
@@ -13,11 +13,21 @@ from forecourt.plans.ads.current import CurrentAds
 from forecourt.plans.catalog import find_queries
 from forecourt.plans.inputs import read_rate_card
 from forecourt.plans.market.incremental import MonthlySeriesCounts
-from forecourt.plans.refresh import run_jobs
+from forecourt.plans.refresh import compare_targets
 from forecourt.plans.valuation.tables import check_request_file
-from forecourt.schemas import ADHOC_REQUESTS, FINANCIALS, INVENTORY, LOADED_LISTINGS, PRICE_RATES, PROJECT_CONFIG, Table
+from forecourt.schemas import (
+    ADHOC_REQUESTS,
+    FINANCIALS,
+    INVENTORY,
+    LOADED_LISTINGS,
+    PRICE_RATES,
+    PROJECT_CONFIG,
+    PUBLISHED,
+    Table,
+)
 from forecourt.session import build_session
-from forecourt.settings import RefreshSettings
+from forecourt.settings import JOBS, RefreshSettings
+from forecourt.sources.publishing import Destination
 from forecourt.sources.store import FolderStore, read_table
 from forecourt.streaming import dealer, listings
 from forecourt.streaming.job import StreamJob, read_feed
@@ -35,6 +45,7 @@ _STREAMS = {
         dealer.sales_ledger,
     )
 }
+_PUBLISHED = {table.name: table for table in PUBLISHED}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -52,22 +63,28 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Describe the queries and streams.").set_defaults(command=None)
 
-    def add(name: str, command: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+    def add(name: str, command: Callable[[SparkSession, Namespace], None], dated: bool = True) -> ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+        if dated:
+            added.add_argument("--run-date", type=date.fromisoformat, help="default: today")
         added.add_argument("--master", help="Spark master, unless spark-submit names one")
         added.set_defaults(command=command)
         return added
 
     refresh = add("refresh", _refresh)
     refresh.add_argument("settings", type=Path, help="TOML file that names the source and the targets")
-    refresh.add_argument("--only", choices=["market", "valuation"], help="run just one of the two jobs")
+    refresh.add_argument("--only", choices=JOBS, help="run just one of the two jobs")
 
     query = add("query", _query)
     query.add_argument("name", choices=find_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help="folder with the input tables")
     query.add_argument("--output", help="new Parquet folder for the result; without it the first rows are shown")
-    query.add_argument("--keep", help="folder for the model, quarantine or other table that the query stores")
+    query.add_argument("--keep", help="folder for the model, quarantine or tables that the query stores")
+    query.add_argument("--since", type=date.fromisoformat, help="the earlier run, for a query that spans several")
+
+    compare = add("compare-targets", _compare_targets, dated=False)
+    compare.add_argument("settings", type=Path, help="TOML file that names the targets")
+    compare.add_argument("table", choices=_PUBLISHED)
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS, metavar="name", help="see 'list'")
@@ -75,13 +92,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("inbox", help="folder with one subfolder of arriving files per table")
     stream.add_argument("folder", help="where the job keeps its table and its checkpoint")
     stream.add_argument("--every", help="interval such as '5 minutes'; without it the job stops once it has caught up")
+    stream.add_argument("--encoding", help="of arriving CSV files; default: UTF-8")
 
-    check = add("check-requests", _check_requests)
+    check = add("check-requests", _check_requests, dated=False)
     check.add_argument("data_dir", help="folder with the trim catalog")
     check.add_argument("requests_csv", help="CSV file or folder of requests")
     check.add_argument("--encoding", default="UTF-8")
 
-    merge = add("merge-ads", _merge_ads)
+    merge = add("merge-ads", _merge_ads, dated=False)
     merge.add_argument("delivery", help="Parquet file or folder of listings, whose name identifies the delivery")
     merge.add_argument("folder", help="where the table and its quarantine are kept")
 
@@ -99,18 +117,45 @@ def _describe() -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Publish the weekly tables."""
-    settings = RefreshSettings.read(spark, options.settings)
-    builders = {"market": settings.market_job, "valuation": settings.valuation_job}
-    jobs = [build() for name, build in builders.items() if options.only in (None, name)]
-    run_jobs(jobs, settings.destination, options.run_date)
+    jobs = [options.only] if options.only else JOBS
+    RefreshSettings.read(spark, options.settings).refresh(options.run_date or date.today(), jobs)
+
+
+def _compare_targets(spark: SparkSession, options: Namespace) -> None:
+    """Show where the other targets' copies of a table differ from the first target's, and fail if any does."""
+    (_, primary), *others = RefreshSettings.read(spark, options.settings).destination.targets.items()
+    found = {name: compare_targets(primary, target, _PUBLISHED[options.table]) for name, target in others}
+    if differing := [name for name, rows in found.items() if not rows.isEmpty()]:
+        for name in differing:
+            found[name].withColumnRenamed("replica_copies", f"{name}_copies").show()
+        raise SystemExit(f"{options.table} differs in {', '.join(differing)}")
+
+
+def _arguments(function: Callable, option: str, is_given: object, offered: Mapping[str, object]) -> dict[str, object]:
+    """Those of an option's `offered` arguments that the function takes. An option without effect is refused."""
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
+    if is_given and not taken:
+        raise SystemExit(f"{option} does not apply to {function.__name__}")
+    return taken
+
+
+def _run_date(function: Callable, options: Namespace) -> dict[str, object]:
+    return _arguments(function, "--run-date", options.run_date, {"run_date": options.run_date or date.today()})
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one query."""
     query = find_queries()[options.name]
-    offered = {"run_date": options.run_date, "output_dir": options.keep, "model_dir": options.keep}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    result = query(spark, options.data_dir, **taken)
+    arguments = _run_date(query, options)
+    arguments |= _arguments(query, "--since", options.since, dict.fromkeys(["earlier_run", "first_run"], options.since))
+    if folder := options.keep:
+        places = {
+            **dict.fromkeys(["output_dir", "model_dir", "export_dir"], folder),
+            **dict.fromkeys(["history", "target"], FolderStore(spark, folder)),
+            "destination": Destination.in_folder(spark, folder),
+        }
+        arguments |= _arguments(query, "--keep", folder, places)
+    result = query(spark, options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -132,7 +177,7 @@ def _merge_ads(spark: SparkSession, options: Namespace) -> None:
 def _update_counts(spark: SparkSession, options: Namespace) -> None:
     """Add the newly loaded listings to the monthly series counts."""
     loaded = read_table(spark, options.data_dir, LOADED_LISTINGS)
-    MonthlySeriesCounts(spark, options.folder).update(loaded, options.run_date)
+    MonthlySeriesCounts(spark, options.folder).update(loaded, options.run_date or date.today())
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -149,18 +194,18 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
         return read_feed(spark, f"{options.inbox}/{table.name}", table)
 
     static, build = FolderStore(spark, options.data_dir).read, _STREAMS[options.name]
+    arguments = _run_date(build, options)
+    arguments |= _arguments(build, "--encoding", options.encoding, {"encoding": options.encoding or "UTF-8"})
     match build:
-        case listings.feed_health:
+        case listings.feed_health | listings.distinct_clean_listings | listings.ad_spells:
             inputs = [feed(LOADED_LISTINGS)]
-        case listings.distinct_clean_listings | listings.ad_spells:
-            inputs = [feed(LOADED_LISTINGS), options.run_date]
         case listings.province_supply | listings.watched_weekly_prices:
-            inputs = [feed(LOADED_LISTINGS), static(PROJECT_CONFIG), options.run_date]
+            inputs = [feed(LOADED_LISTINGS), static(PROJECT_CONFIG)]
         case listings.bargain_alerts:
-            inputs = [feed(LOADED_LISTINGS), static(PROJECT_CONFIG), static(PRICE_RATES), options.run_date]
+            inputs = [feed(LOADED_LISTINGS), static(PROJECT_CONFIG), static(PRICE_RATES)]
         case dealer.sales_ledger:
             inputs = [feed(INVENTORY), feed(FINANCIALS)]
         case dealer.request_quotes:
             model = read_rate_card(spark, options.data_dir)
             inputs = [f"{options.inbox}/{ADHOC_REQUESTS.name}", model.catalog, model]
-    return build(*inputs, options.folder)
+    return build(*inputs, folder=options.folder, **arguments)

@@ -22,6 +22,12 @@ def row_hash(*columns: str, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
+def row_digest(*columns: str) -> Column:
+    """The 32 bytes of SHA-256 of the columns' values, which can stand in for them as a key."""
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+
+
 def price_mean(price: Column, copies: Column, skip_nulls: bool = False) -> Column:
     """Aggregate: round each price to 6 decimals, average exactly, and round half up to 2 decimals.
 

@@ -13,6 +13,7 @@ _WHOLE_NUMBER = r"\A *-?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 _MILEAGE = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2} *\z"
+_ISO_MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)? *\z"
 
 
 def parse_id(text: Column) -> Column:
@@ -37,6 +38,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), F.translate(text, "/", "-").try_cast("date"))
 
 
-def loose_label(text: Column) -> Column:
-    """A label without spaces and with ASCII letters in lower case; other scripts stay as they are."""
-    return F.translate(text, string.ascii_uppercase + " ", string.ascii_lowercase)
+def parse_iso_moment(text: Column) -> Column:
+    """A real day with an optional time and no zone, as databases write it: 2018-07-01 or 2018-07-01 07:30:00.5."""
+    return F.when(text.rlike(_ISO_MOMENT), text.try_cast("timestamp_ntz"))
+
+
+def loose_label(text: Column, spaces: str = " ") -> Column:
+    """A label without `spaces` and with ASCII letters in lower case; other scripts stay as they are."""
+    return F.translate(text, string.ascii_uppercase + spaces, string.ascii_lowercase)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import epoch_micros, month_of
 from forecourt.models.layered import Layer, LayeredModel
-from forecourt.models.scoring import AUCTION_FACTOR, describe_trims, in_every_province, price_columns, request_age
+from forecourt.models.scoring import (
+    AUCTION_FACTOR,
+    PriceModel,
+    describe_trims,
+    in_every_province,
+    is_complete,
+    price_columns,
+    request_age,
+)
 from forecourt.workspace import materialize, spread
 
 _SETTING = Layer("setting", ("month", "province", "car_platform", "color"), prior_rows=10, max_residual=0.25)
@@ -73,24 +81,38 @@ class AskingPriceModel:
         ends = [F.col("predicted") * math.exp(margin) for margin in margins]
         return self.predict(listings).withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
 
-    def price_requests(
-        self, requests: DataFrame, catalog: DataFrame, auction_factor: float = AUCTION_FACTOR
-    ) -> DataFrame:
-        """Act as a price model: price each request in every known province, for no particular site or colour."""
-        as_listings = describe_trims(requests, catalog).withColumns(
-            {
-                "id_che300": F.col("select_model_id"),
-                "update_time": F.col("select_partition_month"),
-                "user_years": request_age(),
-                "mile": F.col("select_mile"),
-                **dict.fromkeys(["province", "car_platform", "color"], F.lit(_NO_PARTICULAR)),
-            }
+    def price_model(
+        self, catalog: DataFrame, provinces: DataFrame, auction_factor: float = AUCTION_FACTOR
+    ) -> PriceModel:
+        """A price model for every distinct `province` of a table, and for no particular site or colour.
+
+        A trim, series or province that no listing had is priced like the market around it.
+        """
+        levels = self._layers.levels(catalog.sparkSession, _SETTING, "province")
+        shifts = (
+            provinces.select("province")
+            .distinct()
+            .join(levels, F.col("province") == F.col("level"), "left")
+            .select("province", F.zeroifnull("line.shift").alias("shift"))
         )
-        levels = self._layers.levels(requests.sparkSession, _SETTING, "province")
-        provinces = levels.selectExpr("level AS province", "line.shift").dropna()
-        placed = in_every_province(self._score(as_listings).drop("province"), provinces, F.isnotnull("series"))
-        retention = F.exp(F.col("score") + F.col("shift"))
-        return placed.select(*requests.columns, *price_columns(retention, auction_factor))
+        local_shifts = materialize(in_every_province(catalog.selectExpr("id_che300 AS priced_trim"), shifts))
+
+        def price(requests: DataFrame) -> DataFrame:
+            as_listings = describe_trims(requests, catalog).withColumns(
+                {
+                    "id_che300": F.col("select_model_id"),
+                    "priced_trim": F.when(is_complete(), F.col("select_model_id")),
+                    "update_time": F.col("select_partition_month"),
+                    "user_years": request_age(),
+                    "mile": F.col("select_mile"),
+                    **dict.fromkeys(["province", "car_platform", "color"], F.lit(_NO_PARTICULAR)),
+                }
+            )
+            placed = self._score(as_listings).drop("province").join(local_shifts, "priced_trim", "left")
+            retention = F.exp(F.col("score") + F.col("shift"))
+            return placed.select(*requests.columns, *price_columns(retention, auction_factor))
+
+        return price
 
     @property
     def _layers(self) -> LayeredModel:

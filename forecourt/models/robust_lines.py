@@ -1,8 +1,9 @@
 """Per-series lines under the Huber loss, which mistyped prices and damaged cars barely move.
 
-The fit is iteratively reweighted least squares, whose steps never raise the loss. A series with at
-most `rows_per_task` listings takes all its steps inside one task. A larger one gets its starting
-line from a sample of that size, and then steps over all of its rows with Spark aggregations.
+The fit starts from the least-squares line and takes Newton steps. Each step is one pre-aggregated
+pass, however large a series is, and settled series leave the input. A step blends the loss's true
+curvature with that of reweighted least squares, which is slow but never raises the loss. It leans
+on the true one as long as the loss falls, and is retaken with the safe one alone if it does not.
 """
 
 from collections.abc import Iterator
@@ -10,31 +11,42 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import clamp
-from forecourt.workspace import materialize, size_checked
+from forecourt.operators.copies import COPIES, collapse
+from forecourt.workspace import materialize
 
 HUBER_LIMIT = 0.05
 
 # A line is held as its value and slopes at the series' centre, which keeps the equations well conditioned.
-_LINE = ["series", "listings", "centre_age", "centre_mile", "line"]
-_STATE = (
-    "series string, listings bigint, centre_age double, centre_mile double, line array<double>, loss double,"
-    " settled boolean"
-)
-
-
-def fit_robust_lines(clean: DataFrame, min_rows: int = 30, rows_per_task: int = 50_000) -> DataFrame:
+# `line` is the one to try next. `loss` is the least so far, and `safe_line` is sure not to exceed it.
+_STATE = {
+    "series": "string",
+    "listings": "bigint",
+    "centre_age": "double",
+    "centre_mile": "double",
+    "line": "array<double>",
+    "safe_line": "array<double>",
+    "loss": "double",
+    "caution": "double",
+    "settled": "boolean",
+}
+
+
+def fit_robust_lines(clean: DataFrame, min_rows: int = 30) -> DataFrame:
     """The line of retention in age and mileage with the least summed Huber loss, per series."""
-    points = materialize(clean.dropna(subset="series").select("series", "user_years", "mile", "quotes_p"))
-    sizes = points.groupBy("series").agg(F.count("*").alias("listings")).where(F.col("listings") >= min_rows)
-    bounded = points.join(size_checked(sizes), "series").where(F.rand(seed=0) * F.col("listings") < rows_per_task)
-    states = [materialize(bounded.groupBy("series").applyInPandas(_fit_in_task, _STATE))]
-    while not (pending := states[-1].where("NOT settled")).isEmpty():
-        states.append(materialize(_step_sums(points, pending).mapInPandas(_step_from_sums, _STATE)))
-    return reduce(DataFrame.union, states).where("settled").selectExpr(
+    points = materialize(collapse(clean.dropna(subset="series"), "series", "user_years", "mile", "quotes_p"))
+    states = [materialize(_least_squares(points).where(F.col("listings") >= min_rows))]
+    stored = None
+    while wanted := (pending := states[-1].where("NOT settled")).select(F.sum("listings")).first()[0]:
+        stored = stored or wanted
+        if wanted <= stored / 2:
+            points, stored = materialize(points.join(pending, "series", "left_semi")), wanted
+        schema = ", ".join(map(" ".join, _STATE.items()))
+        states.append(materialize(_step_sums(points, pending).mapInPandas(_take_steps, schema)))
+    return reduce(DataFrame.unionByName, states).where("settled").selectExpr(
         "series",
         "listings",
         "line[0] - line[1] * centre_age - line[2] * centre_mile AS intercept",
@@ -44,50 +56,71 @@ def fit_robust_lines(clean: DataFrame, min_rows: int = 30, rows_per_task: int =
     )
 
 
-def _advance(line: np.ndarray, gram: np.ndarray, pull: np.ndarray, loss: float) -> tuple[np.ndarray, bool]:
-    """The next line; or the same line, settled, once a step promises next to nothing."""
-    step = np.linalg.lstsq(gram, pull, rcond=1e-12)[0]
-    settled = bool(step @ pull <= 1e-12 * loss + 1e-20)
-    return (line if settled else line + step), settled
-
-
-def _fit_in_task(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fit a bounded number of rows. The line is final only if they are all of the series' listings."""
-    use = rows[["user_years", "mile"]].to_numpy()
-    centre = use.mean(axis=0)
-    design = np.column_stack([np.ones(len(rows)), use - centre])
-    retention = rows["quotes_p"].to_numpy()
-    line, settled = np.zeros(3), False
-    while not settled:
-        residual = retention - design @ line
-        pull = residual.clip(-HUBER_LIMIT, HUBER_LIMIT)
-        weight = HUBER_LIMIT / np.maximum(np.abs(residual), HUBER_LIMIT)
-        loss = pull @ (residual - pull / 2)
-        line, settled = _advance(line, (design.T * weight) @ design, design.T @ pull, loss)
-    series, listings = rows["series"].iloc[0], rows["listings"].iloc[0]
-    return pd.DataFrame([(series, listings, *centre, line, loss, len(rows) == listings)])
-
-
-def _step_sums(points: DataFrame, lines: DataFrame) -> DataFrame:
-    """The sums that `_advance` needs, over all listings of each series in `lines`."""
+def _total(term: Column) -> Column:
+    return F.sum(term * F.col(COPIES))
+
+
+def _least_squares(points: DataFrame) -> DataFrame:
+    """Each series' first state. A trace of ridge keeps the slopes finite where age and mileage move as one."""
+    values = {"a": F.col("user_years"), "m": F.col("mile"), "r": F.col("quotes_p")}
+    means = {name: _total(value) / F.sum(COPIES) for name, value in values.items()}
+    covariances = (
+        (_total(values[x] * values[y]) / F.sum(COPIES) - means[x] * means[y] + 1e-6 * (x == y)).alias(x + y)
+        for x, y in ("aa", "am", "mm", "ar", "mr")
+    )
+    line = "array(r, (ar * mm - mr * am) / (aa * mm - am * am), (mr * aa - ar * am) / (aa * mm - am * am))"
+    return (
+        points.groupBy("series")
+        .agg(F.sum(COPIES).alias("listings"), *(mean.alias(name) for name, mean in means.items()), *covariances)
+        .selectExpr("series", "listings", "a", "m", line, line, "double('inf')", "1D", "false")
+        .toDF(*_STATE)
+    )
+
+
+def _step_sums(points: DataFrame, states: DataFrame) -> DataFrame:
+    """At each series' `line`: the loss, its downward slope `pull`, and its true and safe curvatures."""
     design = [F.lit(1.0), F.col("user_years") - F.col("centre_age"), F.col("mile") - F.col("centre_mile")]
     residual = F.col("residual")
     pull = clamp(residual, -HUBER_LIMIT, HUBER_LIMIT)
-    weight = HUBER_LIMIT / F.greatest(F.abs(residual), F.lit(HUBER_LIMIT))
-    return (
-        points.join(lines, "series")
+    weights = {
+        "true": (F.abs(residual) <= HUBER_LIMIT).cast("double"),
+        "safe": HUBER_LIMIT / F.greatest(F.abs(residual), F.lit(HUBER_LIMIT)),
+    }
+    sums = (
+        points.join(states, "series")
         .withColumn("residual", F.col("quotes_p") - sum(F.col("line")[i] * x for i, x in enumerate(design)))
-        .groupBy(*_LINE)
+        .groupBy("series")
         .agg(
-            F.array(*(F.sum(weight * x * y) for x in design for y in design)).alias("gram"),
-            F.array(*(F.sum(pull * x) for x in design)).alias("pull"),
-            F.sum(pull * (residual - pull / 2)).alias("loss"),
+            _total(pull * (residual - pull / 2)).alias("tried_loss"),
+            F.array(*(_total(pull * x) for x in design)).alias("pull"),
+            *(
+                F.array(*(_total(weight * x * y) for i, x in enumerate(design) for y in design[i:])).alias(name)
+                for name, weight in weights.items()
+            ),
         )
     )
+    return sums.join(states, "series")
 
 
-def _step_from_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _take_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for sums in batches:
-        moves = [_advance(row.line, row.gram.reshape(3, 3), row.pull, row.loss) for row in sums.itertuples()]
-        lines, settled = zip(*moves)
-        yield sums[[*_LINE, "loss"]].assign(line=list(lines), settled=settled)
+        line, safe_line, pull, true, safe = (
+            np.stack(sums[name]) for name in ("line", "safe_line", "pull", "true", "safe")
+        )
+        fell = ((sums["tried_loss"] < sums["loss"]) | (sums["caution"] == 1)).to_numpy()
+        caution = np.where(fell, sums["caution"] / 20, 1)
+        safe_step = _solve(safe, pull)
+        settled = fell & ((safe_step * pull).sum(axis=1) <= 1e-13 * sums["tried_loss"].to_numpy() + 1e-20)
+        step = _solve(true + caution[:, None] * (safe - true), pull) * ~settled[:, None]
+        yield sums.assign(
+            line=list(np.where(fell[:, None], line + step, safe_line)),
+            safe_line=list(line + safe_step),
+            loss=np.where(fell, sums["tried_loss"], sums["loss"]),
+            caution=caution,
+            settled=settled,
+        )[list(_STATE)]
+
+
+def _solve(upper_triangles: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    matrices = upper_triangles[:, [[0, 1, 2], [1, 3, 4], [2, 4, 5]]]
+    return (np.linalg.pinv(matrices, 1e-12, hermitian=True) @ pull[..., None])[..., 0]

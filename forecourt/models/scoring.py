@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import DAYS_PER_YEAR, age_years
 from forecourt.functions.numbers import clamp
+from forecourt.operators.requests import REQUEST
+from forecourt.schemas import TRIM_CATALOG, SchemaError
+from forecourt.workspace import shuffle_partitions
 
 PriceModel = Callable[[DataFrame], DataFrame]
 PricingFunction = Callable[[pd.DataFrame], pd.DataFrame]
@@ -28,25 +31,30 @@ TRIM_DETAILS = ["select_model_name", "select_model_price"]
 RETENTION_LIMITS = (0.05, 0.95)
 # Listings say nothing about auctions, so models learned from them assume this share of the listing price.
 AUCTION_FACTOR = 0.9
-# A learned model's provinces go to every task and multiply every request, so an absurd number is refused.
-MAX_PROVINCES = 100_000
+
+
+def is_complete() -> Column:
+    """Whether a request with its trim's details has all that scoring needs: a new price, a mileage and both dates."""
+    return F.isnotnull("select_model_price") & F.isnotnull("select_mile") & request_age().isNotNull()
 
 
 def describe_trims(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the catalog's name and new price, and its `series` if the request has all that scoring needs."""
+    """Add the catalog's name and new price, and its `series` if the request is complete."""
     trims = catalog.selectExpr(
         "id_che300 AS select_model_id", "model_name AS select_model_name", "model_price AS select_model_price", "series"
     )
-    complete = F.isnotnull("select_model_price") & F.isnotnull("select_mile") & request_age().isNotNull()
-    return requests.join(trims, "select_model_id", "left").withColumn("series", F.when(complete, F.col("series")))
+    return requests.join(trims, "select_model_id", "left").withColumn("series", F.when(is_complete(), F.col("series")))
 
 
-def in_every_province(rows: DataFrame, provinces: DataFrame, scorable: Column) -> DataFrame:
-    """Repeat each scorable row with the columns of each of a model's provinces; keep the others once, with nulls."""
-    if provinces.count() > MAX_PROVINCES:
-        raise ValueError(f"The model has over {MAX_PROVINCES} provinces; its province column must hold something else")
-    everywhere = provinces.select(F.collect_list(F.struct(*provinces.columns))).scalar()
-    return rows.select("*", F.inline_outer(F.when(scorable, everywhere)))
+def in_every_province(rows: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Each of a model's `rows` with each of its `provinces`, from which requests are then priced by an equi-join.
+
+    The rows are dealt into lanes and each lane gets the provinces, so neither table has to be small.
+    """
+    lanes = shuffle_partitions(rows)
+    offered = provinces.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+    return dealt.join(offered.hint("merge"), "lane").drop("lane")
 
 
 def request_age() -> Column:
@@ -78,6 +86,43 @@ class RateCard:
         return rated.select(*requests.columns, *price_columns(retention, F.col("auction_ratio")))
 
 
+@dataclass(frozen=True)
+class FunctionModel:
+    """A price model from a plain function of pandas frames.
+
+    The function gets the four request columns and the trim's columns of the catalog, with Arrow-backed
+    types. It returns `province`, `fb` and `pm` in any number of rows, each with the index of the request
+    that it answers. A request that gets no row is kept as unscorable.
+    """
+
+    catalog: DataFrame
+    function: PricingFunction
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        function, kept = self.function, [*requests.columns, "model_name", "model_price"]
+        shown = [*REQUEST, *TRIM_CATALOG.columns[1:]]
+        prices = StructType.fromDDL("province string, fb double, pm double")
+        price_types = to_arrow_schema(prices)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                answers = function(batch.select(shown).to_pandas(types_mapper=pd.ArrowDtype))
+                asked = pd.RangeIndex(len(batch))
+                if len(answers) and not ({*price_types.names} <= {*answers} and answers.index.isin(asked).all()):
+                    raise SchemaError("A pricing function must return province, fb and pm under its requests' index")
+                unanswered = asked.difference(answers.index)
+                owners = batch.select(kept).take(np.append(answers.index, unanswered).astype(np.int64))
+                for field in price_types:
+                    given = pa.table({field.name: answers.get(field.name, [])})[0].cast(field.type)
+                    parts = [*given.chunks, pa.nulls(len(unanswered), field.type)]
+                    owners = owners.append_column(field, pa.concat_arrays(parts))
+                yield owners
+
+        described = requests.join(self.catalog.withColumnRenamed("id_che300", REQUEST[0]), REQUEST[0], "left")
+        scored = described.mapInArrow(score, StructType([*described.select(kept).schema, *prices]))
+        return scored.withColumnsRenamed(dict(zip(kept[-2:], TRIM_DETAILS)))
+
+
 def score_batches(requests: DataFrame, function: PricingFunction, schema: str) -> DataFrame:
     """Pass the requests to `function` in pandas frames, and stack the frames of `schema` that it returns.
 
@@ -98,8 +143,10 @@ def per_request(function: Callable[[dict], Iterable[Mapping]]) -> PricingFunctio
     """Adapt a function of one request, a dict with None for null. It is slower than pricing whole frames."""
 
     def price_frame(requests: pd.DataFrame) -> pd.DataFrame:
-        asked = pa.Table.from_pandas(requests).to_pylist()
-        return pd.DataFrame([row for request in asked for row in function(request)], dtype=object)
+        asked = pa.Table.from_pandas(requests, preserve_index=False).to_pylist()
+        answers = [list(function(request) or ()) for request in asked]
+        index = requests.index.repeat(list(map(len, answers)))
+        return pd.DataFrame([row for rows in answers for row in rows], index, dtype=object)
 
     return price_frame
 

@@ -1,16 +1,27 @@
-"""Market segments: k-means clusters of series by price, loss of value and use."""
+"""Market segments: k-means clusters of series by price, loss of value and use.
+
+A single start often ends in a poor local optimum, so many starts run side by side. Each step is one
+Spark aggregation over all series that advances every start. Only centres and costs are collected.
+"""
+
+import json
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.workspace import materialize
 
 TRAITS = ("log_price", "yearly_loss", "yearly_mile")
-_STARTS = 64
+# All starts get this many of Lloyd's steps. After that, each step ends the dearer half of them.
+_TRIAL_STEPS = 5
 # A spread this small is rounding error in the sums, so the trait counts as constant.
 _NO_SPREAD = 1e-12
 
+Centres = list[list[float]]
+
 
 def series_traits(clean: DataFrame, min_rows: int = 30) -> DataFrame:
     """The three traits of every series that has enough listings."""
@@ -28,56 +39,69 @@ def series_traits(clean: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def segment_series(traits: DataFrame, segments: int = 4, seed: int = 0, seed_points: int = 4096) -> DataFrame:
-    """Add `segment`, numbered by rising price, from k-means on the standardised traits.
-
-    A single start often ends in a poor local optimum. The starting centres are therefore the best
-    of many runs on at most `seed_points` points; Lloyd's steps then run over all series in Spark.
-    """
+def segment_series(traits: DataFrame, segments: int = 4, seed: int = 0, starts: int = 64) -> DataFrame:
+    """Add `segment`, numbered by rising price, from the cheapest of several k-means runs on the standardised traits."""
     traits = materialize(traits)
     scales = traits.select([F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
-    axes = [
+    axes = (
         (F.col(name) - mean) / spread if (spread or 0) > _NO_SPREAD else F.lit(0.0)
         for name, (mean, spread) in zip(TRAITS, scales)
-    ]
-    distinct = traits.groupBy(F.array(*axes).alias("point")).count()
-    sample = distinct.orderBy(F.xxhash64("point")).take(seed_points)
-    if not sample:
-        return traits.withColumn("segment", F.lit(1))
-
-    points, weights = map(np.array, zip(*sorted(sample)))
-    random = np.random.default_rng(seed)
-    starts = (_k_means(points, weights, min(segments, len(points)), random) for _ in range(_STARTS))
-    centres = min(starts, key=lambda start: weights @ _squared_distances(points, start).min(axis=1))
-    while True:
-        centres = centres[np.lexsort(centres.T[::-1])]
-        assigned = traits.withColumn("segment", _nearest(axes, centres))
-        moved = centres.copy()
-        for segment, *mean in assigned.groupBy("segment").agg(*map(F.avg, axes)).collect():
-            moved[segment - 1] = mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-9):
-            return assigned
-        centres = moved
-
-
-def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist()))
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The centres from one run on distinct, weighted points, seeded as in k-means++."""
-    centres = random.choice(points, 1)
-    while len(centres) < count:
-        gaps = weights * _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    previous = None
-    while not np.array_equal(members := _squared_distances(points, centres).argmin(axis=1), previous):
-        for cluster in np.unique(members):
-            centres[cluster] = np.average(points, axis=0, weights=weights * (members == cluster))
-        previous = members
-    return centres
+    )
+    points = traits.withColumn("point", F.array(*axes))
+
+    field: list[Centres] = [[] for _ in range(starts)]
+    for step in count():
+        moved = _advance(points, field, segments, F.lit(f"{seed} {step}"))
+        if not moved or _has_settled(field, moved):
+            break
+        field = moved if step < segments + _TRIAL_STEPS else moved[: (len(moved) + 1) // 2]
+    return _with_nearest(points.withColumn("centres", _literal(field)[0])).select(*traits.columns, "segment")
+
+
+def _advance(points: DataFrame, field: list[Centres], segments: int, seed: Column) -> list[Centres]:
+    """Every start's next centres, the cheapest start first."""
+    # The least of these lots falls on a point with a chance in proportion to its cost, as in k-means++.
+    uniform = (F.shiftrightunsigned(F.xxhash64(seed, "start", "series"), 11) + 1) / 2.0**53
+    weight = F.coalesce("cost", F.lit(1.0))
+    lot = F.when(weight > _NO_SPREAD**2, -F.ln(uniform) / weight)
+    clusters = (
+        _with_nearest(points.select("series", "point", F.posexplode(_literal(field)).alias("start", "centres")))
+        .groupBy("start", "segment")
+        .agg(
+            F.sum(weight).alias("cost"),
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(TRAITS)))).alias("mean"),
+            F.array(*(F.min_by(F.col("point")[axis], lot) for axis in range(len(TRAITS)))).alias("drawn"),
+            F.min(lot).alias("lot"),
+        )
+        .collect()
+    )
+    by_start = [list(own) for _, own in groupby(sorted(clusters, key=itemgetter("start")), itemgetter("start"))]
+    costed = ((sum(row.cost for row in own), _next_centres(field[own[0].start], own, segments)) for own in by_start)
+    return [centres for _, centres in sorted(costed)]
+
+
+def _next_centres(centres: Centres, clusters: list[Row], segments: int) -> Centres:
+    """A start that is short of segments, at first or because one has emptied, gains a centre. Others move."""
+    offers = [(row.lot, row.drawn) for row in clusters if row.lot is not None]
+    occupied = [centres[row.segment - 1] for row in clusters if row.segment]
+    if len(occupied) < segments and offers:
+        return sorted([*occupied, min(offers)[1]])
+    return sorted(row.mean for row in clusters)
+
+
+def _has_settled(field: list[Centres], moved: list[Centres]) -> bool:
+    return len(field) == 1 and len(field[0]) == len(moved[0]) and np.allclose(field, moved, rtol=0, atol=1e-9)
+
+
+def _literal(field: list[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(field)), "array<array<array<double>>>")
+
+
+def _with_nearest(points: DataFrame) -> DataFrame:
+    """Add the `segment` of the nearest of a row's `centres`, and the squared distance to it as `cost`."""
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(TRAITS)))
+    return (
+        points.withColumn("costs", F.expr(f"transform(centres, centre -> {squares})"))
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("segment", F.array_position("costs", F.col("cost")).cast("int"))
+    )

@@ -30,6 +30,10 @@ SERIES_LINES = Table(
     "series string, listings bigint, intercept double, age_slope double, mile_slope double, singular boolean",
 )
 PROVINCE_OFFSETS = Table("province_offsets", "province string, listings bigint, ratio_offset double")
+LOCAL_LINES = Table(
+    "local_lines",
+    "series string, province string, intercept double, age_slope double, mile_slope double, ratio_offset double",
+)
 
 _DIGITS = 6
 _MAX_SQUARED_CORRELATION = 0.999999
@@ -115,10 +119,12 @@ def train_lines(clean: DataFrame, model_dir: str) -> DataFrame:
 
 
 def train(clean: DataFrame, model_dir: str) -> DataFrame:
-    """Fit lines and offsets, store both in `model_dir`, and return the stored offsets."""
-    store = FolderStore(clean.sparkSession, model_dir)
-    store.replace(PROVINCE_OFFSETS, fit_province_offsets(clean, train_lines(clean, model_dir)))
-    return store.read(PROVINCE_OFFSETS)
+    """Fit lines and offsets, store them in `model_dir`, also per series and province, and return the offsets."""
+    store, lines = FolderStore(clean.sparkSession, model_dir), train_lines(clean, model_dir)
+    store.replace(PROVINCE_OFFSETS, fit_province_offsets(clean, lines))
+    offsets = store.read(PROVINCE_OFFSETS)
+    store.replace(LOCAL_LINES, in_every_province(lines.drop("listings"), offsets))
+    return offsets
 
 
 @dataclass(frozen=True)
@@ -126,20 +132,17 @@ class SeriesLineModel:
     """The price model that `train` stores: it scores a request in every province that has an offset."""
 
     catalog: DataFrame
-    lines: DataFrame
-    offsets: DataFrame
+    local_lines: DataFrame
     auction_factor: float = AUCTION_FACTOR
 
     @classmethod
     def load(
         cls, spark: SparkSession, model_dir: str, catalog: DataFrame, auction_factor: float = AUCTION_FACTOR
     ) -> "SeriesLineModel":
-        store = FolderStore(spark, model_dir)
-        return cls(catalog, store.read(SERIES_LINES), store.read(PROVINCE_OFFSETS), auction_factor)
+        return cls(catalog, FolderStore(spark, model_dir).read(LOCAL_LINES), auction_factor)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        fitted = describe_trims(requests, self.catalog).join(self.lines, "series", "left")
-        placed = in_every_province(fitted, self.offsets.drop("listings"), F.isnotnull("intercept"))
+        placed = describe_trims(requests, self.catalog).join(self.local_lines, "series", "left")
         retention = line_value(request_age(), F.col("select_mile")) + F.col("ratio_offset")
         return placed.select(*requests.columns, *price_columns(retention, self.auction_factor))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_of
 from forecourt.functions.numbers import round_half_up
 from forecourt.operators.comparables import exact_comparables
+from forecourt.operators.copies import copies, row_count
 from forecourt.operators.ranking import GROUP_SIZE, exact_quantiles, quantile_position, values_at
 from forecourt.workspace import size_checked
 
@@ -22,10 +23,11 @@ def age_band(width: float = 0.75, upper: float = 10) -> Column:
 
 def depreciation_curve(listings: DataFrame) -> DataFrame:
     """Mean retention and asking price per series and age band."""
+    size, weight = row_count(listings), copies(listings)
     return listings.groupBy("series", age_band().alias("age_band")).agg(
-        F.count("*").alias("listings"),
-        F.avg("quotes_p").alias("mean_retention"),
-        F.avg("quotes").alias("mean_quotes"),
+        size.alias("listings"),
+        (F.sum(F.col("quotes_p") * weight) / size).alias("mean_retention"),
+        (F.sum(F.col("quotes") * weight) / size).alias("mean_quotes"),
     )
 
 

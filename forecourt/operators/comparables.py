@@ -74,6 +74,12 @@ def comparables(
     return repeat(marked, _appearances()).select(COMPARABLES.columns)
 
 
+def counted_comparables(clean: DataFrame, config: DataFrame, min_count: int = MIN_SAMPLE) -> DataFrame:
+    """The `comparables` as counted rows, for statistics that have no need of the copies themselves."""
+    marked = count_borrowers(mark_watched(clean, config), trim_support(clean, config), min_count)
+    return marked.select(*COMPARABLES.columns, _appearances().alias(COPIES)).where(F.col(COPIES) > 0)
+
+
 def _appearances() -> Column:
     return F.col("watched").cast("int") + F.col("thin_groups")
 

@@ -1,11 +1,13 @@
 """The dealer's own cars set against the market around them."""
 
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import day_of
+from forecourt.functions.dates import DAYS_PER_YEAR, day_of
+from forecourt.operators.requests import ForecastDates, anchored_dates
 from forecourt.schemas import YUAN_PER_PRICE_UNIT
 from forecourt.workspace import materialize
 
@@ -72,3 +74,37 @@ def fleet_exposure(
         .withColumn("own_share", unsold / (unsold + F.col("market_rows")))
         .withColumn("days_of_stock", F.try_divide(unsold * recent_days, "recent_sales"))
     )
+
+
+def forecast_against_market(
+    forecasts: DataFrame, catalog: DataFrame, clean: DataFrame, dates: ForecastDates
+) -> DataFrame:
+    """Each planned trim's yearly forecast beside the listings of its series that are as old as it will be then.
+
+    `market_price` is the trim's new price at those listings' mean retention, and `forecast_ratio` the
+    forecast as a multiple of that.
+    """
+    years = []
+    for year, days in groupby(sorted(anchored_dates(dates.anchors)), lambda day: day.year):
+        ages = [round((day - dates.registered).days / DAYS_PER_YEAR, 2) for day in days]
+        years.append(F.when(F.col("user_years").between(ages[0], ages[-1]), str(year)))
+    key = ["select_partition_month", "series"]
+    market = (
+        clean.withColumn(key[0], F.explode(F.array(*years).cast("array<string>")))
+        .dropna(subset=key)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("market_rows"),
+            F.avg("quotes").alias("mean_quotes"),
+            F.avg("quotes_p").alias("mean_retention"),
+        )
+    )
+    trims = catalog.select(F.col("id_che300").alias("select_model_id"), "series")
+    market_price = (F.col("select_model_price") * F.col("mean_retention")).alias("market_price")
+    return (
+        forecasts.join(trims, "select_model_id", "left")
+        .join(market, key, "left")
+        .fillna({"market_rows": 0})
+        .select("select_model_id", *key, "fb_price", "market_rows", "mean_quotes", "mean_retention", market_price)
+        .withColumn("forecast_ratio", F.try_divide("fb_price", "market_price"))
+    )

@@ -4,6 +4,7 @@ Despite its name, `select_partition_month` is the full valuation date.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,21 @@ CAR_MILEAGE_PER_YEAR = 3
 PLANNED_MILEAGE_PER_YEAR = 4
 
 
+@dataclass(frozen=True)
+class ForecastDates:
+    """When planned models are taken to be `registered`, and the `anchors` around which they are valued."""
+
+    registered: date = PLANNED_REGISTRATION
+    anchors: Sequence[date] = PLANNED_ANCHORS
+
+    def __post_init__(self):
+        if any(type(day) is not date for day in (self.registered, *self.anchors)):
+            raise TypeError(f"Forecast dates must be plain dates, in TOML without quotes: {self}")
+
+
+STANDARD_FORECAST = ForecastDates()
+
+
 def is_placeholder(column: str = "select_regdate") -> Column:
     """Whether a date is the placeholder. False for null."""
     return F.col(column).eqNullSafe(F.lit(PLACEHOLDER_DATE).cast("date"))
@@ -156,13 +172,17 @@ def planned_requests(config: DataFrame, registered: date = PLANNED_REGISTRATION)
     return planned.select(F.col("id_che300").alias("select_model_id"), F.lit(registered).alias("select_regdate"))
 
 
+def anchored_dates(anchors: Sequence[date], radius: int = 2, step_days: int = STEP_DAYS) -> list[date]:
+    """Every anchor, and `radius` steps before and after it."""
+    return [anchor + timedelta(days=step * step_days) for anchor in anchors for step in range(-radius, radius + 1)]
+
+
 def anchored_horizon(
     requests: DataFrame, anchors: Sequence[date] = PLANNED_ANCHORS, radius: int = 2, step_days: int = STEP_DAYS
 ) -> DataFrame:
-    """Repeat each request on every anchor, and on `radius` steps before and after it."""
-    steps = range(-radius, radius + 1)
-    dates = (anchor + timedelta(days=step * step_days) for anchor in anchors for step in steps)
-    return requests.withColumn("select_partition_month", F.explode(date_array(dates)))
+    """Repeat each request on all of the `anchored_dates`."""
+    dates = date_array(anchored_dates(anchors, radius, step_days))
+    return requests.withColumn("select_partition_month", F.explode(dates))
 
 
 def typed_requests(cells: DataFrame) -> DataFrame:

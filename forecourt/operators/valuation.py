@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import price_mean
@@ -16,9 +16,10 @@ from forecourt.models.scoring import TRIM_DETAILS, PriceModel
 from forecourt.operators.copies import collapse, copies
 from forecourt.operators.joins import join_null_safe
 from forecourt.operators.requests import (
-    PLANNED_ANCHORS,
     PLANNED_MILEAGE_PER_YEAR,
     REQUEST,
+    STANDARD_FORECAST,
+    ForecastDates,
     anchored_horizon,
     counted_config,
     estimate_mileage,
@@ -29,6 +30,9 @@ from forecourt.operators.requests import (
 from forecourt.schemas import CAR_LEDGER, CAR_VALUATION, YUAN_PER_PRICE_UNIT, SchemaError
 from forecourt.workspace import is_small, materialize
 
+_PER_REQUEST = [*REQUEST, *TRIM_DETAILS]
+_PER_PROVINCE = ["select_model_id", *TRIM_DETAILS, "province"]
+
 
 @dataclass(frozen=True)
 class Corrections:
@@ -64,26 +68,43 @@ def predict(requests: DataFrame, model: PriceModel) -> DataFrame:
     return predictions
 
 
+def _means(predictions: DataFrame, skip_nulls: bool) -> list[Column]:
+    return [price_mean(F.col(price), copies(predictions), skip_nulls).alias(f"{price}_price") for price in ("fb", "pm")]
+
+
 def mean_prices(predictions: DataFrame, keys: Sequence[str], skip_nulls: bool = False) -> DataFrame:
     """`fb_price` and `pm_price` per combination of `keys`."""
-    weight = copies(predictions)
-    means = (price_mean(F.col(price), weight, skip_nulls).alias(f"{price}_price") for price in ("fb", "pm"))
-    return predictions.groupBy(*keys).agg(*means)
+    return predictions.groupBy(*keys).agg(*_means(predictions, skip_nulls))
 
 
 def attach_prices(requests: DataFrame, predictions: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Give each request its trim's name and new price, and its mean prices over the provinces."""
-    return join_null_safe(requests, mean_prices(predictions, REQUEST + TRIM_DETAILS, skip_nulls), REQUEST, "left")
+    return join_null_safe(requests, mean_prices(predictions, _PER_REQUEST, skip_nulls), REQUEST, "left")
+
+
+def _car_requests(requests: DataFrame) -> DataFrame:
+    return requests.select("car_id", *REQUEST).distinct()
 
 
 def car_prices(requests: DataFrame, predictions: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """The mean prices of each car's distinct requests."""
-    return attach_prices(requests.select("car_id", *REQUEST).distinct(), predictions, skip_nulls)
+    return attach_prices(_car_requests(requests), predictions, skip_nulls)
 
 
 def province_prices(predictions: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Mean prices per trim and province, pooling all cars and dates."""
-    return mean_prices(predictions, ["select_model_id", *TRIM_DETAILS, "province"], skip_nulls)
+    return mean_prices(predictions, _PER_PROVINCE, skip_nulls)
+
+
+def car_and_province_prices(
+    requests: DataFrame, predictions: DataFrame, skip_nulls: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """`car_prices` and `province_prices` from one pass over the predictions. Only the means are stored."""
+    groups = predictions.groupingSets([_PER_REQUEST, _PER_PROVINCE], *_PER_REQUEST, "province")
+    means = materialize(groups.agg((F.grouping("province") == 0).alias("is_local"), *_means(predictions, skip_nulls)))
+    per_request = means.where("NOT is_local").drop("is_local", "province")
+    per_province = means.where("is_local").select(*_PER_PROVINCE, "fb_price", "pm_price")
+    return join_null_safe(_car_requests(requests), per_request, REQUEST, "left"), per_province
 
 
 def yearly_prices(predictions: DataFrame, skip_nulls: bool = False) -> DataFrame:
@@ -143,11 +164,11 @@ def car_valuation(
 
 
 def planned_prices(
-    config: DataFrame, model: PriceModel, anchors: Sequence[date] = PLANNED_ANCHORS, skip_nulls: bool = False
+    config: DataFrame, model: PriceModel, forecast: ForecastDates = STANDARD_FORECAST, skip_nulls: bool = False
 ) -> DataFrame:
-    """The value of each planned trim in the years of the anchors."""
-    dated = anchored_horizon(planned_requests(config).distinct(), anchors)
-    return yearly_prices(model(estimate_mileage(dated, PLANNED_MILEAGE_PER_YEAR)), skip_nulls)
+    """The value of each planned trim in every year that the dates around the anchors fall in."""
+    dated = anchored_horizon(planned_requests(config, forecast.registered).distinct(), forecast.anchors)
+    return yearly_prices(predict(estimate_mileage(dated, PLANNED_MILEAGE_PER_YEAR), model), skip_nulls)
 
 
 def one_off_prices(cells: DataFrame, model: PriceModel, skip_nulls: bool = False) -> DataFrame:

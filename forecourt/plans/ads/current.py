@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.ads import AD, AD_DDL, latest_states
 from forecourt.schemas import LOADED_LISTINGS
-from forecourt.sources.versioned import VersionedTable
+from forecourt.sources.versioned import BUCKET_ROWS, VersionedTable
 from forecourt.workspace import concurrently, size_checked
 
 _STATE_DDL = f"{AD_DDL}, first_seen timestamp_ntz, update_time timestamp_ntz, load_time timestamp_ntz, quotes double"
@@ -16,8 +16,8 @@ _STATE_DDL = f"{AD_DDL}, first_seen timestamp_ntz, update_time timestamp_ntz, lo
 class CurrentAds:
     """The table and its quarantine, under one folder. Deliveries may come late, twice or out of order."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/table", _STATE_DDL, AD)
+    def __init__(self, spark: SparkSession, folder: str, bucket_rows: int = BUCKET_ROWS):
+        self.table = VersionedTable(spark, f"{folder}/table", _STATE_DDL, AD, bucket_rows=bucket_rows)
         self.quarantine_dir = f"{folder}/quarantine"
 
     def merge(self, delivery: DataFrame, name: str) -> None:

@@ -1,7 +1,6 @@
 """Predictive models. Each is trained, stored, and then applied from its stored copy."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from forecourt.operators.portfolio import completed_deals
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, value_cars
 from forecourt.plans.valuation.tables import score_requests
-from forecourt.schemas import INVENTORY, TRIM_CATALOG
+from forecourt.schemas import INVENTORY, PRICE_RATES, TRIM_CATALOG
 from forecourt.sources.store import read_table, read_tables
 from forecourt.workspace import materialize, scratch_path
 
@@ -89,15 +88,17 @@ def market_model_predictions(
     data_dir: str,
     run_date: date = RUN_DATE,
     model_dir: str | None = None,
+    provinces: DataFrame | None = None,
     auction_factor: float = AUCTION_FACTOR,
 ) -> DataFrame:
     """Price every request in every province with the asking-price model, retrained on all clean listings.
 
     This takes the place of an outside supplier's model where none is at hand. It fills the same
-    columns, but its prices are its own and will not equal any supplier's.
+    columns, but its prices are its own and will not equal any supplier's. `provinces` is a table with a
+    column `province`, by default the rate card, whose rates are not used.
     """
     clean, catalog = read_clean(spark, data_dir, run_date), read_table(spark, data_dir, TRIM_CATALOG)
     learned = AskingPriceModel(model_dir or scratch_path(spark, "model"))
     learned.fit(clean)
-    model = partial(learned.price_requests, catalog=catalog, auction_factor=auction_factor)
-    return score_requests(spark, data_dir, run_date, model)
+    provinces = read_table(spark, data_dir, PRICE_RATES) if provinces is None else provinces
+    return score_requests(spark, data_dir, run_date, learned.price_model(catalog, provinces, auction_factor))

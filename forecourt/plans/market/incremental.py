@@ -1,72 +1,76 @@
 """Series counts that are kept current from newly loaded listings alone."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import local_time, month_of
-from forecourt.operators.cleaning import STANDARD_RULES, clean_listings
+from forecourt.functions.dates import day_of, local_time, month_of
+from forecourt.operators.cleaning import STANDARD_RULES, is_clean, retention_ratio
+from forecourt.operators.copies import COPIES, collapse
 from forecourt.plans import RUN_DATE
 from forecourt.schemas import LOADED_LISTINGS
 from forecourt.sources.store import read_table
 from forecourt.sources.versioned import VersionedTable
-from forecourt.workspace import scratch_path
-
-# Pairs of run date and load cut-off: two past weeks, the present run, and a retry of it.
-CATCH_UP_RUNS = (
-    (date(2018, 8, 28), date(2018, 8, 28)),
-    (date(2018, 9, 4), date(2018, 9, 4)),
-    (RUN_DATE, None),
-    (RUN_DATE, None),
-)
+from forecourt.workspace import materialize, scratch_path
 
 
 class MonthlySeriesCounts:
     """Stored counts of clean listings per series and month of update.
 
-    Each version of the counts has a note of the latest `load_time` that it includes. The note is
-    written first and only counts once its version exists, so a run that stops takes nothing twice.
-    Run dates must not go backwards, and the rows of one `load_time` must become visible together.
+    The job's progress is a tally of all rows taken, by day of loading. A run counts the source's rows
+    per day, which reads one column, and cleans only the days that have gained rows. So a delivery is
+    taken whenever it turns up, whatever its load times, and old days may be purged from the source.
+    Run dates must not go backwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
         self.table = VersionedTable(spark, f"{folder}/counts", "series string, update_month date, count_s bigint")
+        # Rows that do not count, or no longer do, are tallied without a series or month.
+        self._taken = VersionedTable(
+            spark, f"{folder}/progress", f"load_day date, series string, update_month date, {COPIES} bigint"
+        )
 
     def update(self, listings: DataFrame, run_date: date, loaded_before: date | None = None) -> None:
         """Add the listings that have not been taken yet, and drop the months that are no longer recent."""
-        version = self.table.latest_version() + 1
         if loaded_before:
             listings = listings.where(F.col("load_time") < local_time(loaded_before))
-        taken = listings.select("load_time")
-        if version > 0:
-            earlier = self.spark.read.schema(taken.schema).parquet(self._progress_path(version - 1))
-            if taken_until := earlier.first().load_time:
-                listings = listings.where(F.col("load_time") > local_time(taken_until))
-            taken = listings.select("load_time").union(earlier)
-        taken.select(F.max("load_time").alias("load_time")).write.parquet(self._progress_path(version), "overwrite")
+        listings, taken = listings.withColumn("load_day", day_of("load_time")), self._taken.read()
+        balance = collapse(listings, "load_day").union(taken.select("load_day", -F.col(COPIES)))
+        grown = materialize(collapse(balance, "load_day").where(F.col(COPIES) > 0).select("load_day"))
 
-        arrivals = clean_listings(listings, run_date).select("series", month_of("update_time"), F.lit(1))
-        recent = self.table.read().where(F.col("update_month") >= STANDARD_RULES.first_recent_day(run_date))
-        merged = recent.union(arrivals).groupBy("series", "update_month").agg(F.sum("count_s").alias("count_s"))
-        self.table.replace(merged, version)
+        first_day = grown.select(F.min("load_day")).first()[0] or date.max
+        arrivals = listings.where(F.col("load_time") >= local_time(first_day)).join(grown, "load_day", "left_semi")
+        month = F.when(is_clean(run_date), month_of("update_time"))
+        tallies = taken.join(grown, "load_day", "left_anti").union(
+            retention_ratio(arrivals).select("load_day", "series", month, F.lit(1))
+        )
+        counts = F.col("update_month") >= STANDARD_RULES.first_recent_day(run_date)
+        keys = [F.when(counts, F.col(name)).alias(name) for name in ("series", "update_month")]
 
-    def _progress_path(self, version: int) -> str:
-        return f"{self.folder}/progress/{version:012d}"
+        # The counts follow from the tallies alone, so a run that stops between the two writes loses nothing.
+        version = self._taken.latest_version() + 1
+        self._taken.replace(collapse(tallies, "load_day", *keys), version)
+        monthly = collapse(self._taken.read().where(counts), "series", "update_month")
+        self.table.replace(monthly.withColumnRenamed(COPIES, "count_s"), version)
 
 
 def series_counts_incremental(
     spark: SparkSession,
     data_dir: str,
-    runs: Sequence[tuple[date, date | None]] = CATCH_UP_RUNS,
+    run_date: date = RUN_DATE,
+    weeks_back: Sequence[int] = (3, 2, 0, 0),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Bring the stored monthly series counts up to date, run by run, and return them."""
+    """Bring the stored monthly series counts up to date, run by run, and return them.
+
+    The runs lie so many `weeks_back`: by default two past weeks, the present run, and a retry of it.
+    A past run takes only what had been loaded by its date.
+    """
     counts = MonthlySeriesCounts(spark, output_dir or scratch_path(spark, "series-counts"))
     listings = read_table(spark, data_dir, LOADED_LISTINGS)
-    for run_date, loaded_before in runs:
-        counts.update(listings, run_date, loaded_before)
+    for weeks in weeks_back:
+        day = run_date - timedelta(weeks=weeks)
+        counts.update(listings, day, loaded_before=day if weeks else None)
     return counts.table.read()

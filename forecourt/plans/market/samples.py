@@ -27,7 +27,7 @@ def comparables_deduplicated(spark: SparkSession, data_dir: str, run_date: date
 
 def comparables_by_age_band(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each series' depreciation curve over its comparables, in age bands of nine months."""
-    return asking_prices.depreciation_curve(comparables.comparables(*read_market(spark, data_dir, run_date)))
+    return asking_prices.depreciation_curve(comparables.counted_comparables(*read_market(spark, data_dir, run_date)))
 
 
 def comparable_price_bands(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

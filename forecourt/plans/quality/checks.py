@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import audits, cleaning
+from forecourt.operators import audits, cleaning, repair
 from forecourt.operators.requests import voting_requests
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, read_fleet, read_rate_card
+from forecourt.plans.refresh import compare_targets
 from forecourt.schemas import (
+    ADHOC_VALUATION,
     FINANCIALS,
     INVENTORY,
     LISTINGS,
@@ -16,8 +18,9 @@ from forecourt.schemas import (
     PRICE_RATES,
     PROJECT_CONFIG,
     TRIM_CATALOG,
+    Table,
 )
-from forecourt.sources.store import read_table, read_tables
+from forecourt.sources.store import FolderStore, Store, read_table, read_tables
 from forecourt.workspace import keep_table
 
 
@@ -30,6 +33,16 @@ def listing_rejects(
     return cleaning.reject_counts(screened)
 
 
+def listing_repair(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The listings that are clean once their trim and province are repaired, marking those thus `recovered`."""
+    listings, catalog = read_tables(spark, data_dir, LISTINGS, TRIM_CATALOG)
+    is_clean = cleaning.is_clean(run_date)
+    judged = cleaning.retention_ratio(listings).withColumn("recovered", ~is_clean.eqNullSafe(True))
+    described = repair.describe_from_catalog(judged, catalog)
+    repaired = repair.place_in_provinces(described, repair.usual_provinces(listings))
+    return cleaning.retention_ratio(repaired).where(is_clean).select(*cleaning.CLEAN_COLUMNS, "matched_by", "recovered")
+
+
 def listing_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each site describes a trim differently from the catalog."""
     return audits.catalog_mismatches(*read_tables(spark, data_dir, LISTINGS, TRIM_CATALOG))
@@ -74,3 +87,21 @@ def registration_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def mileage_rule_check(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each project's odometers bear out the assumed 30,000 km a year."""
     return audits.mileage_rule_check(read_table(spark, data_dir, INVENTORY), run_date)
+
+
+def target_divergence(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table = ADHOC_VALUATION,
+    primary: Store | None = None,
+    replica: Store | None = None,
+) -> DataFrame:
+    """The rows of a published table that the two targets do not hold equally often.
+
+    Without targets, the folder's dumps `adhoc_history_primary` and `adhoc_history_replica` are compared.
+    """
+
+    def dump(target: str) -> Store:
+        return FolderStore(spark, data_dir, tables={table.name: f"adhoc_history_{target}"})
+
+    return compare_targets(primary or dump("primary"), replica or dump("replica"), table)

@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.functions.dates import month_of
 from forecourt.models.scoring import PriceModel, RateCard
 from forecourt.operators import supply, valuation
 from forecourt.operators.cleaning import STANDARD_RULES, CleaningRules, clean_listings
 from forecourt.operators.comparables import GROUP, MIN_SAMPLE, comparables, trim_support
 from forecourt.operators.copies import collapse
+from forecourt.operators.divergence import differing_rows
+from forecourt.operators.requests import STANDARD_FORECAST, ForecastDates
 from forecourt.operators.valuation import NO_CORRECTIONS, Corrections
 from forecourt.schemas import Table
-from forecourt.sources.csv_files import read_requests
 from forecourt.sources.publishing import Destination
-from forecourt.sources.store import Store
+from forecourt.sources.request_files import read_requests
+from forecourt.sources.store import SNAPSHOT_COLUMN, Store
 from forecourt.workspace import concurrently, materialize
 
 # The column whose sum serves as each published table's control total.
@@ -31,20 +34,28 @@ CONTROL_COLUMNS = {
     schemas.PLANNED_FORECAST: "pm_price",
     schemas.ADHOC_VALUATION: "pm_price",
 }
+# The date by whose month a table's control totals can be broken down.
+_PERIOD_COLUMNS = {
+    schemas.COMPARABLES: "update_time",
+    schemas.CAR_VALUATION: "select_partition_month",
+    schemas.PLANNED_FORECAST: SNAPSHOT_COLUMN,
+    schemas.ADHOC_VALUATION: SNAPSHOT_COLUMN,
+}
 
 
 class MarketJob:
-    """Market observation. Creating the job checks its inputs."""
+    """Market observation. Listings that are too old for the run date are left at the source."""
 
     def __init__(self, source: Store, rules: CleaningRules = STANDARD_RULES, min_count: int = MIN_SAMPLE):
-        self.listings = source.read(schemas.LISTINGS)
+        self.source = source
         self.config = source.read(schemas.PROJECT_CONFIG)
         self.rules = rules
         self.min_count = min_count
 
     def tables(self, run_date: date) -> dict[Table, DataFrame]:
         """The three market tables, from two passes over the listings: one counts, one picks comparables."""
-        clean = clean_listings(self.listings, run_date, self.rules)
+        listings = self.source.read(schemas.LISTINGS, update_time=self.rules.first_recent_day(run_date))
+        clean = clean_listings(listings, run_date, self.rules)
         counted = materialize(collapse(clean, "id_che300", "brand", "province", *GROUP))
         return {
             schemas.SERIES_COUNTS: supply.series_counts(counted),
@@ -54,7 +65,7 @@ class MarketJob:
 
 
 class ValuationJob:
-    """Valuation with one price model, by default the source's rate card. Creating the job checks its inputs."""
+    """Valuation with one price model, by default the source's rate card. Creating the job checks its tables."""
 
     def __init__(
         self,
@@ -63,41 +74,52 @@ class ValuationJob:
         model: PriceModel | None = None,
         corrections: Corrections = NO_CORRECTIONS,
         encoding: str = "UTF-8",
+        forecast: ForecastDates = STANDARD_FORECAST,
     ):
         self.inventory = source.read(schemas.INVENTORY)
         self.financials = source.read(schemas.FINANCIALS)
         self.config = source.read(schemas.PROJECT_CONFIG)
         self.model = model or RateCard(source.read(schemas.TRIM_CATALOG), source.read(schemas.PRICE_RATES))
-        self.one_off = read_requests(source.spark, requests_csv, encoding)
+        self.read_one_off = partial(read_requests, source.spark, requests_csv, encoding)
         self.corrections = corrections
+        self.forecast = forecast
 
     def tables(self, run_date: date) -> dict[Table, DataFrame]:
-        """The four valuation tables. The first two average the same stored predictions."""
+        """The four valuation tables. The first two average the same predictions."""
         skip_nulls = self.corrections.skip_null_prices
-        requests = valuation.counted_requests(self.inventory, self.config, run_date, self.corrections)
-        predictions = materialize(valuation.predict(requests, self.model))
-        car_prices = valuation.car_prices(requests, predictions, skip_nulls)
-        planned = valuation.planned_prices(self.config, self.model, skip_nulls=skip_nulls)
-        one_off = valuation.one_off_prices(self.one_off, self.model, skip_nulls)
+        steps = [partial(self._fleet_prices, run_date), self.read_one_off]
+        (car_prices, province_prices), cells = concurrently(self.config.sparkSession, steps)
+        planned = valuation.planned_prices(self.config, self.model, self.forecast, skip_nulls)
+        one_off = valuation.one_off_prices(cells, self.model, skip_nulls)
         return {
             schemas.CAR_VALUATION: valuation.valued_ledger(car_prices, self.inventory, self.financials),
-            schemas.PROVINCE_VALUATION: valuation.province_prices(predictions, skip_nulls),
+            schemas.PROVINCE_VALUATION: province_prices,
             schemas.PLANNED_FORECAST: valuation.stamp_run_date(planned, run_date),
             schemas.ADHOC_VALUATION: valuation.stamp_run_date(one_off, run_date),
         }
 
+    def _fleet_prices(self, run_date: date) -> tuple[DataFrame, DataFrame]:
+        requests = valuation.counted_requests(self.inventory, self.config, run_date, self.corrections)
+        predictions = valuation.predict(requests, self.model)
+        return valuation.car_and_province_prices(requests, predictions, self.corrections.skip_null_prices)
+
 
 def run_jobs(jobs: Sequence[MarketJob | ValuationJob], destination: Destination, run_date: date) -> None:
-    """Compute all tables of the jobs, then publish them in the jobs' order."""
+    """Check all inputs and compute all tables of the jobs, then publish them in the jobs' order."""
     results = concurrently(destination.primary.spark, [partial(job.tables, run_date) for job in jobs])
-    destination.publish({table: rows for tables in results for table, rows in tables.items()}, run_date)
+    destination.publish_in_phases(results, run_date)
 
 
 def refresh_week(
-    run_date: date, source: Store, requests_csv: str, destination: Destination, model: PriceModel | None = None
+    run_date: date,
+    source: Store,
+    requests_csv: str,
+    destination: Destination,
+    model: PriceModel | None = None,
+    forecast: ForecastDates = STANDARD_FORECAST,
 ) -> None:
     """Publish all seven tables, the market's first. Repeating a run, finished or not, is always safe."""
-    run_jobs([MarketJob(source), ValuationJob(source, requests_csv, model)], destination, run_date)
+    run_jobs([MarketJob(source), ValuationJob(source, requests_csv, model, forecast=forecast)], destination, run_date)
 
 
 def refresh_ledger(source: Store, target: Store) -> None:
@@ -119,6 +141,50 @@ def control_totals(destination: Destination, run_dates: Sequence[date]) -> DataF
     return reduce(DataFrame.union, held, zeros).groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def monthly_totals(destination: Destination) -> DataFrame:
+    """Row counts and control totals per target, table under its name there, and month where the table has one."""
+    held = (
+        target.read(table).select(
+            F.lit(name).alias("target"),
+            F.lit(target.name_of(table)).alias("table_name"),
+            (month_of(_PERIOD_COLUMNS[table]) if table in _PERIOD_COLUMNS else F.lit(None)).alias("period"),
+            F.col(column).cast("double").alias("amount"),
+        )
+        for name, target in destination.targets.items()
+        for table, column in CONTROL_COLUMNS.items()
+    )
+    periods = reduce(DataFrame.union, held).groupBy("target", "table_name", "period")
+    return periods.agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("amount")).alias("total"))
+
+
+def compare_targets(primary: Store, replica: Store, table: Table) -> DataFrame:
+    """The rows of a published table that two targets hold unequally often. Neither target is changed."""
+    return differing_rows(primary.read(table), replica.read(table), [SNAPSHOT_COLUMN] if table.dated else [])
+
+
+def published_prices(target: Store) -> DataFrame:
+    """Every price of the four valuation tables in one list. What a table does not say is null."""
+    tables = (
+        target.read(table).withColumn("table_name", F.lit(table.name)).withColumns(_valuation_date_as_text(table))
+        for table in schemas.VALUATION_TABLES
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
+        "table_name",
+        "car_id",
+        "select_model_id",
+        "select_model_name",
+        "select_regdate",
+        "select_partition_month",
+        "province",
+        "fb_price",
+        "pm_price",
+    )
+
+
+def _valuation_date_as_text(table: Table) -> dict[str, Column]:
+    return {name: F.col(name).cast("string") for name in table.columns if name == "select_partition_month"}
+
+
 def reconcile_market(target: Store) -> DataFrame:
     """Per series, what each of the three published market tables says about it."""
     return _tally(

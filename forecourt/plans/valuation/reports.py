@@ -1,16 +1,18 @@
 """Reports that turn valuations into decisions about buying, holding and selling."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import exposure, portfolio, requests
 from forecourt.operators.neighbours import nearest_listings_value
-from forecourt.operators.valuation import counted_requests
+from forecourt.operators.requests import STANDARD_FORECAST, ForecastDates
+from forecourt.operators.revaluation import Fleet, value_changes
+from forecourt.operators.valuation import counted_requests, planned_prices
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, read_fleet, read_rate_card, value_cars
-from forecourt.schemas import ADHOC_REQUESTS, FINANCIALS, TRIM_CATALOG
-from forecourt.sources.store import read_table, read_tables
+from forecourt.schemas import ADHOC_REQUESTS, FINANCIALS, INVENTORY, PROJECT_CONFIG, TRIM_CATALOG
+from forecourt.sources.store import FolderStore, Store, read_table, read_tables
 
 
 def project_profit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -56,3 +58,30 @@ def nearest_comparables_value(spark: SparkSession, data_dir: str, run_date: date
     cells, catalog = read_tables(spark, data_dir, ADHOC_REQUESTS, TRIM_CATALOG)
     readable = requests.typed_requests(cells).dropna()
     return nearest_listings_value(readable, catalog, read_clean(spark, data_dir, run_date))
+
+
+def valuation_changes(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    earlier_run: date | None = None,
+    earlier_inputs: Store | None = None,
+) -> DataFrame:
+    """How much of each unsold car's change in value is due to age, a repaired registration and its trim.
+
+    The earlier run is by default that of three weeks before, and its inputs are the folder's tables
+    `inventory_previous` and `project_config_previous`.
+    """
+    tables = (INVENTORY, PROJECT_CONFIG)
+    previous = FolderStore(spark, data_dir, tables={table.name: f"{table.name}_previous" for table in tables})
+    old = Fleet(*map((earlier_inputs or previous).read, tables), earlier_run or run_date - timedelta(weeks=3))
+    return value_changes(old, Fleet(*read_fleet(spark, data_dir), run_date), read_rate_card(spark, data_dir))
+
+
+def forecast_versus_market(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, forecast: ForecastDates = STANDARD_FORECAST
+) -> DataFrame:
+    """Each planned model's forecast beside what cars of its series and age are listed for today."""
+    model = read_rate_card(spark, data_dir)
+    prices = planned_prices(read_table(spark, data_dir, PROJECT_CONFIG), model, forecast)
+    return exposure.forecast_against_market(prices, model.catalog, read_clean(spark, data_dir, run_date), forecast)

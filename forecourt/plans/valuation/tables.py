@@ -1,7 +1,7 @@
 """Requests, predictions and the published valuation tables. `model` defaults to the folder's rate card."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +15,12 @@ from forecourt.models.scoring import (
     score_batches,
 )
 from forecourt.operators import requests, valuation
-from forecourt.operators.requests import PLANNED_ANCHORS
+from forecourt.operators.requests import PLANNED_ANCHORS, STANDARD_FORECAST, ForecastDates
 from forecourt.operators.valuation import ALL_CORRECTIONS, NO_CORRECTIONS, Corrections
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_fleet, read_rate_card, value_cars
-from forecourt.sources.csv_files import read_requests
 from forecourt.sources.publishing import Destination, publish_table
+from forecourt.sources.request_files import read_requests
 from forecourt.sources.store import FolderStore, Store, read_table
 from forecourt.workspace import scratch_path
 
@@ -36,14 +36,8 @@ PREDICTION_COLUMNS = [
     "fb",
     "pm",
 ]
-# Pairs of run date and anchors: three weekly runs, then the second withdrawn and the third cut to its last year.
-FORECAST_RUNS = (
-    (date(2018, 9, 4), PLANNED_ANCHORS),
-    (date(2018, 9, 11), PLANNED_ANCHORS),
-    (RUN_DATE, PLANNED_ANCHORS),
-    (date(2018, 9, 11), ()),
-    (RUN_DATE, PLANNED_ANCHORS[-1:]),
-)
+# Pairs of weeks back and anchors: three weekly runs, then the second withdrawn and the third cut to its last year.
+FORECAST_RUNS = ((2, PLANNED_ANCHORS), (1, PLANNED_ANCHORS), (0, PLANNED_ANCHORS), (1, ()), (0, PLANNED_ANCHORS[-1:]))
 
 
 def valuation_requests(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -109,26 +103,28 @@ def planned_forecast(
     run_date: date = RUN_DATE,
     destination: Destination | None = None,
     model: PriceModel | None = None,
-    anchors: Sequence[date] = PLANNED_ANCHORS,
+    forecast: ForecastDates = STANDARD_FORECAST,
 ) -> DataFrame:
     """Publish the yearly values of planned models as the run date's snapshot, and return the history."""
     config = read_table(spark, data_dir, schemas.PROJECT_CONFIG)
-    prices = valuation.planned_prices(config, model or read_rate_card(spark, data_dir), anchors)
+    prices = valuation.planned_prices(config, model or read_rate_card(spark, data_dir), forecast)
     return publish_table(schemas.PLANNED_FORECAST, valuation.stamp_run_date(prices, run_date), run_date, destination)
 
 
 def forecast_snapshot_reruns(
     spark: SparkSession,
     data_dir: str,
-    runs: Sequence[tuple[date, Sequence[date]]] = FORECAST_RUNS,
+    run_date: date = RUN_DATE,
+    runs: Sequence[tuple[int, Sequence[date]]] = FORECAST_RUNS,
     history: Store | None = None,
 ) -> DataFrame:
     """Backfill or revise a forecast history: each run replaces exactly its own day, even by nothing."""
     history = history or FolderStore(spark, scratch_path(spark, "history"))
     config, model = read_table(spark, data_dir, schemas.PROJECT_CONFIG), read_rate_card(spark, data_dir)
-    for run_date, anchors in runs:
-        forecast = valuation.stamp_run_date(valuation.planned_prices(config, model, anchors), run_date)
-        history.replace_snapshot(schemas.PLANNED_FORECAST, forecast, run_date)
+    for weeks_back, anchors in runs:
+        day = run_date - timedelta(weeks=weeks_back)
+        prices = valuation.planned_prices(config, model, ForecastDates(anchors=anchors))
+        history.replace_snapshot(schemas.PLANNED_FORECAST, valuation.stamp_run_date(prices, day), day)
     return history.read(schemas.PLANNED_FORECAST)
 
 

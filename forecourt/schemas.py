@@ -8,6 +8,9 @@ trim, the level below brand and series. Any column may be null and any row may r
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions.text import parse_iso_moment
 
 YUAN_PER_PRICE_UNIT = 10_000
 KM_PER_MILEAGE_UNIT = 10_000
@@ -34,6 +37,8 @@ class Table:
     name: str
     ddl: str
     dated: bool = False
+    even_column: str | None = None
+    """A number that few rows share, by which to split the table if its first id is no such number."""
 
     @property
     def types(self) -> dict[str, str]:
@@ -43,13 +48,18 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select this table's columns by name, ignoring case, or report everything that is wrong."""
+    def conform(self, rows: DataFrame, text_dates: bool = False) -> DataFrame:
+        """Select this table's columns by name, ignoring case, or report everything that is wrong.
+
+        With `text_dates`, dates and times may be ISO text. Text that is no real date, like 0000-00-00, is null.
+        """
         found = {name.lower(): kind.partition("(")[0] for name, kind in rows.dtypes}
         problems = []
         for name, kind in self.types.items():
             if name not in found:
                 problems.append(f"{name} is missing")
+            elif text_dates and kind in ("date", "timestamp_ntz") and found[name] in ("string", "char", "varchar"):
+                rows = rows.withColumn(name, parse_iso_moment(F.col(name)))
             elif found[name] != kind and found[name] not in _ALSO_ACCEPTED.get(kind, ()):
                 problems.append(f"{name} is {found[name]}, not {kind}")
         if problems:
@@ -63,6 +73,7 @@ LISTINGS = Table(
     " model_name string, model_price double, color string, auto string, location string,"
     " province string, regional string, regdate date, update_time timestamp_ntz, user_years double,"
     " mile double, quotes double",
+    even_column="mile",
 )
 # Jobs that follow deliveries also need the time at which each listing reached the warehouse.
 LOADED_LISTINGS = Table("listings", f"{LISTINGS.ddl}, load_time timestamp_ntz")
@@ -133,3 +144,13 @@ CAR_LEDGER = Table(
     "car_id bigint, project_name string, is_sold int, cost double, deal_price double,"
     " detection_level string, operate_status int",
 )
+MARKET_HISTORY = Table(
+    "market_history",
+    "series string, count_s bigint, comparable_rows bigint, supply_total bigint, add_date date",
+    dated=True,
+)
+
+INPUTS = (LISTINGS, TRIM_CATALOG, PROJECT_CONFIG, INVENTORY, FINANCIALS, PRICE_RATES)
+MARKET_TABLES = (SERIES_COUNTS, COMPARABLES, PROVINCE_SUPPLY)
+VALUATION_TABLES = (CAR_VALUATION, PROVINCE_VALUATION, PLANNED_FORECAST, ADHOC_VALUATION)
+PUBLISHED = (*MARKET_TABLES, *VALUATION_TABLES)

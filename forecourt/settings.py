@@ -1,21 +1,72 @@
 """The weekly run's settings file, in TOML. The README shows an example."""
 
+import inspect
 import os
+import pkgutil
 import tomllib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 from string import Template
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.models.asking_price import AskingPriceModel
+from forecourt.models.scoring import AUCTION_FACTOR, FunctionModel, PriceModel, per_request
+from forecourt.models.series_lines import SeriesLineModel
 from forecourt.operators.cleaning import CleaningRules
 from forecourt.operators.comparables import MIN_SAMPLE
+from forecourt.operators.requests import ForecastDates
 from forecourt.operators.valuation import Corrections
-from forecourt.plans.refresh import MarketJob, ValuationJob
+from forecourt.plans.refresh import MarketJob, ValuationJob, run_jobs
+from forecourt.schemas import CAR_LEDGER, INPUTS, PUBLISHED, TRIM_CATALOG
 from forecourt.sources.database import DatabaseStore
 from forecourt.sources.publishing import Destination
 from forecourt.sources.store import FolderStore, Store
 
+JOBS = ("market", "valuation")
+
+
+@dataclass(frozen=True)
+class ModelChoice:
+    """At most one of four kinds of price model. With none, the source's rate card applies."""
+
+    function: str | None = None
+    """`module:name` of a function of one request; see `per_request` and `FunctionModel`."""
+    batch_function: str | None = None
+    """`module:name` of a function of a pandas frame of requests; see `FunctionModel`."""
+    series_lines: str | None = None
+    """The folder of a stored `SeriesLineModel`."""
+    asking_prices: str | None = None
+    """The folder of a stored `AskingPriceModel`, which is applied in the given `provinces`."""
+    provinces: Sequence[str] = ()
+    auction_factor: float | None = None
+    """For the two learned models: the auction price as a share of the listing price."""
+
+    def __post_init__(self):
+        if sum(map(bool, (self.function, self.batch_function, self.series_lines, self.asking_prices))) > 1:
+            raise ValueError("The settings name more than one price model")
+        if bool(self.provinces) != bool(self.asking_prices):
+            raise ValueError("model.provinces and model.asking_prices go together")
+        if self.auction_factor is not None and not (self.series_lines or self.asking_prices):
+            raise ValueError("model.auction_factor only applies to a learned model")
+
+    def load(self, source: Store) -> PriceModel | None:
+        spark, factor = source.spark, AUCTION_FACTOR if self.auction_factor is None else self.auction_factor
+        if self.function:
+            return FunctionModel(source.read(TRIM_CATALOG), per_request(_import_function(self.function)))
+        if self.batch_function:
+            return FunctionModel(source.read(TRIM_CATALOG), _import_function(self.batch_function))
+        if self.series_lines:
+            return SeriesLineModel.load(spark, self.series_lines, source.read(TRIM_CATALOG), factor)
+        if self.asking_prices:
+            provinces = spark.range(1).select(F.explode(F.lit(list(self.provinces))).alias("province"))
+            return AskingPriceModel(self.asking_prices).price_model(source.read(TRIM_CATALOG), provinces, factor)
+        return None
+
 
 @dataclass(frozen=True)
 class RefreshSettings:
@@ -25,35 +76,63 @@ class RefreshSettings:
     destination: Destination
     rules: CleaningRules
     corrections: Corrections
+    model: ModelChoice
+    forecast: ForecastDates
     requests_csv: str | None = None
     requests_encoding: str = "UTF-8"
     min_sample: int = MIN_SAMPLE
 
     @classmethod
     def read(cls, spark: SparkSession, path: Path) -> "RefreshSettings":
-        """Parse the file. An unknown key is an error, so that a misspelt setting is never ignored."""
-        values = tomllib.loads(path.read_text(encoding="utf-8"))
+        """The settings in a TOML file."""
+        return cls.of(spark, tomllib.loads(path.read_text(encoding="utf-8")))
+
+    @classmethod
+    def of(cls, spark: SparkSession, settings: Mapping) -> "RefreshSettings":
+        """Check the settings. An unknown key is an error, so that a misspelt setting is never ignored."""
+        values = dict(settings)
         targets = {name: _open_store(spark, **place) for name, place in values.pop("targets").items()}
         return cls(
             source=_open_store(spark, **values.pop("source")),
             destination=Destination(values.pop("export_dir"), targets),
             rules=CleaningRules(**values.pop("cleaning", {})),
             corrections=Corrections(**values.pop("corrections", {})),
+            model=ModelChoice(**values.pop("model", {})),
+            forecast=ForecastDates(**values.pop("forecast", {})),
             **values,
         )
 
+    def refresh(self, run_date: date, jobs: Sequence[str] = JOBS) -> None:
+        """Publish the tables of both weekly jobs, or of the named one."""
+        builders = dict(zip(JOBS, (self.market_job, self.valuation_job)))
+        run_jobs([builders[name]() for name in jobs], self.destination, run_date)
+
     def market_job(self) -> MarketJob:
         return MarketJob(self.source, self.rules, self.min_sample)
 
     def valuation_job(self) -> ValuationJob:
         if self.requests_csv is None:
             raise ValueError("The valuation job needs the setting requests_csv")
-        return ValuationJob(self.source, self.requests_csv, None, self.corrections, self.requests_encoding)
+        model = self.model.load(self.source)
+        return ValuationJob(
+            self.source, self.requests_csv, model, self.corrections, self.requests_encoding, self.forecast
+        )
 
 
 def _open_store(spark: SparkSession, **place) -> Store:
     """A folder, or a database. `$NAME` in a connection property is read from the environment."""
+    known = {table.name for table in (*INPUTS, *PUBLISHED, CAR_LEDGER)}
+    if unknown := {*place.get("tables", ()), *place.get("split_by", ())} - known:
+        raise ValueError(f"The settings name unknown tables: {', '.join(sorted(unknown))}")
     if "folder" in place:
         return FolderStore(spark, **place)
     properties = {key: Template(text).substitute(os.environ) for key, text in place.pop("properties", {}).items()}
     return DatabaseStore(spark, properties=properties, **place)
+
+
+def _import_function(name: str) -> Callable:
+    """The function travels with its tasks, so executors need what its module imports but not the module."""
+    function = pkgutil.resolve_name(name)
+    if inspect.isfunction(function):
+        cloudpickle.register_pickle_by_value(inspect.getmodule(function))
+    return function

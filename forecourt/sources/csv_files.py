@@ -1,25 +1,18 @@
-"""CSV hand-offs to other systems, and the intake of hand-kept request files.
+"""CSV hand-offs to other systems.
 
 A quoted value may hold line breaks, so one file is always read by one task. Exports are cut into
-files of bounded size for that reason, and large request deliveries should be too.
+files of bounded size for that reason.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.text import parse_id
-from forecourt.schemas import ADHOC_REQUESTS, SchemaError, Table
+from forecourt.schemas import Table
 from forecourt.sources.store import Store
-from forecourt.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
-# How many leading columns of a request file are searched for the request columns, by default.
-SHEET_WIDTH = 12
 
 _HANDOFF_FORMAT = {"header": True, "encoding": "UTF-8", "nullValue": "NA", "escape": '"'}
 _HANDOFF_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -47,40 +40,3 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def load_csv(path: str, table: Table, target: Store) -> None:
     """Append an export to a table, by column position."""
     target.append(table, read_csv(target.spark, path, table))
-
-
-def read_requests(spark: SparkSession, path: str, encoding: str = "UTF-8", width: int = SHEET_WIDTH) -> DataFrame:
-    """Read a file or folder of valuation requests. Dates and mileages stay as they were typed."""
-    return bind_request_columns(sheet_lines(spark.read, path, encoding, width))
-
-
-def sheet_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, encoding: str = "UTF-8", width: int = SHEET_WIDTH
-) -> DataFrame:
-    """Every line of hand-kept CSV files, headers included, as its `file` and an array of `cells`."""
-    schema = ", ".join(f"cell_{position} string" for position in range(width))
-    lines = reader.csv(path, schema=schema, encoding=encoding, escape='"', multiLine=True)
-    return lines.selectExpr("_metadata.file_path AS file", "array(*) AS cells")
-
-
-def bind_request_columns(lines: DataFrame) -> DataFrame:
-    """Pick the request columns out of `sheet_lines` by each file's own header.
-
-    Spark would apply one file's column order to a whole folder, which silently swaps the two dates
-    when people order their columns differently. A file that lacks a request column is refused.
-    """
-    names = ADHOC_REQUESTS.columns
-    header = F.min_by("cells", "line")
-    titles = F.transform(header, lambda title: F.lower(F.btrim(title, F.lit(f" {_BYTE_ORDER_MARK}"))))
-    positions = [F.array_position(titles, name).cast("int").alias(name) for name in names]
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    headers = materialize(numbered.groupBy("file").agg(header.alias("header"), *positions))
-
-    incomplete = headers.where(F.least(*names) == 0).first()
-    if incomplete:
-        missing = ", ".join(name for name in names if incomplete[name] == 0)
-        raise SchemaError(f"{incomplete.file} lacks {missing}")
-
-    body = lines.join(headers, "file").where("cells != header")
-    cells = body.select(*(F.element_at("cells", F.col(name)).alias(name) for name in names))
-    return cells.withColumn("select_model_id", parse_id(F.col("select_model_id")))

@@ -27,12 +27,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_marked(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet over any unfinished attempt, with a marker at the end even if the cluster turns markers off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether `write_marked` to this folder ran to its end."""
-    file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")

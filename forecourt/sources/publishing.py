@@ -1,7 +1,7 @@
 """Publication of result tables: one CSV export, and the same rows in every target."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -35,18 +35,23 @@ class Destination:
         return next(iter(self.targets.values()))
 
     def publish(self, results: Mapping[Table, DataFrame], run_date: date) -> None:
-        """Publish tables in the given order, each to one target after the other.
+        """Publish tables side by side, each to one target after the other."""
+        self.publish_in_phases([results], run_date)
+
+    def publish_in_phases(self, phases: Sequence[Mapping[Table, DataFrame]], run_date: date) -> None:
+        """Publish each phase's tables once those of the phase before are in all targets.
 
         Every result is computed and stored before any target is touched, so a failing computation
         damages nothing and all targets get identical rows. Each write replaces a whole table or a
         whole snapshot, so a run that stops half way is repaired by starting it again.
         """
         spark = self.primary.spark
-        checked = [table.conform(rows) for table, rows in results.items()]
-        staged = concurrently(spark, [partial(materialize, rows) for rows in checked])
-        for table, rows in zip(results, staged):
-            export = partial(write_csv, rows, f"{self.export_dir}/{table.name}")
-            concurrently(spark, [export, partial(self._write_targets, table, rows, run_date)])
+        checked = {table: table.conform(rows) for results in phases for table, rows in results.items()}
+        staged = dict(zip(checked, concurrently(spark, [partial(materialize, rows) for rows in checked.values()])))
+        for tables in phases:
+            loads = [partial(self._write_targets, table, staged[table], run_date) for table in tables]
+            exports = [partial(write_csv, staged[table], f"{self.export_dir}/{table.name}") for table in tables]
+            concurrently(spark, loads + exports)
 
     def _write_targets(self, table: Table, rows: DataFrame, run_date: date) -> None:
         for name, target in self.targets.items():

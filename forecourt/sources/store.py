@@ -1,12 +1,16 @@
 """Places that hold tables. The same store can be a job's source or one of its targets."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.schemas import Table
+from forecourt.sources.files import child_names, exists, move
 
 SNAPSHOT_COLUMN = "add_date"
 
@@ -16,46 +20,112 @@ class Store(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table, after checking its columns and types."""
+    def name_of(self, table: Table) -> str:
+        """What the table is called here."""
+
+    def read(self, table: Table, **since: date) -> DataFrame:
+        """The rows of the table, after checking its columns and types.
+
+        A keyword such as `update_time=day` leaves the rows from before that day, and undated ones, at the source.
+        """
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, creating it if necessary."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
+        """Make `rows` the table's whole content. If that fails, the old content stays."""
 
     def replace_snapshot(self, table: Table, rows: DataFrame, run_date: date) -> None:
         """Make `rows` the run date's snapshot, even if there are none. Other dates stay."""
 
+    def replace_snapshots(self, table: Table, rows: DataFrame, run_dates: Sequence[date]) -> None:
+        """Replace the snapshot of each of the dates by the rows with that `add_date`, in one pass."""
+
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Parquet tables at `<folder>/<name>.parquet`. Dated tables are partitioned by `add_date`."""
+    """Parquet tables at `<folder>/<name>.parquet`. Dated tables are partitioned by `add_date`.
+
+    `tables` gives tables other names, and `text_dates` accepts dates and times that are stored as text.
+
+    A replacement is written under `_incoming` and then renamed into place, so readers keep the old rows
+    until the new ones are complete. What it replaces moves to `_replaced`, for the owner to expire.
+    """
 
     spark: SparkSession
     folder: str
+    tables: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    text_dates: bool = field(default=False, kw_only=True)
+
+    def name_of(self, table: Table) -> str:
+        return self.tables.get(table.name, table.name)
 
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+        return f"{self.folder}/{self.name_of(table)}.parquet"
 
-    def read(self, table: Table) -> DataFrame:
-        return table.conform(self.spark.read.parquet(self.path(table)))
+    def read(self, table: Table, **since: date) -> DataFrame:
+        rows = table.conform(self.spark.read.parquet(self.path(table)), self.text_dates)
+        for column, day in since.items():
+            rows = rows.where(F.col(column) >= F.lit(day.isoformat()).cast(table.types[column]))
+        return rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
+        if table.dated:
+            self._partition_history(table)
+        _write(table, rows, self.path(table), "append")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
+        incoming = self._aside("_incoming", self.path(table))
+        _write(table, rows, incoming)
+        self._switch(incoming, self.path(table))
 
     def replace_snapshot(self, table: Table, rows: DataFrame, run_date: date) -> None:
-        # A dynamic partition overwrite would keep the old snapshot when the new one is empty.
-        partition = f"{self.path(table)}/{SNAPSHOT_COLUMN}={run_date.isoformat()}"
-        table.conform(rows).drop(SNAPSHOT_COLUMN).write.parquet(partition, mode="overwrite")
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = table.conform(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode, partitionBy=SNAPSHOT_COLUMN if table.dated else None)
+        self._partition_history(table)
+        partition = _partition(self.path(table), run_date)
+        incoming = self._aside("_incoming", partition)
+        table.conform(rows).drop(SNAPSHOT_COLUMN).write.parquet(incoming)
+        self._switch(incoming, partition)
+
+    def replace_snapshots(self, table: Table, rows: DataFrame, run_dates: Sequence[date]) -> None:
+        self._partition_history(table)
+        incoming = self._aside("_incoming", self.path(table))
+        _write(table, rows.where(F.col(SNAPSHOT_COLUMN).isin(*run_dates)).hint("rebalance", SNAPSHOT_COLUMN), incoming)
+        filled = {day for day in run_dates if exists(self.spark, _partition(incoming, day))}
+        for day in set(run_dates):
+            self._switch(_partition(incoming, day) if day in filled else None, _partition(self.path(table), day))
+        if run_dates and not filled:
+            # An empty file keeps the table's columns known.
+            self.replace_snapshot(table, rows.limit(0), run_dates[0])
+
+    def _partition_history(self, table: Table) -> None:
+        """A history that another tool wrote as plain files is rewritten by date, once, before dates are added."""
+        names = child_names(self.spark, self.path(table))
+        if not all(name.startswith(("_", ".", f"{SNAPSHOT_COLUMN}=")) for name in names):
+            self.replace(table, self.read(table))
+
+    def _aside(self, area: str, path: str) -> str:
+        label = path.removeprefix(f"{self.folder}/").replace("/", "-").replace("=", "-")
+        return f"{self.folder}/{area}/{label}-{uuid4().hex}"
+
+    def _switch(self, incoming: str | None, path: str) -> None:
+        replaced = self._aside("_replaced", path) if exists(self.spark, path) else None
+        if replaced:
+            move(self.spark, path, replaced)
+        if incoming:
+            try:
+                move(self.spark, incoming, path)
+            except Exception:
+                if replaced:
+                    move(self.spark, replaced, path)
+                raise
+
+
+def _partition(table_path: str, run_date: date) -> str:
+    return f"{table_path}/{SNAPSHOT_COLUMN}={run_date.isoformat()}"
+
+
+def _write(table: Table, rows: DataFrame, path: str, mode: str | None = None) -> None:
+    table.conform(rows).write.parquet(path, mode, partitionBy=SNAPSHOT_COLUMN if table.dated else None)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,82 +1,140 @@
 """Parquet tables that incremental and streaming jobs change step by step."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import row_hash
 from forecourt.operators.joins import join_null_safe
 from forecourt.sources.files import child_names, is_complete, write_marked
 from forecourt.workspace import cached
 
+BUCKET_ROWS = 250_000
+_PREFIX = "version="
+
+
+class _Part(NamedTuple):
+    """A folder with the changes of the versions from `first` to `last`. Its number of buckets is a power of two."""
+
+    last: int
+    first: int
+    rows: int
+    buckets: int
+
+    @property
+    def name(self) -> str:
+        return f"{_PREFIX}{self.last:012d}-{self.first}-{self.rows}-{self.buckets}"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer, stored as numbered folders that each hold all rows or only changed keys.
+    """A table with one writer, whose cost per step follows the size of the step rather than of the table.
+
+    Each write adds a folder that is partitioned by a hash of the `keys`, in buckets of at most about
+    `bucket_rows`. Looking keys up reads only their buckets. A write takes in those of the latest
+    folders that are not much larger than itself. So the number of live folders, and the number of
+    times a row is rewritten, grow only with the logarithm of the table's size.
 
     A version counts once its write has finished, and a finished version is never written again. A
-    job may therefore stop anywhere and repeat its last step. An upsert writes only the changed keys;
-    after `max_changes` of them the table is written whole again, which keeps reads short. Folders
-    before the latest `-full` one are no longer read, and are left for the owner to expire.
+    job may therefore stop anywhere and repeat its last step. Nothing is deleted; see `expired`.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     keys: Sequence[str] = ()
-    max_changes: int = 16
+    accumulates: bool = False
+    """Whether a key's new rows are added to its stored ones instead of replacing them."""
+    bucket_rows: int = BUCKET_ROWS
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 for a new table."""
-        live = self._live_labels()
-        return int(live[-1].partition("-")[0]) if live else -1
+        return next((part.last for part in self._live()), -1)
 
     def holds(self, version: int) -> bool:
         """Whether this version has been written."""
         return version <= self.latest_version()
 
+    def expired(self) -> list[str]:
+        """The folders that are no longer read, and that the owner may remove."""
+        live = self._live()
+        superseded = (part for part in self._parts() if live and part.last <= live[0].last and part not in live)
+        return [f"{self.path}/{part.name}" for part in superseded]
+
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those whose key occurs in it. Null keys are equal."""
-        live = self._live_labels()
-        if not live:
-            return self.spark.createDataFrame([], self.ddl).limit(0)
-        reader = self.spark.read.schema(f"{self.ddl}, version string").option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, live))
-        if only is not None:
-            rows = join_null_safe(rows, only.select(*self.keys), self.keys, "left_semi")
-        if len(live) > 1:
-            newest = F.max("version").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("newest", newest).where("version = newest")
-        return rows.drop("version", "newest")
+        live = self._live()
+        if only is None:
+            return self._current([self._scan(part) for part in live])
+        wanted = only.select(*self.keys).to(self._empty().select(*self.keys).schema)
+        finest = max((part.buckets for part in live), default=1)
+        touched = [row[0] for row in wanted.select(self._bucket(finest)).distinct().collect()] if finest > 1 else None
+        return self._current([self._scan(part, touched) for part in live], wanted)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table, unless this version is already stored."""
-        self._write(rows, version, "full")
+        if not self.holds(version):
+            with cached(rows.to(self._empty().schema)) as typed:
+                self._write(typed, typed.count(), first=0, last=version)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Replace all stored rows of the keys that occur in `rows`, unless this version is already stored."""
-        if len(self._live_labels()) <= self.max_changes:
-            self._write(rows, version, "changes")
+        """Replace the stored rows of the keys in `rows`, or add to them, unless this version is already stored."""
+        if self.holds(version):
             return
-        with cached(rows) as changed:
-            untouched = join_null_safe(self.read(), changed.select(*self.keys), self.keys, "left_anti")
-            self._write(changed.unionByName(untouched), version, "full")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if not self.holds(version):
-            write_marked(rows, self._folder(f"{version:012d}-{kind}"))
-
-    def _folder(self, label: str) -> str:
-        return f"{self.path}/version={label}"
-
-    def _live_labels(self) -> list[str]:
-        """The labels of the finished versions from the latest full one on, oldest first."""
-        live = []
-        for name in reversed(child_names(self.spark, self.path)):
-            label = name.removeprefix("version=")
-            if is_complete(self.spark, self._folder(label)):
-                live.insert(0, label)
-                if label.endswith("-full"):
+        with cached(rows.to(self._empty().schema)) as changed:
+            size, taken = changed.count(), []
+            for part in self._live():
+                if part.rows > 2 * (size + sum(newer.rows for newer in taken)):
                     break
+                taken.append(part)
+            if not taken:
+                self._write(changed, size, first=version, last=version)
+                return
+            with cached(self._current([changed, *map(self._scan, taken)])) as merged:
+                self._write(merged, merged.count(), first=taken[-1].first, last=version)
+
+    def _write(self, rows: DataFrame, size: int, first: int, last: int) -> None:
+        part = _Part(last, first, size, buckets=2 ** math.ceil(math.log2(max(size / self.bucket_rows, 1))))
+        bucketed = rows.withColumn("bucket", self._bucket(part.buckets)).hint("rebalance", "bucket")
+        write_marked(bucketed, f"{self.path}/{part.name}", partition_by="bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(row_hash(*self.keys or self._empty().columns), F.lit(buckets))
+
+    def _scan(self, part: _Part, touched: Sequence[int] | None = None) -> DataFrame:
+        """A folder's rows; with `touched`, only those that may be in these buckets of a finer partitioning."""
+        folder = f"{self.path}/{part.name}"
+        names = {name for name in child_names(self.spark, folder) if name.startswith("bucket=")}
+        if touched is not None:
+            names &= {f"bucket={bucket % part.buckets}" for bucket in touched}
+        paths = [f"{folder}/{name}" for name in sorted(names)]
+        return self.spark.read.schema(self.ddl).parquet(*paths) if paths else self._empty()
+
+    def _current(self, newest_first: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        layers = [rows.withColumn("layer", F.lit(age)) for age, rows in enumerate(newest_first or [self._empty()])]
+        rows = reduce(DataFrame.union, layers)
+        if wanted is not None:
+            rows = join_null_safe(rows, wanted.distinct(), self.keys, "left_semi")
+        if len(layers) > 1 and not self.accumulates:
+            rows = rows.withColumn("top", F.min("layer").over(Window.partitionBy(*self.keys))).where("layer = top")
+        return rows.drop("layer", "top")
+
+    def _empty(self) -> DataFrame:
+        return self.spark.read.schema(self.ddl).parquet().limit(0)
+
+    def _parts(self) -> list[_Part]:
+        labels = (name.removeprefix(_PREFIX) for name in child_names(self.spark, self.path) if name.startswith(_PREFIX))
+        return [_Part(*map(int, label.split("-"))) for label in labels]
+
+    def _live(self) -> list[_Part]:
+        """The finished folders that no later one has taken in, newest first."""
+        live: list[_Part] = []
+        for part in sorted(self._parts(), reverse=True):
+            if (not live or part.last < live[-1].first) and is_complete(self.spark, f"{self.path}/{part.name}"):
+                live.append(part)
         return live

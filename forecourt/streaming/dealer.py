@@ -1,11 +1,15 @@
 """Streaming jobs over the dealer's own records. Each keeps its table and its checkpoint under `folder`."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.models.scoring import PriceModel
 from forecourt.operators.requests import REQUEST, checked_requests
 from forecourt.operators.valuation import attach_prices, predict
-from forecourt.sources.csv_files import bind_request_columns, sheet_lines
+from forecourt.sources.request_files import parse_request_files, refused_files, request_cells, request_files
+from forecourt.sources.versioned import BUCKET_ROWS, VersionedTable
 from forecourt.streaming.job import BatchLog, StreamJob, file_feed
 from forecourt.workspace import cached
 
@@ -13,49 +17,65 @@ _QUOTE_DDL = (
     "select_model_id bigint, select_regdate date, select_mile double, select_partition_month date, problem string,"
     " fb_price double, pm_price double"
 )
-_BOOKING_DDL = (
-    "car_id bigint, project_name string, sell_time timestamp_ntz, cost double, deal_price double, margin double"
-)
+_SALE_DDL = "car_id bigint, project_name string, sell_time timestamp_ntz"
+_AMOUNTS_DDL = "cost double, deal_price double"
+
+_log = logging.getLogger(__name__)
+
+
+def refusals(spark: SparkSession, folder: str) -> BatchLog:
+    """The files that `request_quotes` could not answer, each with the columns that are `missing` from it."""
+    return BatchLog(spark, f"{folder}/refused", "file string, missing string")
 
 
 def request_quotes(
     inbox: str, catalog: DataFrame, model: PriceModel, folder: str, encoding: str = "UTF-8"
 ) -> StreamJob:
-    """Answer every request of the CSV files that arrive in `inbox`, with its prices or its problem."""
+    """Answer every request of the CSV files that arrive in `inbox`, with its prices or its problem.
+
+    A file that lacks a request column is recorded among the `refusals`, and the job goes on.
+    """
     spark = catalog.sparkSession
     table = BatchLog(spark, f"{folder}/table", _QUOTE_DDL)
 
-    def answer(lines: DataFrame, batch_id: int) -> None:
-        with cached(checked_requests(bind_request_columns(lines), catalog)) as requests:
+    def answer(files: DataFrame, batch_id: int) -> None:
+        with cached(parse_request_files(files, encoding)) as parsed:
+            if refused := refused_files(parsed).first():
+                _log.warning("Refused request files, such as %s, which lacks %s", *refused)
+                refusals(spark, folder).append(refused_files(parsed), batch_id)
+            requests = checked_requests(request_cells(parsed), catalog)
             quotes = attach_prices(requests, predict(requests, model))
             table.append(quotes.select(*REQUEST, "problem", "fb_price", "pm_price"), batch_id)
 
-    arriving = sheet_lines(file_feed(spark), inbox, encoding)
-    return StreamJob(arriving, "append", answer, table, folder)
+    return StreamJob(request_files(file_feed(spark), inbox), "append", answer, table, folder)
 
 
-def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str) -> StreamJob:
+def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str, bucket_rows: int = BUCKET_ROWS) -> StreamJob:
     """Book each sold car's margin as soon as both its sale and its financial record have arrived.
 
-    Either may wait for the other without limit, so all records are logged. A batch books its own
-    sales against all money so far, and its own money against earlier sales. These are ordinary
-    joins, whose hot keys Spark can split; a stream-stream join pins each key to one task for good.
+    Either may wait for the other without limit, so both are stored, in buckets of car ids. A batch books
+    its own sales against all money so far, and its own money against earlier sales, and reads only the
+    buckets of its own cars. These are ordinary joins, whose hot keys Spark can split; a stream-stream
+    join pins each key to one task for good.
     """
-    sales = inventory.where("is_sold = 1").selectExpr("car_id", "true AS is_sale", "project_name", "sell_time")
-    money = financials.selectExpr("car_id", "false AS is_sale", "cost", "deal_price")
-    records = sales.unionByName(money, allowMissingColumns=True).dropna(subset="car_id")
-    log = BatchLog(inventory.sparkSession, f"{folder}/records", records.schema.toDDL())
-    table = BatchLog(inventory.sparkSession, f"{folder}/table", _BOOKING_DDL)
+    spark = inventory.sparkSession
+    sold = inventory.where("is_sold = 1").selectExpr("car_id", "true AS is_sale", "project_name", "sell_time")
+    paid = financials.selectExpr("car_id", "false AS is_sale", "cost", "deal_price")
+    records = sold.unionByName(paid, allowMissingColumns=True).dropna(subset="car_id")
+    table = BatchLog(spark, f"{folder}/table", f"{_SALE_DDL}, {_AMOUNTS_DDL}, margin double")
+    sales, money = (
+        VersionedTable(spark, f"{folder}/{name}", ddl, ["car_id"], accumulates=True, bucket_rows=bucket_rows)
+        for name, ddl in (("sales", f"{_SALE_DDL}, batch bigint"), ("money", f"car_id bigint, {_AMOUNTS_DDL}"))
+    )
 
     def book(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        arrived, earlier, so_far = (log.read(f"batch {relation} {batch_id}") for relation in ("=", "<", "<="))
-        table.append(_bookings(arrived, so_far).union(_bookings(earlier, arrived)), batch_id)
+        with cached(batch) as arrived:
+            new_sales = arrived.where("is_sale").select("car_id", "project_name", "sell_time")
+            new_money = arrived.where("NOT is_sale").select("car_id", "cost", "deal_price")
+            sales.upsert(new_sales.withColumn("batch", F.lit(batch_id)), batch_id)
+            money.upsert(new_money, batch_id)
+            earlier_sales = sales.read(only=new_money).where(F.col("batch") < batch_id).drop("batch")
+            pairs = new_sales.join(money.read(only=new_sales), "car_id").union(earlier_sales.join(new_money, "car_id"))
+            table.append(pairs.withColumn("margin", F.col("deal_price") - F.col("cost")), batch_id)
 
     return StreamJob(records, "append", book, table, folder)
-
-
-def _bookings(sales_from: DataFrame, money_from: DataFrame) -> DataFrame:
-    sales = sales_from.where("is_sale").select("car_id", "project_name", "sell_time")
-    money = money_from.where("NOT is_sale").selectExpr("car_id", "cost", "deal_price", "deal_price - cost AS margin")
-    return sales.join(money, "car_id")

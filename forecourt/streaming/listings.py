@@ -1,20 +1,22 @@
 """Streaming jobs over arriving listings. Each keeps its table and its checkpoint under `folder`."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_of
-from forecourt.functions.numbers import clamp
+from forecourt.functions.numbers import clamp, row_digest
 from forecourt.models.scoring import RETENTION_LIMITS, rated_retention
 from forecourt.operators.ads import AD, AD_DDL, merge_spells
 from forecourt.operators.cleaning import CLEAN_COLUMNS, clean_listings
 from forecourt.operators.comparables import exact_comparables
 from forecourt.operators.supply import supply_counts, watched_supply
 from forecourt.schemas import PROVINCE_SUPPLY
-from forecourt.sources.versioned import VersionedTable
+from forecourt.sources.versioned import BUCKET_ROWS, VersionedTable
 from forecourt.streaming.job import BatchLog, StreamJob
 from forecourt.workspace import cached
 
@@ -25,25 +27,28 @@ _SPELL_DDL = (
 )
 
 
-def _track_arrivals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Group a stream for update mode, adding `is_new`: whether the key first arrived in this batch.
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of a stream for each combination of `keys`, ever. The state holds a 32-byte digest of each.
 
-    Unlike `dropDuplicates`, an aggregation combines copies before the shuffle, so a flood of equal
-    rows does not land on one task. In a stream, `current_timestamp` is the batch's recorded start.
+    A stream's `dropDuplicates` combines nothing before its shuffle. Each task therefore first thins
+    out its own copies, so that a flood of equal rows does not land on one task.
     """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["digest"].dictionary_encode().indices, return_index=True)[1])
+
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    unsigned = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    keyed = rows.withColumns(unsigned).withColumn("digest", row_digest(*keys))
+    return keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["digest"]).drop("digest")
 
 
 def distinct_clean_listings(listings: DataFrame, run_date: date, folder: str) -> StreamJob:
     """Append each distinct clean listing once, however far apart its deliveries are."""
     clean = clean_listings(listings, run_date)
     table = BatchLog(listings.sparkSession, f"{folder}/table", clean.schema.toDDL())
-
-    def store(seen: DataFrame, batch_id: int) -> None:
-        table.append(seen.where("is_new").drop("is_new"), batch_id)
-
-    return StreamJob(_track_arrivals(clean, CLEAN_COLUMNS), "update", store, table, folder, large_state=True)
+    return StreamJob(first_arrivals(clean, CLEAN_COLUMNS), "append", table.append, table, folder, large_state=True)
 
 
 def province_supply(listings: DataFrame, config: DataFrame, run_date: date, folder: str) -> StreamJob:
@@ -95,29 +100,24 @@ def feed_health(listings: DataFrame, folder: str, late_after: timedelta = timede
     return StreamJob(days, "complete", store, table, folder)
 
 
-def ad_spells(listings: DataFrame, run_date: date, folder: str) -> StreamJob:
+def ad_spells(listings: DataFrame, run_date: date, folder: str, bucket_rows: int = BUCKET_ROWS) -> StreamJob:
     """Keep each ad's spells on the market. A late sighting can extend a spell or join two.
 
-    The stream's state knows which sightings are new. A batch merges its sightings, as spells of no
-    length, into the stored spells of just the ads that it mentions.
+    Every sighting may lower a price, but only the first at each time counts as an update. A batch merges
+    its sightings, as spells of no length, into the stored spells of just the ads that it mentions.
     """
-    table = VersionedTable(listings.sparkSession, f"{folder}/table", _SPELL_DDL, AD)
-    seen = _track_arrivals(clean_listings(listings, run_date), [*AD, "update_time"], F.min("quotes").alias("quotes"))
-    sightings = seen.selectExpr(
-        *AD,
-        "update_time AS first_seen",
-        "update_time AS last_seen",
-        "if(is_new, 1L, 0L) AS updates",
-        "quotes AS first_quotes",
-        "quotes AS last_quotes",
-    )
+    table = VersionedTable(listings.sparkSession, f"{folder}/table", _SPELL_DDL, AD, bucket_rows=bucket_rows)
+    seen = clean_listings(listings, run_date).select(*AD, "update_time", "quotes")
+    first_seen = first_arrivals(seen, [*AD, "update_time"])
+    sightings = first_seen.withColumn("updates", F.lit(1)).union(seen.withColumn("updates", F.lit(0)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            known = table.read(only=arrived.select(AD).distinct())
-            table.upsert(merge_spells(known.unionByName(arrived)), batch_id)
+        times = ("update_time AS first_seen", "update_time AS last_seen")
+        spells = batch.selectExpr(*AD, *times, "updates", "quotes AS first_quotes", "quotes AS last_quotes")
+        with cached(spells) as arrived:
+            table.upsert(merge_spells(table.read(only=arrived).unionByName(arrived)), batch_id)
 
-    return StreamJob(sightings, "update", store, table, folder, large_state=True)
+    return StreamJob(sightings, "append", store, table, folder, large_state=True)
 
 
 def bargain_alerts(

@@ -11,12 +11,17 @@ from forecourt.sources.database import DatabaseStore
 from tests.comparison import write_tables
 from tests.crowded import crowded_tables
 
-TABLES = ("listings", "trim_catalog", "project_config", "inventory", "financials", "adhoc_requests", "price_rates")
+TABLES = (
+    *("listings", "trim_catalog", "project_config", "inventory", "financials", "adhoc_requests", "price_rates"),
+    *("inventory_previous", "project_config_previous", "adhoc_history_primary", "adhoc_history_replica"),
+)
 # Columns that are never null in any source.
 _ALWAYS_FILLED = {
     "listings": {"load_time"},
     "trim_catalog": {"id_che300"},
     "price_rates": {"series", "province", "base_ratio", "per_year", "per_mile"},
+    "adhoc_history_primary": {"add_date"},
+    "adhoc_history_replica": {"add_date"},
 }
 _KEYED = ("trim_catalog", "price_rates")
 

@@ -111,3 +111,13 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, or of plain values for a single column."""
     found = rows.select(*columns or "*").collect()
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in found)
+
+
+def assert_rows(rows: DataFrame, *expected: tuple) -> None:
+    """The rows are exactly the expected ones, in any order and to nine decimals."""
+
+    def rounded(row: tuple) -> tuple:
+        return tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+
+    found = Counter(map(rounded, rows.collect()))
+    assert found == Counter(map(rounded, expected)), found

@@ -6,9 +6,9 @@ from forecourt.plans.ads.current import CurrentAds
 from forecourt.plans.market.incremental import MonthlySeriesCounts
 from forecourt.schemas import ADHOC_REQUESTS, SERIES_COUNTS
 from forecourt.settings import RefreshSettings
-from forecourt.sources.store import read_table
+from forecourt.sources.store import FolderStore, read_table
 from tests.comparison import write_tables
-from tests.rows import bag, catalog, financials, inventory, listings, rates, watching
+from tests.rows import bag, catalog, financials, frame, inventory, listings, rates, watching
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -69,6 +69,39 @@ def test_rejected_listings_are_kept_where_asked(spark, tmp_path):
     assert bag(rejected, "failed_rule") == {"mileage": 1, "retention": 1}
 
 
+def test_published_and_incremental_queries_follow_both_options(spark, tmp_path):
+    folder = write_tables(tmp_path, listings=listings({}))
+    main(["query", "series_counts", folder, "--run-date", "2018-09-18", "--keep", f"{folder}/published"])
+    assert read_table(spark, f"{folder}/published/replica", SERIES_COUNTS).collect() == [("Line", 1)]
+    main(["query", "series_counts_incremental", folder, "--run-date", "2019-09-17", "--keep", f"{folder}/counts"])
+    assert MonthlySeriesCounts(spark, f"{folder}/counts").table.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "query unmapped_projects tables --run-date 2018-09-18",
+        "query clean_listings tables --keep folder",
+        "query clean_listings tables --since 2018-09-11",
+        "stream feed_health tables inbox job --run-date 2018-09-18",
+        "stream sales_ledger tables inbox job --encoding GBK",
+    ],
+)
+def test_an_option_that_would_have_no_effect_is_refused(arguments):
+    with pytest.raises(SystemExit, match=f"{arguments.split()[-2]} does not apply"):
+        main(arguments.split())
+
+
+def test_comparing_targets_fails_if_they_differ(spark, tmp_path, capsys):
+    for name, count in (("first", 5), ("second", 5), ("third", 777)):
+        FolderStore(spark, f"{tmp_path}/{name}").replace(SERIES_COUNTS, frame(SERIES_COUNTS.ddl, [("Line", count)]))
+    targets = "".join(f'targets.{name}.folder = "{tmp_path}/{name}"\n' for name in ("first", "second", "third"))
+    (tmp_path / "weekly.toml").write_text(f'export_dir = "export"\nsource.folder = "tables"\n{targets}')
+    with pytest.raises(SystemExit, match="series_counts differs in third$"):
+        main(["compare-targets", f"{tmp_path}/weekly.toml", "series_counts"])
+    assert "777" in capsys.readouterr().out
+
+
 def test_unusable_requests_are_shown(tmp_path, capsys):
     folder = write_tables(tmp_path, trim_catalog=catalog({}))
     (tmp_path / "asked.csv").write_text(f"{REQUEST_HEADER}\n1,2017/1/1,4,2018/1/1\n777,2017/1/1,4,2018/1/1\n")
@@ -94,5 +127,6 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, name):
         rows.write.parquet(f"{folder}/inbox/{table}")
     (tmp_path / "inbox/adhoc_requests").mkdir()
     (tmp_path / "inbox/adhoc_requests/1.csv").write_text(f"{REQUEST_HEADER}\n1,2017/1/1,4,2018/1/1\n")
-    main(["stream", name, folder, f"{folder}/inbox", f"{folder}/job", "--run-date", "2018-09-18"])
+    dated = ["--run-date", "2018-09-18"] if name in ("ad_spells", "province_supply", "bargain_alerts") else []
+    main(["stream", name, folder, f"{folder}/inbox", f"{folder}/job", *dated])
     assert spark.read.parquet(f"{folder}/job/table").count() == 1

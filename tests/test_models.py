@@ -2,13 +2,15 @@
 
 from datetime import date, datetime
 from itertools import product
+from unittest.mock import patch
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models import segments
+from forecourt.models import robust_lines, segments
 from forecourt.models.asking_price import AskingPriceModel
 from forecourt.models.deal_price import DealPriceModel
 from forecourt.models.price_factors import price_factors
@@ -18,7 +20,7 @@ from forecourt.plans.inputs import read_clean
 from forecourt.plans.learning import depreciation, prediction
 from forecourt.plans.market.reports import clipped_trim_prices
 from forecourt.plans.valuation.tables import score_requests
-from tests.rows import RUN_DATE, bag, clean, frame
+from tests.rows import RUN_DATE, bag, catalog, clean, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,17 +66,19 @@ def assert_least_huber_loss(fits, listed):
         assert np.abs(design.T @ residual.clip(-HUBER_LIMIT, HUBER_LIMIT)).max() / size < 1e-6
 
 
-def test_robust_fit_of_the_market(spark, rough_dir, market):
-    assert_least_huber_loss(depreciation.robust_depreciation_fit(spark, rough_dir), market)
+def test_robust_fit_of_the_market_takes_few_passes(spark, rough_dir, market):
+    with patch.object(robust_lines, "_step_sums", wraps=robust_lines._step_sums) as passes:
+        assert_least_huber_loss(depreciation.robust_depreciation_fit(spark, rough_dir), market)
+    assert passes.call_count <= 8
 
 
-@pytest.mark.parametrize("rows_per_task", [250_000, 200], ids=["in one task", "over all tasks"])
-def test_robust_fit_of_odd_series(rows_per_task):
+def test_robust_fit_of_odd_series():
     random = np.random.default_rng(4)
     age, mile = random.uniform(1, 5, 400), random.uniform(1, 20, 400)
     noisy = np.where(random.random(400) < 0.05, 7, 85 - 6 * age - mile + random.normal(0, 2, 400))
     shapes = {
         "mistyped": (age, mile, noisy),
+        "two camps": (age, mile, np.where(random.random(400) < 0.45, 10, 90)),
         "one age": (np.full(400, 0.1), mile, 70 - mile),
         "in step": (age, 2 * age, 80 - 7 * age),
         "one point": (np.full(400, 3.3), np.full(400, 7.7), np.full(400, 40)),
@@ -86,7 +90,7 @@ def test_robust_fit_of_odd_series(rows_per_task):
             for values in zip(*columns)
         )
     )
-    assert_least_huber_loss(fit_robust_lines(rows, rows_per_task=rows_per_task), rows.toPandas())
+    assert_least_huber_loss(fit_robust_lines(rows), rows.toPandas())
 
 
 def assert_ridge_solution(factors, listed):
@@ -151,9 +155,12 @@ def test_segments_are_the_best_of_all_partitions():
     assert assert_stable_segments(found) == pytest.approx((points**2).sum() - explained.max())
 
 
-def test_segments_settle_over_all_series_when_seeded_from_a_few():
-    points = np.random.default_rng(6).normal(size=(80, 3))
-    assert_stable_segments(segments.segment_series(traits_frame(points.tolist()), seed_points=20).toPandas())
+def test_three_small_far_groups_among_thousands_of_series_get_their_own_segments():
+    sizes, centres = [6000, 4, 3, 2], [[0, 0, 0], [1, 9, 0], [2, 0, 9], [9, 0, 0]]
+    points = np.repeat(centres, sizes, axis=0) + np.random.default_rng(6).normal(0, 0.01, (sum(sizes), 3))
+    found = segments.segment_series(traits_frame(points.tolist())).toPandas()
+    assert_stable_segments(found)
+    assert found.groupby("segment").size().tolist() == sizes
 
 
 def test_fewer_distinct_series_use_fewer_segments():
@@ -217,6 +224,38 @@ def test_the_market_model_prices_every_request_near_the_rate_card(spark, small_d
     assert median_error(ours, theirs) < 0.2
 
 
+def test_the_market_model_is_close_to_the_median_of_similar_listings(spark, data_dir):
+    learned = prediction.market_model_predictions(spark, data_dir).dropna(subset="fb").toArrow()
+    market = read_clean(spark, data_dir, RUN_DATE).toArrow()
+    with duckdb.connect() as connection:
+        connection.register("learned", learned).register("market", market)
+        errors = connection.sql(
+            """
+            SELECT avg(error) FROM (
+                SELECT select_model_id, abs(fb / median(quotes) - 1) AS error
+                FROM (SELECT *, row_number() OVER () AS line FROM learned) l JOIN market m
+                  ON id_che300 = select_model_id AND l.province = m.province AND abs(mile - select_mile) <= 2
+                 AND abs(user_years - (select_partition_month - select_regdate) / 365) <= 0.5
+                GROUP BY line, select_model_id, fb HAVING count(*) >= 5)
+            GROUP BY select_model_id
+            """
+        ).fetchall()
+    assert len(errors) >= 10 and np.median(errors) <= 0.065
+
+
+def test_the_market_model_prices_in_exactly_the_given_provinces_even_without_a_series(tmp_path):
+    model = AskingPriceModel(str(tmp_path))
+    model.fit(clean(*[{}] * 50, {"province": "Nrth"}))
+    trims, provinces = catalog({"id_che300": 2, "series": None}), frame(
+        "province string", [("North",), ("New",), ("New",)]
+    )
+    ddl = "select_model_id bigint, select_regdate date, select_mile double, select_partition_month date"
+    priced = model.price_model(trims, provinces)(
+        frame(ddl, ((2, date(2015, 9, 1), mile, RUN_DATE) for mile in (5, None)))
+    )
+    assert bag(priced.select("province", F.round("fb"))) == {("North", 50): 1, ("New", 50): 1, (None, None): 1}
+
+
 @pytest.mark.parametrize(
     "query",
     [

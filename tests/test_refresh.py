@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.plans import refresh
 from forecourt.plans.ads.current import CurrentAds
+from forecourt.plans.market.backfill import market_history_backfill
 from forecourt.plans.market.incremental import MonthlySeriesCounts
 from forecourt.schemas import SchemaError
 from forecourt.sources.csv_files import read_csv, write_csv
@@ -21,7 +22,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @dataclass(frozen=True)
 class FlakyStore(FolderStore):
-    """Notes the tables that it is sent, and is unreachable the first time a snapshot comes."""
+    """Notes the tables that it is sent, and is unreachable the first time the forecast comes."""
 
     received: list = field(default_factory=list)
 
@@ -31,7 +32,7 @@ class FlakyStore(FolderStore):
 
     def replace_snapshot(self, table, rows, run_date):
         self.received.append(table)
-        if sum(sent.dated for sent in self.received) == 1:
+        if table == schemas.PLANNED_FORECAST and self.received.count(table) == 1:
             raise ConnectionError
         super().replace_snapshot(table, rows, run_date)
 
@@ -57,7 +58,8 @@ def test_an_interrupted_week_is_completed_by_running_it_again(spark, small_dir,
     refresh.refresh_week(*week)
 
     tables = list(refresh.CONTROL_COLUMNS)
-    assert replica.received == tables[:6] + tables
+    for attempt in (replica.received[:7], replica.received[7:]):
+        assert (set(attempt[:3]), set(attempt[3:]), len(attempt)) == (set(tables[:3]), set(tables[3:]), 7)
     for table in tables:
         expected = run_sql(small_dir, published_rows(table))
         for rows in (primary.read(table), replica.read(table)):
@@ -136,3 +138,19 @@ def test_monthly_counts_take_each_listing_once_and_expire_old_months(spark, tmp_
     assert run([september, {}, late], august, loaded_before=august) == {date(2017, 9, 1): 1, date(2018, 6, 1): 1}
     assert run([late], RUN_DATE) == {date(2018, 6, 1): 2}
     assert run([september, {}, late], RUN_DATE) == {date(2018, 6, 1): 2}
+
+
+def test_a_delivery_with_earlier_load_times_is_counted_like_a_full_recount(spark, small_dir, tmp_path):
+    everything = read_table(spark, small_dir, schemas.LOADED_LISTINGS)
+    counts = MonthlySeriesCounts(spark, str(tmp_path))
+    counts.update(everything.where(F.hash("mile") % 2 == 0), date(2018, 8, 28))
+    for _ in range(2):
+        counts.update(everything, RUN_DATE)
+        assert_same_rows(counts.table.read(), run_sql(small_dir, statement("series_counts_incremental")))
+
+
+def test_a_history_filled_in_pieces_and_twice_equals_one_filled_at_once(spark, small_dir, tmp_path):
+    history = FolderStore(spark, str(tmp_path))
+    for first, last in ((date(2018, 3, 6), RUN_DATE), (date(2017, 9, 26), date(2018, 3, 25))):
+        found = market_history_backfill(spark, small_dir, last, first, history)
+    assert_same_rows(found, run_sql(small_dir, statement("market_history_backfill")))

@@ -1,16 +1,17 @@
+from dataclasses import replace
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from forecourt.plans.refresh import refresh_ledger
-from forecourt.schemas import ADHOC_REQUESTS, CAR_LEDGER, FINANCIALS, INVENTORY, LISTINGS, SchemaError, Table
-from forecourt.session import overriding
-from forecourt.sources.csv_files import load_csv, read_csv, read_requests, write_csv
+from forecourt.schemas import CAR_LEDGER, FINANCIALS, INVENTORY, LISTINGS, SchemaError, Table
+from forecourt.sources.csv_files import load_csv, read_csv, write_csv
 from forecourt.sources.database import DatabaseStore
+from forecourt.sources.ranges import even_cuts
 from forecourt.sources.store import FolderStore
-from forecourt.sources.versioned import VersionedTable
 from tests.rows import PLACEHOLDER, bag, financials, frame, inventory, listings
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -45,6 +46,38 @@ def test_conform_names_every_problem():
         LISTINGS.conform(broken)
 
 
+def test_dates_may_be_text_only_when_asked_for_and_unreal_ones_are_null():
+    table = Table("moments", "noted date, seen timestamp_ntz")
+    texts = ["1899-12-31", "2018-10-21 00:30:00.25", "0000-00-00", "0000-01-01", "2018-02-30", "2018", "", None]
+    stored = frame("noted string, seen string", ((text, text) for text in texts))
+    with pytest.raises(SchemaError, match="noted is string, not date"):
+        table.conform(stored)
+    assert bag(table.conform(stored, text_dates=True)) == {
+        (PLACEHOLDER, datetime(1899, 12, 31)): 1,
+        (date(2018, 10, 21), datetime(2018, 10, 21, 0, 30, 0, 250_000)): 1,
+        (None, None): 6,
+    }
+
+
+def test_a_failed_write_leaves_the_old_table_and_the_old_snapshot_readable(store):
+    day = date(2018, 9, 18)
+    history, breaks = frame(HISTORY.ddl, [(1, day)]), "boolean(raise_error('broken'))"
+    store.replace(FINANCIALS, financials({}))
+    store.replace_snapshot(HISTORY, history, day)
+    with pytest.raises(Exception, match="broken"):
+        store.replace(FINANCIALS, financials({"car_id": 2}).repartition(2).where(f"rand() > 2 OR {breaks}"))
+    with pytest.raises(Exception, match="broken"):
+        store.replace_snapshot(HISTORY, history.repartition(2).where(f"rand() > 2 OR {breaks}"), day)
+    assert (bag(store.read(FINANCIALS)), bag(store.read(HISTORY))) == (bag(financials({})), bag(history))
+
+
+def test_several_snapshots_are_replaced_at_once_even_by_nothing(store):
+    first, second, third, fourth = (date(2018, 9, day) for day in (1, 2, 3, 4))
+    store.replace_snapshots(HISTORY, frame(HISTORY.ddl, [(1, first), (2, second), (3, third)]), [first, second, third])
+    store.replace_snapshots(HISTORY, frame(HISTORY.ddl, [(4, third), (5, fourth)]), [second, third])
+    assert bag(store.read(HISTORY)) == {(1, first): 1, (4, third): 1}
+
+
 def test_replacing_keeps_only_the_last_rows_and_every_value(store):
     store.replace(NOTES, awkward_notes().limit(2))
     store.replace(NOTES, awkward_notes())
@@ -87,49 +120,45 @@ def test_a_damaged_export_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), FINANCIALS).collect()
 
 
-def test_each_request_file_is_bound_by_its_own_header(spark, tmp_path):
-    (tmp_path / "first.csv").write_text(
-        '\ufeffselect_model_id,select_regDate,select_mile,select_partition_month\r\n'
-        '1,2015-01-01,"6,5\n""?""",2018-01-01\r\n',
-        encoding="utf-8",
-    )
-    (tmp_path / "second.csv").write_text(
-        "select_partition_month,asked by, select_mile ,select_regdate,select_model_id\n"
-        "2018/2/2,Li,3,2016/2/2,2\nsoon,Li\n"
-    )
-    assert set(bag(read_requests(spark, str(tmp_path)))) == {
-        (1, "2015-01-01", '6,5\n"?"', "2018-01-01"),
-        (2, "2016/2/2", "3", "2018/2/2"),
-        (None, None, None, "soon"),
-    }
+def test_a_database_table_is_read_in_ranges_and_through_queries(database):
+    database.replace(FINANCIALS, financials(*({"car_id": car} for car in (None, 1, 50, 100))))
+    scanned = database.scan(FINANCIALS)
+    assert len(bag(scanned.select(F.spark_partition_id()))) == 3
+    assert set(bag(scanned, "car_id")) == {None, 1, 50, 100}
+    assert set(bag(database.scan(FINANCIALS, 'SELECT * FROM financials WHERE "car_id" > 1'), "car_id")) == {50, 100}
 
 
-def test_requests_survive_a_change_in_how_files_are_packed_into_tasks(spark, tmp_path):
-    for number in range(6):
-        (tmp_path / f"{number}.csv").write_text(f"{','.join(ADHOC_REQUESTS.columns)}\n{number},,,\n")
-    requests = read_requests(spark, str(tmp_path))
-    with overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
-        assert bag(requests, "select_model_id") == dict.fromkeys(range(6), 1)
+def test_connections_get_even_shares_when_one_trim_holds_half_the_listings(database):
+    miles = [*np.random.default_rng(1).lognormal(1, 1, 1197).round(2).tolist(), 650_000, -3, None]
+    database.replace(
+        LISTINGS, listings(*({"id_che300": row % 2 * row, "mile": mile} for row, mile in enumerate(miles)))
+    )
+    shares = bag(database.scan(LISTINGS).select(F.spark_partition_id()))
+    assert shares.total() == 1200 and sorted(shares.values()) == pytest.approx([400] * 3, rel=0.25)
 
 
-def test_request_files_may_be_gbk(spark, tmp_path):
-    text = "select_model_id,select_regdate,select_mile,select_partition_month\n1,明年,3万,待定\n"
-    (tmp_path / "requests.csv").write_bytes(text.encode("gbk"))
-    assert read_requests(spark, str(tmp_path), "GBK").collect() == [(1, "明年", "3万", "待定")]
+def test_cuts_are_even_among_far_apart_ids_and_never_part_equal_ones():
+    ids = np.sort([*range(1000), *range(2**62, 2**62 + 2**50, 2**50 // 1000), *[2**61] * 2000])
+    cuts = even_cuts(ids.searchsorted, 0, int(ids[-1]), len(ids), ranges=4)
+    assert np.diff([0, *ids.searchsorted(cuts), len(ids)]).tolist() == [1000, 2000, 1001]
 
 
-def test_a_request_file_without_a_column_is_refused(spark, tmp_path):
-    (tmp_path / "short.csv").write_text("select_model_id,select_regdate,select_partition_month\n1,2015/1/1,2018/1/1\n")
-    with pytest.raises(SchemaError, match="short.csv lacks select_mile"):
-        read_requests(spark, str(tmp_path))
+def test_a_caller_may_say_how_to_split_a_table(database):
+    database.replace(FINANCIALS, financials(*({"car_id": car} for car in range(10))))
+    halves = replace(database, split_by={"financials": ['MOD("car_id", 2) = 0', 'MOD("car_id", 2) = 1']})
+    assert bag(halves.scan(FINANCIALS).select(F.spark_partition_id(), F.col("car_id") % 2)) == {(0, 0): 5, (1, 1): 5}
 
 
-def test_a_database_table_is_read_in_ranges_and_through_queries(database):
-    database.replace(FINANCIALS, financials(*({"car_id": car} for car in (None, 1, 50, 100))))
-    scanned = database.scan(FINANCIALS)
-    assert len(bag(scanned.select(F.spark_partition_id()))) == 3
-    assert set(bag(scanned, "car_id")) == {None, 1, 50, 100}
-    assert set(bag(database.scan(FINANCIALS, 'SELECT * FROM financials WHERE "car_id" > 1'), "car_id")) == {50, 100}
+@pytest.mark.parametrize("kind", ["TIMESTAMP", "VARCHAR(30)"])
+def test_old_rows_stay_in_a_database_with_its_own_names_and_date_types(database, kind):
+    table = Table("sightings", "id bigint, seen timestamp_ntz")
+    database.execute(
+        f"CREATE TABLE own_name (id BIGINT, seen {kind})",
+        "INSERT INTO own_name VALUES (1, '2017-09-30 23:59:59'), (2, '2017-10-01 00:00:00'), (3, NULL)",
+    )
+    recent = replace(database, tables={"sightings": "own_name"}, text_dates=True).scan(table, seen=date(2017, 10, 1))
+    assert bag(recent) == {(2, datetime(2017, 10, 1)): 1}
+    assert "Filter" not in recent._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_a_failed_database_load_leaves_the_table_and_its_definition(database):
@@ -157,27 +186,3 @@ def test_the_ledger_multiplies_repeated_ids_and_drops_null_ones(database):
     database.replace(FINANCIALS, financials({}, {}, {"car_id": None}))
     refresh_ledger(database, database)
     assert bag(database.read(CAR_LEDGER), "car_id", "detection_level") == {(1, "A"): 2, (1, "B "): 2}
-
-
-def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "key string, value int", ["key"], max_changes=1)
-    expected = {}
-    steps = [{"a": [1, 2], None: [3]}, {"a": [4], "b": [5]}, {None: [6, 7]}, {}, {"b": [8]}]
-    for version, changes in enumerate(steps):
-        table.upsert(frame(table.ddl, ((key, value) for key in changes for value in changes[key])), version)
-        expected.update(changes)
-        assert bag(table.read()) == {(key, value): 1 for key in expected for value in expected[key]}
-    assert set(bag(table.read(only=frame("key string", [(None,)])), "value")) == {6, 7}
-    assert list(tmp_path.glob("*-full"))
-
-
-def test_unfinished_versions_are_ignored_and_finished_ones_kept(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "value int")
-    table.replace(frame(table.ddl, [(1,)]), 0)
-    # Made up for the test: what a write leaves behind when it is cut off.
-    (tmp_path / "000000000001-full").mkdir()
-    (tmp_path / "000000000001-full" / "part-0.parquet").write_bytes(b"PAR1")
-    assert (table.latest_version(), bag(table.read())) == (0, {1: 1})
-    table.replace(frame(table.ddl, [(2,)]), 1)
-    table.replace(frame(table.ddl, [(3,)]), 1)
-    assert bag(table.read()) == {2: 1}

@@ -11,12 +11,13 @@ from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = find_queries()
 STATED = sorted(QUERIES.keys() & {path.stem for path in Path(forecourt.__file__).parent.rglob("*.sql")})
-PUBLISHED = ["market_observation", "car_valuation", "province_valuation", "planned_forecast"]
+PUBLISHED = ["market_observation", "car_valuation", "province_valuation", "planned_forecast", "target_divergence"]
 SIZE_DEPENDENT = [
     "car_valuation_corrected",
     "comparable_price_bands",
     "comparables_deduplicated",
     "config_suggestions",
+    "listing_repair",
     "mileage_rule_check",
     "price_outliers",
     "stepwise_widening",
@@ -39,10 +40,12 @@ LOOPING_OR_STORING = [
     "comparables_csv_handoff",
     "cross_posted_cars",
     "fitted_car_valuation",
+    "market_history_backfill",
     "market_observation",
     "nearest_comparables_value",
     "planned_forecast",
     "series_counts_incremental",
+    "target_divergence",
 ]
 
 

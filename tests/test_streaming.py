@@ -5,14 +5,18 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forecourt.models.scoring import RateCard
-from forecourt.schemas import FINANCIALS, INVENTORY, LOADED_LISTINGS
+from forecourt.schemas import ADHOC_REQUESTS, FINANCIALS, INVENTORY, LOADED_LISTINGS
+from forecourt.sources.versioned import VersionedTable
 from forecourt.streaming import dealer
 from forecourt.streaming import listings as jobs
 from forecourt.streaming.job import read_feed
+from forecourt.workspace import scratch_path
 from tests.rows import RUN_DATE, bag, catalog, financials, inventory, listings, rates, watching
 
 START = datetime(2018, 1, 1)
@@ -68,6 +72,14 @@ def test_each_distinct_listing_is_stored_once_despite_a_crash(inbox, folder, aft
     assert bag(stored, "color") == {"white": 1, None: 1, "red": 1}
 
 
+def test_the_state_of_distinct_listings_holds_nothing_but_digests(spark, inbox, folder):
+    job = jobs.distinct_clean_listings(inbox.feed, RUN_DATE, folder)
+    later = {"update_time": datetime(2018, 6, 1, microsecond=1)}
+    assert process(job, inbox, {}, {}, later, {"color": "x" * 5000}).count() == 3
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    assert bag(state.select("key.*").select(F.size(F.array("*")), F.length("digest"))) == {(1, 32): 3}
+
+
 def test_a_series_that_becomes_watched_brings_its_earlier_listings(inbox, folder):
     job = jobs.province_supply(inbox.feed, watching(1, 1), RUN_DATE, folder)
     assert process(job, inbox, {"id_che300": 2}, {"id_che300": 2, "province": None}).isEmpty()
@@ -85,13 +97,12 @@ def test_a_file_that_was_written_long_ago_still_counts(inbox, folder):
     assert bag(job.table.read(), "count_n") == {2: 1}
 
 
-@pytest.mark.parametrize("max_changes", [16, 0], ids=["changes only", "whole table"])
-def test_a_late_listing_revises_its_own_week(inbox, folder, max_changes):
-    job = jobs.watched_weekly_prices(inbox.feed, watching(1), RUN_DATE, folder)
-    table = replace(job.table, max_changes=max_changes)
-    job = replace(job, table=table, store=table.upsert)
-    process(job, inbox, {"update_time": START}, {"update_time": datetime(2030, 1, 7)}, {"id_che300": 2})
-    weeks = process(job, inbox, {"update_time": datetime(2018, 1, 7, 23, 59), "quotes": 30})
+@pytest.mark.parametrize("other_weeks", [9, 0], ids=["changes only", "whole table"])
+def test_a_late_listing_revises_its_own_week(inbox, folder, other_weeks):
+    job = jobs.watched_weekly_prices(inbox.feed, watching(1, 3), RUN_DATE, folder)
+    others = ({"id_che300": 3, "update_time": START + timedelta(weeks=week)} for week in range(other_weeks))
+    process(job, inbox, {"update_time": START}, {"update_time": datetime(2030, 1, 7)}, {"id_che300": 2}, *others)
+    weeks = process(job, inbox, {"update_time": datetime(2018, 1, 7, 23, 59), "quotes": 30}).where("id_che300 != 3")
     assert bag(weeks) == {(1, date(2018, 1, 1), 2, 30, 40, 50): 1, (1, date(2030, 1, 7), 1, 50, 50, 50): 1}
 
 
@@ -156,6 +167,57 @@ def test_every_request_gets_one_answer(spark, tmp_path, folder):
     assert answers == {(None, 60, 54): 2, ("trim", None, None): 1, ("mile", None, None): 1}
 
 
+def test_a_refused_file_is_recorded_and_later_files_are_still_answered(spark, tmp_path, folder):
+    requests, scratch = tmp_path / "requests", Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    requests.mkdir()
+    header, stored_before = ",".join(ADHOC_REQUESTS.columns), set(scratch.iterdir())
+    files = [
+        f"{header}\n1,2017/1/1,10,2019/1/1\n", "select_model_id,mileage\n1,2\n", f"{header}\n1,2017/1/1,20,2019/1/1\n"
+    ]
+    for number, text in enumerate(files):
+        (requests / f"{number}.csv").write_text(text)
+        job = dealer.request_quotes(str(requests), catalog({}), RateCard(catalog({}), rates({})), folder)
+        job.catch_up()
+    assert bag(job.table.read(), "fb_price") == {60: 1, 50: 1}
+    ((file, missing),) = dealer.refusals(spark, folder).read().collect()
+    assert file.endswith("1.csv") and missing == "select_regdate, select_mile, select_partition_month"
+    assert set(scratch.iterdir()) == stored_before
+
+
+@pytest.fixture
+def rows_looked_at(spark, monkeypatch) -> list[int]:
+    """For each lookup in a stored table, the number of rows in the files that it reads."""
+    read, sizes = VersionedTable.read, []
+
+    def noting_read(table, only=None):
+        rows = read(table, only)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", noting_read)
+    return sizes
+
+
+def test_a_small_batch_of_sightings_reads_few_stored_spells(inbox, folder, rows_looked_at):
+    job = jobs.ad_spells(inbox.feed, RUN_DATE, folder, bucket_rows=100)
+    for trims in (range(3000), [7]):
+        inbox.deliver(listings(*({"id_che300": trim, "quotes": 50 - len(trims) % 2} for trim in trims)))
+        job.catch_up()
+    assert 0 < max(rows_looked_at) < 150
+    assert bag(job.table.read(), "updates", "last_quotes") == {(1, 50): 2999, (1, 49): 1}
+
+
+def test_a_small_batch_of_sales_reads_few_stored_records(spark, tmp_path, folder, rows_looked_at):
+    cars, money = Inbox(spark, tmp_path / "cars", INVENTORY), Inbox(spark, tmp_path / "money", FINANCIALS)
+    job = dealer.sales_ledger(cars.feed, money.feed, folder, bucket_rows=100)
+    for sold, paid in ((range(3000), range(3000, 6000)), ([3000], [0])):
+        rows_looked_at.clear()
+        cars.deliver(inventory(*({"car_id": car} for car in sold)))
+        money.deliver(financials(*({"car_id": car} for car in paid)))
+        job.catch_up()
+    assert 0 < max(rows_looked_at) < 150 and bag(job.table.read(), "car_id") == {0: 1, 3000: 1}
+
+
 def test_a_sale_is_booked_whichever_side_arrives_first(spark, tmp_path, folder):
     cars, money = Inbox(spark, tmp_path / "cars", INVENTORY), Inbox(spark, tmp_path / "money", FINANCIALS)
     job = dealer.sales_ledger(cars.feed, money.feed, folder)

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.models.scoring import (
-    MAX_PROVINCES,
     SCENARIO_SCHEMA,
+    FunctionModel,
     RateCard,
     depreciation_scenarios,
     in_every_province,
@@ -129,9 +129,19 @@ def test_a_model_that_drops_a_given_column_is_refused():
         valuation.predict(frame(REQUEST_DDL, []), lambda asked: two_provinces(asked).drop("copies"))
 
 
-def test_a_model_with_absurdly_many_provinces_is_refused(spark):
-    with pytest.raises(ValueError, match="provinces"):
-        in_every_province(frame(REQUEST_DDL, []), spark.range(MAX_PROVINCES + 1), F.lit(True))
+def test_a_model_may_have_any_number_of_provinces(spark):
+    assert in_every_province(spark.range(3).toDF("series"), spark.range(150_000)).distinct().count() == 450_000
+
+
+def test_a_pricing_function_may_answer_nothing_but_not_lose_track_of_its_requests():
+    asked = frame(f"{REQUEST_DDL}, car_id bigint", [(1, new_year(2017), 1, new_year(2018), 2**53 + 1)])
+    unanswered = FunctionModel(catalog({}), per_request(lambda request: None))(asked)
+    assert bag(unanswered, "car_id", "select_model_name", "province", "fb", "pm") == {
+        (2**53 + 1, "2015 Line", None, None, None): 1
+    }
+    misindexed = FunctionModel(catalog({}), lambda rows: rows.assign(province="x", fb=1, pm=1).set_index("model_price"))
+    with pytest.raises(Exception, match="requests' index"):
+        misindexed(asked).collect()
 
 
 def test_each_unvalued_car_gets_its_first_reason(dealer):
