@@ -14,6 +14,7 @@ import numpy as np
 
 _SWEEPS = 30
 _STEPS_PER_SWEEP = 60
+_SHARES_TAKEN = (1, 0.99, 0.95, 0.8)
 
 
 class Slot(NamedTuple):
@@ -27,16 +28,22 @@ class Slot(NamedTuple):
 
 
 def plan_slots(histogram: np.ndarray) -> list[Slot]:
-    """Slots for exactly `histogram[n]` pieces of each length n. The last index is the sequences' capacity."""
-    slots, used = [], 0
-    left = histogram.astype(np.int64)
-    for pattern, repeats in _round_repeats(*fit_patterns(histogram), left):
-        offset = 0
-        for length in filter(None, pattern):
-            slots.append(Slot(length, used, repeats, offset, 1))
-            offset += length
-        used += repeats
-    return sorted([*slots, *_best_fit(left, used)])
+    """Slots for exactly `histogram[n]` pieces of each length n. The last index is the sequences' capacity.
+
+    Exact patterns can use up the short pieces that the leftovers would need to fill their gaps. So the
+    repeats are rounded in a few ways, some of which hold back a little, and the best result counts.
+    """
+    patterns, repeats = fit_patterns(histogram)
+    by_fraction = np.argsort(-(repeats % 1), kind="stable")
+    patterns, repeats = patterns[by_fraction].tolist(), repeats[by_fraction]
+    roundings = [list(zip(patterns, (share * repeats).astype(np.int64).tolist())) for share in _SHARES_TAKEN]
+    rounded_up = [*roundings[0], *((pattern, 1) for pattern in patterns)]
+    return min((sorted(_fill(orders, histogram)) for orders in (rounded_up, *roundings)), key=count_sequences)
+
+
+def count_sequences(slots: list[Slot]) -> int:
+    """How many sequences a plan uses."""
+    return max((slot.first_sequence + slot.sequences for slot in slots), default=0)
 
 
 def fit_patterns(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,18 +98,18 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, target: np.ndarray) -> n
     return repeats
 
 
-def _round_repeats(patterns: np.ndarray, fitted: np.ndarray, left: np.ndarray) -> list[tuple[list[int], int]]:
-    """Round every count down, then up by falling fraction, as far as the pieces in `left` go. Takes them out."""
-    patterns, whole = patterns.tolist(), [0] * len(patterns)
-    order = np.argsort(-(fitted % 1), kind="stable").tolist()
-    for wanted in (np.floor(fitted), np.ones(len(fitted))):
-        for index in order:
-            lengths = [length for length in patterns[index] if length]
-            taken = int(min(wanted[index], *(left[length] // lengths.count(length) for length in lengths)))
-            whole[index] += taken
+def _fill(orders: list[tuple[list[int], int]], histogram: np.ndarray) -> Iterator[Slot]:
+    """Repeat each pattern as often as ordered, or as long as its pieces last, and then pack the leftovers."""
+    left, used = histogram.tolist(), 0
+    for pattern, ordered in orders:
+        lengths, offset = [length for length in pattern if length], 0
+        if repeats := min(ordered, *(left[length] // lengths.count(length) for length in lengths)):
             for length in lengths:
-                left[length] -= taken
-    return [(pattern, repeats) for pattern, repeats in zip(patterns, whole) if repeats]
+                yield Slot(length, used, repeats, offset, 1)
+                left[length] -= repeats
+                offset += length
+            used += repeats
+    yield from _best_fit(np.array(left), used)
 
 
 def _best_fit(histogram: np.ndarray, first_sequence: int) -> Iterator[Slot]:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forecourt.llm.bpe_monoid import Codec
-from forecourt.llm.pack_plan import fit_patterns, plan_slots
+from forecourt.llm.pack_plan import count_sequences, fit_patterns, plan_slots
 from forecourt.llm.packing import cut_pieces, pack_documents, place_pieces
 from forecourt.llm.vocabularies import read_tokenizer_ranks, vocabulary_path
 from tests.llm.corpus import CLASHING, bag, documents, prose, with_clashing_columns
@@ -26,7 +26,7 @@ def library_ids():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def count_sequences(places: list[tuple[int, int, int]], capacity: int) -> int:
+def check_places(places: list[tuple[int, int, int]], capacity: int) -> int:
     """Checks that (sequence, offset, length) triples leave no gap, do not overlap, and fit."""
     filled = defaultdict(int)
     for sequence, offset, length in sorted(places):
@@ -46,7 +46,7 @@ def test_a_plan_has_exactly_one_place_for_each_piece(counts):
         for beside in range(slot.side_by_side)
     ]
     assert Counter(length for *_, length in places) == +Counter(dict(enumerate(counts, start=1)))
-    count_sequences(places, len(counts))
+    check_places(places, len(counts))
 
 
 def test_the_fit_finds_the_exact_packing_that_best_fit_misses():
@@ -54,14 +54,14 @@ def test_the_fit_finds_the_exact_packing_that_best_fit_misses():
     histogram[[3, 4]] = 2000, 1000
     patterns, repeats = fit_patterns(histogram)
     assert patterns.tolist() == [[4, 3, 3]] and repeats == pytest.approx([1000])
-    assert max(slot.first_sequence + slot.sequences for slot in plan_slots(histogram)) == 1000
+    assert count_sequences(plan_slots(histogram)) == 1000
 
 
 @pytest.mark.parametrize("scale", [1, 10**6])
 def test_realistic_lengths_waste_under_a_thousandth(scale):
     lengths = np.random.default_rng(0).lognormal(6.5, 1, 100_000).astype(int) % 2048 + 1
     slots = plan_slots(np.bincount(lengths, minlength=2049) * scale)
-    assert max(slot.first_sequence + slot.sequences for slot in slots) < 1.001 * lengths.sum() * scale / 2048
+    assert count_sequences(slots) < 1.001 * lengths.sum() * scale / 2048
 
 
 def test_pieces_hold_the_library_ids_and_only_a_first_piece_is_short(spark, codec, library_ids):
@@ -83,7 +83,7 @@ def test_placement_is_gapless_and_repeatable_with_a_hot_length_and_repeated_rows
     pieces = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, length long"))
     placed = bag(place_pieces(pieces, capacity=100))
     assert [row[:-2] for row in placed] == bag(pieces) and placed[0][2:-2] == tuple(CLASHING)
-    needed = count_sequences([(*row[-2:], row[1]) for row in placed], 100)
+    needed = check_places([(*row[-2:], row[1]) for row in placed], 100)
     assert needed <= 1.01 * sum(length for _, length in rows) / 100
     assert bag(place_pieces(pieces.repartition(5), capacity=100)) == placed
 
