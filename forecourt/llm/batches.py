@@ -19,8 +19,10 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Slices of whole texts that hold about `max_bytes` each."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
+    """Slices of whole texts that hold about `max_bytes` each. After each, Arrow gives back the memory it has freed."""
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from forecourt.llm.batches import bounded_slices, flat_bytes, text_slices
 from forecourt.llm.bpe_monoid import Codec
 from forecourt.llm.frames import on_all_cores, text_or_empty
 
-TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _ID_BYTES_AT_ONCE = 2 << 20
 
 
@@ -34,7 +34,7 @@ def encode(documents: DataFrame, codec: Codec, block_bytes: int = 1 << 16) -> Da
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+            for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 ids = codec.encode_texts(batch["text"][part])
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids.cast(pa.binary())})
 

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import binary_array, flat_bytes, offsets_of, runs, text_slices
 from forecourt.llm.bpe_monoid import ID_BYTES, Codec
-from forecourt.llm.byte_bpe import TEXT_BYTES_AT_ONCE
 from forecourt.llm.frames import lane, on_all_cores, shuffle_partitions, text_or_empty
 from forecourt.llm.pack_plan import Slot, plan_slots
 from forecourt.workspace import materialize
 
 CAPACITY = 2048
+_TEXT_BYTES_AT_ONCE = 16 << 20
 
 
 def pack_documents(documents: DataFrame, codec: Codec, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -41,7 +41,7 @@ def cut_pieces(documents: DataFrame, codec: Codec, capacity: int = CAPACITY, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+            for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 yield _pieces(batch["doc_id"][part], codec.encode_texts(batch["text"][part]), capacity, end_id)
 
     texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
