@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 last return the columns of `documents`. The operators' docstrings say what becomes of odd input.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from forecourt.llm.jaccard_join import drop_near_duplicates
 from forecourt.llm.language import fit_language_model
 from forecourt.llm.line_dedup import dedup_lines
 from forecourt.llm.queries import packing_manifest
+from forecourt.session import build_session
 from forecourt.workspace import keep_table
 
 
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = keep_table(stage(spark, docs, sf_dir), name, output_dir)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output_dir", help="folder for each stage's result")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    options = parser.parse_args(arguments)
+    run(build_session(options.master), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import padded_matrix
 from forecourt.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
-from forecourt.llm.frames import is_finite, norm, on_all_cores, shuffle_partitions
+from forecourt.llm.frames import is_finite, lane, norm, on_all_cores
 from forecourt.llm.links import TALLY, classify, number_nodes, tally
-from forecourt.workspace import materialize, size_checked
+from forecourt.workspace import materialize, shuffle_partitions, size_checked
 
 _FAN_OUT = 16
 
@@ -104,12 +104,12 @@ def _descend_trunk(points: DataFrame, limit: float, tree_size: int) -> tuple[Dat
 
 def _split(points: DataFrame, crowded: DataFrame, tree_size: int) -> DataFrame:
     """Move the points of crowded branches to the nearest of a few drawn centres, and note their `distance` to it."""
-    draw = F.row_number().over(Window.partitionBy("branch").orderBy(F.xxhash64("branch", "node")))
+    # Only a few times as many points as needed have a lot low enough to be ranked.
     centres = (
-        points.withColumn("draw", draw)
-        .where(F.col("draw") <= _FAN_OUT)
-        .join(crowded.select("branch", "size"), "branch")
-        .where(F.col("draw") <= F.ceil(2 * F.col("size") / tree_size))
+        points.join(crowded.select("branch", "size"), "branch")
+        .where(lane(F.col("size"), "branch", "node") < 3 * _FAN_OUT)
+        .withColumn("draw", F.row_number().over(Window.partitionBy("branch").orderBy(F.hash("branch", "node"))))
+        .where(F.col("draw") <= F.least(F.ceil(2 * F.col("size") / tree_size), F.lit(_FAN_OUT)))
         .groupBy("branch")
         .agg(F.collect_list(F.struct("draw", "unit")).alias("centres"))
     )
@@ -176,7 +176,7 @@ def _traverse(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFram
 
     grouped = points.select("branch", "node", "copies", "unit").groupBy("branch")
     trees = materialize(grouped.applyInArrow(build, "branch string, tree binary"))
-    # A sort-merge join brings each tree to its pairs only as they are worked on.
+    # A pair is much more work than its bytes suggest, so these partitions must not be merged by size.
     paired = pairs.join(trees.toDF("one", "own"), "one").repartition(shuffle_partitions(pairs), "other")
     paired = paired.join(trees.toDF("other", "theirs"), "other")
     return paired.selectExpr("own", "if(one != other, theirs, NULL) AS theirs").mapInArrow(traverse, TALLY)

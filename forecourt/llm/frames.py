@@ -18,11 +18,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimate < cores * _BYTES_PER_CORE else rows
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, which is also the number of ways to split a hot key."""
-    return int(rows.sparkSession._jconf.defaultNumShufflePartitions())
-
-
 def lane(ways: int | Column, *columns: str | Column) -> Column:
     """A repeatable, even choice among `ways` for each value of `columns`."""
     return F.pmod(F.xxhash64(*columns), F.lit(ways)).cast("int")

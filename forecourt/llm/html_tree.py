@@ -51,7 +51,8 @@ class Element:
 
 def parse(html: str) -> Element:
     """The tree of any text at all, in linear time. Comments and declarations are left out."""
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(_decoded(html[position : markup.start()]))
@@ -69,7 +70,7 @@ def parse(html: str) -> Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_HUGE_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 class _Builder:

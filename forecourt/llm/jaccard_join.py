@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import minhash
 from forecourt.llm.batches import bounded_slices, matrix_of, runs, whole_groups
-from forecourt.llm.frames import lane, on_all_cores, shuffle_partitions, text_or_empty
+from forecourt.llm.frames import lane, on_all_cores, text_or_empty
 from forecourt.llm.links import TALLY, classify, number_nodes, tally
 from forecourt.llm.sieve import may_be_among
-from forecourt.workspace import materialize, size_checked
+from forecourt.workspace import materialize, shuffle_partitions, size_checked
 
 # A node's side in a tile: in the lower of two blocks, in the only one, or in the higher.
 _LOWER, _BOTH, _HIGHER = range(3)
@@ -165,8 +165,9 @@ def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
         .withColumn("part", lane(parts, "node"))
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
-    tiles = _in_tiles(seats, "part", "other_part", "bucket").select("tile", "side", "band", "node", "block", "signature")
-    return tiles.mapInArrow(prune_tiles, "node long, block long, partner_block long")
+    tiles = _in_tiles(seats, "part", "other_part", "bucket")
+    needed = tiles.select("tile", "side", "band", "node", "block", "signature")
+    return needed.mapInArrow(prune_tiles, "node long, block long, partner_block long")
 
 
 def _tile_pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -19,8 +19,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import lane, on_all_cores, shuffle_partitions
-from forecourt.workspace import materialize, size_checked
+from forecourt.llm.frames import lane, on_all_cores
+from forecourt.workspace import materialize, shuffle_partitions, size_checked
 
 MIN_CHARS = 10
 _FINGERPRINT = ("high", "low")

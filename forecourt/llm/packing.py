@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import binary_array, flat_bytes, offsets_of, runs, text_slices
 from forecourt.llm.bpe_monoid import ID_BYTES, Codec
-from forecourt.llm.frames import lane, on_all_cores, shuffle_partitions, text_or_empty
+from forecourt.llm.frames import lane, on_all_cores, text_or_empty
 from forecourt.llm.pack_plan import Slot, plan_slots
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, shuffle_partitions
 
 CAPACITY = 2048
 _TEXT_BYTES_AT_ONCE = 16 << 20

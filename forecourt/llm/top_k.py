@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from forecourt.llm.batches import padded_matrix
-from forecourt.llm.frames import is_finite, lane, norm, on_all_cores, shuffle_partitions
-from forecourt.workspace import materialize
+from forecourt.llm.frames import is_finite, lane, norm, on_all_cores
+from forecourt.workspace import materialize, shuffle_partitions
 
 # Far more than the rounding error of a distance on the unit sphere.
 _SLACK = 1e-6
@@ -121,11 +121,16 @@ def _in_cells(rows: DataFrame, sphere: _Sphere, centres: np.ndarray, are_queries
 def _route(
     queries: DataFrame, candidates: DataFrame, sphere: _Sphere, k: int, pivots: int, rows_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Both inputs, repeated for each tile that needs them. A tile is a block of a group's queries and a slice
-    of its candidates. All that is collected or broadcast here is bounded by `pivots` and `k`."""
+    """Both inputs, repeated for each tile that needs them.
+
+    A tile is a block of a group's queries and a slice of its candidates. All that is collected or
+    broadcast here is bounded by `pivots` and `k`.
+    """
 
     def draw(rows: DataFrame, are_queries: bool) -> np.ndarray:
-        drawn = rows.orderBy(F.xxhash64("vec_id")).limit(math.ceil(pivots / 2))
+        # Only a few times as many rows as needed have a lot low enough to be sorted.
+        ids = rows.select(F.approx_count_distinct("vec_id")).first()[0]
+        drawn = rows.where(lane(ids, "vec_id") < pivots + 50).orderBy(F.hash("vec_id")).limit(math.ceil(pivots / 2))
         return sphere.lift(drawn.toArrow()["embedding"], are_queries)
 
     def summary(rows: DataFrame) -> pd.DataFrame:
@@ -142,15 +147,17 @@ def _route(
     # Small inputs get smaller tiles, so that there is one for every partition.
     ways = math.sqrt(shuffle_partitions(queries))
     block_rows, slice_rows = (min(rows_per_task, math.ceil(side.rows.sum() / ways)) for side in (query_cells, cells))
-    query_cells["group"] = _group_cells(between[np.ix_(query_cells.cell, query_cells.cell)], query_cells.rows, block_rows)
+    among_queries = between[np.ix_(query_cells.cell, query_cells.cell)]
+    query_cells["group"] = _group_cells(among_queries, query_cells.rows, block_rows)
     routes = pd.DataFrame(floors).groupby(query_cells.group).min().rename_axis(columns="cell").stack()
     routes = routes.reset_index(name="floor").merge(cells, on="cell").query("floor <= radius")
     blocks = -(-query_cells.groupby("group").rows.sum() // block_rows)
     slices = -(-routes.groupby("group").rows.sum() // slice_rows)
 
     def shared(plan: pd.DataFrame) -> DataFrame:
-        plan = plan.drop(columns=["rows", "radius"]).assign(blocks=plan.group.map(blocks), slices=plan.group.map(slices))
-        return F.broadcast(queries.sparkSession.createDataFrame(pa.table(plan.reset_index(drop=True))))
+        plan = plan.drop(columns=["rows", "radius"]).reset_index(drop=True)
+        plan = plan.assign(blocks=plan.group.map(blocks), slices=plan.group.map(slices))
+        return F.broadcast(queries.sparkSession.createDataFrame(pa.table(plan)))
 
     def tiled(rows: DataFrame, one: str, every: str) -> DataFrame:
         chosen = lane(F.col(f"{one}s"), "vec_id").alias(one)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = "row lines kept text_hash own_hash keep_edges verdict found member node lot lane unit branch page ids".split()
+CLASHING = "row lines kept text_hash own_hash keep_edges verdict found member node lot lane unit branch page".split()
 
 _SYLLABLES = {
     "en": "th the ing er wh sh ly tion ea nd".split(),

@@ -37,7 +37,10 @@ def library_ids(text: str | None) -> bytes:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(tricky_text | st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1), st.sampled_from([1, 12]))
+@given(
+    st.lists(tricky_text | st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1),
+    st.sampled_from([1, 12]),
+)
 def test_texts_encode_as_the_library_does_and_decode_to_themselves(texts, leaf_bytes):
     encoded = codec(leaf_bytes).encode_texts(pa.array(texts))
     assert encoded.to_pylist() == list(map(library_ids, texts))

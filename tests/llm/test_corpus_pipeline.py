@@ -26,7 +26,9 @@ def corpus(spark):
 
 def test_each_stages_decisions_take_effect(spark, corpus, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, documents=corpus), output_dir=str(tmp_path))
-    readable, trimmed, distinct = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:3])
+    readable, trimmed, distinct = (
+        spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:3]
+    )
     assert readable.dtypes == trimmed.dtypes == distinct.dtypes == corpus.dtypes
     assert bag(readable) == bag(corpus.where("doc_id IS NULL OR doc_id NOT BETWEEN 40 AND 42"))
 

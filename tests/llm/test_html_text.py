@@ -8,7 +8,9 @@ from forecourt.llm.html_tree import parse
 from tests.llm.corpus import CLASHING, bag, with_clashing_columns
 
 LAYOUTS = {
-    "<h1>Title</h1><p>one\n  <b>bo</b>ld <p>two<br>three<div>four</div><div>five": "Title\n\none bold\n\ntwo\nthree\n\nfour\nfive",
+    "<h1>Title</h1><p>one\n  <b>bo</b>ld <p>two<br>three<div>four</div><div>five": (
+        "Title\n\none bold\n\ntwo\nthree\n\nfour\nfive"
+    ),
     "<div>a<br></div><div>b<br><br>c</div>": "a\nb\n\nc",
     "<ul><li>one<li>two<br>more<ol start=9><li>nine<li>ten<li value='3'>three</ol><li>last</ul>after": (
         "* one\n* two\n  more\n  9. nine\n  10. ten\n  3. three\n* last\n\nafter"
@@ -44,7 +46,9 @@ def test_any_soup_of_visible_tags_keeps_each_word_once(tags):
     assert sorted(found) == sorted(f"w{number}" for number in range(len(tags)))
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>", "<ul><li>", "<table><td>", "</p>", "<a b='c'>", "&#" + "9" * 20 + ";"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<b>", "<ul><li>", "<table><td>", "</p>", "<a b='c'>", "&#" + "9" * 20 + ";"]
+)
 def test_deep_and_long_pages(unit):
     assert render(parse(unit * 20_000 + "end")).endswith("end")
 

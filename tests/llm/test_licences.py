@@ -16,7 +16,7 @@ MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# ob
 MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in\n# all copies.\n"
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
-GNU = "You can modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+GNU = "Modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
 
 
 def bsd(*clauses: int) -> str:

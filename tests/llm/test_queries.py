@@ -44,6 +44,7 @@ def test_licences_are_found_in_exactly_the_documents_that_speak_of_one(spark, da
 
 def test_every_document_and_page_is_covered(spark, small_dir, texts):
     assert {row.doc_id for row in queries.sequence_packing(spark, small_dir).collect()} == texts.keys()
-    assert {row.doc_id for row in queries.token_counts(spark, small_dir).where("n_tokens > 0").collect()} == texts.keys()
+    counted = queries.token_counts(spark, small_dir).where("n_tokens > 0")
+    assert {row.doc_id for row in counted.collect()} == texts.keys()
     readable = queries.page_texts(spark, small_dir).where("text != '' AND NOT text RLIKE '<p>|track[(]|&copy;'")
     assert readable.count() == spark.read.parquet(f"{small_dir}/pages.parquet").count()

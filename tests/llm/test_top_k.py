@@ -13,7 +13,9 @@ def vectors(spark, rows, element: str = "long"):
 def brute_force(matrix: np.ndarray, every: int, k: int) -> list[tuple]:
     found = []
     for query in range(0, len(matrix), every):
-        ranked = sorted((-score, other) for other, score in enumerate((matrix @ matrix[query]).tolist()) if other != query)
+        ranked = sorted(
+            (-score, other) for other, score in enumerate((matrix @ matrix[query]).tolist()) if other != query
+        )
         found += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], start=1)]
     return found
 
@@ -31,7 +33,9 @@ def crowded(rng: np.random.Generator) -> np.ndarray:
     return matrix
 
 
-@pytest.mark.parametrize(("make", "pivots", "rows_per_task"), [(clustered, 96, 20), (crowded, 8, 25), (crowded, 512, 9999)])
+@pytest.mark.parametrize(
+    ("make", "pivots", "rows_per_task"), [(clustered, 96, 20), (crowded, 8, 25), (crowded, 512, 9999)]
+)
 def test_equals_brute_force(spark, make, pivots, rows_per_task):
     matrix = make(np.random.default_rng(10))
     rows = vectors(spark, enumerate(matrix.tolist()))
