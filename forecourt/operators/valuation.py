@@ -30,6 +30,7 @@ from forecourt.operators.requests import (
 from forecourt.schemas import CAR_LEDGER, CAR_VALUATION, YUAN_PER_PRICE_UNIT, SchemaError
 from forecourt.workspace import is_small, materialize
 
+PER_QUOTE = [*TRIM_DETAILS, "select_regdate", "select_partition_month"]
 _PER_REQUEST = [*REQUEST, *TRIM_DETAILS]
 _PER_PROVINCE = ["select_model_id", *TRIM_DETAILS, "province"]
 
@@ -116,7 +117,7 @@ def yearly_prices(predictions: DataFrame, skip_nulls: bool = False) -> DataFrame
 
 def adhoc_prices(predictions: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Mean prices per model name, new price and pair of dates, pooling twin trims and all mileages."""
-    return mean_prices(predictions, [*TRIM_DETAILS, "select_regdate", "select_partition_month"], skip_nulls)
+    return mean_prices(predictions, PER_QUOTE, skip_nulls)
 
 
 def car_ledger(inventory: DataFrame, financials: DataFrame) -> DataFrame:

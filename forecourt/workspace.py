@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, survives the loss of any executor, and has a real size from which
-Spark can choose a join strategy. The package never forces a broadcast.
+Spark can choose a join strategy. No broadcast is forced on a table that grows with the data.
 """
 
 import tempfile

@@ -1,11 +1,11 @@
 """Checks of the inputs and the targets, against results worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import audits, divergence, repair
+from forecourt.operators import audits, divergence, repair, snapshots
 from forecourt.operators.requests import voting_requests
 from forecourt.plans.quality.checks import listing_repair
 from tests.comparison import write_tables
@@ -138,3 +138,29 @@ def test_divergence_compares_only_the_part_that_differs(spark, monkeypatch):
     whole = spark.range(100_000).withColumn("day", F.col("id") % 7)
     assert_rows(divergence.differing_rows(whole, whole.where("id != 15").repartition(3), ["day"]), (15, 1, 1, 0))
     assert suspects[0].count() == 1
+
+
+def test_load_health_finds_doubled_short_and_missed_loads():
+    weeks = [RUN_DATE + timedelta(weeks=week) for week in (0, 1, 2, 5)]
+    loads = [range(10), [*range(10), *range(10)], range(7), [*range(8), None, None]]
+    history = frame("id int, add_date date", ((row, week) for week, rows in zip(weeks, loads) for row in rows))
+    assert_rows(
+        snapshots.load_health(history),
+        (weeks[0], 10, 10, 9.5, 0, None),
+        (weeks[1], 20, 10, 9.5, 0, "repeated"),
+        (weeks[2], 7, 7, 9.5, 0, "short"),
+        (weeks[3], 10, 9, 9.5, 2, None),
+    )
+
+
+def test_revisions_compare_each_price_with_the_latest_earlier_one():
+    first, second, third = (date(2018, 9, day) for day in (4, 11, 18))
+    quoted = [
+        ("a", first, 10), ("a", second, 0), ("a", third, 9), ("a", third, 12), (None, second, 50), (None, third, 51)
+    ]
+    assert_rows(
+        snapshots.price_revisions(frame("name string, add_date date, pm_price double", quoted), ["name"]),
+        (first, 1, 0, None, None, 0),
+        (second, 1, 0, None, None, 0),
+        (third, 2, 2, -0.04, 0.06, 1),
+    )
