@@ -105,21 +105,22 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the values of `lang` from `text`.
 
-    Each language gives a repeatable sample of about `rows_per_language` rows, or all that it has,
+    Each language gives a repeatable sample of about `rows_per_language` distinct rows, or all that it has,
     and an equal share of the `landmarks`. There must be at least as many landmarks as languages.
     """
-    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(_has_letter())
-    labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(landmarks + 1))
+    lot = (lane(_LOTS, "doc_id", "text") / _LOTS).alias("lot")
+    labelled = labelled.select("text", F.col("lang").cast("string"), lot).where(F.isnotnull("lang") & _has_letter())
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).orderBy("lang").take(landmarks + 1))
     if len(sizes) > landmarks:
         raise ValueError(f"There are more than {landmarks} languages; raise `landmarks`")
     if not sizes:
         return LanguageModel((), np.zeros((1 << spectrum.bits, 0), np.float32), spectrum)
 
     languages = tuple(sizes)
-    labelled = labelled.withColumn("label", F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1)
-    share = F.lit([rows_per_language / size for size in sizes.values()])[F.col("label")]
-    sample = labelled.where(lane(_LOTS, "doc_id", "text") < share * _LOTS)
+    label = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
+    # About how many of the language's rows have a lower lot.
+    turn = F.col("lot") * F.lit(list(sizes.values()))[F.col("label")]
+    sample = labelled.withColumn("label", label).withColumn("turn", turn).where(F.col("turn") < rows_per_language)
     examples = materialize(_as_bits(sample.repartition(_TRAINING_TASKS), spectrum))
 
     landmark_bits = _choose_landmarks(examples, landmarks // len(languages))
@@ -143,14 +144,17 @@ def _as_bits(sample: DataFrame, spectrum: Spectrum) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.concatenate([np.packbits(present, axis=1) for present in spectrum.presence(batch["text"])])
-            yield pa.record_batch({"label": batch["label"], "bits": binary_rows(bits)})
+            yield batch.drop_columns("text").append_column("bits", binary_rows(bits))
 
-    return sample.select("label", text_or_empty().alias("text")).mapInArrow(pack, "label int, bits binary")
+    texts = sample.select("label", "turn", text_or_empty().alias("text"))
+    return texts.mapInArrow(pack, "label int, turn double, bits binary")
 
 
 def _choose_landmarks(examples: DataFrame, per_language: int) -> np.ndarray:
-    draw = F.dense_rank().over(Window.partitionBy("label").orderBy(F.xxhash64("bits")))
-    chosen = examples.withColumn("draw", draw).where(F.col("draw") <= per_language).distinct()
+    """Each language's first examples. Only a few more than needed have a turn early enough to be ranked."""
+    early = examples.where(F.col("turn") < 1.5 * per_language + 30).distinct()
+    draw = F.row_number().over(Window.partitionBy("label").orderBy("turn", "bits"))
+    chosen = early.withColumn("draw", draw).where(F.col("draw") <= per_language)
     return matrix_of(pa.array(sorted({bytes(row.bits) for row in chosen.collect()})), np.uint8)
 
 

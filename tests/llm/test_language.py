@@ -27,7 +27,8 @@ def model(spark):
 
 def test_unseen_texts_are_recognised(spark, model):
     assert model.languages == LANGUAGES
-    assert all(row.lang == row.lang_pred and 0.9 < row.score <= 1 for row in model.predict(labelled(spark, examples(2, 50))).collect())
+    predicted = model.predict(labelled(spark, examples(2, 50))).collect()
+    assert all(row.lang == row.lang_pred and 0.9 < row.score <= 1 for row in predicted)
 
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
@@ -50,11 +51,14 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
 
 def test_odd_rows(spark, model):
     french_after_a_long_start = "- " * 200_000 + prose(random.Random(5), 100, "fr")
-    rows = [(1, None), (2, ""), (3, "12 ?! 😀"), (4, french_after_a_long_start), (None, "schungkeit"), (None, "schungkeit")]
+    rows = [
+        (1, None), (2, ""), (3, "12 ?! 😀"), (4, french_after_a_long_start), (None, "schungkeit"), (None, "schungkeit")
+    ]
     rows = with_clashing_columns(documents(spark, rows))
     predicted = bag(model.predict(rows).select("doc_id", "lang_pred", "score"))
     assert predicted[:3] == [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0)]
-    assert [row[:2] for row in predicted[3:]] == [(4, "fr"), (None, "de"), (None, "de")] and predicted[4] == predicted[5]
+    assert [row[:2] for row in predicted[3:]] == [(4, "fr"), (None, "de"), (None, "de")]
+    assert predicted[4] == predicted[5]
     assert bag(model.accepted(rows).drop("text")) == [(4, *CLASHING), (None, *CLASHING), (None, *CLASHING)]
     assert model.predict(rows.limit(0)).count() == 0
 
@@ -68,6 +72,12 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert bag(fit_language_model(rows).predict(rows).select("lang_pred", "score")) == [("af", pytest.approx(0.5))] * 2
 
 
+def test_a_language_that_is_one_row_repeated_is_still_learned(spark):
+    rows = labelled(spark, [(1, "schungkeit", "de")] * 5000 + [(2, "the thing", "en")])
+    predicted = fit_language_model(rows, rows_per_language=2).predict(rows.distinct())
+    assert bag(predicted.select("doc_id", "lang_pred")) == [(1, "de"), (2, "en")]
+
+
 def test_without_labels_nothing_is_known_and_nothing_readable_is_rejected(spark):
     rows = labelled(spark, [(1, "some words", None), (2, "42", None)])
     for model in (fit_language_model(rows), fit_language_model(rows.limit(0))):
