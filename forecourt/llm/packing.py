@@ -75,9 +75,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     in_earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     in_own_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot")) - 1
+    # The pieces are already sorted by lane, so merging is free, whereas a broadcast would grow with the lanes.
     placed = (
         lots.withColumn("in_own_lane", in_own_lane)
-        .join(lanes.withColumn("in_earlier_lanes", in_earlier_lanes), ["length", "lane"])
+        .join(lanes.withColumn("in_earlier_lanes", in_earlier_lanes).hint("merge"), ["length", "lane"])
         .select("row", find_slot("length", F.col("in_earlier_lanes") + F.col("in_own_lane")).alias("slot"))
     )
     row = F.col("row").withField("sequence_id", F.col("slot.sequence_id")).withField("offset", F.col("slot.offset"))
