@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
-last return the columns of `documents`. The operators' docstrings say what becomes of odd input.
+last return the columns of `documents`.
+
+In every stage, texts count whole however long they are, an empty table gives an empty one, and any
+column may be null. Extra columns, whatever their names, pass through the first three stages and are
+ignored by the last. Each stage says what becomes of null and empty texts, ties and repeated rows.
 """
 
 from argparse import ArgumentParser
@@ -19,26 +23,38 @@ from forecourt.workspace import keep_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
+    """Learn the languages from the labelled documents, and drop those that resemble none of them.
 
     Null texts and texts without a letter go too. A missing or wrong `lang` is no reason to go, and stays
-    as it is. If no document is labelled, all that have a letter stay.
+    as it is. If no document is labelled, all that have a letter stay. A document between two languages
+    stays, and repeated rows share one fate.
     """
     return fit_language_model(docs).accepted(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that an earlier document has, and count `n_chars` anew. Emptied documents stay."""
+    """Take out the lines that an earlier document has, and count `n_chars` anew.
+
+    Every row stays, also a null, empty or emptied text. Rows that share an id count as one document,
+    and a null id comes last.
+    """
     return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies keep the smallest `doc_id`. Empty texts are one such group."""
+    """Of each group of exact or near copies keep the smallest `doc_id`.
+
+    Null and empty texts are one such group. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048: one row per piece, and at least one per document."""
+    """Place every document's tokens in sequences of 2,048: one row per piece.
+
+    A null or empty text is one token. Every row is packed, also a repeated one or one without an id,
+    and pieces of equal length are placed in a repeatable order.
+    """
     return packing_manifest(docs)
 
 

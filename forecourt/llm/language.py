@@ -13,6 +13,7 @@ prediction each, ids may be null, an empty table gives an empty result, and othe
 through unless they are named like the two results.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ _LOTS = 1 << 30
 # Turns regression outputs, near 1 for the language and near 0 for the rest, into shares that add up to 1.
 _SHARPNESS = 10.0
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Spectrum:
@@ -71,8 +74,8 @@ class LanguageModel:
         row = F.col("row").withField("lang_pred", F.col("verdict.lang")).withField("score", F.col("verdict.score"))
         return rows.select(row.alias("row")).select("row.*")
 
-    def accepted(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The documents that are clearly in one known language. If none is known: all that have a letter."""
+    def accepted(self, documents: DataFrame, min_score: float = 0.4) -> DataFrame:
+        """The documents in a known language, or by default in two. If none is known: all that have a letter."""
         if not self.languages:
             return documents.where(_has_letter())
         rows = on_all_cores(documents.where(_has_letter()))
@@ -106,20 +109,22 @@ def fit_language_model(
     """Learn the values of `lang` from `text`.
 
     Each language gives a repeatable sample of about `rows_per_language` distinct rows, or all that it has,
-    and an equal share of the `landmarks`. There must be at least as many landmarks as languages.
+    and an equal share of the `landmarks`. So the sample holds at most that many languages, the commonest.
     """
     lot = (lane(_LOTS, "doc_id", "text") / _LOTS).alias("lot")
     labelled = labelled.select("text", F.col("lang").cast("string"), lot).where(F.isnotnull("lang") & _has_letter())
-    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).orderBy("lang").take(landmarks + 1))
-    if len(sizes) > landmarks:
-        raise ValueError(f"There are more than {landmarks} languages; raise `landmarks`")
+    counted = labelled.groupBy("lang").agg(F.approx_count_distinct("lot").alias("size"))
+    commonest = counted.orderBy(F.desc("size"), "lang").take(landmarks + 1)
+    if len(commonest) > landmarks:
+        _log.warning("Only the %d commonest languages are learned; raise `landmarks` to learn more", landmarks)
+    sizes = dict(sorted(commonest[:landmarks]))
     if not sizes:
         return LanguageModel((), np.zeros((1 << spectrum.bits, 0), np.float32), spectrum)
 
     languages = tuple(sizes)
     label = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
     # About how many of the language's rows have a lower lot.
-    turn = F.col("lot") * F.lit(list(sizes.values()))[F.col("label")]
+    turn = F.col("lot") * F.get(F.lit(list(sizes.values())), "label")
     sample = labelled.withColumn("label", label).withColumn("turn", turn).where(F.col("turn") < rows_per_language)
     examples = materialize(_as_bits(sample.repartition(_TRAINING_TASKS), spectrum))
 

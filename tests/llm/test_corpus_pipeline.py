@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.comparison import write_tables
 from tests.llm.corpus import CLASHING, bag, prose, with_clashing_columns
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "The thing that the other thing ends with"
 
 
@@ -20,8 +21,7 @@ def corpus(spark):
     near_copies = [(60, f"{texts[3]} ending", "en"), (None, f"opening {texts[3]}", "en")]
     others = [(70, prose(rng, 20_000), None), *[(71, prose(rng, 50), "fr")] * 2]
     rows += rejected + exact_copies + near_copies + others
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
-    return with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], schema))
+    return with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
 
 
 def test_each_stages_decisions_take_effect(spark, corpus, tmp_path):
@@ -42,5 +42,22 @@ def test_each_stages_decisions_take_effect(spark, corpus, tmp_path):
     assert bag(pieces.where("piece > 0").select("doc_id", "length").distinct()) == [(70, 2048)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "doc_ids"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("jaccard_join", [1, 3, 4]),
+        ("packing", [1, 2, 3, 3, *[4] * 49, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_itself(spark, stage, doc_ids):
+    rows = [(1, None, None), (2, "", "en"), *[(3, FOOTER, "en")] * 2, (4, " the" * 100_000, None), (None, FOOTER, "en")]
+    docs = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert bag(result.select("doc_id")) == bag((doc_id,) for doc_id in doc_ids)
+    assert stage == "packing" or result.dtypes == docs.dtypes
+
+
 def test_an_empty_table_passes_through_all_stages(spark, corpus, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents=corpus.limit(0))).count() == 0

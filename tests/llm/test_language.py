@@ -85,6 +85,7 @@ def test_without_labels_nothing_is_known_and_nothing_readable_is_rejected(spark)
         assert bag(model.accepted(rows)) == [(1, "some words", None)]
 
 
-def test_more_languages_than_landmarks_are_refused(spark):
-    with pytest.raises(ValueError, match="landmarks"):
-        fit_language_model(labelled(spark, examples(1, 1)), landmarks=3)
+def test_with_more_languages_than_landmarks_the_commonest_are_learned_with_a_warning(spark, caplog):
+    rows = [row for row in examples(1, 5) if row[2] != "en" or row[0] < 4]
+    assert fit_language_model(labelled(spark, rows), landmarks=3).languages == ("de", "fr", "ru")
+    assert "raise `landmarks`" in caplog.text
