@@ -38,12 +38,12 @@ def runs(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries, not copied, and the offsets of the values in them."""
-    offsets = offsets_of(pc.binary_length(values).to_numpy())
-    if offsets[-1] == 0:
-        return np.empty(0, np.uint8), offsets
-    values = values.cast(pa.large_binary())
-    _, starts, data = values.buffers()
-    return np.frombuffer(data, np.uint8, offsets[-1], np.frombuffer(starts, np.int64)[values.offset]), offsets
+    large = values.cast(pa.large_binary())
+    _, starts, data = large.buffers()
+    if not len(values) or not data:
+        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int64)
+    offsets = np.frombuffer(starts, np.int64)[large.offset : large.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0] if offsets[0] else offsets
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -74,13 +74,17 @@ class PreTokens(NamedTuple):
 def pre_tokens(texts: pa.Array) -> PreTokens:
     """Cut texts before each space that ends a word. No token of a word-based vocabulary spans such a cut."""
     data, offsets = flat_bytes(texts)
+    cuts = _cuts(data, offsets)
+    encoded = binary_array(data, cuts).dictionary_encode()
+    return PreTokens(encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy(), cuts.searchsorted(offsets))
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.append(data == ord(" "), False)
     spaces = np.flatnonzero(is_cut)
-    is_cut[spaces] = ~_white_space_endings()[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
+    is_cut[spaces] = ~_white_space_endings()[np.roll(data, 2)[spaces], np.roll(data, 1)[spaces]]
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    encoded = binary_array(data, cuts).dictionary_encode()
-    return PreTokens(encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy(), cuts.searchsorted(offsets))
+    return np.flatnonzero(is_cut)
 
 
 def _white_space_endings() -> np.ndarray:
