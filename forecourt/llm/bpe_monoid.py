@@ -17,12 +17,15 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from forecourt.llm.batches import binary_array, flat_bytes, offsets_of, pre_tokens, runs, text_slices
 
 # The split pattern that the public byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most words are a single match of that pattern, which Arrow can tell for all of them at once.
+_PLAIN_WORD = r"^ ?\pL+$"
 ID_BYTES = 4
 _LEAF_IDS = 1 << 12
 _RUN_BYTES_AT_ONCE = 1 << 19
@@ -98,9 +101,13 @@ class Codec:
         return flat_bytes(leaf)[0].tobytes()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        matches = list(map(self.pattern.findall, words.to_numpy(zero_copy_only=False)))
-        encoded = self.encode_runs(pa.array(list(chain.from_iterable(matches)), pa.large_string()))
-        return concatenate(encoded, offsets_of(list(map(len, matches))))
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self.pattern.pattern == SPLIT_PATTERN)
+        matches = list(map(self.pattern.findall, words.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False)))
+        parts = [pa.array(list(chain.from_iterable(matches)), pa.large_string()), words.filter(is_plain)]
+        counts = np.ones(len(words), np.int64)
+        counts[: len(matches)] = list(map(len, matches))
+        plain_last = concatenate(self.encode_runs(pa.concat_arrays(parts)), offsets_of(counts))
+        return plain_last.take(pc.subtract(pc.rank(is_plain), 1))
 
     # From here on an encoding is held as marks: for each byte, the id of the token that starts there.
 

@@ -39,7 +39,8 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of `documents`, with a checksum in place of their ids."""
-    pieces = cut_pieces(documents, Codec(read_tokenizer_ranks(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))))
+    ranks = read_tokenizer_ranks(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
+    pieces = cut_pieces(documents, Codec(ranks, leaf_bytes=32))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
