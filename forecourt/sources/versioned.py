@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.numbers import row_hash
 from forecourt.operators.joins import join_null_safe
@@ -125,7 +126,8 @@ class VersionedTable:
         return rows.drop("layer", "top")
 
     def _empty(self) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet().limit(0)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.ddl))
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def _parts(self) -> list[_Part]:
         labels = (name.removeprefix(_PREFIX) for name in child_names(self.spark, self.path) if name.startswith(_PREFIX))
