@@ -18,14 +18,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from forecourt.llm.batches import binary_array, flat_bytes, offsets_of, pre_tokens, runs, text_slices
+from forecourt.llm.splitting import SPLIT_PATTERN, Splitter
 
-# The split pattern that the public byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Most words are a single match of that pattern, which Arrow can tell for all of them at once.
-_PLAIN_WORD = r"^ ?\pL+$"
 ID_BYTES = 4
 _LEAF_IDS = 1 << 12
 _RUN_BYTES_AT_ONCE = 1 << 19
@@ -36,13 +32,13 @@ _NO_MERGE = np.iinfo(np.int32).max
 class Codec:
     """A vocabulary whose ids are its merge ranks. Ids come and go as little-endian unsigned 32-bit integers.
 
-    No match of `pattern` may run on from a word into the space after it. Its letters and digits are
-    those of the regex package's Unicode version. `leaf_bytes` does not affect results.
+    No match of `pattern` may run on from a word into the space after it. `leaf_bytes` does not affect
+    results.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = 12):
         by_id = dict(zip(ranks.values(), ranks))
-        self.pattern, self.leaf_bytes = regex.compile(pattern), leaf_bytes
+        self.splitter, self.leaf_bytes = Splitter(pattern), leaf_bytes
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._sizes = np.diff(flat_bytes(self._tokens.fill_null(b""))[1]).astype(np.int32)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -101,8 +97,8 @@ class Codec:
         return flat_bytes(leaf)[0].tobytes()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self.pattern.pattern == SPLIT_PATTERN)
-        matches = list(map(self.pattern.findall, words.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False)))
+        is_plain = self.splitter.is_one_match(words)
+        matches = self.splitter.split(words.filter(pc.invert(is_plain)))
         parts = [pa.array(list(chain.from_iterable(matches)), pa.large_string()), words.filter(is_plain)]
         counts = np.ones(len(words), np.int64)
         counts[: len(matches)] = list(map(len, matches))

@@ -56,18 +56,18 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
 
 def _cut_blocks(texts: DataFrame, codec: Codec, block_bytes: int) -> DataFrame:
     """Blocks of whole matches, numbered by their first `match`. A match longer than a block is cut into `part`s."""
-    pattern = codec.pattern
+    splitter = codec.splitter
 
-    def blocks_of(text: str) -> Iterator[tuple[int, int, list[bytes]]]:
-        matches = [match.encode() for match in pattern.findall(text)] or [b""]
+    def blocks_of(text: pa.Array) -> Iterator[tuple[int, int, list[bytes]]]:
+        matches = [match.encode() for match in splitter.split(text)[0]] or [b""]
         for block in bounded_slices(np.array(list(map(len, matches))), block_bytes):
             for part in range(0, len(matches[block.start]) or 1, block_bytes):
                 yield block.start, part, [match[part : part + block_bytes] for match in matches[block]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(batch["text"]):
-                matches, parts, contents = zip(*blocks_of(text.as_py()))
+            for row in range(len(batch)):
+                matches, parts, contents = zip(*blocks_of(batch["text"].slice(row, 1)))
                 keys = {name: batch[name].take([row] * len(parts)) for name in ("doc_id", "digest")}
                 runs = pa.array(contents, pa.list_(pa.binary()))
                 yield pa.record_batch({**keys, "match": list(matches), "part": list(parts), "runs": runs})

@@ -1,15 +1,18 @@
 import random
+import sys
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm.bpe_monoid import SPLIT_PATTERN, Codec
+from forecourt.llm.bpe_monoid import Codec
 from forecourt.llm.byte_bpe import decode, encode
+from forecourt.llm.splitting import SPLIT_PATTERN
 from forecourt.llm.vocabularies import read_ranks, vocabulary_path
 from tests.llm.corpus import bag, documents, prose, with_clashing_columns
 
@@ -47,6 +50,13 @@ def test_texts_encode_as_the_library_does_and_decode_to_themselves(texts, leaf_b
     assert codec(leaf_bytes).decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_digit_of_any_unicode_version_is_split_as_the_library_splits_it():
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{character}'s a{character}" for character in characters]
+    encoded = codec().encode_texts(pa.array(texts)).to_pylist()
+    assert sum(ids != library_ids(text) for text, ids in zip(texts, encoded)) == 0
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text("aaab=e ", min_size=1, max_size=40).map(str.encode), min_size=1, max_size=5))
 def test_joining_encodings_is_encoding_the_joined_bytes(parts):
@@ -59,6 +69,7 @@ def test_documents_round_trip_whatever_the_block_size(spark, block_bytes):
     rng = random.Random(5)
     long_text, one_word = prose(rng, 12_000, "de"), prose(rng, 9000, "ru").replace(" ", "")
     texts = [None, "", "<|endoftext|>", long_text, f"x {one_word} y", "a" * 70_001, " " * 3000 + "z"]
+    texts.append("\U000323b0's ideograph is a recent one. " * 20)
     rows = [*enumerate(texts), (3, long_text), (3, long_text + "!"), (None, long_text), (2, "<|endoftext|>")]
     encoded = encode(with_clashing_columns(documents(spark, rows)), codec(), block_bytes)
     expected = [(doc_id, library_ids(text), (text or "").encode()) for doc_id, text in rows]
