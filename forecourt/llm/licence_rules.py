@@ -9,14 +9,19 @@ from typing import NamedTuple
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "unknown", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
 
-# Every known sentence holds one of these. Texts and sentences without any are passed over cheaply.
-CUES = ("licen", "reserved", "under", "redistribut", "permission", "domain", "provided", "misrepresent", "advertising")
+# Only a sentence that holds one of these, before it is normalised, can be a notice. Others are passed over cheaply.
+CUES = (
+    *("licen", "reserved", "under", "redistribut", "permission", "domain", "provided", "misrepresent", "advertising"),
+    *("creative commons", "cc0", "cc-by", "cc by-", "cc by 2.", "cc by 3.", "cc by 4."),
+)
 
-# A sentence that says this grants nothing, whatever licence it names.
-DENIAL = r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|published) under\b"
+# Such a clause grants nothing, whatever licence it names. The rest of its sentence still counts.
+DENIAL = (
+    r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|published) under\b.*?(?=\bbut\b|$)"
+)
 
 _GRANT = (
-    r"(?:\b(?:(?:licensed|released|distributed|available|published|provided|it|is) under|under the terms of"
+    r"(?:\b(?:(?:licensed|released|distributed|available|published|provided|it|is|but) under|under the terms of"
     r"|governed by|subject to|license identifier)|^license) (?:\w+ ){0,12}?"
 )
 _VERSION = r" ?(?:(?:as published by the free software foundation )?(?:either )?version |v ?)?"
@@ -42,11 +47,15 @@ def _creative_commons(letters: str, words: str) -> str:
 
 # Licences that a sentence can grant by name: their category and how the name is written.
 _NAMED = {
-    "MIT": ("permissive", r"(?:mit|expat) license|(?<=identifier |under |license |or )mit"),
+    "MIT": ("permissive", r"(?:mit|expat) license|(?<=identifier |under |license |or |and )mit(?! 0)"),
+    "MIT-0": ("permissive", r"mit 0|mit no attribution"),
     "Apache-2.0": ("permissive", rf"apache(?: software)?(?: license)?{_VERSION}2"),
     "BSD-2-Clause": ("permissive", r"bsd 2 clause|2 clause bsd|simplified bsd"),
     "BSD-3-Clause": ("permissive", r"bsd 3 clause|3 clause bsd|(?:new|modified) bsd"),
-    "ISC": ("permissive", r"isc license|(?<=identifier )isc"),
+    "BSD-4-Clause": ("permissive", r"bsd 4 clause|4 clause bsd|original bsd"),
+    "0BSD": ("permissive", r"0bsd|zero clause bsd"),
+    "ISC": ("permissive", r"isc license|(?<=identifier |license )isc"),
+    "Zlib": ("permissive", r"zlib license|(?<=identifier |license )zlib"),
     "BSL-1.0": ("permissive", r"boost software license|bsl 1 0"),
     "MPL-2.0": ("copyleft", rf"(?:mozilla public license|mpl){_VERSION}2"),
     "EPL-2.0": ("copyleft", rf"(?:eclipse public license|epl){_VERSION}2"),
@@ -65,6 +74,7 @@ _NAMED = {
     "CC-BY-NC-SA": ("non-commercial", _creative_commons(" nc sa", " non ?commercial share ?alike")),
     "CC-BY-NC-ND": ("non-commercial", _creative_commons(" nc nd", r" non ?commercial no ?deriv\w*")),
     "CC0-1.0": ("public-domain", r"cc0|creative commons zero"),
+    "Unlicense": ("public-domain", r"unlicense"),
 }
 
 # A name counts after words of granting, or as a heading. A sentence that talks about a licence does not.

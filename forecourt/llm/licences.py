@@ -21,8 +21,14 @@ from forecourt.llm.frames import on_all_cores
 from forecourt.llm.licence_rules import CATEGORIES, CUES, DENIAL, LAST_RESORT, RULES, SENTENCES, UNKNOWN_GRANT, Rule
 
 NO_LICENCE = "none"
-# Closing punctuation before white space, or a line with no word in it. Notices wrap at single line breaks.
-_SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s)|\n[^\p{L}\p{N}\n]*+\n"
+_NOTICE_OPENING = r"licen[cs]e:|spdx-|cc[ -]by|cc0|creative commons|(?:the )?(?:mit|isc|apache) licen[cs]e"
+_UNFINISHED_LINE = r"\b(?:the|an?|under|of|by|to|or|and)[ \r]{0,4}\n"
+# Closing punctuation before white space, or a line with no word in it. Notices wrap at single line breaks,
+# so one ends a sentence only if the next line opens like a notice and its own line does not lead up to that.
+_SENTENCE_END = (
+    r"(?<!\bv)[.!?](?=\s)|\n[^\p{L}\p{N}\n]*+\n"
+    rf"|\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{_NOTICE_OPENING}))(?<!{_UNFINISHED_LINE})"
+)
 
 
 def scan_licences(
@@ -57,7 +63,7 @@ def scan_licences(
 
 def _normalised(sentence: Column) -> Column:
     spelled = F.regexp_replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), r"(?<=\d)\+", " or later ")
-    return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "), DENIAL, ""))
 
 
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
@@ -74,7 +80,7 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     def or_unknown(ids: Column) -> Column:
         return F.when((F.size(ids) == 0) & sentence.rlike(pattern), F.array(F.lit(unknown))).otherwise(ids)
 
-    return F.when(sentence.rlike(DENIAL), F.array()).otherwise(F.transform(F.array(found), or_unknown)[0])
+    return F.transform(F.array(found), or_unknown)[0]
 
 
 def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:

@@ -48,7 +48,20 @@ CASES = {
     ISC_GRANT + " is hereby granted.": ["0BSD"],
     "This is free and unencumbered software released into the public domain.": ["Unlicense"],
     "Licensed under the Example Community License.": ["unknown"],
+    "CC BY-SA 4.0": ["CC-BY-SA"],
+    "a caption without a stop\nCC0 1.0 Universal": ["CC0-1.0"],
+    "Creative Commons Attribution-NonCommercial 4.0 International": ["CC-BY-NC"],
+    "a title\n# MIT License\nCopyright Example Ltd": ["MIT"],
+    "Name: example\r\nLicense: ISC": ["ISC"],
+    "It is licensed under the \r\n * MIT License.": ["MIT"],
+    "SPDX-License-Identifier: Apache-2.0 AND MIT": ["Apache-2.0", "MIT"],
+    **{f"SPDX-License-Identifier: {name}": [name] for name in ("MIT-0", "0BSD", "BSD-4-Clause", "Zlib", "Unlicense")},
+    "Licensed under the MIT License, not licensed under the GPL.": ["MIT"],
+    "This is no longer released under the GPL but under the MIT License.": ["MIT"],
+    "Contents" + "." * 200_000 + "3\n\nAll rights reserved!!! Really.": ["all-rights-reserved"],
     "This is not licensed under the MIT License.": [],
+    "We compared the\nApache License 2.0 with others.": [],
+    "CC by Friday, please. Unlicensed drivers are fined.": [],
     "The MIT License is short. We compared the Apache License 2.0 with others.": [],
     "Er kam mit der Lizenz. She lost her driving licence under the seat.": [],
 }
