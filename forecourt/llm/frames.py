@@ -1,8 +1,12 @@
 """Small DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.workspace import materialize, size_checked
+
 _BYTES_PER_CORE = 4 << 20
 
 
@@ -31,3 +35,21 @@ def is_finite(number: Column) -> Column:
 def norm(vector: Column | str) -> Column:
     """The Euclidean length of an array of numbers."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def running_total(rows: DataFrame, within: str, order: Sequence[str | Column], amount: Column) -> DataFrame:
+    """Add `before`: the sum of `amount` over the earlier rows that have the same non-null value of `within`.
+
+    A group of any size is cut into ranges that are summed side by side. Range bounds come from a
+    sample, so the ranges are stored before they are summed.
+    """
+    sliced = materialize(rows.repartitionByRange(within, *order).withColumn("slice", F.spark_partition_id()))
+    slices = Window.partitionBy(within).orderBy("slice")
+    starts = (
+        sliced.groupBy(within, "slice")
+        .agg(F.sum(amount).alias("total"))
+        .select(within, "slice", (F.sum("total").over(slices) - F.col("total")).alias("before"))
+    )
+    so_far = Window.partitionBy(within, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    started = sliced.join(size_checked(starts), [within, "slice"])
+    return started.withColumn("before", F.col("before") + F.sum(amount).over(so_far) - amount).drop("slice")
