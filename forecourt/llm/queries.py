@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import byte_bpe
 from forecourt.llm.bpe_monoid import ID_BYTES, Codec
+from forecourt.llm.collocations import top_collocations
 from forecourt.llm.embedding_dedup import near_duplicates
 from forecourt.llm.frames import is_finite
 from forecourt.llm.html_text import extract_text
@@ -16,6 +17,7 @@ from forecourt.llm.language import fit_language_model
 from forecourt.llm.licences import scan_licences
 from forecourt.llm.line_dedup import dedup_lines
 from forecourt.llm.packing import cut_pieces, place_pieces
+from forecourt.llm.sharding import assign_shards
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.top_k import top_inner_products
 from forecourt.llm.vocabularies import read_ranks, read_tokenizer_ranks, read_unigram_scores, vocabulary_path
@@ -97,6 +99,24 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(_texts(spark, data_dir), scores).drop("text")
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts kept together."""
+    return assign_shards(_texts(spark, data_dir)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words, of those that occur 100 times."""
+    return top_collocations(_table(spark, data_dir, "documents"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -8,13 +8,15 @@ from forecourt.statements import statement
 from tests.comparison import assert_same_rows, run_sql, write_tables
 from tests.llm.corpus import bag
 
+STATED = ["line_dedup", "nearest_vectors", "embedding_duplicates", "similar_documents", "collocations"]
+
 
 @pytest.fixture(scope="module")
 def texts(spark, small_dir) -> dict[int, str]:
     return dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
 
 
-@pytest.mark.parametrize("name", ["line_dedup", "nearest_vectors", "embedding_duplicates", "similar_documents"])
+@pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir), run_sql(data_dir, statement(name)))
 
