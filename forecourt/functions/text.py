@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"\A *-?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
+_WRITTEN_DOUBLE = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _MILEAGE = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2} *\z"
 _ISO_MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)? *\z"
@@ -27,6 +28,11 @@ def parse_year(text: Column) -> Column:
     return F.coalesce(plain, F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
 
 
+def parse_number(text: Column) -> Column:
+    """A decimal number as programs write it, with an optional exponent."""
+    return F.when(text.rlike(_WRITTEN_DOUBLE), text.try_cast("double"))
+
+
 def parse_mileage(text: Column) -> Column:
     """Digits with an optional minus and an optional fraction."""
     number = text.try_cast("double")

@@ -12,9 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Requests fan out into provinces after a shuffle, so small partitions stay apart while cores are idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
-    # Hand-kept request files are often GBK, which Spark refuses by default, and a bad byte must not stop a job.
-    "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.legacy.codingErrorAction": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """CSV hand-offs to other systems.
 
-A quoted value may hold line breaks, so one file is always read by one task. Exports are cut into
-files of bounded size for that reason.
+Exports are cut into files of bounded size, and each file is read back by one task. For the exports of
+other systems, which may be one huge file, see `dumps`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,12 +1,19 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +26,30 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a new name under `parent`. That folder alone goes when the block ends."""
+    path = f"{parent.rstrip('/')}/passing-{uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name that sorts last among a folder's entries that match a wildcard pattern."""
+    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    found = file_system.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _resolve(spark, path)
@@ -33,6 +64,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not in use."""
     file_system, location = _resolve(spark, target)
@@ -41,6 +78,46 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, after decompression if its name calls for that."""
+    file_system, location = _resolve(spark, path)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    with closing(file_system.open(location)) as stream:
+        codec = codecs.getCodec(location)
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file at a path that is not in use. It appears there complete or not at all."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def zip_folder(spark: SparkSession, folder: str, archive: str) -> None:
+    """Stream all files under a folder into a new ZIP archive."""
+    source, root = _resolve(spark, folder)
+    if not source.isDirectory(root):
+        raise NotADirectoryError(folder)
+    prefix, files = f"{source.makeQualified(root).toString()}/", source.listFiles(root, True)
+    target, location = _resolve(spark, archive)
+    with closing(_java(spark, "java.util.zip.ZipOutputStream")(target.create(location, False))) as packed:
+        while files.hasNext():
+            file = files.next().getPath()
+            packed.putNextEntry(_java(spark, "java.util.zip.ZipEntry")(file.toString().removeprefix(prefix)))
+            with closing(source.open(file)) as stream:
+                stream.transferTo(packed)
+
+
 def write_marked(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet over any unfinished attempt, with a marker at the end even if the cluster turns markers off."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}

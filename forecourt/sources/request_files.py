@@ -1,94 +1,36 @@
 """The intake of hand-kept CSV files of valuation requests.
 
-Spark's CSV reader does not suit such files. It applies one file's column order to a whole folder,
-takes one kind of line end for a whole file, and lets a stray quote swallow every row after it. Here
-each file is cut into records by a pattern, on the executors:
-
-- Columns are found by name in the file's own header, however many there are.
-- CRLF, LF and CR end a record, in any mix. Empty lines are skipped.
-- A quoted cell may hold commas, line breaks and doubled quotes. A quote that is not closed at the
-  end of a cell is ordinary text, so it spoils that one cell and no other row.
-
-Only a file's beginning tells what is quoted, so a task holds one file at a time. Deliver large inputs
-as many files; Spark refuses one of over 2 GB with an error.
+Columns are found by name in each file's own header, however many there are. Line ends may be mixed, and
+a stray quote or a bad byte spoils one cell and no other row. A file may be larger than any machine's memory.
 """
 
-import codecs
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions.text import parse_id
 from forecourt.schemas import ADHOC_REQUESTS, SchemaError
+from forecourt.sources.csv_records import BLOCK_BYTES, Dialect, read_records
 from forecourt.workspace import materialize
 
-_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_QUOTED = r' *+"((?:[^"]++|"")*+)" *+(?![^,\r\n])'
-_CELL = rf"(?>{_QUOTED}|[^,\r\n]*+)"
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-
 
-def read_requests(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_requests(spark: SparkSession, path: str, encoding: str = "UTF-8", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read a file or folder of requests, once. Dates and mileages stay as they were typed.
 
     A file that lacks a request column is refused by name.
     """
-    rows = materialize(parse_request_files(request_files(spark.read, path), encoding))
-    if refused := refused_files(rows).first():
+    records = read_records(spark, path, ADHOC_REQUESTS.columns, Dialect(encoding), block_bytes)
+    stored = materialize(records.drop("record_no"))
+    if refused := refused_files(stored).first():
         raise SchemaError(f"{refused.file} lacks {refused.missing}")
-    return request_cells(rows)
-
-
-def request_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """One row per file, for `parse_request_files`."""
-    return reader.format("binaryFile").schema(_FILE_DDL).load(path).select("path", "content")
-
+    return request_cells(stored)
 
-def parse_request_files(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """One row per request or refused file. `request_cells` and `refused_files` tell them apart."""
-    names = ADHOC_REQUESTS.columns
-    titles = F.transform(_cells(F.get("records", 0)), lambda cell: F.lower(F.trim(_unquoted(cell))))
-    missing = F.array_join(F.array_except(F.lit(names), "titles"), ", ")
-    is_usable = F.col("missing") == ""
-    body = F.when(is_usable, F.slice("records", 2, F.size("records"))).otherwise(F.slice("records", 1, 1))
-    positions = {name: F.array_position("titles", name).cast("int") - 1 for name in names}
-    return (
-        files.select("path", F.regexp_extract_all(_text(encoding), F.lit(_RECORD), 0).alias("records"))
-        .withColumn("titles", titles)
-        .withColumns({"missing": missing, **positions})
-        .withColumn("file", F.when(~is_usable, F.col("path")))
-        .select("file", "missing", *names, F.explode_outer(body).alias("record"))
-        .dropna(subset="record")
-        .withColumn("cells", _cells(F.col("record")))
-        .select("file", "missing", *(_unquoted(F.get("cells", F.col(name))).alias(name) for name in names))
-    )
 
-
-def request_cells(parsed: DataFrame) -> DataFrame:
+def request_cells(records: DataFrame) -> DataFrame:
     """The requests of the usable files."""
-    cells = parsed.where("file IS NULL").select(ADHOC_REQUESTS.columns)
+    cells = records.where("refused_file IS NULL").select(ADHOC_REQUESTS.columns)
     return cells.withColumn("select_model_id", parse_id(F.col("select_model_id")))
 
 
-def refused_files(parsed: DataFrame) -> DataFrame:
+def refused_files(records: DataFrame) -> DataFrame:
     """Each `file` that cannot be used, with the columns that are `missing` from it."""
-    return parsed.where("file IS NOT NULL").select("file", "missing")
-
-
-def _text(encoding: str) -> Column:
-    is_utf8 = codecs.lookup(encoding).name == "utf-8"
-    text = F.make_valid_utf8(F.col("content").cast("string")) if is_utf8 else F.decode("content", encoding)
-    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
-
-
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-
-
-def _unquoted(cell: Column) -> Column:
-    """A cell's value. An empty cell is null unless it is quoted."""
-    whole = rf"\A{_QUOTED}\z"
-    inner = F.replace(F.regexp_extract(cell, whole, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.contains('"') & cell.rlike(whole), inner).when(cell != "", cell)
+    return records.where("refused_file IS NOT NULL").selectExpr("refused_file AS file", "missing")

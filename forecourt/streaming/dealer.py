@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from forecourt.models.scoring import PriceModel
 from forecourt.operators.requests import REQUEST, checked_requests
 from forecourt.operators.valuation import attach_prices, predict
-from forecourt.sources.request_files import parse_request_files, refused_files, request_cells, request_files
+from forecourt.schemas import ADHOC_REQUESTS
+from forecourt.sources.csv_records import Dialect, list_files, read_records
+from forecourt.sources.files import literal_path
+from forecourt.sources.request_files import refused_files, request_cells
 from forecourt.sources.versioned import BUCKET_ROWS, VersionedTable
 from forecourt.streaming.job import BatchLog, StreamJob, file_feed
-from forecourt.workspace import cached
+from forecourt.workspace import cached, scratch_folder
 
 _QUOTE_DDL = (
     "select_model_id bigint, select_regdate date, select_mile double, select_partition_month date, problem string,"
@@ -35,11 +38,15 @@ def request_quotes(
 
     A file that lacks a request column is recorded among the `refusals`, and the job goes on.
     """
-    spark = catalog.sparkSession
+    spark, dialect = catalog.sparkSession, Dialect(encoding)
     table = BatchLog(spark, f"{folder}/table", _QUOTE_DDL)
 
     def answer(files: DataFrame, batch_id: int) -> None:
-        with cached(parse_request_files(files, encoding)) as parsed:
+        paths = [literal_path(path) for (path,) in files.collect()]
+        with (
+            scratch_folder(spark) as work_dir,
+            cached(read_records(spark, paths, ADHOC_REQUESTS.columns, dialect, work_dir=work_dir)) as parsed,
+        ):
             if refused := refused_files(parsed).first():
                 _log.warning("Refused request files, such as %s, which lacks %s", *refused)
                 refusals(spark, folder).append(refused_files(parsed), batch_id)
@@ -47,7 +54,7 @@ def request_quotes(
             quotes = attach_prices(requests, predict(requests, model))
             table.append(quotes.select(*REQUEST, "problem", "fb_price", "pm_price"), batch_id)
 
-    return StreamJob(request_files(file_feed(spark), inbox), "append", answer, table, folder)
+    return StreamJob(list_files(file_feed(spark), inbox).select("path"), "append", answer, table, folder)
 
 
 def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str, bucket_rows: int = BUCKET_ROWS) -> StreamJob:

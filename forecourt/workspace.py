@@ -5,7 +5,7 @@ Spark can choose a join strategy. No broadcast is forced on a table that grows w
 """
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import make_temporary_folder
+from forecourt.sources.files import make_temporary_folder, passing_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,11 +41,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def keep_table(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the length of a block. For endless jobs, in which scratch tables would pile up."""
+    with passing_folder(spark, shared_folder(spark)) as folder:
+        yield folder
+
+
+def keep_table(rows: DataFrame, name: str, output_dir: str | None, options: Mapping | None = None) -> DataFrame:
     """Store `rows` as `<output_dir>/<name>.parquet`, or else in scratch space, and return the stored table."""
     spark = rows.sparkSession
     path = f"{output_dir}/{name}.parquet" if output_dir else scratch_path(spark, name)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**options or {}).parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 

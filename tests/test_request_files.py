@@ -15,12 +15,14 @@ HEADER = ",".join(ADHOC_REQUESTS.columns).encode()
 GOOD_ROW = b"1,2017/1/1,4,2018-01-01"
 
 
-@pytest.fixture
-def read(spark, tmp_path):
+@pytest.fixture(params=["whole", "in blocks"])
+def read(spark, tmp_path, request):
     def read_files(*contents: bytes, encoding: str = "UTF-8"):
         for number, content in enumerate(contents):
             (tmp_path / f"{number}.csv").write_bytes(content)
-        return read_requests(spark, str(tmp_path), encoding)
+        if request.param == "whole":
+            return read_requests(spark, str(tmp_path), encoding)
+        return read_requests(spark, str(tmp_path), encoding, block_bytes=max(map(len, contents)) // 20 + 1)
 
     return read_files
 
