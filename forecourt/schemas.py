@@ -7,7 +7,7 @@ trim, the level below brand and series. Any column may be null and any row may r
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import parse_iso_moment
@@ -48,6 +48,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows."""
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
     def conform(self, rows: DataFrame, text_dates: bool = False) -> DataFrame:
         """Select this table's columns by name, ignoring case, or report everything that is wrong.
 
@@ -154,3 +159,6 @@ INPUTS = (LISTINGS, TRIM_CATALOG, PROJECT_CONFIG, INVENTORY, FINANCIALS, PRICE_R
 MARKET_TABLES = (SERIES_COUNTS, COMPARABLES, PROVINCE_SUPPLY)
 VALUATION_TABLES = (CAR_VALUATION, PROVINCE_VALUATION, PLANNED_FORECAST, ADHOC_VALUATION)
 PUBLISHED = (*MARKET_TABLES, *VALUATION_TABLES)
+# Tables whose figures must agree with each other, and that a target therefore takes on at one moment.
+MARKET_RELEASE = "market"
+RELEASES = {MARKET_RELEASE: MARKET_TABLES}

@@ -1,8 +1,9 @@
 """Places that hold tables. The same store can be a job's source or one of its targets."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Protocol
 from uuid import uuid4
 
@@ -10,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.schemas import Table
-from forecourt.sources.files import child_names, exists, move
+from forecourt.sources.commit_log import CommitLog
+from forecourt.sources.files import child_names, exists
+from forecourt.workspace import concurrently
 
 SNAPSHOT_COLUMN = "add_date"
+_WHOLE = "whole"
+# The folders that hold a table's rows, by snapshot date; an undated table has the one key `_WHOLE`.
+_Parts = dict[str, list[str]]
 
 
 class Store(Protocol):
@@ -41,91 +47,151 @@ class Store(Protocol):
     def replace_snapshots(self, table: Table, rows: DataFrame, run_dates: Sequence[date]) -> None:
         """Replace the snapshot of each of the dates by the rows with that `add_date`, in one pass."""
 
+    def release(self, name: str, tables: Mapping[Table, DataFrame], run_date: date) -> None:
+        """Replace several tables at one moment. If that fails, all of them keep their old content."""
+
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Parquet tables at `<folder>/<name>.parquet`. Dated tables are partitioned by `add_date`.
+    """Parquet tables in a folder. Those that other tools deliver lie at `<folder>/<name>.parquet`.
 
     `tables` gives tables other names, and `text_dates` accepts dates and times that are stored as text.
 
-    A replacement is written under `_incoming` and then renamed into place, so readers keep the old rows
-    until the new ones are complete. What it replaces moves to `_replaced`, for the owner to expire.
+    A write puts its rows in a new folder under `_data`. It takes effect when a small manifest under `_log`
+    names that folder, so wherever it stops, readers have the old table or the new one. No data file is
+    ever moved, changed or deleted; see `expired`. One application at a time may write to a store.
     """
 
     spark: SparkSession
     folder: str
     tables: Mapping[str, str] = field(default_factory=dict, kw_only=True)
     text_dates: bool = field(default=False, kw_only=True)
+    version: int | None = field(default=None, kw_only=True)
+    """The manifest that reads follow; by default the latest at the time of each read."""
 
     def name_of(self, table: Table) -> str:
         return self.tables.get(table.name, table.name)
 
     def path(self, table: Table) -> str:
+        """Where a delivered table lies. It is read until the store writes a table of that name itself."""
         return f"{self.folder}/{self.name_of(table)}.parquet"
 
+    def pinned(self) -> "FolderStore":
+        """The store as it is now. Tables that are read from it belong together, whatever is published meanwhile."""
+        return replace(self, version=self._log.read(self.version)["version"])
+
     def read(self, table: Table, **since: date) -> DataFrame:
-        rows = table.conform(self.spark.read.parquet(self.path(table)), self.text_dates)
+        if not (entry := self._entry(table)):
+            stored = self.spark.read.parquet(self.path(table))
+        elif folders := _folders(entry):
+            stored = self.spark.read.schema(entry["ddl"]).parquet(*map(self._data, folders))
+        else:
+            stored = Table(table.name, entry["ddl"]).empty(self.spark)
+        rows = table.conform(stored, self.text_dates)
         for column, day in since.items():
             rows = rows.where(F.col(column) >= F.lit(day.isoformat()).cast(table.types[column]))
         return rows
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The rows of a table that may not have been written yet."""
+        is_there = self._entry(table) or exists(self.spark, self.path(table))
+        return self.read(table) if is_there else table.empty(self.spark)
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        if table.dated:
-            self._partition_history(table)
-        _write(table, rows, self.path(table), "append")
+        self._amend(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        incoming = self._aside("_incoming", self.path(table))
-        _write(table, rows, incoming)
-        self._switch(incoming, self.path(table))
+        entry = {"ddl": table.ddl, "parts": self._write(table, rows)}
+        with self._log.changing() as manifest:
+            manifest.setdefault("tables", {})[self.name_of(table)] = entry
 
     def replace_snapshot(self, table: Table, rows: DataFrame, run_date: date) -> None:
-        self._partition_history(table)
-        partition = _partition(self.path(table), run_date)
-        incoming = self._aside("_incoming", partition)
-        table.conform(rows).drop(SNAPSHOT_COLUMN).write.parquet(incoming)
-        self._switch(incoming, partition)
+        written = self._write(replace(table, dated=False), rows.withColumn(SNAPSHOT_COLUMN, F.lit(run_date)))
+        self._amend(table, {str(run_date): written[_WHOLE]}, [run_date])
 
     def replace_snapshots(self, table: Table, rows: DataFrame, run_dates: Sequence[date]) -> None:
-        self._partition_history(table)
-        incoming = self._aside("_incoming", self.path(table))
-        _write(table, rows.where(F.col(SNAPSHOT_COLUMN).isin(*run_dates)).hint("rebalance", SNAPSHOT_COLUMN), incoming)
-        filled = {day for day in run_dates if exists(self.spark, _partition(incoming, day))}
-        for day in set(run_dates):
-            self._switch(_partition(incoming, day) if day in filled else None, _partition(self.path(table), day))
-        if run_dates and not filled:
-            # An empty file keeps the table's columns known.
-            self.replace_snapshot(table, rows.limit(0), run_dates[0])
-
-    def _partition_history(self, table: Table) -> None:
-        """A history that another tool wrote as plain files is rewritten by date, once, before dates are added."""
-        names = child_names(self.spark, self.path(table))
-        if not all(name.startswith(("_", ".", f"{SNAPSHOT_COLUMN}=")) for name in names):
+        self._amend(table, self._write(table, rows.where(F.col(SNAPSHOT_COLUMN).isin(*run_dates))), run_dates)
+
+    def release(self, name: str, tables: Mapping[Table, DataFrame], run_date: date) -> None:
+        written = concurrently(self.spark, [partial(self._write, table, rows) for table, rows in tables.items()])
+        entries = {self.name_of(table): {"ddl": table.ddl, "parts": parts} for table, parts in zip(tables, written)}
+        with self._log.changing() as manifest:
+            current = manifest.setdefault("releases", {}).get(name)
+            is_rerun = current and current["run_date"] == str(run_date)
+            previous = current["previous"] if is_rerun else manifest["version"]
+            manifest["releases"][name] = {"run_date": str(run_date), "tables": list(entries), "previous": previous}
+            manifest.setdefault("tables", {}).update(entries)
+
+    def release_dates(self, name: str) -> list[date]:
+        """The run date of a release, followed by that of the one to which it can be rolled back, if any."""
+        return [date.fromisoformat(found["releases"][name]["run_date"]) for found in self._releases(name)]
+
+    def roll_back(self, name: str) -> date:
+        """Return the tables of a release to the release before it, and say which run date that has.
+
+        Reruns of one date count as one release. Only one step back is kept, and other tables stay as they are.
+        """
+        with self._log.changing() as manifest:
+            if len(found := self._releases(name)) < 2:
+                raise LookupError(f"{self.folder} keeps no earlier {name} release")
+            earlier = found[1]["releases"][name]
+            manifest["tables"].update({table: found[1]["tables"][table] for table in earlier["tables"]})
+            manifest["releases"][name] = {**earlier, "previous": 0}
+        return date.fromisoformat(earlier["run_date"])
+
+    def expired(self) -> list[str]:
+        """The data that neither reading nor rolling back needs. The owner may remove it while no job runs."""
+        manifest = self._log.read()
+        entries = list(manifest.get("tables", {}).values())
+        for name in manifest.get("releases", ()):
+            for found in self._releases(name)[1:]:
+                entries += [found["tables"][table] for table in found["releases"][name]["tables"]]
+        needed = {folder.partition("/")[0] for entry in entries for folder in _folders(entry)}
+        return [self._data(name) for name in child_names(self.spark, self._data("")) if name not in needed]
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/_log")
+
+    def _data(self, name: str) -> str:
+        return f"{self.folder}/_data/{name}"
+
+    def _entry(self, table: Table) -> dict | None:
+        return self._log.read(self.version).get("tables", {}).get(self.name_of(table))
+
+    def _releases(self, name: str) -> list[dict]:
+        """The manifests that hold a release and the one before it, as far as there are such."""
+        current = self._log.read()
+        if name not in current.get("releases", ()):
+            return []
+        earlier = self._log.read(current["releases"][name]["previous"])
+        return [current, earlier] if name in earlier.get("releases", ()) else [current]
+
+    def _write(self, table: Table, rows: DataFrame) -> _Parts:
+        """Store rows where no reader looks yet."""
+        name, rows = f"{self.name_of(table)}-{uuid4().hex}", table.conform(rows)
+        if not table.dated:
+            rows.write.parquet(self._data(name))
+            return {_WHOLE: [name]}
+        by_date = rows.withColumn("snapshot", F.col(SNAPSHOT_COLUMN)).hint("rebalance", "snapshot")
+        by_date.write.parquet(self._data(name), partitionBy="snapshot")
+        children = (child for child in child_names(self.spark, self._data(name)) if child.startswith("snapshot="))
+        return {child.removeprefix("snapshot="): [f"{name}/{child}"] for child in children}
+
+    def _amend(self, table: Table, added: _Parts, cleared: Sequence[date] = ()) -> None:
+        """Drop snapshots and add parts in one step. A delivered table is first copied into the store, once."""
+        if not self._entry(table) and exists(self.spark, self.path(table)):
             self.replace(table, self.read(table))
-
-    def _aside(self, area: str, path: str) -> str:
-        label = path.removeprefix(f"{self.folder}/").replace("/", "-").replace("=", "-")
-        return f"{self.folder}/{area}/{label}-{uuid4().hex}"
-
-    def _switch(self, incoming: str | None, path: str) -> None:
-        replaced = self._aside("_replaced", path) if exists(self.spark, path) else None
-        if replaced:
-            move(self.spark, path, replaced)
-        if incoming:
-            try:
-                move(self.spark, incoming, path)
-            except Exception:
-                if replaced:
-                    move(self.spark, replaced, path)
-                raise
-
-
-def _partition(table_path: str, run_date: date) -> str:
-    return f"{table_path}/{SNAPSHOT_COLUMN}={run_date.isoformat()}"
+        with self._log.changing() as manifest:
+            entry = manifest.setdefault("tables", {}).setdefault(self.name_of(table), {"ddl": table.ddl, "parts": {}})
+            for day in cleared:
+                entry["parts"].pop(str(day), None)
+            for key, folders in added.items():
+                entry["parts"].setdefault(key, []).extend(folders)
 
 
-def _write(table: Table, rows: DataFrame, path: str, mode: str | None = None) -> None:
-    table.conform(rows).write.parquet(path, mode, partitionBy=SNAPSHOT_COLUMN if table.dated else None)
+def _folders(entry: Mapping) -> list[str]:
+    return [folder for folders in entry["parts"].values() for folder in folders]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
