@@ -10,9 +10,9 @@ from forecourt.plans.refresh import refresh_ledger
 from forecourt.schemas import CAR_LEDGER, FINANCIALS, INVENTORY, LISTINGS, SchemaError, Table
 from forecourt.sources.csv_files import load_csv, read_csv, write_csv
 from forecourt.sources.database import DatabaseStore
-from forecourt.sources.ranges import even_cuts
 from forecourt.sources.store import FolderStore
-from tests.rows import PLACEHOLDER, bag, financials, frame, inventory, listings
+from forecourt.sources.swaps import renamings
+from tests.rows import PLACEHOLDER, RUN_DATE, bag, financials, frame, inventory, listings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -28,9 +28,22 @@ def awkward_notes():
     return frame(NOTES.ddl, [*rows, rows[0], (None,) * 6])
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "database", "swapping database"])
 def store(request, spark, tmp_path):
-    return FolderStore(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue("database")
+    if request.param == "folder":
+        return FolderStore(spark, str(tmp_path))
+    return replace(request.getfixturevalue("database"), swap=request.param == "swapping database")
+
+
+@pytest.fixture
+def sent(monkeypatch) -> list[str]:
+    """The statements that databases are given, and the relations that are read from them."""
+    texts, execute, relation = [], DatabaseStore.execute, DatabaseStore._relation
+    monkeypatch.setattr(DatabaseStore, "execute", lambda store, *sql: texts.extend(sql) or execute(store, *sql))
+    monkeypatch.setattr(
+        DatabaseStore, "_relation", lambda store, sql, **split: texts.append(sql) or relation(store, sql, **split)
+    )
+    return texts
 
 
 def test_conform_widens_types_and_ignores_case_and_extra_columns():
@@ -137,10 +150,65 @@ def test_connections_get_even_shares_when_one_trim_holds_half_the_listings(datab
     assert shares.total() == 1200 and sorted(shares.values()) == pytest.approx([400] * 3, rel=0.25)
 
 
-def test_cuts_are_even_among_far_apart_ids_and_never_part_equal_ones():
-    ids = np.sort([*range(1000), *range(2**62, 2**62 + 2**50, 2**50 // 1000), *[2**61] * 2000])
-    cuts = even_cuts(ids.searchsorted, 0, int(ids[-1]), len(ids), ranges=4)
-    assert np.diff([0, *ids.searchsorted(cuts), len(ids)]).tolist() == [1000, 2000, 1001]
+@pytest.mark.parametrize(
+    ("ids", "shares", "passes"),
+    [
+        ([*range(1000), *range(2**62, 2**62 + 2**50, 2**50 // 1000), *[2**61] * 2000], [1000, 2000, 1001], 1),
+        ([-(2**63), *range(10**15, 10**15 + 1998), 2**63 - 1], [500] * 4, 2),
+        (range(-1000, 1000), pytest.approx([500] * 4, rel=0.02), 1),
+        ([None] * 3, [3], 1),
+    ],
+    ids=["far apart and equal", "dense between outliers", "around zero", "all null"],
+)
+def test_at_most_two_passes_find_even_ranges_that_never_part_equal_ids(database, sent, ids, shares, passes):
+    database.replace(FINANCIALS, financials(*({"car_id": car} for car in ids)))
+    sent.clear()
+    found = bag(replace(database, connections=4).scan(FINANCIALS).select(F.spark_partition_id()))
+    assert [rows for _, rows in sorted(found.items())] == shares
+    assert sum("SELECT" in text for text in sent) == passes
+
+
+def test_a_release_replaces_all_its_tables_or_none(store):
+    old = {FINANCIALS: financials({}), INVENTORY: inventory({})}
+    new = {FINANCIALS: financials({"car_id": 2}), INVENTORY: inventory({"car_id": 2})}
+    store.release("cars", old, RUN_DATE)
+    with pytest.raises(Exception, match="broken"):
+        store.release("cars", {**new, INVENTORY: inventory({}).where("boolean(raise_error('broken'))")}, RUN_DATE)
+    assert [bag(store.read(table), "car_id") for table in old] == [{1: 1}] * 2
+    store.release("cars", new, RUN_DATE)
+    assert [bag(store.read(table), "car_id") for table in old] == [{2: 1}] * 2
+
+
+def user_tables(database):
+    return set(bag(database._relation("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') listed")))
+
+
+def test_a_swap_writes_rows_once_and_keeps_the_columns_as_defined(database, sent):
+    database.execute("CREATE TABLE app.money (deal_price DOUBLE, car_id BIGINT NOT NULL, cost DECIMAL(9, 2))")
+    swapping = replace(database, swap=True, tables={"financials": "app.money"})
+    swapping.replace(FINANCIALS, financials({}))
+    assert not any(text.startswith(("INSERT", "DELETE")) for text in sent)
+    assert bag(swapping.read(FINANCIALS)) == bag(financials({})) and user_tables(database) == {"MONEY"}
+    assert database._relation("money").dtypes[::2] == [("DEAL_PRICE", "double"), ("COST", "decimal(9,2)")]
+
+
+@pytest.mark.parametrize("steps", [1, 2, 5])
+def test_a_swap_that_fails_between_two_renamings_leaves_the_old_tables(database, monkeypatch, steps):
+    swapping = replace(database, swap=True)
+    swapping.release("cars", {FINANCIALS: financials({}), INVENTORY: inventory({})}, RUN_DATE)
+    monkeypatch.setattr("forecourt.sources.database.renamings", lambda *plan: [*renamings(*plan)[:steps], "BREAK"])
+    with pytest.raises(Py4JJavaError, match="BREAK"):
+        swapping.release("cars", {FINANCIALS: financials(), INVENTORY: inventory()}, RUN_DATE)
+    assert [swapping.read(table).count() for table in (FINANCIALS, INVENTORY)] == [1, 1]
+    assert user_tables(database) == {"FINANCIALS", "INVENTORY"}
+
+
+def test_renamings_are_one_statement_where_definitions_commit_and_refused_where_unknown():
+    steps = [("shop.a", "shop.c"), ("shop.b", "shop.a")]
+    assert renamings("jdbc:mysql://db.example", steps) == ["RENAME TABLE shop.a TO shop.c, shop.b TO shop.a"]
+    assert renamings("jdbc:postgresql://db.example", steps)[1] == "ALTER TABLE shop.b RENAME TO a"
+    with pytest.raises(ValueError, match="oracle"):
+        renamings("jdbc:oracle:thin:@db.example", steps)
 
 
 def test_a_caller_may_say_how_to_split_a_table(database):
