@@ -24,7 +24,7 @@ from forecourt.schemas import TRIM_CATALOG, SchemaError
 from forecourt.workspace import shuffle_partitions
 
 PriceModel = Callable[[DataFrame], DataFrame]
-PricingFunction = Callable[[pd.DataFrame], pd.DataFrame]
+PricingFunction = Callable[..., pd.DataFrame]
 
 TRIM_DETAILS = ["select_model_name", "select_model_price"]
 # No model values a car below or above these shares of its new price.
@@ -93,20 +93,27 @@ class FunctionModel:
     The function gets the four request columns and the trim's columns of the catalog, with Arrow-backed
     types. It returns `province`, `fb` and `pm` in any number of rows, each with the index of the request
     that it answers. A request that gets no row is kept as unscorable.
+
+    `setup` is called once in each task that has requests, for instance to load a model. What it returns is
+    the function's second argument. See `model_files.with_files` for a set-up that needs files.
     """
 
     catalog: DataFrame
     function: PricingFunction
+    setup: Callable[[], object] | None = None
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        function, kept = self.function, [*requests.columns, "model_name", "model_price"]
+        function, setup, kept = self.function, self.setup, [*requests.columns, "model_name", "model_price"]
         shown = [*REQUEST, *TRIM_CATALOG.columns[1:]]
         prices = StructType.fromDDL("province string, fb double, pm double")
         price_types = to_arrow_schema(prices)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prepared = []
             for batch in batches:
-                answers = function(batch.select(shown).to_pandas(types_mapper=pd.ArrowDtype))
+                if setup and not prepared:
+                    prepared.append(setup())
+                answers = function(batch.select(shown).to_pandas(types_mapper=pd.ArrowDtype), *prepared)
                 asked = pd.RangeIndex(len(batch))
                 if len(answers) and not ({*price_types.names} <= {*answers} and answers.index.isin(asked).all()):
                     raise SchemaError("A pricing function must return province, fb and pm under its requests' index")
@@ -139,12 +146,12 @@ def score_batches(requests: DataFrame, function: PricingFunction, schema: str) -
     return requests.mapInArrow(score, schema)
 
 
-def per_request(function: Callable[[dict], Iterable[Mapping]]) -> PricingFunction:
+def per_request(function: Callable[..., Iterable[Mapping]]) -> PricingFunction:
     """Adapt a function of one request, a dict with None for null. It is slower than pricing whole frames."""
 
-    def price_frame(requests: pd.DataFrame) -> pd.DataFrame:
+    def price_frame(requests: pd.DataFrame, *prepared: object) -> pd.DataFrame:
         asked = pa.Table.from_pandas(requests, preserve_index=False).to_pylist()
-        answers = [list(function(request) or ()) for request in asked]
+        answers = [list(function(request, *prepared) or ()) for request in asked]
         index = requests.index.repeat(list(map(len, answers)))
         return pd.DataFrame([row for rows in answers for row in rows], index, dtype=object)
 

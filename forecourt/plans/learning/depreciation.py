@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models import series_lines
 from forecourt.models.price_factors import price_factors
+from forecourt.models.retention_curves import package_curves
 from forecourt.models.robust_lines import fit_robust_lines
 from forecourt.models.scoring import AUCTION_FACTOR
 from forecourt.models.segments import segment_series, series_traits
@@ -31,6 +32,13 @@ def province_price_offsets(
     return series_lines.train(read_clean(spark, data_dir, run_date), model_dir or scratch_path(spark, "model"))
 
 
+def retention_curves(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, model_dir: str | None = None
+) -> DataFrame:
+    """Package each series' median retention by age and province as the files of a price model."""
+    return package_curves(read_clean(spark, data_dir, run_date), model_dir or scratch_path(spark, "model"))
+
+
 def fitted_car_valuation(
     spark: SparkSession,
     data_dir: str,
