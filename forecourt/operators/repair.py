@@ -1,9 +1,12 @@
 """Repairing listings from the catalog and from each other, so that fewer are dropped or split."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import loose_label
+from forecourt.operators.cleaning import CLEAN_COLUMNS, STANDARD_RULES, CleaningRules, is_clean, retention_ratio
 from forecourt.operators.copies import COPIES, collapse
 from forecourt.schemas import TRIM_CATALOG
 from forecourt.workspace import size_checked
@@ -41,3 +44,13 @@ def place_in_provinces(listings: DataFrame, provinces: DataFrame) -> DataFrame:
     known = size_checked(provinces.withColumnRenamed("province", "usual_province"))
     placed = listings.join(known, "location", "left").withColumn("province", F.coalesce("usual_province", "province"))
     return placed.select(listings.columns)
+
+
+def repaired_listings(
+    listings: DataFrame, catalog: DataFrame, run_date: date, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
+    """The listings that are clean once both repairs are made, with `matched_by` and whether thus `recovered`."""
+    passes = is_clean(run_date, rules)
+    judged = retention_ratio(listings).withColumn("recovered", ~passes.eqNullSafe(True))
+    repaired = place_in_provinces(describe_from_catalog(judged, catalog), usual_provinces(listings))
+    return retention_ratio(repaired).where(passes).select(*CLEAN_COLUMNS, "matched_by", "recovered")

@@ -32,12 +32,7 @@ def listing_rejects(
 
 def listing_repair(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The listings that are clean once their trim and province are repaired, marking those thus `recovered`."""
-    listings, catalog = read_tables(spark, data_dir, LISTINGS, TRIM_CATALOG)
-    is_clean = cleaning.is_clean(run_date)
-    judged = cleaning.retention_ratio(listings).withColumn("recovered", ~is_clean.eqNullSafe(True))
-    described = repair.describe_from_catalog(judged, catalog)
-    repaired = repair.place_in_provinces(described, repair.usual_provinces(listings))
-    return cleaning.retention_ratio(repaired).where(is_clean).select(*cleaning.CLEAN_COLUMNS, "matched_by", "recovered")
+    return repair.repaired_listings(*read_tables(spark, data_dir, LISTINGS, TRIM_CATALOG), run_date)
 
 
 def listing_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The weekly run: three market tables and four valuation tables, published to every target."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.dates import month_of
+from forecourt.models.prediction_store import PredictionStore
 from forecourt.models.scoring import PriceModel, RateCard
 from forecourt.operators import supply, valuation
 from forecourt.operators.cleaning import STANDARD_RULES, CleaningRules, clean_listings
 from forecourt.operators.comparables import GROUP, MIN_SAMPLE, comparables, trim_support
 from forecourt.operators.copies import collapse
 from forecourt.operators.divergence import differing_rows
+from forecourt.operators.repair import repaired_listings
 from forecourt.operators.requests import STANDARD_FORECAST, ForecastDates
 from forecourt.operators.valuation import NO_CORRECTIONS, Corrections
 from forecourt.schemas import Table
@@ -43,29 +45,50 @@ _PERIOD_COLUMNS = {
 }
 
 
+def market_tables(clean: DataFrame, config: DataFrame, min_count: int = MIN_SAMPLE) -> dict[Table, DataFrame]:
+    """The three market tables, from two passes over the listings: one counts, one picks comparables."""
+    counted = materialize(collapse(clean, "id_che300", "brand", "province", *GROUP))
+    return {
+        schemas.SERIES_COUNTS: supply.series_counts(counted),
+        schemas.COMPARABLES: comparables(clean, config, min_count, trim_support(counted, config)),
+        schemas.PROVINCE_SUPPLY: supply.province_supply(counted, config),
+    }
+
+
 class MarketJob:
-    """Market observation. Listings that are too old for the run date are left at the source."""
+    """Market observation. Listings that are too old for the run date are left at the source.
 
-    def __init__(self, source: Store, rules: CleaningRules = STANDARD_RULES, min_count: int = MIN_SAMPLE):
+    With `repair`, listings are first mended from the catalog and from each other, old ones included.
+    """
+
+    def __init__(
+        self, source: Store, rules: CleaningRules = STANDARD_RULES, min_count: int = MIN_SAMPLE, repair: bool = False
+    ):
         self.source = source
         self.config = source.read(schemas.PROJECT_CONFIG)
         self.rules = rules
         self.min_count = min_count
+        self.repair = repair
+
+    def listings(self, run_date: date) -> DataFrame:
+        """The clean listings from which the tables are made."""
+        if self.repair:
+            raw, catalog = map(self.source.read, (schemas.LISTINGS, schemas.TRIM_CATALOG))
+            return repaired_listings(raw, catalog, run_date, self.rules)
+        recent = self.source.read(schemas.LISTINGS, update_time=self.rules.first_recent_day(run_date))
+        return clean_listings(recent, run_date, self.rules)
 
     def tables(self, run_date: date) -> dict[Table, DataFrame]:
-        """The three market tables, from two passes over the listings: one counts, one picks comparables."""
-        listings = self.source.read(schemas.LISTINGS, update_time=self.rules.first_recent_day(run_date))
-        clean = clean_listings(listings, run_date, self.rules)
-        counted = materialize(collapse(clean, "id_che300", "brand", "province", *GROUP))
-        return {
-            schemas.SERIES_COUNTS: supply.series_counts(counted),
-            schemas.COMPARABLES: comparables(clean, self.config, self.min_count, trim_support(counted, self.config)),
-            schemas.PROVINCE_SUPPLY: supply.province_supply(counted, self.config),
-        }
+        """The three market tables."""
+        return market_tables(self.listings(run_date), self.config, self.min_count)
 
 
 class ValuationJob:
-    """Valuation with one price model, by default the source's rate card. Creating the job checks its tables."""
+    """Valuation with one price model, by default the source's rate card. Creating the job checks its tables.
+
+    With `kept` predictions, the model scores only those requests of the fleet that are new or outdated.
+    A change of the catalog or the rate card is noticed; another model needs another store.
+    """
 
     def __init__(
         self,
@@ -75,6 +98,7 @@ class ValuationJob:
         corrections: Corrections = NO_CORRECTIONS,
         encoding: str = "UTF-8",
         forecast: ForecastDates = STANDARD_FORECAST,
+        kept: PredictionStore | None = None,
     ):
         self.inventory = source.read(schemas.INVENTORY)
         self.financials = source.read(schemas.FINANCIALS)
@@ -83,6 +107,8 @@ class ValuationJob:
         self.read_one_off = partial(read_requests, source.spark, requests_csv, encoding)
         self.corrections = corrections
         self.forecast = forecast
+        self.source = source
+        self.kept = kept
 
     def tables(self, run_date: date) -> dict[Table, DataFrame]:
         """The four valuation tables. The first two average the same predictions."""
@@ -100,9 +126,17 @@ class ValuationJob:
 
     def _fleet_prices(self, run_date: date) -> tuple[DataFrame, DataFrame]:
         requests = valuation.counted_requests(self.inventory, self.config, run_date, self.corrections)
-        predictions = valuation.predict(requests, self.model)
+        predictions = valuation.predict(requests, self._fleet_model(run_date))
         return valuation.car_and_province_prices(requests, predictions, self.corrections.skip_null_prices)
 
+    def _fleet_model(self, run_date: date) -> PriceModel:
+        if not self.kept:
+            return self.model
+        if isinstance(self.model, RateCard):
+            return self.kept.price_model(run_date, self.model)
+        unrated = RateCard(self.source.read(schemas.TRIM_CATALOG), schemas.PRICE_RATES.empty(self.source.spark))
+        return self.kept.price_model(run_date, unrated, self.model)
+
 
 def run_jobs(jobs: Sequence[MarketJob | ValuationJob], destination: Destination, run_date: date) -> None:
     """Check all inputs and compute all tables of the jobs, then publish them in the jobs' order."""
@@ -118,8 +152,14 @@ def refresh_week(
     model: PriceModel | None = None,
     forecast: ForecastDates = STANDARD_FORECAST,
 ) -> None:
-    """Publish all seven tables, the market's first. Repeating a run, finished or not, is always safe."""
-    run_jobs([MarketJob(source), ValuationJob(source, requests_csv, model, forecast=forecast)], destination, run_date)
+    """Publish all seven tables, the market's first.
+
+    Repeating a run is always safe. One that stopped while publishing is finished from its stored results,
+    without the sources. One that had finished is computed anew.
+    """
+    if not destination.resume(run_date, schemas.PUBLISHED):
+        jobs = [MarketJob(source), ValuationJob(source, requests_csv, model, forecast=forecast)]
+        run_jobs(jobs, destination, run_date)
 
 
 def refresh_ledger(source: Store, target: Store) -> None:
@@ -187,17 +227,21 @@ def _valuation_date_as_text(table: Table) -> dict[str, Column]:
 
 def reconcile_market(target: Store) -> DataFrame:
     """Per series, what each of the three published market tables says about it."""
-    return _tally(
-        "series",
-        count_s=(target.read(schemas.SERIES_COUNTS), F.col("count_s")),
-        comparable_rows=(target.read(schemas.COMPARABLES), F.lit(1)),
-        supply_total=(target.read(schemas.PROVINCE_SUPPLY), F.col("count_n")),
-    )
+    return tally("series", **market_figures({table: target.read(table) for table in schemas.MARKET_TABLES}))
+
+
+def market_figures(tables: Mapping[Table, DataFrame]) -> dict[str, tuple[DataFrame, Column]]:
+    """What to `tally` of each market table."""
+    return {
+        "count_s": (tables[schemas.SERIES_COUNTS], F.col("count_s")),
+        "comparable_rows": (tables[schemas.COMPARABLES], F.lit(1)),
+        "supply_total": (tables[schemas.PROVINCE_SUPPLY], F.col("count_n")),
+    }
 
 
 def reconcile_valuation(target: Store) -> DataFrame:
     """Per model name, its number of rows in each of the four published valuation tables."""
-    return _tally(
+    return tally(
         "select_model_name",
         car_rows=(target.read(schemas.CAR_VALUATION), F.lit(1)),
         province_rows=(target.read(schemas.PROVINCE_VALUATION), F.lit(1)),
@@ -206,7 +250,7 @@ def reconcile_valuation(target: Store) -> DataFrame:
     )
 
 
-def _tally(key: str, **amounts: tuple[DataFrame, Column]) -> DataFrame:
+def tally(key: str, **amounts: tuple[DataFrame, Column]) -> DataFrame:
     """Per `key`, the sum of one amount from each of several tables; 0 where a table lacks the key."""
     parts = (
         rows.select(key, *((amount if column == name else F.lit(0)).alias(column) for column in amounts))

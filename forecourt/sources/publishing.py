@@ -1,27 +1,34 @@
 """Publication of result tables: one CSV export, and the same rows in every target."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schemas import Table
+from forecourt.schemas import RELEASES, Table
 from forecourt.sources.csv_files import write_csv
+from forecourt.sources.journal import CAUGHT_UP, EXPORT, ON_TIME, RESTORED, Result, RunJournal
 from forecourt.sources.store import FolderStore, Store
-from forecourt.workspace import concurrently, materialize, scratch_path
+from forecourt.workspace import concurrently, scratch_path
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Destination:
-    """Where results go: a folder for CSV exports, and named targets of which the first is the primary."""
+    """Where results go: a folder for CSV exports, and named targets of which the first is the primary.
+
+    A target that fails holds up no other. Its error is raised once the others are complete, and what it
+    has missed stays in the journal, which lies in `journal_dir` or else in `_journal` among the exports.
+    """
 
     export_dir: str
     targets: Mapping[str, Store]
+    journal_dir: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str | None = None) -> "Destination":
@@ -34,32 +41,112 @@ class Destination:
     def primary(self) -> Store:
         return next(iter(self.targets.values()))
 
+    @property
+    def journal(self) -> RunJournal:
+        return RunJournal(self.primary.spark, self.journal_dir or f"{self.export_dir}/_journal")
+
     def publish(self, results: Mapping[Table, DataFrame], run_date: date) -> None:
         """Publish tables side by side, each to one target after the other."""
         self.publish_in_phases([results], run_date)
 
     def publish_in_phases(self, phases: Sequence[Mapping[Table, DataFrame]], run_date: date) -> None:
-        """Publish each phase's tables once those of the phase before are in all targets.
+        """Give each target a phase's tables once it has those of the phase before.
 
         Every result is computed and stored before any target is touched, so a failing computation
-        damages nothing and all targets get identical rows. Each write replaces a whole table or a
-        whole snapshot, so a run that stops half way is repaired by starting it again.
+        damages nothing and all targets get identical rows.
+        """
+        self._deliver(self.journal.record(phases, run_date, self._recipients), ON_TIME)
+
+    def resume(self, run_date: date, tables: Collection[Table]) -> bool:
+        """Finish the date's latest run of these tables from its stored results. False if there is none to finish."""
+        latest = {result.table: result for result in self.journal.results() if result.run_date == run_date}
+        stored = [latest[table] for table in tables if table in latest]
+        is_one_run = len(stored) == len(tables) and len({result.run for result in stored}) == 1
+        return is_one_run and bool(self._deliver(stored, CAUGHT_UP))
+
+    def catch_up(self) -> list[Result]:
+        """Deliver and return the stored results that are still owed. Superseded ones are not, and no source is read."""
+        return self._deliver(self.journal.results(), CAUGHT_UP)
+
+    def roll_back(self, release: str) -> date:
+        """Take back a release everywhere, and say which run date's tables are in force again. No source is read.
+
+        A folder that still has that release merely points to it. Databases, the export and any target that
+        missed it get its stored results. If one of them is down, catch up rather than roll back again.
         """
-        spark = self.primary.spark
-        checked = {table: table.conform(rows) for results in phases for table, rows in results.items()}
-        staged = dict(zip(checked, concurrently(spark, [partial(materialize, rows) for rows in checked.values()])))
-        for tables in phases:
-            loads = [partial(self._write_targets, table, staged[table], run_date) for table in tables]
-            exports = [partial(write_csv, staged[table], f"{self.export_dir}/{table.name}") for table in tables]
-            concurrently(spark, loads + exports)
-
-    def _write_targets(self, table: Table, rows: DataFrame, run_date: date) -> None:
+        restored = self.journal.withdraw(RELEASES[release])
+        run_date = restored[0].run_date
         for name, target in self.targets.items():
+            if isinstance(target, FolderStore) and target.release_dates(release)[1:] == [run_date]:
+                target.roll_back(release)
+                self.journal.acknowledge(restored, name, RESTORED)
+        folders = {result.folder for result in restored}
+        self._deliver([result for result in self.journal.results() if result.folder in folders], RESTORED)
+        return run_date
+
+    @property
+    def _recipients(self) -> list[str]:
+        return [*self.targets, EXPORT]
+
+    def _deliver(self, results: Sequence[Result], outcome: str) -> list[Result]:
+        owed = sorted((result for result in results if any(map(result.is_owed_to, self._recipients))), key=_turn)
+        failures: dict[str, Exception] = {}
+
+        def send(parcel: Sequence[Result], recipients: Sequence[str]) -> None:
+            for name in recipients:
+                if due := [result for result in parcel if result.is_owed_to(name)]:
+                    try:
+                        self._write(due, name)
+                    except Exception as error:
+                        failures.setdefault(name, error)
+                        _log.error("Could not publish %s to %s", _describe(due), name)
+                    else:
+                        self.journal.acknowledge(due, name, outcome)
+                        _log.info("Published %s to %s", _describe(due), name)
+
+        for phase in (list(together) for _, together in groupby(owed, _turn)):
+            reachable = [name for name in self.targets if name not in failures]
+            loads = [partial(send, parcel, reachable) for parcel in _parcels(phase)]
+            concurrently(self.primary.spark, [*loads, partial(send, phase, [EXPORT])])
+        if error := next(iter(failures.values()), None):
+            for name in failures:
+                missed = [result for result in self.journal.results() if result.is_owed_to(name)]
+                error.add_note(f"{name} is still owed {_describe(missed)}. Catch up once it is back.")
+            raise error
+        return owed
+
+    def _write(self, due: Sequence[Result], recipient: str) -> None:
+        tables, run_date = {result.table: self.journal.rows(result) for result in due}, due[0].run_date
+        if recipient == EXPORT:
+            exports = [partial(write_csv, rows, f"{self.export_dir}/{table.name}") for table, rows in tables.items()]
+            concurrently(self.primary.spark, exports)
+            return
+        target = self.targets[recipient]
+        if release := next((name for name, members in RELEASES.items() if tables.keys() == set(members)), None):
+            target.release(release, tables, run_date)
+            return
+        for table, rows in tables.items():
             if table.dated:
                 target.replace_snapshot(table, rows, run_date)
             else:
                 target.replace(table, rows)
-            _log.info("Published %s of %s to %s", table.name, run_date, name)
+
+
+def _turn(result: Result) -> tuple[int, int]:
+    return result.run, result.phase
+
+
+def _parcels(results: Sequence[Result]) -> list[list[Result]]:
+    """The tables of a release travel together, and every other one alone."""
+    releases = {table: name for name, members in RELEASES.items() for table in members}
+    parcels: dict[str | Table, list[Result]] = {}
+    for result in results:
+        parcels.setdefault(releases.get(result.table, result.table), []).append(result)
+    return list(parcels.values())
+
+
+def _describe(results: Sequence[Result]) -> str:
+    return ", ".join(f"{result.table.name} of {result.run_date}" for result in results)
 
 
 def publish_table(table: Table, rows: DataFrame, run_date: date, destination: Destination | None) -> DataFrame:
