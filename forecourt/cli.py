@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path, PurePosixPath
 
@@ -13,13 +14,16 @@ from forecourt.plans.ads.current import CurrentAds
 from forecourt.plans.catalog import find_queries
 from forecourt.plans.inputs import read_rate_card
 from forecourt.plans.market.incremental import MonthlySeriesCounts
+from forecourt.plans.recovery import resync
 from forecourt.plans.refresh import compare_targets
 from forecourt.plans.valuation.tables import check_request_file
 from forecourt.schemas import (
     ADHOC_REQUESTS,
     FINANCIALS,
+    INPUTS,
     INVENTORY,
     LOADED_LISTINGS,
+    MARKET_RELEASE,
     PRICE_RATES,
     PROJECT_CONFIG,
     PUBLISHED,
@@ -27,8 +31,9 @@ from forecourt.schemas import (
 )
 from forecourt.session import build_session
 from forecourt.settings import JOBS, RefreshSettings
+from forecourt.sources.dumps import DUMP, append_dump, import_dump
 from forecourt.sources.publishing import Destination
-from forecourt.sources.store import FolderStore, read_table
+from forecourt.sources.store import FolderStore
 from forecourt.streaming import dealer, listings
 from forecourt.streaming.job import StreamJob, read_feed
 
@@ -46,6 +51,7 @@ _STREAMS = {
     )
 }
 _PUBLISHED = {table.name: table for table in PUBLISHED}
+_IMPORTABLE = {table.name: table for table in (*INPUTS, *PUBLISHED)} | {"loaded_listings": LOADED_LISTINGS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -74,6 +80,24 @@ def _parser() -> ArgumentParser:
     refresh = add("refresh", _refresh)
     refresh.add_argument("settings", type=Path, help="TOML file that names the source and the targets")
     refresh.add_argument("--only", choices=JOBS, help="run just one of the two jobs")
+    refresh.add_argument("--recompute", action="store_true", help="start afresh even if this date's run is unfinished")
+
+    for name, command in (("status", _status), ("catch-up", _catch_up), ("roll-back", _roll_back)):
+        add(name, command, dated=False).add_argument("settings", type=Path, help="TOML file that names the targets")
+
+    repair = add("resync", _resync, dated=False)
+    repair.add_argument("settings", type=Path, help="TOML file that names the targets")
+    repair.add_argument("table", choices=_PUBLISHED)
+    repair.add_argument("--sound", required=True, help="the target to copy from")
+    repair.add_argument("--damaged", required=True, help="the target to repair")
+
+    dump = add("import-csv", _import_csv, dated=False)
+    dump.add_argument("dump", help="CSV file of any size, or a folder of them")
+    dump.add_argument("table", choices=_IMPORTABLE)
+    dump.add_argument("folder", help="where the table is kept")
+    dump.add_argument("--encoding", default="UTF-8")
+    dump.add_argument("--by-position", action="store_true", help="skip the header instead of matching its names")
+    dump.add_argument("--append", action="store_true", help="add to the table instead of replacing it")
 
     query = add("query", _query)
     query.add_argument("name", choices=find_queries(), metavar="name", help="see 'list'")
@@ -117,8 +141,49 @@ def _describe() -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Publish the weekly tables."""
-    jobs = [options.only] if options.only else JOBS
-    RefreshSettings.read(spark, options.settings).refresh(options.run_date or date.today(), jobs)
+    jobs = [options.only] if options.only else list(JOBS)
+    RefreshSettings.read(spark, options.settings).refresh(options.run_date or date.today(), jobs, options.recompute)
+
+
+def _status(spark: SparkSession, options: Namespace) -> None:
+    """Show which results of the recent runs have reached which target, and which stored data has expired."""
+    destination = RefreshSettings.read(spark, options.settings).destination
+    for result in destination.journal.results():
+        outcomes = ", ".join(f"{name}: {outcome}" for name, outcome in result.outcomes.items())
+        print(f"{result.run_date} {result.table.name:19}{outcomes}")
+    folders = [target for target in destination.targets.values() if isinstance(target, FolderStore)]
+    for keeper in (destination.journal, *folders):
+        for path in keeper.expired():
+            print("expired", path)
+
+
+def _catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Deliver what targets have missed, from the runs' stored results."""
+    RefreshSettings.read(spark, options.settings).destination.catch_up()
+
+
+def _roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Return the market tables of every target to the release before the latest."""
+    run_date = RefreshSettings.read(spark, options.settings).destination.roll_back(MARKET_RELEASE)
+    print("The market tables are again those of", run_date)
+
+
+def _resync(spark: SparkSession, options: Namespace) -> None:
+    """Repair one target's copy of a table by copying the snapshots that differ from another target."""
+    targets = RefreshSettings.read(spark, options.settings).destination.targets
+    if unknown := {options.sound, options.damaged} - targets.keys():
+        raise SystemExit(f"The settings name no target {', '.join(sorted(unknown))}")
+    report = resync(targets[options.sound], targets[options.damaged], _PUBLISHED[options.table]).toPandas()
+    print(report.sort_values("add_date").to_string(index=False))
+    if not report["agrees"].all():
+        raise SystemExit(f"{options.table} still differs in {options.damaged}")
+
+
+def _import_csv(spark: SparkSession, options: Namespace) -> None:
+    """Import another system's CSV dump into a typed table."""
+    dialect = replace(DUMP, encoding=options.encoding, by_position=options.by_position)
+    load = append_dump if options.append else import_dump
+    load(options.dump, _IMPORTABLE[options.table], FolderStore(spark, options.folder), dialect)
 
 
 def _compare_targets(spark: SparkSession, options: Namespace) -> None:
@@ -176,7 +241,7 @@ def _merge_ads(spark: SparkSession, options: Namespace) -> None:
 
 def _update_counts(spark: SparkSession, options: Namespace) -> None:
     """Add the newly loaded listings to the monthly series counts."""
-    loaded = read_table(spark, options.data_dir, LOADED_LISTINGS)
+    loaded = FolderStore(spark, options.data_dir).path(LOADED_LISTINGS)
     MonthlySeriesCounts(spark, options.folder).update(loaded, options.run_date or date.today())
 
 

@@ -3,57 +3,74 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import day_of, local_time, month_of
-from forecourt.operators.cleaning import STANDARD_RULES, is_clean, retention_ratio
-from forecourt.operators.copies import COPIES, collapse
+from forecourt.operators.cleaning import STANDARD_RULES, clean_listings
 from forecourt.plans import RUN_DATE
-from forecourt.schemas import LOADED_LISTINGS
-from forecourt.sources.store import read_table
-from forecourt.sources.versioned import VersionedTable
+from forecourt.schemas import LOADED_LISTINGS, Table
+from forecourt.sources.files import is_folder, literal_path
+from forecourt.sources.store import FolderStore
 from forecourt.workspace import materialize, scratch_path
 
+MONTHLY_COUNTS = Table("monthly_series_counts", "series string, update_month date, count_s bigint")
+# Of each file, the rows loaded before `taken_before` have been counted; null means all of them.
+_TAKEN_FILES = Table("taken_files", "file string, size bigint, taken_before date")
+_FILED_LISTINGS = Table(LOADED_LISTINGS.name, f"{LOADED_LISTINGS.ddl}, file string")
+
 
 class MonthlySeriesCounts:
     """Stored counts of clean listings per series and month of update.
 
-    The job's progress is a tally of all rows taken, by day of loading. A run counts the source's rows
-    per day, which reads one column, and cleans only the days that have gained rows. So a delivery is
-    taken whenever it turns up, whatever its load times, and old days may be purged from the source.
-    Run dates must not go backwards.
+    The job's progress is the list of the files that it has taken, which is committed together with the
+    counts. A run opens only files with rows left to take. So a delivery counts whenever it turns up,
+    whatever its load times, and old files may be deleted from the source at any time. Delivered files
+    must not be rewritten or renamed, and run dates must not go backwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/counts", "series string, update_month date, count_s bigint")
-        # Rows that do not count, or no longer do, are tallied without a series or month.
-        self._taken = VersionedTable(
-            spark, f"{folder}/progress", f"load_day date, series string, update_month date, {COPIES} bigint"
-        )
+        self.store = FolderStore(spark, folder)
 
-    def update(self, listings: DataFrame, run_date: date, loaded_before: date | None = None) -> None:
-        """Add the listings that have not been taken yet, and drop the months that are no longer recent."""
-        if loaded_before:
-            listings = listings.where(F.col("load_time") < local_time(loaded_before))
-        listings, taken = listings.withColumn("load_day", day_of("load_time")), self._taken.read()
-        balance = collapse(listings, "load_day").union(taken.select("load_day", -F.col(COPIES)))
-        grown = materialize(collapse(balance, "load_day").where(F.col(COPIES) > 0).select("load_day"))
+    def read(self) -> DataFrame:
+        """The counts as of the last finished run."""
+        return self.store.read_or_empty(MONTHLY_COUNTS)
 
-        first_day = grown.select(F.min("load_day")).first()[0] or date.max
-        arrivals = listings.where(F.col("load_time") >= local_time(first_day)).join(grown, "load_day", "left_semi")
-        month = F.when(is_clean(run_date), month_of("update_time"))
-        tallies = taken.join(grown, "load_day", "left_anti").union(
-            retention_ratio(arrivals).select("load_day", "series", month, F.lit(1))
-        )
-        counts = F.col("update_month") >= STANDARD_RULES.first_recent_day(run_date)
-        keys = [F.when(counts, F.col(name)).alias(name) for name in ("series", "update_month")]
+    def update(self, listings_path: str, run_date: date, loaded_before: date | None = None) -> None:
+        """Add the Parquet files' listings that have not been taken yet, and drop months that are no longer recent."""
+        stored, limit = self.store.pinned(), F.lit(loaded_before).cast("date")
+        taken = stored.read_or_empty(_TAKEN_FILES)
+        due = self._due_files(listings_path, taken, limit)
+        counts = stored.read_or_empty(MONTHLY_COUNTS)
+        if paths := [literal_path(path) for (path,) in due.select("path").collect()]:
+            arrived = clean_listings(self._arrivals(listings_path, paths, due, loaded_before), run_date)
+            counts = counts.union(arrived.select("series", month_of("update_time"), F.lit(1)))
+        recent = counts.where(F.col("update_month") >= STANDARD_RULES.first_recent_day(run_date))
+        tables = {
+            MONTHLY_COUNTS: recent.groupBy("series", "update_month").agg(F.sum("count_s").alias("count_s")),
+            _TAKEN_FILES: taken.join(due, "file", "left_anti").union(due.select("file", "size", limit)),
+        }
+        self.store.release(MONTHLY_COUNTS.name, tables, run_date)
 
-        # The counts follow from the tallies alone, so a run that stops between the two writes loses nothing.
-        version = self._taken.latest_version() + 1
-        self._taken.replace(collapse(tallies, "load_day", *keys), version)
-        monthly = collapse(self._taken.read().where(counts), "series", "update_month")
-        self.table.replace(monthly.withColumnRenamed(COPIES, "count_s"), version)
+    def _due_files(self, listings_path: str, taken: DataFrame, limit: Column) -> DataFrame:
+        """The files with rows left to take. For a new one, `taken_before` is null."""
+        listed = self.store.spark.read.format("binaryFile").load(listings_path)
+        known = taken.withColumnRenamed("size", "taken_size")
+        files = listed.selectExpr("_metadata.file_path AS file", "path", "length AS size").join(known, "file", "left")
+        is_open = F.col("taken_before") < F.coalesce(limit, F.lit(date.max))
+        due = materialize(files.where(is_open | ~F.col("size").eqNullSafe(F.col("taken_size"))))
+        if changed := due.where("size != taken_size").first():
+            raise ValueError(f"{changed.file} was rewritten after its rows had been counted")
+        return due
+
+    def _arrivals(self, root: str, paths: Sequence[str], due: DataFrame, loaded_before: date | None) -> DataFrame:
+        # The names of subfolders may hold columns.
+        options = {"basePath": root} if is_folder(self.store.spark, root) else {}
+        delivered = self.store.spark.read.options(**options).parquet(*paths)
+        rows = _FILED_LISTINGS.conform(delivered.withColumn("file", F.col("_metadata.file_path")))
+        if loaded_before:
+            rows = rows.where(F.col("load_time") < local_time(loaded_before))
+        return rows.join(due, "file").where(F.isnull("taken_before") | (day_of("load_time") >= F.col("taken_before")))
 
 
 def series_counts_incremental(
@@ -69,8 +86,8 @@ def series_counts_incremental(
     A past run takes only what had been loaded by its date.
     """
     counts = MonthlySeriesCounts(spark, output_dir or scratch_path(spark, "series-counts"))
-    listings = read_table(spark, data_dir, LOADED_LISTINGS)
+    listings = FolderStore(spark, data_dir).path(LOADED_LISTINGS)
     for weeks in weeks_back:
         day = run_date - timedelta(weeks=weeks)
         counts.update(listings, day, loaded_before=day if weeks else None)
-    return counts.table.read()
+    return counts.read()

@@ -1,19 +1,21 @@
 """The published market tables, one at a time or together."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators import comparables as choosing
 from forecourt.operators import supply
 from forecourt.plans import RUN_DATE
 from forecourt.plans.inputs import read_clean, read_market
-from forecourt.plans.refresh import MarketJob, reconcile_market, run_jobs
-from forecourt.schemas import COMPARABLES, PROVINCE_SUPPLY, SERIES_COUNTS
+from forecourt.plans.refresh import MarketJob, market_figures, market_tables, reconcile_market, run_jobs, tally
+from forecourt.schemas import COMPARABLES, MARKET_TABLES, PROVINCE_SUPPLY, SERIES_COUNTS
 from forecourt.sources.csv_files import load_csv, write_csv
 from forecourt.sources.publishing import Destination, publish_table
 from forecourt.sources.store import FolderStore, Store
-from forecourt.workspace import scratch_path
+from forecourt.workspace import concurrently, materialize, scratch_path
 
 
 def clean_listings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -58,6 +60,42 @@ def market_observation(
     return reconcile_market(destination.primary)
 
 
+def repaired_market_observation(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, destination: Destination | None = None
+) -> DataFrame:
+    """Publish the market tables from the repaired listings, and show per series what repair adds or moves.
+
+    A gain is a published figure less that of the unrepaired listings, which is not published. A spelling of
+    a series that repair removes keeps its row, with negative gains.
+    """
+    destination = destination or Destination.in_folder(spark)
+    source = FolderStore(spark, data_dir)
+    job = MarketJob(source, repair=True)
+    repaired = job.listings(run_date)
+    mended = repaired.groupBy("series").agg(
+        F.count_if("recovered").alias("recovered_rows"), F.count_if(F.col("matched_by") == "name").alias("linked_rows")
+    )
+    steps = [partial(market_tables, repaired, job.config), partial(MarketJob(source).tables, run_date)]
+    tables, unrepaired, mended = concurrently(spark, [*steps, partial(materialize, mended)])
+    destination.publish(tables, run_date)
+
+    published = {table: destination.primary.read(table) for table in MARKET_TABLES}
+    figures = tally(
+        "series",
+        **market_figures(published),
+        supply_rows=(published[PROVINCE_SUPPLY], F.lit(1)),
+        **{f"old_{name}": figure for name, figure in market_figures(unrepaired).items()},
+        **{name: (mended, F.col(name)) for name in mended.columns[1:]},
+    )
+    return figures.selectExpr(
+        *figures.columns[:5],
+        "count_s - old_count_s AS count_gain",
+        "comparable_rows - old_comparable_rows AS comparable_gain",
+        "supply_total - old_supply_total AS supply_gain",
+        *mended.columns[1:],
+    )
+
+
 def comparables_csv_handoff(
     spark: SparkSession,
     data_dir: str,

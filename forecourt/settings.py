@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.asking_price import AskingPriceModel
+from forecourt.models.model_files import with_files
+from forecourt.models.prediction_store import PredictionStore
 from forecourt.models.scoring import AUCTION_FACTOR, FunctionModel, PriceModel, per_request
 from forecourt.models.series_lines import SeriesLineModel
 from forecourt.operators.cleaning import CleaningRules
@@ -22,12 +24,12 @@ from forecourt.operators.comparables import MIN_SAMPLE
 from forecourt.operators.requests import ForecastDates
 from forecourt.operators.valuation import Corrections
 from forecourt.plans.refresh import MarketJob, ValuationJob, run_jobs
-from forecourt.schemas import CAR_LEDGER, INPUTS, PUBLISHED, TRIM_CATALOG
+from forecourt.schemas import CAR_LEDGER, INPUTS, MARKET_TABLES, PUBLISHED, TRIM_CATALOG, VALUATION_TABLES
 from forecourt.sources.database import DatabaseStore
 from forecourt.sources.publishing import Destination
 from forecourt.sources.store import FolderStore, Store
 
-JOBS = ("market", "valuation")
+JOBS = {"market": MARKET_TABLES, "valuation": VALUATION_TABLES}
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class ModelChoice:
     """`module:name` of a function of one request; see `per_request` and `FunctionModel`."""
     batch_function: str | None = None
     """`module:name` of a function of a pandas frame of requests; see `FunctionModel`."""
+    setup: str | None = None
+    """`module:name` of a function that runs once per task. Its result is the pricing function's second argument."""
+    files: str | None = None
+    """A folder that is brought to the executors. `setup` gets the path of the local copy."""
     series_lines: str | None = None
     """The folder of a stored `SeriesLineModel`."""
     asking_prices: str | None = None
@@ -53,13 +59,20 @@ class ModelChoice:
             raise ValueError("model.provinces and model.asking_prices go together")
         if self.auction_factor is not None and not (self.series_lines or self.asking_prices):
             raise ValueError("model.auction_factor only applies to a learned model")
+        if self.setup and not (self.function or self.batch_function):
+            raise ValueError("model.setup only applies to a function")
+        if self.files and not self.setup:
+            raise ValueError("model.files needs a model.setup that reads them")
 
     def load(self, source: Store) -> PriceModel | None:
         spark, factor = source.spark, AUCTION_FACTOR if self.auction_factor is None else self.auction_factor
-        if self.function:
-            return FunctionModel(source.read(TRIM_CATALOG), per_request(_import_function(self.function)))
-        if self.batch_function:
-            return FunctionModel(source.read(TRIM_CATALOG), _import_function(self.batch_function))
+        if name := self.function or self.batch_function:
+            function, setup = _import_function(name), self.setup and _import_function(self.setup)
+            return FunctionModel(
+                source.read(TRIM_CATALOG),
+                per_request(function) if self.function else function,
+                with_files(spark, setup, self.files) if self.files else setup,
+            )
         if self.series_lines:
             return SeriesLineModel.load(spark, self.series_lines, source.read(TRIM_CATALOG), factor)
         if self.asking_prices:
@@ -81,6 +94,9 @@ class RefreshSettings:
     requests_csv: str | None = None
     requests_encoding: str = "UTF-8"
     min_sample: int = MIN_SAMPLE
+    repair_listings: bool = False
+    prediction_dir: str | None = None
+    """Where the fleet's predictions are kept from run to run; see `PredictionStore`."""
 
     @classmethod
     def read(cls, spark: SparkSession, path: Path) -> "RefreshSettings":
@@ -94,7 +110,7 @@ class RefreshSettings:
         targets = {name: _open_store(spark, **place) for name, place in values.pop("targets").items()}
         return cls(
             source=_open_store(spark, **values.pop("source")),
-            destination=Destination(values.pop("export_dir"), targets),
+            destination=Destination(values.pop("export_dir"), targets, values.pop("journal_dir", None)),
             rules=CleaningRules(**values.pop("cleaning", {})),
             corrections=Corrections(**values.pop("corrections", {})),
             model=ModelChoice(**values.pop("model", {})),
@@ -102,20 +118,26 @@ class RefreshSettings:
             **values,
         )
 
-    def refresh(self, run_date: date, jobs: Sequence[str] = JOBS) -> None:
-        """Publish the tables of both weekly jobs, or of the named one."""
-        builders = dict(zip(JOBS, (self.market_job, self.valuation_job)))
-        run_jobs([builders[name]() for name in jobs], self.destination, run_date)
+    def refresh(self, run_date: date, jobs: Sequence[str] = tuple(JOBS), recompute: bool = False) -> None:
+        """Publish the tables of both weekly jobs, or of the named one.
+
+        A run of this date that stopped while publishing is finished from its stored results, unless the
+        inputs have been corrected since and the caller asks to `recompute`.
+        """
+        if recompute or not self.destination.resume(run_date, [table for name in jobs for table in JOBS[name]]):
+            builders = dict(zip(JOBS, (self.market_job, self.valuation_job)))
+            run_jobs([builders[name]() for name in jobs], self.destination, run_date)
 
     def market_job(self) -> MarketJob:
-        return MarketJob(self.source, self.rules, self.min_sample)
+        return MarketJob(self.source, self.rules, self.min_sample, self.repair_listings)
 
     def valuation_job(self) -> ValuationJob:
         if self.requests_csv is None:
             raise ValueError("The valuation job needs the setting requests_csv")
         model = self.model.load(self.source)
+        kept = PredictionStore(FolderStore(self.source.spark, self.prediction_dir)) if self.prediction_dir else None
         return ValuationJob(
-            self.source, self.requests_csv, model, self.corrections, self.requests_encoding, self.forecast
+            self.source, self.requests_csv, model, self.corrections, self.requests_encoding, self.forecast, kept
         )
 
 

@@ -1,6 +1,10 @@
 """A user's own pricing functions, made up for the tests. They know nothing of the library."""
 
+import json
+from pathlib import Path
+
 import pandas as pd
+from pyspark import TaskContext
 
 
 def price_frame(requests: pd.DataFrame) -> pd.DataFrame:
@@ -20,3 +24,19 @@ def price_one(request: dict) -> list[dict]:
         {"province": name, "fb": listed + extra, "pm": (listed + extra) / 2}
         for name, extra in (("east", 0), ("west", 2))
     ]
+
+
+def load_terms(folder: Path) -> dict:
+    terms = json.loads((folder / "terms/shares.json").read_text())
+    _note("load", terms)
+    return terms
+
+
+def price_by_terms(request: dict, terms: dict) -> list[dict]:
+    _note("price", terms)
+    return [{"province": "east", "fb": terms["share"] * request["model_price"], "pm": 1.0}]
+
+
+def _note(call: str, terms: dict) -> None:
+    with open(terms["diary"], "a") as diary:
+        diary.write(f"{call} {TaskContext.get().taskAttemptId()}\n")

@@ -74,7 +74,7 @@ def test_published_and_incremental_queries_follow_both_options(spark, tmp_path):
     main(["query", "series_counts", folder, "--run-date", "2018-09-18", "--keep", f"{folder}/published"])
     assert read_table(spark, f"{folder}/published/replica", SERIES_COUNTS).collect() == [("Line", 1)]
     main(["query", "series_counts_incremental", folder, "--run-date", "2019-09-17", "--keep", f"{folder}/counts"])
-    assert MonthlySeriesCounts(spark, f"{folder}/counts").table.read().isEmpty()
+    assert MonthlySeriesCounts(spark, f"{folder}/counts").read().isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -102,6 +102,31 @@ def test_comparing_targets_fails_if_they_differ(spark, tmp_path, capsys):
     assert "777" in capsys.readouterr().out
 
 
+def test_a_release_is_shown_taken_back_and_repaired(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, listings=listings({}), project_config=watching(1))
+    targets = "".join(f'targets.{name}.folder = "{folder}/{name}"\n' for name in ("first", "second"))
+    settings = f"{folder}/weekly.toml"
+    (tmp_path / "weekly.toml").write_text(f'export_dir = "{folder}/export"\nsource.folder = "{folder}"\n{targets}')
+    for run_date in ("2018-09-18", "2020-09-15"):
+        main(["refresh", settings, "--only", "market", "--run-date", run_date])
+    for command in ("roll-back", "catch-up", "status"):
+        main([command, settings])
+    shown = capsys.readouterr().out
+    assert "again those of 2018-09-18" in shown and "second: withdrawn" in shown and shown.count("expired") == 6
+
+    second = FolderStore(spark, f"{folder}/second")
+    second.replace(SERIES_COUNTS, frame(SERIES_COUNTS.ddl, [("Line", 777)]))
+    main(["resync", settings, "series_counts", "--sound", "first", "--damaged", "second"])
+    assert "replaced" in capsys.readouterr().out and bag(second.read(SERIES_COUNTS)) == {("Line", 1): 1}
+
+
+def test_a_dump_is_imported_or_appended(spark, tmp_path):
+    (tmp_path / "dump.csv").write_bytes("series,count_s\n朗逸,3\n".encode("GBK"))
+    for options in ([], ["--append", "--by-position"]):
+        main(["import-csv", f"{tmp_path}/dump.csv", "series_counts", f"{tmp_path}/lake", "--encoding", "GBK", *options])
+    assert bag(read_table(spark, f"{tmp_path}/lake", SERIES_COUNTS)) == {("朗逸", 3): 2}
+
+
 def test_unusable_requests_are_shown(tmp_path, capsys):
     folder = write_tables(tmp_path, trim_catalog=catalog({}))
     (tmp_path / "asked.csv").write_text(f"{REQUEST_HEADER}\n1,2017/1/1,4,2018/1/1\n777,2017/1/1,4,2018/1/1\n")
@@ -114,7 +139,7 @@ def test_incremental_tables_are_updated(spark, tmp_path):
     main(["merge-ads", f"{folder}/listings.parquet", f"{folder}/ads"])
     main(["update-counts", folder, f"{folder}/counts", "--run-date", "2018-09-18"])
     assert CurrentAds(spark, f"{folder}/ads").table.read().count() == 1
-    assert bag(MonthlySeriesCounts(spark, f"{folder}/counts").table.read(), "count_s") == {2: 1}
+    assert bag(MonthlySeriesCounts(spark, f"{folder}/counts").read(), "count_s") == {2: 1}
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.publishing import Destination
 from forecourt.sources.store import FolderStore, read_table
 from forecourt.statements import statement
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, write_tables
 from tests.rows import RUN_DATE, bag, frame, listings
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -30,6 +30,10 @@ class FlakyStore(FolderStore):
         self.received.append(table)
         super().replace(table, rows)
 
+    def release(self, name, tables, run_date):
+        self.received.extend(tables)
+        super().release(name, tables, run_date)
+
     def replace_snapshot(self, table, rows, run_date):
         self.received.append(table)
         if table == schemas.PLANNED_FORECAST and self.received.count(table) == 1:
@@ -55,11 +59,11 @@ def test_an_interrupted_week_is_completed_by_running_it_again(spark, small_dir,
 
     with pytest.raises(ConnectionError):
         refresh.refresh_week(*week)
-    refresh.refresh_week(*week)
+    refresh.refresh_week(RUN_DATE, FolderStore(spark, f"{tmp_path}/no source"), f"{tmp_path}/no file", destination)
 
     tables = list(refresh.CONTROL_COLUMNS)
-    for attempt in (replica.received[:7], replica.received[7:]):
-        assert (set(attempt[:3]), set(attempt[3:]), len(attempt)) == (set(tables[:3]), set(tables[3:]), 7)
+    assert (set(replica.received[:3]), set(replica.received[3:7])) == (set(tables[:3]), set(tables[3:]))
+    assert replica.received[7:] == [schemas.PLANNED_FORECAST]
     for table in tables:
         expected = run_sql(small_dir, published_rows(table))
         for rows in (primary.read(table), replica.read(table)):
@@ -124,29 +128,45 @@ def test_current_ads_do_not_depend_on_the_order_of_deliveries(spark, tmp_path, o
     assert bag(spark.read.parquet(current.quarantine_dir), "delivery") == {"june": 1}
 
 
-def test_monthly_counts_take_each_listing_once_and_expire_old_months(spark, tmp_path):
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+def test_monthly_counts_take_each_listing_once_and_expire_old_months(spark, tmp_path, inbox):
     september = {"update_time": datetime(2017, 9, 9), "load_time": datetime(2017, 9, 10)}
-    late = {"load_time": datetime(2018, 8, 28)}
 
-    def run(rows, run_date, loaded_before=None):
-        counts = MonthlySeriesCounts(spark, str(tmp_path))
-        counts.update(listings(*rows), run_date, loaded_before)
-        return dict(counts.table.read().select("update_month", "count_s").collect())
+    def run(run_date, loaded_before=None):
+        counts = MonthlySeriesCounts(spark, f"{tmp_path}/counts")
+        counts.update(str(inbox), run_date, loaded_before)
+        return dict(counts.read().select("update_month", "count_s").collect())
 
-    assert run([], date(2018, 8, 21)) == {}
+    assert run(date(2018, 8, 21)) == {}
+    write_tables(inbox, first=listings(september, {}, {"load_time": datetime(2018, 8, 28)}))
     august = date(2018, 8, 28)
-    assert run([september, {}, late], august, loaded_before=august) == {date(2017, 9, 1): 1, date(2018, 6, 1): 1}
-    assert run([late], RUN_DATE) == {date(2018, 6, 1): 2}
-    assert run([september, {}, late], RUN_DATE) == {date(2018, 6, 1): 2}
+    assert run(august, loaded_before=august) == {date(2017, 9, 1): 1, date(2018, 6, 1): 1}
+    assert run(RUN_DATE) == run(RUN_DATE) == run(RUN_DATE, loaded_before=august) == {date(2018, 6, 1): 2}
+    write_tables(inbox, first=listings({}))
+    with pytest.raises(ValueError, match="first.parquet was rewritten"):
+        run(RUN_DATE)
 
 
-def test_a_delivery_with_earlier_load_times_is_counted_like_a_full_recount(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("fate", ["kept", "purged", "unreadable"])
+def test_a_late_delivery_equals_a_full_recount_whatever_became_of_earlier_ones(spark, small_dir, tmp_path, inbox, fate):
     everything = read_table(spark, small_dir, schemas.LOADED_LISTINGS)
-    counts = MonthlySeriesCounts(spark, str(tmp_path))
-    counts.update(everything.where(F.hash("mile") % 2 == 0), date(2018, 8, 28))
+    counts, taken = MonthlySeriesCounts(spark, f"{tmp_path}/counts"), inbox / "punctual.parquet"
+    write_tables(inbox, punctual=everything.where(F.hash("mile") % 5 != 0))
+    counts.update(str(inbox), date(2018, 8, 28))
+    if fate == "purged":
+        taken.unlink()
+    if fate == "unreadable":
+        # Spoilt on purpose, to show that a file once taken is not opened again.
+        taken.write_bytes(bytes(taken.stat().st_size))
+    write_tables(inbox, late=everything.where(F.hash("mile") % 5 == 0))
     for _ in range(2):
-        counts.update(everything, RUN_DATE)
-        assert_same_rows(counts.table.read(), run_sql(small_dir, statement("series_counts_incremental")))
+        counts.update(str(inbox), RUN_DATE)
+        assert_same_rows(counts.read(), run_sql(small_dir, statement("series_counts_incremental")))
 
 
 def test_a_history_filled_in_pieces_and_twice_equals_one_filled_at_once(spark, small_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Weekly runs that are steered by their settings alone."""
 
+import json
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -9,6 +11,7 @@ from forecourt import schemas
 from forecourt.models import series_lines
 from forecourt.models.asking_price import AskingPriceModel
 from forecourt.plans import refresh
+from forecourt.session import overriding
 from forecourt.settings import RefreshSettings
 from tests.comparison import write_tables
 from tests.rows import RUN_DATE, bag, catalog, clean, config, financials, frame, inventory, listings, rates
@@ -54,6 +57,35 @@ def test_one_plain_function_and_own_forecast_dates_produce_all_four_tables(spark
     }
 
 
+def test_model_files_are_shipped_loaded_once_per_task_and_used_for_all_four_tables(spark, basics, tmp_path):
+    diary, terms = tmp_path / "diary.txt", tmp_path / "model/terms/shares.json"
+    terms.parent.mkdir(parents=True)
+    scorer = {"function": "tests.pricing:price_by_terms", "setup": "tests.pricing:load_terms"}
+    settings = RefreshSettings.of(spark, {**basics, "model": {**scorer, "files": f"{tmp_path}/model"}})
+    for share in (0.25, 0.5):
+        terms.write_text(json.dumps({"share": share, "diary": str(diary)}))
+        job = settings.valuation_job()
+        terms.write_text("retraining has begun")
+        with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+            refresh.run_jobs([job], settings.destination, RUN_DATE)
+        found = bag(refresh.published_prices(settings.destination.primary), "table_name", "fb_price")
+        assert set(found) == {(table.name, 100 * share) for table in schemas.VALUATION_TABLES}
+    calls = [line.split() for line in diary.read_text().splitlines()]
+    loads, prices = (Counter(task for kind, task in calls if kind == name) for name in ("load", "price"))
+    assert loads == dict.fromkeys(prices, 1) and max(prices.values()) > 1
+
+
+def test_a_week_may_repair_its_listings_and_keep_its_predictions(spark, basics, tmp_path):
+    write_tables(tmp_path, listings=listings({}, {"series": "LINE"}), price_rates=rates({}))
+    plain = RefreshSettings.of(spark, basics).valuation_job().tables(RUN_DATE)
+    settings = RefreshSettings.of(spark, {**basics, "repair_listings": True, "prediction_dir": f"{tmp_path}/kept"})
+    settings.refresh(RUN_DATE)
+    assert bag(settings.destination.primary.read(schemas.SERIES_COUNTS)) == {("Line", 2): 1}
+    for table in (schemas.CAR_VALUATION, schemas.PROVINCE_VALUATION):
+        assert bag(settings.destination.primary.read(table)) == bag(plain[table])
+    assert bag(settings.valuation_job().kept.read(), "scored_on") == {RUN_DATE: 1}
+
+
 @pytest.mark.parametrize("kind", ["series_lines", "asking_prices"])
 def test_a_stored_learned_model_can_be_named(spark, basics, tmp_path, kind):
     folder, market = f"{tmp_path}/model", clean(*[{"user_years": 1, "mile": 3}] * 50)
@@ -95,6 +127,8 @@ def test_a_week_runs_on_own_table_names_text_dates_and_an_existing_history(spark
         ({"model": {"function": "a:b", "series_lines": "c"}}, "more than one"),
         ({"model": {"asking_prices": "folder"}}, "go together"),
         ({"model": {"auction_factor": 0.8}}, "learned model"),
+        ({"model": {"setup": "a:b"}}, "only applies to a function"),
+        ({"model": {"function": "a:b", "files": "folder"}}, "needs a model.setup"),
         ({"forecast": {"anchors": ["2020-01-15"]}}, "plain dates"),
         ({"source": {"folder": "tables", "tables": {"listing": "ads"}}}, "unknown tables: listing"),
     ],

@@ -44,6 +44,7 @@ LOOPING_OR_STORING = [
     "market_observation",
     "nearest_comparables_value",
     "planned_forecast",
+    "repaired_market_observation",
     "series_counts_incremental",
     "target_divergence",
 ]
