@@ -13,7 +13,6 @@ prediction each, ids may be null, an empty table gives an empty result, and othe
 through unless they are named like the two results.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +31,9 @@ _TRAINING_TASKS = 8
 _LOTS = 1 << 30
 # Turns regression outputs, near 1 for the language and near 0 for the rest, into shares that add up to 1.
 _SHARPNESS = 10.0
-
-_log = logging.getLogger(__name__)
+# The shares are those of so many leading languages, so that they do not thin out as more are learned.
+_CONTENDERS = 4
+_LEAST_LANDMARKS_PER_LANGUAGE = 4
 
 
 @dataclass(frozen=True)
@@ -80,20 +80,23 @@ class LanguageModel:
             return documents.where(_has_letter())
         rows = on_all_cores(documents.where(_has_letter()))
         scored = rows.select(F.struct("*").alias("row"), self._verdict().alias("verdict"))
-        return scored.where(F.col("verdict.score") >= min_score).select("row.*")
+        return scored.where(F.col("verdict.support") >= min_score).select("row.*")
 
     def _verdict(self) -> Column:
-        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        """`support` is the `score`, were a model of few languages filled up with ones that the text is unlike."""
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("support"))
         if not self.languages:
             return unknown
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang string, score double, support double")
         def classify(texts: pa.Array) -> pa.Array:
             blocks = [_unit_rows(present) @ self.weights for present in self.spectrum.presence(texts)]
             outputs = np.concatenate(blocks).astype(np.float64)
-            scores = 1 / np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
+            leading = np.sort(outputs, axis=1)[:, -_CONTENDERS:]
+            odds = np.exp(_SHARPNESS * (leading - leading[:, -1:])).sum(axis=1)
+            absent = (_CONTENDERS - leading.shape[1]) * np.exp(-_SHARPNESS * leading[:, -1])
             best = pa.array(self.languages).take(outputs.argmax(axis=1))
-            return pa.StructArray.from_arrays([best, pa.array(scores)], ["lang", "score"])
+            return pa.StructArray.from_arrays([best, 1 / odds, 1 / (odds + absent)], ["lang", "score", "support"])
 
         # Marked so that a filter on the score neither repeats the call nor moves it before the deal.
         return F.when(_has_letter(), classify.asNondeterministic()(text_or_empty())).otherwise(unknown)
@@ -106,18 +109,15 @@ def fit_language_model(
     ridge: float = 0.01,
     spectrum: Spectrum = Spectrum(),
 ) -> LanguageModel:
-    """Learn the values of `lang` from `text`.
+    """Learn every value of `lang` from `text`.
 
     Each language gives a repeatable sample of about `rows_per_language` distinct rows, or all that it has,
-    and an equal share of the `landmarks`. So the sample holds at most that many languages, the commonest.
+    and an equal share of the `landmarks`, but at least four. Beyond 64 languages, memory therefore grows
+    with their number: a task needs about 200 MB for 300 of them.
     """
     lot = (lane(_LOTS, "doc_id", "text") / _LOTS).alias("lot")
     labelled = labelled.select("text", F.col("lang").cast("string"), lot).where(F.isnotnull("lang") & _has_letter())
-    counted = labelled.groupBy("lang").agg(F.approx_count_distinct("lot").alias("size"))
-    commonest = counted.orderBy(F.desc("size"), "lang").take(landmarks + 1)
-    if len(commonest) > landmarks:
-        _log.warning("Only the %d commonest languages are learned; raise `landmarks` to learn more", landmarks)
-    sizes = dict(sorted(commonest[:landmarks]))
+    sizes = dict(sorted(labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).collect()))
     if not sizes:
         return LanguageModel((), np.zeros((1 << spectrum.bits, 0), np.float32), spectrum)
 
@@ -128,7 +128,7 @@ def fit_language_model(
     sample = labelled.withColumn("label", label).withColumn("turn", turn).where(F.col("turn") < rows_per_language)
     examples = materialize(_as_bits(sample.repartition(_TRAINING_TASKS), spectrum))
 
-    landmark_bits = _choose_landmarks(examples, landmarks // len(languages))
+    landmark_bits = _choose_landmarks(examples, max(landmarks // len(languages), _LEAST_LANDMARKS_PER_LANGUAGE))
     gram, moments = _normal_equations(examples, landmark_bits, len(languages))
     features = _unit_rows(np.unpackbits(landmark_bits, axis=1))
     dual = np.linalg.lstsq(gram + ridge * (features @ features.T), moments, rcond=1e-12)[0]

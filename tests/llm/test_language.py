@@ -85,7 +85,23 @@ def test_without_labels_nothing_is_known_and_nothing_readable_is_rejected(spark)
         assert bag(model.accepted(rows)) == [(1, "some words", None)]
 
 
-def test_with_more_languages_than_landmarks_the_commonest_are_learned_with_a_warning(spark, caplog):
-    rows = [row for row in examples(1, 5) if row[2] != "en" or row[0] < 4]
-    assert fit_language_model(labelled(spark, rows), landmarks=3).languages == ("de", "fr", "ru")
-    assert "raise `landmarks`" in caplog.text
+def test_every_one_of_many_languages_is_learned_and_accepted(spark):
+    rng = random.Random(6)
+
+    def text(language: int) -> str:
+        letters = [chr(0x4E00 + 20 * language + offset) for offset in range(20)]
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(60))
+
+    rows = labelled(spark, ((number, text(number % 300), f"l{number % 300:03}") for number in range(1800)))
+    model = fit_language_model(rows.where("doc_id < 1500"))
+    assert len(model.languages) == 300 and model.accepted(rows).count() == 1800
+    assert model.predict(rows).where("lang != lang_pred").isEmpty()
+    assert model.accepted(documents(spark, [(1, text(400))])).isEmpty()
+
+
+def test_a_bilingual_text_is_accepted_and_a_foreign_one_not_even_by_a_model_of_one_language(spark, model):
+    rng = random.Random(7)
+    assert model.accepted(documents(spark, [(1, f"{prose(rng, 100, 'de')}\n{prose(rng, 100, 'ru')}")])).count() == 1
+    english = fit_language_model(labelled(spark, (row for row in examples(8, 10) if row[2] == "en")))
+    texts = documents(spark, [(1, prose(rng, 30)), (2, prose(rng, 30, "ru"))])
+    assert bag(english.accepted(texts).select("doc_id")) == [(1,)]
