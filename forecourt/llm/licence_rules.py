@@ -4,108 +4,194 @@ Patterns apply to normalised sentences: lower case, American spelling of "licens
 in place of everything but letters and digits. Licences go by their SPDX names where they have one.
 """
 
+import re
 from typing import NamedTuple
 
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "unknown", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
 
-# Only a sentence that holds one of these, before it is normalised, can be a notice. Others are passed over cheaply.
-CUES = (
-    *("licen", "reserved", "under", "redistribut", "permission", "domain", "provided", "misrepresent", "advertising"),
-    *("creative commons", "cc0", "cc-by", "cc by-", "cc by 2.", "cc by 3.", "cc by 4."),
-)
-
 # Such a clause grants nothing, whatever licence it names. The rest of its sentence still counts.
 DENIAL = (
-    r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|published) under\b.*?(?=\bbut\b|$)"
+    r"(?:\b(?:not|never|no longer)|n t) (?:(?:be )?(?:released|distributed|available|published) under"
+    r"|(?:\w+ ){0,3}?licensed)\b.*?(?=\bbut\b|$)"
 )
 
-_GRANT = (
-    r"(?:\b(?:(?:licensed|released|distributed|available|published|provided|it|is|but) under|under the terms of"
-    r"|governed by|subject to|license identifier)|^license) (?:\w+ ){0,12}?"
-)
-_VERSION = r" ?(?:(?:as published by the free software foundation )?(?:either )?version |v ?)?"
+
+class Sentence(NamedTuple):
+    """Whatever matches the `pattern` holds one of the word `stems`, which are far quicker to look for."""
+
+    stems: str
+    pattern: str
 
 
 class Rule(NamedTuple):
-    """A licence holds where these `sentences`, separated by spaces, follow each other among the known ones."""
+    """A licence holds where these `sentences`, separated by spaces, follow each other among the known ones.
+
+    After three dots a sentence may follow at any distance, and what lies between is the licence's own
+    prose. The sentences of the `appendix` may come after them, and are then its own too.
+    """
 
     licence: str
     category: str
     sentences: str
+    appendix: str = ""
+
+    @property
+    def pattern(self) -> str:
+        """The rule as a regular expression over identifiers in angle brackets."""
+        return f"{_steps(self.sentences)}(?:{_steps(self.appendix)})?"
+
+
+def _steps(sentences: str) -> str:
+    steps = (name.rpartition("...") for name in sentences.split())
+    return "".join(f"(?>{'.*?' if gap else ''}<{re.escape(name)}>)" for _, gap, name in steps)
+
 
+def _phrase(pattern: str) -> Sentence:
+    """A sentence that is known by some words. The longest of those outside brackets is its stem."""
+    fixed = re.findall("[a-z]+", re.sub(r"\(.*?\)|licens", " ", pattern))
+    return Sentence(max(fixed, key=len), rf"\b{pattern}\b")
 
-def _gnu(letters: str, words: str, version: str) -> str:
+
+_VERSION = r" ?(?:(?:as published by the free software foundation )?(?:either )?version |v ?)?"
+
+
+def _gnu(letters: str, words: str, version: str) -> tuple[str, str, str]:
     name = rf"(?:gnu {words}general public license|(?:gnu )?{letters})"
-    return rf"{name}{_VERSION}{version}" if version else rf"{name}(?!{_VERSION}\d)"
+    return "copyleft", "gnu gpl", rf"{name}{_VERSION}{version}" if version else rf"{name}(?!{_VERSION}\d)"
 
 
-def _creative_commons(letters: str, words: str) -> str:
+def _creative_commons(category: str, letters: str, words: str) -> tuple[str, str, str]:
     further_terms = r"(?! (?:nc|nd|sa|non ?commercial|no ?deriv|share ?alike))"
-    return rf"(?:cc by{letters}|creative commons attribution{words}){further_terms}"
+    return category, "cc commons", rf"(?:cc by{letters}|creative commons attribution{words}){further_terms}"
 
 
-# Licences that a sentence can grant by name: their category and how the name is written.
+# Licences that a sentence can grant by name: their category, the stems of the name, and how it is written.
 _NAMED = {
-    "MIT": ("permissive", r"(?:mit|expat) license|(?<=identifier |under |license |or |and )mit(?! 0)"),
-    "MIT-0": ("permissive", r"mit 0|mit no attribution"),
-    "Apache-2.0": ("permissive", rf"apache(?: software)?(?: license)?{_VERSION}2"),
-    "BSD-2-Clause": ("permissive", r"bsd 2 clause|2 clause bsd|simplified bsd"),
-    "BSD-3-Clause": ("permissive", r"bsd 3 clause|3 clause bsd|(?:new|modified) bsd"),
-    "BSD-4-Clause": ("permissive", r"bsd 4 clause|4 clause bsd|original bsd"),
-    "0BSD": ("permissive", r"0bsd|zero clause bsd"),
-    "ISC": ("permissive", r"isc license|(?<=identifier |license )isc"),
-    "Zlib": ("permissive", r"zlib license|(?<=identifier |license )zlib"),
-    "BSL-1.0": ("permissive", r"boost software license|bsl 1 0"),
-    "MPL-2.0": ("copyleft", rf"(?:mozilla public license|mpl){_VERSION}2"),
-    "EPL-2.0": ("copyleft", rf"(?:eclipse public license|epl){_VERSION}2"),
-    "GPL-2.0": ("copyleft", _gnu("gpl", "", "2")),
-    "GPL-3.0": ("copyleft", _gnu("gpl", "", "3")),
-    "GPL": ("copyleft", _gnu("gpl", "", "")),
-    "LGPL-2.1": ("copyleft", _gnu("lgpl", "lesser ", "2 1")),
-    "LGPL-3.0": ("copyleft", _gnu("lgpl", "lesser ", "3")),
-    "LGPL": ("copyleft", _gnu("lgpl", "lesser ", "")),
-    "AGPL-3.0": ("copyleft", _gnu("agpl", "affero ", "3")),
-    "GFDL": ("copyleft", r"gnu free documentation license|gfdl"),
-    "CC-BY": ("permissive", _creative_commons("", "")),
-    "CC-BY-SA": ("copyleft", _creative_commons(" sa", " share ?alike")),
-    "CC-BY-ND": ("no-derivatives", _creative_commons(" nd", r" no ?deriv\w*")),
-    "CC-BY-NC": ("non-commercial", _creative_commons(" nc", " non ?commercial")),
-    "CC-BY-NC-SA": ("non-commercial", _creative_commons(" nc sa", " non ?commercial share ?alike")),
-    "CC-BY-NC-ND": ("non-commercial", _creative_commons(" nc nd", r" non ?commercial no ?deriv\w*")),
-    "CC0-1.0": ("public-domain", r"cc0|creative commons zero"),
-    "Unlicense": ("public-domain", r"unlicense"),
+    "MIT": ("permissive", "mit expat", r"(?:mit|expat) license\b|(?<= )mit(?! 0| no attribution)|mit(?= licensed)"),
+    "MIT-0": ("permissive", "mit", r"mit 0|mit no attribution"),
+    "Apache-2.0": ("permissive", "apache", rf"apache(?: software)?(?: license)?{_VERSION}2"),
+    "BSD-2-Clause": ("permissive", "bsd", r"bsd 2 clause|2 clause bsd|simplified bsd"),
+    "BSD-3-Clause": ("permissive", "bsd", r"bsd 3 clause|3 clause bsd|(?:new|modified) bsd"),
+    "BSD-4-Clause": ("permissive", "bsd", r"bsd 4 clause|4 clause bsd|original bsd"),
+    "0BSD": ("permissive", "bsd", r"0bsd|zero clause bsd"),
+    "ISC": ("permissive", "isc", r"isc license\b|(?<= )isc"),
+    "Zlib": ("permissive", "zlib", r"zlib license\b|(?<= )zlib"),
+    "BSL-1.0": ("permissive", "boost bsl", r"boost software license|bsl 1 0"),
+    "Artistic-1.0": ("copyleft", "artistic", rf"artistic 1 0(?: perl)?|artistic license(?!{_VERSION}2)"),
+    "MPL-1.1": ("copyleft", "mozilla mpl", rf"(?:mozilla public license|mpl){_VERSION}1 1"),
+    "MPL-2.0": ("copyleft", "mozilla mpl", rf"(?:mozilla public license|mpl){_VERSION}2"),
+    "EPL-2.0": ("copyleft", "eclipse epl", rf"(?:eclipse public license|epl){_VERSION}2"),
+    "GPL-1.0": _gnu("gpl", "", "1"),
+    "GPL-2.0": _gnu("gpl", "", "2"),
+    "GPL-3.0": _gnu("gpl", "", "3"),
+    "GPL": _gnu("gpl", "", ""),
+    "LGPL-2.0": _gnu("lgpl", "(?:lesser|library) ", r"2(?! 1\b)"),
+    "LGPL-2.1": _gnu("lgpl", "lesser ", "2 1"),
+    "LGPL-3.0": _gnu("lgpl", "lesser ", "3"),
+    "LGPL": _gnu("lgpl", "(?:lesser|library) ", ""),
+    "AGPL-3.0": _gnu("agpl", "affero ", "3"),
+    "GFDL": ("copyleft", "gnu gfdl", r"gnu free documentation license|gfdl"),
+    "CC-BY": _creative_commons("permissive", "", ""),
+    "CC-BY-SA": _creative_commons("copyleft", " sa", " share ?alike"),
+    "CC-BY-ND": _creative_commons("no-derivatives", " nd", r" no ?deriv\w*"),
+    "CC-BY-NC": _creative_commons("non-commercial", " nc", " non ?commercial"),
+    "CC-BY-NC-SA": _creative_commons("non-commercial", " nc sa", " non ?commercial share ?alike"),
+    "CC-BY-NC-ND": _creative_commons("non-commercial", " nc nd", r" non ?commercial no ?deriv\w*"),
+    "CC0-1.0": ("public-domain", "cc commons", r"cc0|creative commons zero"),
+    "Unlicense": ("public-domain", "licen", r"unlicense"),
 }
 
-# A name counts after words of granting, or as a heading. A sentence that talks about a licence does not.
+# Between the words of granting and a name there may stand only these words, and the names of other licences.
+_LINKING_WORDS = (
+    "a|an|and|any|at|both|conditions|either|later|licenses?|of|only|option|or|terms|the|version|your"
+    r"|[al]?gpl\w*|apache|bsd|by|cc0?|clause|general|gnu|isc|lesser|mit|mozilla|mpl|nc|nd|public|sa|zlib|v?\d+"
+)
+_GRANT = (
+    r"(?:\b(?:(?:licensed|released|distributed|available|published|provided|(?:modify|distribute|use) it|but) under"
+    r"|under the terms of|governed by|subject to the(?= terms of| mozilla))|^license)"
+    rf" (?:(?:{_LINKING_WORDS}) ){{0,14}}?"
+)
+_HEADING_END = (
+    r"(?: (?:v|version|license|only|or later|international|universal|unported|public|\d+)\b){0,8}"
+    r"(?:$| copyright\b| https?\b| [a-z]{3,9} (?:19|20)\d\d\b)"
+)
+
+
+def _granting(stems: str, written: str) -> Sentence:
+    """A name counts where it is granted, is a heading or is an SPDX term, but not where it is talked about."""
+    name = rf"(?>{written})\b"
+    forms = [
+        rf"{_GRANT}{name}",
+        rf"^(?:the )?{name}(?={_HEADING_END})",
+        rf"^spdx license identifier {name}(?=(?: \d+){{0,3}}(?: only| or later)?$)",
+        rf"(?:^|\b(?:is|are) ){name}(?=(?: 0)? licensed\b)",
+        rf"\b(?=cc[ 0]){name}(?= \d \d(?: international| unported)?$)",
+    ]
+    return Sentence(stems, "|".join(forms))
+
+
+LATER_VERSION = "later-version"
+# Passages of the licences' own texts.
+_PASSAGES = {
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit-notice": r"this permission notice (?:\w+ ){0,4}shall be included in all copies",
+    "bsd-grant": "redistribution and use in source and binary forms",
+    "bsd-source": "redistributions of source code must retain",
+    "bsd-binary": "redistributions in binary form must reproduce",
+    "bsd-advertising": "all advertising materials mentioning features",
+    "bsd-endorsement": "to endorse or promote products derived from this software",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
+    "isc-notice": "this permission notice appear in all copies",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": "the origin of this software must not be misrepresented",
+    "unencumbered": "free and unencumbered software",
+    "public-domain": "(?:released|dedicated|placed|work is) (?:in|to|into) the public domain",
+    "as-is": r"is provided (?:\w+ ){0,6}as is",
+    "rights-reserved": "all rights reserved",
+    "end-of-terms": "end of terms and conditions",
+    "apache-terms": "terms and conditions for use reproduction and distribution",
+    "apache-grant": "each contributor hereby grants to you a perpetual worldwide",
+    "apache-appendix": "how to apply the apache license to your work",
+    "apache-closing": "specific language governing permissions and limitations",
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies",
+    "gnu-warranty": "there is no warranty for the (?:program|library)",
+    "gnu-appendix": "how to apply these terms to your new (?:programs|libraries)",
+    "lgpl-basis": "incorporates the terms and conditions of version 3",
+    "lgpl-closing": "permanent authorization for you to choose that version for the library",
+    "gfdl-purpose": "to make a manual textbook or other",
+    "gfdl-versions": "you may choose any version ever published not as a draft",
+    "gfdl-closing": "if your document contains nontrivial examples of program code",
+    "mpl-grant": "hereby grants you a world wide royalty free non exclusive license",
+    "mpl-1-closing": "you should use the text of this exhibit a",
+    "mpl-2-closing": "this source code form is incompatible with secondary licenses",
+    "artistic-intent": "to state the conditions under which a package may be copied",
+    "artistic-warranty": "this package is provided as is and without any",
+}
 SENTENCES = {
-    **{
-        name: rf"(?:{_GRANT}|^(?:the )?)(?>{written})\b(?!(?: 0)?(?: license)? (?:is|was|has|does|allows|requires)\b)"
-        for name, (_, written) in _NAMED.items()
-    },
-    "later-version": r"\b(?:any later version|or later)\b",
-    "mit-grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
-    "mit-notice": r"\bthis permission notice (?:\w+ ){0,4}shall be included in all copies\b",
-    "bsd-grant": r"\bredistribution and use in source and binary forms\b",
-    "bsd-source": r"\bredistributions of source code must retain\b",
-    "bsd-binary": r"\bredistributions in binary form must reproduce\b",
-    "bsd-advertising": r"\ball advertising materials mentioning features\b",
-    "bsd-endorsement": r"\bto endorse or promote products derived from this software\b",
-    "isc-grant": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or\b",
-    "isc-notice": r"\bthis permission notice appear in all copies\b",
-    "zlib-grant": r"\bpermission is granted to anyone to use this software for any purpose\b",
-    "zlib-origin": r"\bthe origin of this software must not be misrepresented\b",
-    "unencumbered": r"\bfree and unencumbered software\b",
-    "public-domain": r"\b(?:released|dedicated|placed|work is) (?:in|to|into) the public domain\b",
-    "as-is": r"\bis provided (?:\w+ ){0,6}as is\b",
-    "rights-reserved": r"\ball rights reserved\b",
+    **{name: _granting(stems, written) for name, (_, stems, written) in _NAMED.items()},
+    **{name: _phrase(passage) for name, passage in _PASSAGES.items()},
+    "gnu-closing": Sentence("there licen gnu", "all there is to it|instead of this license|and follow the gnu agpl"),
+    LATER_VERSION: Sentence("later +", r"\b(?:any later version|or later)\b"),
 }
 
-# A sentence that matches none of the above, but this, grants a licence that is not known here.
-UNKNOWN_GRANT = ("unknown-grant", r"\b(?:licensed under|spdx license identifier|under the (?:\w+ ){1,6}license)\b")
+# A sentence that names no known licence, but matches this, grants a licence that is not known here.
+UNKNOWN_GRANT = "unknown-grant"
+ANY_GRANT = Sentence("licen", r"\b(?:licensed under|spdx license identifier|under the (?:\w+ ){1,6}license)\b")
 
+_GNU_TEXTS = ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "AGPL-3.0")
 # Rules apply in this order, and each uses up its sentences, so longer sequences come before their parts.
 RULES = (
+    *(
+        Rule(name, "copyleft", f"{name} gnu-verbatim ...gnu-warranty ...end-of-terms", "gnu-appendix ...gnu-closing")
+        for name in _GNU_TEXTS
+    ),
+    Rule("LGPL-3.0", "copyleft", "LGPL-3.0 gnu-verbatim ...lgpl-basis ...lgpl-closing"),
+    Rule("GFDL", "copyleft", "GFDL gnu-verbatim ...gfdl-purpose ...gfdl-versions", "...gfdl-closing"),
+    Rule("MPL-1.1", "copyleft", "MPL-1.1 ...mpl-grant ...as-is ...mpl-1-closing"),
+    Rule("MPL-2.0", "copyleft", "MPL-2.0 ...mpl-grant ...as-is ...mpl-2-closing"),
+    Rule("Apache-2.0", "permissive", "apache-terms apache-grant ...end-of-terms", "apache-appendix ...apache-closing"),
+    Rule("Artistic-1.0", "copyleft", "artistic-intent ...bsd-endorsement ...artistic-warranty"),
     Rule("BSD-4-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement"),
     Rule("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd-grant bsd-source bsd-binary"),
@@ -115,10 +201,10 @@ RULES = (
     Rule("0BSD", "permissive", "isc-grant"),
     Rule("Zlib", "permissive", "zlib-grant zlib-origin"),
     Rule("Unlicense", "public-domain", "unencumbered public-domain"),
-    *(Rule(f"{name}-or-later", "copyleft", f"{name} later-version") for name in _NAMED if "GPL-" in name),
-    *(Rule(name, category, name) for name, (category, _) in _NAMED.items()),
+    *(Rule(f"{name}-or-later", "copyleft", f"{name} {LATER_VERSION}") for name in _NAMED if "GPL-" in name),
+    *(Rule(name, category, name) for name, (category, *_) in _NAMED.items()),
     Rule("public-domain", "public-domain", "public-domain"),
-    *(Rule("unknown", "unknown", grant) for grant in ("unknown-grant", "mit-grant", "bsd-grant", "zlib-grant")),
+    *(Rule("unknown", "unknown", grant) for grant in (UNKNOWN_GRANT, "mit-grant", "bsd-grant", "zlib-grant")),
 )
 
 # Many licences open with these words, so they count only where no other rule applies.

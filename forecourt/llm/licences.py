@@ -1,8 +1,9 @@
 """Licence scans by sentences and rules (after German, Manabe and Inoue, ASE 2010).
 
 A text is split into sentences. Each is normalised and mapped to the identifiers of the known licence
-sentences in it. The document's sequence of identifiers is then read by ordered rules. It is one pass
-of Spark SQL functions, with no shuffle.
+sentences in it. The document's sequence of identifiers is then read by ordered rules. Each term of an
+SPDX expression is a sentence of its own, so a choice of licences is reported like a combination of them.
+It is one pass of Spark SQL functions, with no shuffle.
 
 Odd input: a text that is null or empty, like any without a licence, has no licences and the category
 `none`. Texts are scanned whole, however long. Of equally restrictive licences the one whose name
@@ -10,7 +11,7 @@ sorts first is the main one. Every row gets its own result, also a repeated one
 An empty table gives an empty result. Other columns are ignored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,38 +19,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import on_all_cores
-from forecourt.llm.licence_rules import CATEGORIES, CUES, DENIAL, LAST_RESORT, RULES, SENTENCES, UNKNOWN_GRANT, Rule
+from forecourt.llm.licence_rules import (
+    ANY_GRANT,
+    CATEGORIES,
+    DENIAL,
+    LAST_RESORT,
+    LATER_VERSION,
+    RULES,
+    SENTENCES,
+    UNKNOWN_GRANT,
+    Rule,
+    Sentence,
+)
 
 NO_LICENCE = "none"
 _NOTICE_OPENING = r"licen[cs]e:|spdx-|cc[ -]by|cc0|creative commons|(?:the )?(?:mit|isc|apache) licen[cs]e"
 _UNFINISHED_LINE = r"\b(?:the|an?|under|of|by|to|or|and)[ \r]{0,4}\n"
 # Closing punctuation before white space, or a line with no word in it. Notices wrap at single line breaks,
 # so one ends a sentence only if the next line opens like a notice and its own line does not lead up to that.
-_SENTENCE_END = (
+SENTENCE_END = (
     r"(?<!\bv)[.!?](?=\s)|\n[^\p{L}\p{N}\n]*+\n"
     rf"|\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{_NOTICE_OPENING}))(?<!{_UNFINISHED_LINE})"
 )
+# One term of an SPDX expression. An exception only ever grants more, and is passed over.
+SPDX_TERM = (
+    r"(?:spdx-licen[cs]e-identifier:|\G(?!\A)[ \t)]++(?:and|or)\b)[ \t(]*+([\w.+:-]*[\w+])(?:[ \t]+with[ \t]+[\w.-]+)?"
+)
 
 
 def scan_licences(
-    documents: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
-    rules: Sequence[Rule] = RULES,
-    cues: Sequence[str] = CUES,
+    documents: DataFrame, sentences: Mapping[str, Sentence] = SENTENCES, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Per document: `doc_id`, its most restrictive `licence` and that one's `category`, all its `licences`
     from the most restrictive on, and the `sentence_ids` that are the evidence."""
-
-    def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in cues))
-
-    relevant = F.transform(F.filter(F.split("lowered", _SENTENCE_END), has_cue), _normalised)
-    identified = F.flatten(F.transform(relevant, lambda sentence: _identifiers(sentence, sentences)))
+    lowered = F.col("lowered")
+    by_terms = F.regexp_replace(lowered, SPDX_TERM, ". spdx-license-identifier: $1 . ")
+    split = F.split(F.when(lowered.contains("spdx-"), by_terms).otherwise(lowered), SENTENCE_END)
+    relevant = F.filter(split, lambda sentence: _may_match(sentence, [*sentences.values(), ANY_GRANT]))
+    identified = F.transform(F.transform(relevant, _normalised), lambda sentence: _identifiers(sentence, sentences))
     main = F.get("found", 0)
     return (
         on_all_cores(documents.select("doc_id", "text"))
-        .withColumn("lowered", F.lower("text"))
-        .withColumn("sentence_ids", F.when(has_cue(F.col("lowered")), identified).otherwise(F.array()))
+        .withColumn("lowered", F.lower(F.coalesce("text", F.lit(""))))
+        .withColumn("sentence_ids", F.flatten(identified))
         .withColumn("found", _apply_rules(F.col("sentence_ids"), rules))
         .select(
             "doc_id",
@@ -66,19 +78,26 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "), DENIAL, ""))
 
 
-def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
+def _may_match(text: Column, known: Iterable[Sentence]) -> Column:
+    stems = {stem for entry in known for stem in entry.stems.split()}
+    shortest = sorted(stem for stem in stems if not any(other in stem for other in stems - {stem}))
+    return reduce(or_, map(text.contains, shortest))
+
+
+def _identifiers(sentence: Column, known: Mapping[str, Sentence]) -> Column:
     """The identifiers of the known sentences in a normalised one, in the order in which they end."""
 
-    def sighting(name: str, pattern: str) -> Column:
-        end = F.length(F.regexp_substr(sentence, F.lit(pattern))) + F.regexp_instr(sentence, F.lit(pattern))
-        return F.struct(end.alias("end"), F.lit(name).alias("id"))
+    def sighting(name: str, entry: Sentence) -> Column:
+        pattern = F.lit(entry.pattern)
+        end = F.length(F.regexp_substr(sentence, pattern)) + F.regexp_instr(sentence, pattern)
+        return F.struct(F.when(_may_match(sentence, [entry]), end).alias("end"), F.lit(name).alias("id"))
 
-    sightings = F.array(*(sighting(name, pattern) for name, pattern in known.items()))
+    sightings = F.array(*(sighting(name, entry) for name, entry in known.items()))
     found = F.sort_array(F.filter(sightings, lambda entry: entry.end.isNotNull()))["id"]
-    unknown, pattern = UNKNOWN_GRANT
 
     def or_unknown(ids: Column) -> Column:
-        return F.when((F.size(ids) == 0) & sentence.rlike(pattern), F.array(F.lit(unknown))).otherwise(ids)
+        is_unknown = (F.size(F.array_remove(ids, LATER_VERSION)) == 0) & sentence.rlike(ANY_GRANT.pattern)
+        return F.when(is_unknown, F.array(F.lit(UNKNOWN_GRANT))).otherwise(ids)
 
     return F.transform(F.array(found), or_unknown)[0]
 
@@ -91,7 +110,8 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
             F.lit(CATEGORIES.index(rule.category)).alias("freedom"),
             F.lit(rule.licence).alias("licence"),
             F.lit(rule.category).alias("category"),
-            F.lit("".join(f"<{name}>" for name in rule.sentences.split())).alias("sequence"),
+            F.lit(f"<{rule.sentences.split()[0]}>").alias("opening"),
+            F.lit(rule.pattern).alias("pattern"),
             F.lit(rule is LAST_RESORT).alias("is_last_resort"),
         )
 
@@ -99,9 +119,9 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
         return F.struct(unread.alias("unread"), found.alias("found"))
 
     def step(so_far: Column, rule: Column) -> Column:
-        applies = F.contains(so_far.unread, rule.sequence) & ~(rule.is_last_resort & (F.size(so_far.found) > 0))
-        used_up = state(F.replace(so_far.unread, rule.sequence, F.lit("|")), F.array_append(so_far.found, rule))
-        return F.when(applies, used_up).otherwise(so_far)
+        may_apply = F.contains(so_far.unread, rule.opening) & ~(rule.is_last_resort & (F.size(so_far.found) > 0))
+        used_up = state(F.regexp_replace(so_far.unread, rule.pattern, "|"), F.array_append(so_far.found, rule))
+        return F.when(may_apply & F.regexp_like(so_far.unread, rule.pattern), used_up).otherwise(so_far)
 
     table = F.array(*map(literal, [*rules, LAST_RESORT]))
     start = state(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")), F.slice(table, 1, 0))

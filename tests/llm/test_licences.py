@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from forecourt.llm.licence_rules import RULES, SENTENCES, UNKNOWN_GRANT
 from forecourt.llm.licences import scan_licences
+from tests.llm import plain_licences
 from tests.llm.corpus import bag, documents, with_clashing_columns
 
 # Shortened licence notices with made-up holders.
@@ -64,6 +67,24 @@ CASES = {
     "CC by Friday, please. Unlicensed drivers are fined.": [],
     "The MIT License is short. We compared the Apache License 2.0 with others.": [],
     "Er kam mit der Lizenz. She lost her driving licence under the seat.": [],
+    "GPLv3": ["GPL-3.0"],
+    "BSD 3-Clause": ["BSD-3-Clause"],
+    "SPDX-License-Identifier: MIT AND SSPL-1.0": ["unknown", "MIT"],
+    "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT-CMU */ int x": ["unknown", "GPL-2.0"],
+    "This code isn't licensed under the MIT License.": [],
+    "The student is under review at Harvard and MIT.": [],
+    "It was released under the care of Harvard and MIT.": [],
+    "Mit 0 Punkten ist das kein Wunder.": [],
+    "Photo by Jo, CC BY-SA 4.0": ["CC-BY-SA"],
+    "This project is MIT licensed.": ["MIT"],
+    "This project is not MIT licensed.": [],
+}
+# The whole licence texts that Debian and its relatives install, by file name.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    **{"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause", "GFDL-1.2": "GFDL", "GFDL-1.3": "GFDL"},
 }
 
 
@@ -77,6 +98,22 @@ def test_notices(scanned, doc_id, expected):
     assert scanned[doc_id].licences == expected
 
 
+def test_a_plain_scan_that_tries_every_pattern_on_every_sentence_agrees(scanned):
+    for doc_id, text in enumerate(CASES):
+        ids = plain_licences.sentence_ids(text)
+        assert (scanned[doc_id].sentence_ids, scanned[doc_id].licences) == (ids, plain_licences.licences(ids))
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="no licence texts are installed")
+def test_a_whole_licence_text_gives_that_licence_alone(spark):
+    texts = [(SYSTEM_TEXTS / name).read_text() for name in WHOLE_TEXTS]
+    bundle = "\n\n".join([texts[0], texts[6], "Licensed under CC BY-NC 4.0.", texts[4]])
+    *found, together = scan_licences(documents(spark, enumerate([*texts, bundle]))).sort("doc_id").collect()
+    assert [row.licences for row in found] == [[name] for name in WHOLE_TEXTS.values()]
+    assert [row.sentence_ids for row in found] == list(map(plain_licences.sentence_ids, texts))
+    assert together.licences == ["CC-BY-NC", "GPL-2.0", "MPL-2.0", "Apache-2.0"]
+
+
 def test_odd_rows_and_the_most_restrictive_licence(spark):
     late = "Released under the MIT License. " + "Filler under way. " * 20_000 + "Licensed under CC BY-NC 4.0."
     rows = with_clashing_columns(documents(spark, [(1, None), (2, ""), (2, ""), (None, late)]))
@@ -90,4 +127,5 @@ def test_odd_rows_and_the_most_restrictive_licence(spark):
 
 
 def test_rules_name_only_known_sentences():
-    assert {name for rule in RULES for name in rule.sentences.split()} <= {*SENTENCES, UNKNOWN_GRANT[0]}
+    steps = {step for rule in RULES for step in f"{rule.sentences} {rule.appendix}".split()}
+    assert {step.removeprefix("...") for step in steps} <= {*SENTENCES, UNKNOWN_GRANT}
