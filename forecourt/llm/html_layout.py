@@ -1,9 +1,9 @@
 """Laying out the visible text of an HTML tree as plain lines."""
 
 import re
+import textwrap
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import zip_longest
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -16,8 +16,10 @@ _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _ON_OWN_LINES = BLOCKS | {"caption", "option", "textarea"}
 _INDENTED = frozenset({"blockquote", "dd"})
 _COLUMN_GAP = 2
-# Indents and the padding of a column stop growing here, so that no page can blow up into white space.
-_MAX_PADDING = 80
+# Prose in a cell wraps at this width if another cell follows, and indents stop growing there.
+_MEASURE = 80
+# Alignment may take so many spaces for each cell and character of a table, and no more.
+_PADDING_ALLOWANCE = 64
 _STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]+)")
 _LOOSE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
@@ -50,7 +52,7 @@ class _Canvas:
                 continue
             if self._breaks:
                 self.lines.extend([] for _ in range(self._breaks - 1 if self.lines else 0))
-                self.lines.append([self.marker.rjust(min(indent, _MAX_PADDING))])
+                self.lines.append([self.marker.rjust(min(indent, _MEASURE))])
             elif self._space:
                 self.lines[-1].append(" ")
             self.lines[-1].append(line)
@@ -71,28 +73,55 @@ class _Table:
     rows: list[list[_Cell]] = field(default_factory=lambda: [[]])
     # For a column in which a cell reaches down: the column after that cell, and the row after it.
     _spanned: dict[int, tuple[int, int]] = field(default_factory=dict)
+    _allowance: int = 0
+    _is_sparse: bool = False
 
     def add(self, lines: list[str], columns: int, rows: int) -> None:
+        self._allowance += _PADDING_ALLOWANCE * (1 + sum(len(line) - line.count(" ") for line in lines))
         column = self.rows[-1][-1].end if self.rows[-1] else 0
-        while self._spanned.get(column, (0, 0))[1] > len(self.rows):
-            column = self._spanned[column][0]
+        while not self._is_sparse and self._spanned.get(column, (0, 0))[1] > len(self.rows):
+            column, self._allowance = self._spanned[column][0], self._allowance - 1
+            self._is_sparse = self._allowance < 0
         self._spanned[column] = (column + columns, len(self.rows) + rows)
         self.rows[-1].append(_Cell(column, column + columns, lines))
 
-    def aligned(self) -> Iterator[str]:
+    def lines(self) -> list[str]:
+        """The cells in columns; or one below the other, if columns would be almost nothing but white space."""
+        aligned = None if self._is_sparse else self._aligned()
+        return [line for row in self.rows for cell in row for line in cell.lines] if aligned is None else aligned
+
+    def _aligned(self) -> list[str] | None:
+        last_column = max((cell.column for row in self.rows for cell in row if cell.lines), default=0)
+        rows = [[_wrapped(cell) if cell.end <= last_column else cell for cell in row] for row in self.rows]
         starts, last = {0: 0}, 0
-        for cell in sorted((cell for row in self.rows for cell in row), key=lambda cell: cell.end):
-            width = min(max(map(_width, cell.lines)), _MAX_PADDING) + _COLUMN_GAP if cell.lines else 0
+        for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.end):
+            width = max(map(_width, cell.lines)) + _COLUMN_GAP if cell.lines else 0
             starts[cell.end] = last = max(last, starts[cell.column] + width)
-        for row in self.rows:
-            for texts in zip_longest(*(cell.lines for cell in row)):
-                parts, used = [], 0
-                for cell, text in zip(row, texts):
-                    if text:
-                        gap = max(starts[cell.column] - used, _COLUMN_GAP if parts else 0)
-                        parts.append(" " * gap + text)
-                        used += gap + _width(text)
-                yield "".join(parts)
+
+        lines, allowance = [], self._allowance
+        for row in rows:
+            height = max((len(cell.lines) for cell in row), default=0)
+            parts, used = [[] for _ in range(height)], [0] * height
+            for cell in row:
+                for number, text in enumerate(cell.lines):
+                    gap = starts[cell.column] - used[number] if text else 0
+                    if (allowance := allowance - gap) < 0:
+                        return None
+                    parts[number].append(" " * gap + text)
+                    used[number] += gap + _width(text)
+            lines += map("".join, parts)
+        return lines
+
+
+def _wrapped(cell: _Cell) -> _Cell:
+    """Long lines of prose are broken between words. Lines that have a layout of their own stay whole."""
+    lines = []
+    for line in cell.lines:
+        if len(line) > _MEASURE and "  " not in line:
+            lines += textwrap.wrap(line, _MEASURE, break_long_words=False, break_on_hyphens=False)
+        else:
+            lines.append(line)
+    return cell._replace(lines=lines)
 
 
 @dataclass
@@ -141,8 +170,8 @@ def _walk(element: Element, outer: _Context) -> Iterator[tuple[Element, _Context
 
     clearance = _clearance(tag, style.get("display"), outer)
     outer.canvas.keep_clear(clearance)
-    inner = _enter(tag, attributes, style, outer) if clearance or style or outer.table else outer
-    for index, child in enumerate(element.children):
+    inner = _enter(element, attributes, style, outer) if clearance or style or outer.table else outer
+    for index, child in enumerate(_shown_children(element, attributes)):
         if isinstance(child, Element):
             yield child, inner
         elif inner.is_visible and inner.keeps_space:
@@ -153,26 +182,35 @@ def _walk(element: Element, outer: _Context) -> Iterator[tuple[Element, _Context
 
     if tag == "li":
         outer.canvas.marker = ""
-    elif tag in CELLS:
+    elif tag in CELLS and outer.table:
         spans = (max(_number(attributes.get(name), 1), 1) for name in ("colspan", "rowspan"))
         outer.table.add(inner.canvas.finished(), *spans)
-    elif tag == "table":
+    elif tag == "table" and inner.table:
         # Captions and stray text have gone to the canvas already, and so stand above the rows.
         outer.canvas.keep_clear(1)
-        outer.canvas.write_as_is(list(inner.table.aligned()), outer.indent)
+        outer.canvas.write_as_is(inner.table.lines(), outer.indent)
     outer.canvas.keep_clear(clearance)
 
 
+def _shown_children(element: Element, attributes: dict[str, str]) -> list[Element | str]:
+    if element.tag == "details" and "open" not in attributes:
+        return [child for child in element.children if isinstance(child, Element) and child.tag == "summary"][:1]
+    return element.children
+
+
 def _clearance(tag: str, display: str | None, outer: _Context) -> int:
     """The line breaks around an element: none, a new line, or an empty line."""
     if display and display.startswith("inline"):
         return 0
     if tag in SPACED_BLOCKS and not (tag in LISTS and outer.items):
         return 2
+    if tag in CELLS and not outer.table:
+        return 1
     return int(tag in _ON_OWN_LINES or display in ("block", "flex", "grid", "list-item", "table", "table-row"))
 
 
-def _enter(tag: str, attributes: dict[str, str], style: dict[str, str], context: _Context) -> _Context:
+def _enter(element: Element, attributes: dict[str, str], style: dict[str, str], context: _Context) -> _Context:
+    tag = element.tag
     if "visibility" in style:
         context = context._replace(is_visible=style["visibility"] not in ("hidden", "collapse"))
     if tag in _PREFORMATTED or "white-space" in style:
@@ -185,12 +223,14 @@ def _enter(tag: str, attributes: dict[str, str], style: dict[str, str], context:
         if context.items and context.items.next_number is not None:
             number = _number(attributes.get("value"), context.items.next_number)
             marker, context.items.next_number = f"{number}. ", number + 1
-        context.canvas.marker = (context.canvas.marker + marker)[-_MAX_PADDING:]
+        context.canvas.marker = (context.canvas.marker + marker)[-_MEASURE:]
         return context._replace(indent=context.indent + len(marker))
     if tag in _INDENTED:
         return context._replace(indent=context.indent + 2)
     if tag == "table":
-        return context._replace(table=_Table())
+        return context._replace(table=None if element.is_frame else _Table())
+    if not context.table:
+        return context
     if tag == "tr":
         context.table.rows.append([])
     return context._replace(canvas=_Canvas(), indent=0, items=None) if tag in CELLS else context

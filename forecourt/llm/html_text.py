@@ -6,6 +6,10 @@ menus and footers are visible, and `line_dedup` removes what many pages share. S
 templates, comments and whatever is hidden by an attribute or an inline style are left out. Style
 sheets are not evaluated. Each page is rendered where it is read, with no shuffle.
 
+No text is lost to layout, and the result grows in proportion to the page. To that end, a table's cells are
+listed one below the other if it only frames three more levels of tables, or if alignment would take over
+64 spaces for each of its characters; and indents stop growing at 80 columns.
+
 Odd input: a null or empty page has empty text and a null title. Broken markup is repaired, never
 refused. Pages count whole, however long or deeply nested. Of several titles the first counts. Every
 row gets its own result, also a repeated one or one without an id. An empty table gives an empty

@@ -22,7 +22,13 @@ _RAW_ENDS = {
     for tag in "iframe noembed noframes noscript script style textarea title xmp".split()
 }
 # These change nothing that is seen: whatever belongs in a head is invisible by itself.
-_IGNORED = frozenset({"html", "head", "body", "colgroup"})
+_IGNORED = frozenset({"head", "colgroup"})
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_RUBY_PARTS = ("rb", "rp", "rt")
+# Like browsers, the builder untangles misnested tags only across so many open elements.
+_MAX_TANGLE = 32
+# A table with this many levels of tables inside it arranges a page rather than data.
+_FRAME_LEVELS = 3
 _ROW_GROUPS = frozenset({"thead", "tbody", "tfoot", "caption"})
 _TABLE_PARTS = _ROW_GROUPS | CELLS | {"tr"}
 # Elements that keep tags inside them from closing anything outside.
@@ -43,10 +49,14 @@ class Element:
     tag: str
     markup: str = ""
     children: list["Element | str"] = field(default_factory=list)
+    parsed: dict[str, str] | None = None
+    is_frame: bool = False
 
     def attributes(self) -> dict[str, str]:
         """By lower-case name. The first of two with the same name counts."""
-        return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(self.markup))}
+        if self.parsed is None:
+            self.parsed = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(self.markup))}
+        return self.parsed
 
 
 def parse(html: str) -> Element:
@@ -66,7 +76,7 @@ def parse(html: str) -> Element:
                 builder.add_text(_decoded(content) if tag in ("textarea", "title") else content)
                 position += len(content)
     builder.add_text(_decoded(html[position:]))
-    return builder.open[0]
+    return builder.finished()
 
 
 def _decoded(text: str) -> str:
@@ -79,6 +89,15 @@ class _Builder:
     def __init__(self):
         self.open = [Element("")]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._shells = {"body": "", "html": ""}
+
+    def finished(self) -> Element:
+        """The root. Its children are the titles, and one element around all content wherever its tags stood."""
+        content = self.open[0].children
+        titles = [child for child in content if isinstance(child, Element) and child.tag == "title"]
+        for tag, markup in self._shells.items():
+            content = [Element(tag, markup, content)]
+        return Element("", "", [*titles, *content])
 
     def add_text(self, text: str) -> None:
         if text:
@@ -87,6 +106,9 @@ class _Builder:
     def start(self, element: Element) -> bool:
         """Close what the element implies to be over, add it, and say whether it is now open."""
         tag = element.tag
+        if tag in self._shells:
+            self._shells[tag] = self._shells[tag] or element.markup
+            return False
         if tag in _IGNORED or (tag in _TABLE_PARTS and not self._innermost(["table"])):
             return False
         if tag in _TABLE_PARTS:
@@ -103,18 +125,20 @@ class _Builder:
                 self._close(["table"], [*CELLS, "caption"])
         elif tag in ("a", "button", "option", "optgroup"):
             self._close([tag], [*_FENCES, _ANY_BLOCK])
+        elif tag in _RUBY_PARTS:
+            self._close(_RUBY_PARTS, [*_FENCES, "ruby"])
 
         self.open[-1].children.append(element)
         closes_itself = element.markup.endswith("/") and (tag in ("svg", "math") or self._innermost(["svg", "math"]))
         if tag in _VOID or closes_itself:
             return False
-        for name in _names(tag):
-            self._depths[name].append(len(self.open))
-        self.open.append(element)
+        if tag == "table" and len(self._depths[tag]) > _FRAME_LEVELS:
+            self.open[self._depths[tag][-_FRAME_LEVELS]].is_frame = True
+        self._push(element)
         return True
 
     def end(self, tag: str) -> None:
-        """Close the nearest such element. An end tag that is stray, or would cut a block short, does nothing."""
+        """Close the nearest such element. An end tag that is stray does nothing, and none cuts a block short."""
         if tag == "template":
             self._close([tag], [])
         elif tag == "table" or tag in _TABLE_PARTS:
@@ -122,8 +146,26 @@ class _Builder:
         elif tag in BLOCKS or tag in ("audio", "button", "canvas", "object", "select", "svg", "video"):
             if not self._close(HEADINGS if tag in HEADINGS else [tag], _FENCES) and tag == "p":
                 self.open[-1].children.append(Element("p"))
-        else:
-            self._close([tag], [*_FENCES, _ANY_BLOCK])
+        elif not self._close([tag], [*_FENCES, _ANY_BLOCK]) and tag in _FORMATTING:
+            self._untangle(self._innermost([tag]))
+
+    def _push(self, element: Element) -> None:
+        for name in _names(element.tag):
+            self._depths[name].append(len(self.open))
+        self.open.append(element)
+
+    def _untangle(self, depth: int) -> None:
+        """End a formatting element. Those open in it move out and go on, with their content so far in copies of it."""
+        if depth <= self._innermost(_FENCES) or len(self.open) - depth > _MAX_TANGLE:
+            return
+        tangled = self.open[depth:]
+        self._close([tangled[0].tag], [])
+        for outer in tangled[:-1]:
+            outer.children.pop()
+        for element in tangled[1:]:
+            element.children = [Element(tangled[0].tag, tangled[0].markup, element.children, tangled[0].attributes())]
+            self.open[-1].children.append(element)
+            self._push(element)
 
     def _make_room_in_table(self, tag: str) -> None:
         self._close([*CELLS, "caption"], ["table"])

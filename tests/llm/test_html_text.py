@@ -27,6 +27,11 @@ LAYOUTS = {
     "<span style='display:block'>a</span><div style='display:inline'>b</div>c": "a\nbc",
     "<a title='1 > 0' href=x/>link</a> 1 < 2 &amp; &lt;p&gt;&nbsp;&#x41;&copy;": "link 1 < 2 & <p> A©",
     "<svg><title/><path/></svg>seen<b><p>one</b> two</p></i></div><td>end": "seen\n\none two\n\nend",
+    "<ruby>a<rp>(<rt>b<rp>)</ruby>": "ab",
+    "<a hidden><p>x</a><p>rest of page": "rest of page",
+    "<b hidden><div>no<p>no</b>yes</div>too": "yes\n\ntoo",
+    "before<body style='display:none'>after": "",
+    "<details>no<summary>shut</summary><p>no</details><details open><summary>open</summary>yes": "shut\nopen\nyes",
     "text<!-- never closed": "text",
     "text<a href='never closed": "text",
 }
@@ -53,6 +58,28 @@ def test_deep_and_long_pages(unit):
     assert render(parse(unit * 20_000 + "end")).endswith("end")
 
 
+@pytest.mark.parametrize("cell", ["x" * 200, "word " * 40])
+def test_a_long_cell_stays_in_its_column(cell):
+    lines = render(parse(f"<table><tr><td>{cell}<td>A<tr><td>short<td>B</table>")).split("\n")
+    assert lines[0].index("A") == lines[-1].index("B") > max(map(len, lines[1:-1]), default=0)
+    assert sorted(" ".join(lines).split()) == sorted([*cell.split(), "short", "A", "B"])
+
+
+@pytest.mark.parametrize(
+    ("across", "down"),
+    [
+        ("<td>x", "<br>x"),
+        ("<td rowspan=99999>x", "<tr><td>x"),
+        ("<td>x", "<tr><td colspan=99999><td>x"),
+        ("<td>x<td><table>", "<td>x<tr>"),
+    ],
+)
+def test_wide_and_nested_tables_keep_all_text_and_do_not_blow_up(across, down):
+    html = "<table>" + across * 5000 + down * 5000
+    text = render(parse(html))
+    assert text.count("x") == 10_000 and len(text) < len(html)
+
+
 def test_odd_rows(spark):
     page = "<title> A &amp;\n B </title><title>second</title><p>body"
     pages = spark.createDataFrame([(1, None), (2, ""), (None, page), (None, page)], "page_id long, html string")
