@@ -31,6 +31,7 @@ UNKNOWN_PENALTY = 10.0
 _SCORE = ""
 _TEXT_BYTES_PER_TRIE = 16 << 20
 _WORDS_AT_ONCE = 1 << 14
+_KEPT_DEPTH = 4096
 
 
 def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame:
@@ -63,7 +64,8 @@ class ScoreTrie:
 
     Words that are inserted in sorted order never come back to a branch they have left, so only the
     path to the latest word is held. A node also lists the pieces that are under way at its prefix,
-    each as its place in the vocabulary's own trie with the score and count where it began.
+    each as its place in the vocabulary's own trie with the score and count where it began. Nodes
+    deeper than any real word are passed through but not held, so an endless run costs no memory.
     """
 
     def __init__(self, scores: Mapping[str, float]):
@@ -85,7 +87,7 @@ class ScoreTrie:
             if character != before:
                 break
             shared += 1
-        self._latest, path = word, self._path
+        self._latest, path = word[:_KEPT_DEPTH], self._path
         del path[shared + 1 :]
 
         score, count, under_way = path[-1]
@@ -102,7 +104,8 @@ class ScoreTrie:
                         score, count = total, count_before + 1
             continued.append((self._vocabulary, score, count))
             under_way = continued
-            path.append((score, count, under_way))
+            if len(path) <= _KEPT_DEPTH:
+                path.append((score, count, under_way))
         return score, count
 
 

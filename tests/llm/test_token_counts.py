@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -35,6 +36,16 @@ def test_shared_prefixes_give_each_words_best_segmentation(words):
         assert found in segmentations(word) and found[0] == max(segmentations(word))[0]
 
 
+def test_long_runs_that_share_a_long_prefix_are_counted_in_little_memory():
+    trie, runs = ScoreTrie(SCORES), ["c" * 100_000, "c" * 100_000 + "ab"]
+    tracemalloc.start()
+    try:
+        assert list(map(trie.insert, runs)) == [(-100_000, 100_000), (-100_006, 100_001)]
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_hand_computed_counts_with_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "abab"), (3, "abab"), (None, "cab"), (5, "cc 字"), (6, "c" * 300_000)]
     counted = count_tokens(with_clashing_columns(documents(spark, rows)), SCORES)
