@@ -16,7 +16,7 @@ from forecourt.llm.jaccard_join import jaccard_join
 from forecourt.llm.language import fit_language_model
 from forecourt.llm.licences import scan_licences
 from forecourt.llm.line_dedup import dedup_lines
-from forecourt.llm.packing import cut_pieces, place_pieces
+from forecourt.llm.packing import cut_pieces, pack_documents, place_pieces
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.top_k import top_inner_products
@@ -41,11 +41,15 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of `documents`, with a checksum in place of their ids."""
-    ranks = read_tokenizer_ranks(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
-    pieces = cut_pieces(documents, Codec(ranks, leaf_bytes=32))
+    pieces = cut_pieces(documents, _training_codec(tokenizer_dir))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of `documents` themselves, in sequences of up to 2,048."""
+    return pack_documents(documents, _training_codec(tokenizer_dir))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is held out from learning."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
@@ -117,6 +121,10 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_collocations(_table(spark, data_dir, "documents"))
 
 
+def _training_codec(tokenizer_dir: str | None) -> Codec:
+    return Codec(read_tokenizer_ranks(vocabulary_path("byte_bpe_50k.json", tokenizer_dir)), leaf_bytes=32)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -1,9 +1,14 @@
 import hashlib
 import zlib
 
+import numpy as np
 import pytest
+import tiktoken
+from tokenizers import Tokenizer
 
 from forecourt.llm import queries
+from forecourt.llm.splitting import SPLIT_PATTERN
+from forecourt.llm.vocabularies import read_ranks, vocabulary_path
 from forecourt.statements import statement
 from tests.comparison import assert_same_rows, run_sql, write_tables
 from tests.llm.corpus import bag
@@ -38,6 +43,20 @@ def test_decoded_digests_are_those_of_the_texts(spark, small_dir, texts):
     assert digests == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
 
 
+def test_counts_and_digests_of_ids_are_those_of_the_libraries(spark, small_dir, texts):
+    ranks = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for row in queries.bpe_round_trip(spark, small_dir).collect():
+        ids = np.array(encoding.encode_ordinary(texts[row.doc_id]), "<u4")
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids).hexdigest())
+
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    for row in queries.sequence_packing(spark, small_dir).collect():
+        ids = np.array([*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 0], "<u4")
+        assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length])
+
+
 def test_licences_are_found_in_exactly_the_documents_that_speak_of_one(spark, data_dir):
     speaking = spark.read.parquet(f"{data_dir}/documents.parquet").where("text RLIKE '(?i)licens|rights reserved'")
     found = queries.licence_scan(spark, data_dir).where("category NOT IN ('none', 'unknown')")
