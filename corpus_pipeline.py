@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.jaccard_join import drop_near_duplicates
+from forecourt.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from forecourt.llm.language import fit_language_model
 from forecourt.llm.line_dedup import dedup_lines
-from forecourt.llm.queries import packing_manifest
+from forecourt.llm.queries import packing_manifest, training_sequences
 from forecourt.session import build_session
-from forecourt.workspace import keep_table
+from forecourt.workspace import keep_table, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,13 +44,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies keep the smallest `doc_id`.
 
-    Null and empty texts are one such group. Of repeated rows one stays, and a null id comes last.
+    Taking out repeated lines strips a copy of much that made it one. So the documents are compared twice:
+    as the table `documents` has them, and as they are now. Null, empty and emptied texts all go. Of repeated
+    rows one stays, and a null id comes last and is compared only as it is now.
     """
-    return drop_near_duplicates(docs)
+    delivered = _documents(spark, sf_dir).join(materialize(docs.select("doc_id")), "doc_id", "left_semi")
+    copies = materialize(jaccard_join(delivered).where("doc_id != class_id").select("doc_id"))
+    worded = docs.where(F.col("text").rlike(r"\S"))
+    return drop_near_duplicates(worded.join(copies, "doc_id", "left_anti").select(worded["*"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048: one row per piece.
+    """Place every document's tokens in sequences of 2,048: one row per piece, with a checksum of its ids.
 
     A null or empty text is one token. Every row is packed, also a repeated one or one without an id,
     and pieces of equal length are placed in a repeatable order.
@@ -66,25 +71,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Apply the stages to the table `documents` and return the last one's result.
 
     Every result is written as `<stage>.parquet` in `output_dir`, or else in the session's shared
-    scratch space, and the next stage reads it from there.
+    scratch space, and the next stage reads it from there. `with_ids` makes the last stage move the tokens
+    as well, and write the sequences themselves as `sequences.parquet`.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    docs = _documents(spark, sf_dir)
+    for name, stage in STAGES[:-1] if with_ids else STAGES:
         docs = keep_table(stage(spark, docs, sf_dir), name, output_dir)
-    return docs
+    return keep_table(training_sequences(docs), "sequences", output_dir) if with_ids else docs
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet")
     parser.add_argument("output_dir", help="folder for each stage's result")
+    parser.add_argument("--with-ids", action="store_true", help="write the sequences' token ids, ready for training")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     options = parser.parse_args(arguments)
-    run(build_session(options.master), options.data_dir, options.output_dir)
+    run(build_session(options.master), options.data_dir, options.output_dir, options.with_ids)
 
 
 if __name__ == "__main__":
