@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from forecourt.llm.vocabularies import vocabulary_path
 from tests.comparison import write_tables
 from tests.llm.corpus import CLASHING, bag, prose, with_clashing_columns
 
@@ -19,6 +22,8 @@ def corpus(spark):
     rejected = [(40, None, "en"), (41, "", "en"), (42, "1234 5678 ?!", None)]
     exact_copies = [(50, rows[1][1], "de"), (51, rows[2][1], "fr")]
     near_copies = [(60, f"{texts[3]} ending", "en"), (None, f"opening {texts[3]}", "en")]
+    paragraphs = "\n".join(prose(rng, 60) for _ in range(5))
+    near_copies += [(61, paragraphs, "en"), (62, f"{paragraphs} ending", "en")]
     others = [(70, prose(rng, 20_000), None), *[(71, prose(rng, 50), "fr")] * 2]
     rows += rejected + exact_copies + near_copies + others
     return with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
@@ -36,25 +41,34 @@ def test_each_stages_decisions_take_effect(spark, corpus, tmp_path):
     assert bag(trimmed.where(f"contains(text, '{FOOTER}')").select("doc_id")) == [(0,)]
     assert bag(trimmed.where("text = ''").select("doc_id")) == [(50,), (51,)]
 
-    survivors = [*range(30), 50, 70, 71]
+    survivors = [*range(30), 61, 70, 71]
     assert bag(distinct.select("doc_id", *CLASHING)) == bag((doc_id, *CLASHING) for doc_id in survivors)
     assert bag(pieces.where("piece = 0").select("doc_id")) == bag((doc_id,) for doc_id in survivors)
     assert bag(pieces.where("piece > 0").select("doc_id", "length").distinct()) == [(70, 2048)]
 
 
+def test_the_written_sequences_decode_to_the_kept_texts(spark, corpus, tmp_path):
+    folder = write_tables(tmp_path, documents=corpus.where("doc_id != 70"))
+    tokenizer, decoded = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")), []
+    for sequence in corpus_pipeline.run(spark, folder, folder, with_ids=True).collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))
+        decoded += [(doc_id, tokenizer.decode(ids[:-1].tolist())) for doc_id, ids in zip(sequence.doc_ids, pieces)]
+    assert bag(decoded) == bag(spark.read.parquet(f"{folder}/jaccard_join.parquet").select("doc_id", "text")) != []
+
+
 @pytest.mark.parametrize(
     ("stage", "doc_ids"),
     [
         ("language_id", [3, 3, 4, None]),
         ("line_dedup", [1, 2, 3, 3, 4, None]),
-        ("jaccard_join", [1, 3, 4]),
+        ("jaccard_join", [3, 4]),
         ("packing", [1, 2, 3, 3, *[4] * 49, None]),
     ],
 )
-def test_each_stage_takes_odd_rows_itself(spark, stage, doc_ids):
+def test_each_stage_takes_odd_rows_itself(spark, tmp_path, stage, doc_ids):
     rows = [(1, None, None), (2, "", "en"), *[(3, FOOTER, "en")] * 2, (4, " the" * 100_000, None), (None, FOOTER, "en")]
     docs = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
-    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_tables(tmp_path, documents=docs))
     assert bag(result.select("doc_id")) == bag((doc_id,) for doc_id in doc_ids)
     assert stage == "packing" or result.dtypes == docs.dtypes
 
