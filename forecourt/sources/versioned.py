@@ -34,10 +34,11 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer, whose cost per step follows the size of the step rather than of the table.
+    """A table with one writer, in which a step writes about as much as it changes.
 
     Each write adds a folder that is partitioned by a hash of the `keys`, in buckets of at most about
-    `bucket_rows`. Looking keys up reads only their buckets. A write takes in those of the latest
+    `bucket_rows`. Looking keys up reads only their buckets. Hashed keys have no locality, so with more
+    keys than buckets that is a scan of the whole table. A write takes in those of the latest
     folders that are not much larger than itself. So the number of live folders, and the number of
     times a row is rewritten, grow only with the logarithm of the table's size.
 
