@@ -49,6 +49,23 @@ def test_a_plan_has_exactly_one_place_for_each_piece(counts):
     check_places(places, len(counts))
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The exhaustive optimum: for every subset, the fewest sequences and the least fill of the last one."""
+    best = {0: (1, 0)}
+    for subset in range(1, 1 << len(lengths)):
+        before = ((*best[subset ^ 1 << item], size) for item, size in enumerate(lengths) if subset >> item & 1)
+        best[subset] = min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in before)
+    return best[max(best)][0]
+
+
+def test_small_plans_are_nearly_always_optimal_and_never_two_sequences_off():
+    rng = random.Random(12)
+    samples = [rng.choices(range(1, 15), k=10) for _ in range(100)]
+    planned = (count_sequences(plan_slots(np.bincount(lengths, minlength=21))) for lengths in samples)
+    excess = Counter(count - fewest_sequences(lengths, 20) for count, lengths in zip(planned, samples))
+    assert excess.keys() <= {0, 1} and excess[0] >= 95
+
+
 def test_the_fit_finds_the_exact_packing_that_best_fit_misses():
     histogram = np.zeros(11, int)
     histogram[[3, 4]] = 2000, 1000
