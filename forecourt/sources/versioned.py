@@ -16,6 +16,7 @@ from forecourt.sources.files import child_names, is_complete, write_marked
 from forecourt.workspace import cached
 
 BUCKET_ROWS = 250_000
+_RANGES_PER_BUCKET = 16
 _PREFIX = "version="
 
 
@@ -37,8 +38,8 @@ class VersionedTable:
     """A table with one writer, in which a step writes about as much as it changes.
 
     Each write adds a folder that is partitioned by a hash of the `keys`, in buckets of at most about
-    `bucket_rows`. Looking keys up reads only their buckets. Hashed keys have no locality, so with more
-    keys than buckets that is a scan of the whole table. A write takes in those of the latest
+    `bucket_rows`. Looking keys up reads only their buckets. Unless the table is `ranged`, that is a
+    scan of the whole table once there are more keys than buckets. A write takes in those of the latest
     folders that are not much larger than itself. So the number of live folders, and the number of
     times a row is rewritten, grow only with the logarithm of the table's size.
 
@@ -53,6 +54,8 @@ class VersionedTable:
     accumulates: bool = False
     """Whether a key's new rows are added to its stored ones instead of replacing them."""
     bucket_rows: int = BUCKET_ROWS
+    ranged: bool = False
+    """Whether neighbouring values of the first key share a bucket. That suits serial numbers that arrive together."""
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 for a new table."""
@@ -106,6 +109,9 @@ class VersionedTable:
         write_marked(bucketed, f"{self.path}/{part.name}", partition_by="bucket")
 
     def _bucket(self, buckets: int) -> Column:
+        if self.ranged:
+            span = math.ceil(self.bucket_rows / _RANGES_PER_BUCKET)
+            return F.pmod(F.xxhash64(F.call_function("div", self.keys[0], F.lit(span))), F.lit(buckets))
         return F.pmod(row_hash(*self.keys or self._empty().columns), F.lit(buckets))
 
     def _scan(self, part: _Part, touched: Sequence[int] | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def request_quotes(
 def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str, bucket_rows: int = BUCKET_ROWS) -> StreamJob:
     """Book each sold car's margin as soon as both its sale and its financial record have arrived.
 
-    Either may wait for the other without limit, so both are stored, in buckets of car ids. A batch books
+    Either may wait for the other without limit, so both are stored, by ranges of car ids. A batch books
     its own sales against all money so far, and its own money against earlier sales, and reads only the
     buckets of its own cars. These are ordinary joins, whose hot keys Spark can split; a stream-stream
     join pins each key to one task for good.
@@ -70,8 +70,9 @@ def sales_ledger(inventory: DataFrame, financials: DataFrame, folder: str, bucke
     paid = financials.selectExpr("car_id", "false AS is_sale", "cost", "deal_price")
     records = sold.unionByName(paid, allowMissingColumns=True).dropna(subset="car_id")
     table = BatchLog(spark, f"{folder}/table", f"{_SALE_DDL}, {_AMOUNTS_DDL}, margin double")
+    layout = {"accumulates": True, "bucket_rows": bucket_rows, "ranged": True}
     sales, money = (
-        VersionedTable(spark, f"{folder}/{name}", ddl, ["car_id"], accumulates=True, bucket_rows=bucket_rows)
+        VersionedTable(spark, f"{folder}/{name}", ddl, ["car_id"], **layout)
         for name, ddl in (("sales", f"{_SALE_DDL}, batch bigint"), ("money", f"car_id bigint, {_AMOUNTS_DDL}"))
     )
 

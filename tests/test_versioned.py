@@ -48,3 +48,10 @@ def test_unfinished_versions_are_ignored_and_finished_ones_kept(spark, tmp_path)
     table.replace(frame(table.ddl, [(2,)]), 1)
     table.replace(frame(table.ddl, [(3,)]), 1)
     assert bag(table.read()) == {2: 1}
+
+
+def test_a_thousand_neighbouring_keys_read_under_a_tenth_of_four_million_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", ["id"], ranged=True)
+    table.upsert(spark.range(4_000_000), 0)
+    found = table.read(only=spark.range(3_990_000, 4_000_000, 10))
+    assert found.count() == 1000 and rows_in_files(spark, found) < 400_000
