@@ -3,13 +3,14 @@
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Nodes that agree in a band of their MinHash signatures are candidates.
 3. Candidates' signatures are compared a step at a time. A pair is dropped as soon as the posterior
-   probability that it reaches the threshold falls below a tolerance.
+   probability that it reaches the threshold falls below a tolerance. A pair that is still undecided
+   must have sets of compatible sizes, and stand the same test on up to 512 further values.
 4. Only for the rest are the texts fetched, and the similarity computed exactly.
 
 Pairs exist only inside tasks. Both comparisons work on tiles, each a bounded block of nodes against
 itself or against one other block, so a bucket or group of any size is spread over the cluster and
 none is capped. No link is ever false. With the defaults, a pair exactly at the threshold is missed
-with a probability of about one in a million, and more similar pairs far more rarely.
+with a probability of a few in a million, and more similar pairs far more rarely.
 
 Odd input: words are split at white space and lower-cased. A text with fewer words than a shingle is
 one shingle, and so links only to the same words; null, empty and blank texts are copies of each
@@ -38,6 +39,7 @@ from forecourt.workspace import materialize, shuffle_partitions, size_checked
 _LOWER, _BOTH, _HIGHER = range(3)
 _PAIRS_AT_ONCE = 1 << 17
 _SHINGLES_PER_SEAT = 1024
+_SKETCH = "fingerprint binary, shingles long, signature binary, minima binary"
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = documents.select(_member().alias("member"), text_or_empty().alias("text"))
     sketches = materialize(_sketch(on_all_cores(texts), settings))
     nodes = number_nodes(
-        sketches.groupBy("fingerprint", "shingles", "signature").agg(
+        sketches.groupBy("fingerprint", "shingles", "signature", "minima").agg(
             F.min("member").alias("first"), F.count("*").alias("copies")
         )
     )
@@ -100,14 +102,19 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    @F.arrow_udf("fingerprint binary, shingles long, signature binary")
+    @F.arrow_udf(_SKETCH)
     def sketch(batch: pa.Array) -> pa.Array:
         hasher = minhash.MinHasher(settings.hashes)
         rows = [
-            (xxhash.xxh3_128_digest(shingles), len(shingles), hasher.signature(shingles).tobytes())
+            (
+                xxhash.xxh3_128_digest(shingles),
+                len(shingles),
+                hasher.signature(shingles).tobytes(),
+                minhash.binned_minima(shingles).tobytes(),
+            )
             for shingles in minhash.shingle_sets(batch, settings.words)
         ]
-        return pa.StructArray.from_arrays(list(map(pa.array, zip(*rows))), ["fingerprint", "shingles", "signature"])
+        return pa.StructArray.from_arrays(list(map(pa.array, zip(*rows))), _SKETCH.split()[::2])
 
     return texts.select("member", sketch("text").alias("sketch")).select("member", "sketch.*")
 
@@ -128,7 +135,7 @@ def _candidates(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.collect_list(F.struct("size", "bucket", "band")).alias("buckets"))
         .withColumn("home", F.array_max("buckets").bucket)
     )
-    candidates = materialize(nodes.select("node", "shingles", "signature").join(buckets, "node"))
+    candidates = materialize(nodes.select("node", "shingles", "signature", "minima").join(buckets, "node"))
 
     seats = F.greatest(F.col("shingles") / _SHINGLES_PER_SEAT, F.lit(1.0))
     homes = size_checked(candidates.groupBy("home").agg(F.ceil(F.sum(seats) / settings.block_size).alias("blocks")))
@@ -146,27 +153,31 @@ def _in_tiles(rows: DataFrame, own: str, other: str, *within: str) -> DataFrame:
 def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each `node` in a `block`, every `partner_block` with a partner that survives, once or more."""
     required = minhash.required_matches(settings.threshold, settings.tolerance, settings.hashes)
+    threshold, required_in_bins = settings.threshold, minhash.required_in_bins(settings.threshold, settings.tolerance)
 
     def prune_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            tile, side, band, node, block = (column.to_numpy() for column in batch.columns[:5])
-            signatures = matrix_of(batch["signature"], np.uint16)
+            tile, side, band, node, block, sizes = (column.to_numpy() for column in batch.columns[:6])
+            signatures, minima = matrix_of(batch["signature"], np.uint16), matrix_of(batch["minima"], np.uint64)
             blocks, codes = np.unique(block, return_inverse=True)
             visits = [np.empty(0, np.int64)]
             for left, right in _tile_pairs(tile, side):
                 left, right = minhash.prune(signatures, left, right, band[left], required)
+                stays = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= threshold
+                stays &= minhash.plausible_in_bins(minima, left, right, required_in_bins)
+                left, right = left[stays], right[stays]
                 visits.append(np.unique(np.append(left, right) * len(blocks) + codes[np.append(right, left)]))
             row, partner = np.divmod(np.unique(np.concatenate(visits)), len(blocks))
             yield pa.record_batch({"node": node[row], "block": block[row], "partner_block": blocks[partner]})
 
     parts = F.ceil(F.col("size") / settings.block_size).cast("int")
     seats = (
-        candidates.select("node", "block", "signature", F.inline("buckets"))
+        candidates.select("node", "block", "shingles", "signature", "minima", F.inline("buckets"))
         .withColumn("part", lane(parts, "node"))
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     )
     tiles = _in_tiles(seats, "part", "other_part", "bucket")
-    needed = tiles.select("tile", "side", "band", "node", "block", "signature")
+    needed = tiles.select("tile", "side", "band", "node", "block", "shingles", "signature", "minima")
     return needed.mapInArrow(prune_tiles, "node long, block long, partner_block long")
 
 

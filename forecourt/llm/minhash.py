@@ -13,8 +13,11 @@ from forecourt.llm.batches import offsets_of, runs, text_slices
 # A signature holds 16 bits of each minimum, and a band is four of them.
 BAND_VALUES, BAND_BYTES = 4, 8
 STEP_VALUES = 32
+# A finer sketch holds 4 bits of the minimum in each of so many bins.
+BINS = 512
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SHINGLES_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 1024
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -57,6 +60,15 @@ class MinHasher:
         return (least ^ least >> 16).astype("<u2")
 
 
+def binned_minima(shingles: np.ndarray) -> np.ndarray:
+    """More MinHash values from a single permutation (Li, Owen and Zhang, 2012), two to a byte. 0 is an empty bin."""
+    bins = (shingles // np.uint64(2**64 // BINS)).astype(np.intp)
+    is_least = np.append(True, bins[1:] != bins[:-1])
+    values = np.zeros(BINS, np.uint8)
+    values[bins[is_least]] = shingles[is_least] % 15 + 1
+    return values[::2] << 4 | values[1::2]
+
+
 def chance_of_reaching(threshold: float, matches: int, compared: int) -> float:
     """The posterior probability that a similarity is at least `threshold`, from a uniform prior.
 
@@ -74,6 +86,32 @@ def required_matches(threshold: float, tolerance: float, size: int) -> list[int]
     ]
 
 
+def required_in_bins(threshold: float, tolerance: float) -> np.ndarray:
+    """The fewest matches whose posterior is not below `tolerance`, for each number of compared bins."""
+    required, draw = [0], [1 - threshold, threshold]
+    chances = np.array(draw)
+    for compared in range(1, BINS + 1):
+        chances = np.convolve(chances, draw)
+        required.append(min(chances.cumsum().searchsorted(tolerance), compared))
+    return np.array(required)
+
+
+def plausible_in_bins(minima: np.ndarray, left: np.ndarray, right: np.ndarray, required: np.ndarray) -> np.ndarray:
+    """Which pairs of rows of `binned_minima` stay plausible. Bins that are empty in both are not compared."""
+
+    def filled(values: np.ndarray) -> np.ndarray:
+        values = values | values >> 2
+        return np.bitwise_count((values | values >> 1) & 0x1111111111111111).sum(axis=1, dtype=np.int64)
+
+    stays = np.empty(len(left), bool)
+    for start in range(0, len(left), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        own, theirs = minima[left[part]], minima[right[part]]
+        compared = filled(own | theirs)
+        stays[part] = compared - filled(own ^ theirs) >= required[compared]
+    return stays
+
+
 def prune(
     signatures: np.ndarray, left: np.ndarray, right: np.ndarray, band: np.ndarray, required: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import jaccard_join as joining
 from forecourt.llm import minhash
 from forecourt.llm.batches import whole_groups
 from forecourt.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
@@ -81,6 +82,23 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sha
     assert len(kept) / 2000 == share_kept
 
 
+@pytest.mark.parametrize("union", [10, 250, 5000])
+def test_the_finer_comparison_keeps_pairs_at_the_threshold_whatever_their_size(union):
+    unions = np.random.default_rng(10).integers(0, 2**64, (1000, union), np.uint64)
+    size, left = union * 9 // 10, np.arange(1000)
+    sets = np.sort([*unions[:, :size], *unions[:, -size:]])
+    minima = np.array(list(map(minhash.binned_minima, sets))).view(np.uint64)
+    assert minhash.plausible_in_bins(minima, left, left + 1000, minhash.required_in_bins(0.8, 1e-6)).all()
+
+
+def test_texts_that_merely_share_a_long_passage_are_not_sent_to_verification(spark, monkeypatch):
+    rng, verify, sent = random.Random(11), joining._verify, []
+    passage = prose(rng, 150)
+    texts = documents(spark, ((doc_id, f"{passage} {prose(rng, 50)}") for doc_id in range(3000)))
+    monkeypatch.setattr(joining, "_verify", lambda visits, *rest: sent.append(visits.count()) or verify(visits, *rest))
+    assert jaccard_join(texts).where("n_links > 0").isEmpty() and sent[0] < 1000
+
+
 def test_batches_are_recut_between_groups():
     batches = (pa.record_batch({"key": keys}) for keys in ([1, 2], [2, 2], [3], [3, 4]))
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2, 3, 3], [4]]
