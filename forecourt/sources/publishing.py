@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import RELEASES, Table
 from forecourt.sources.csv_files import write_csv
-from forecourt.sources.journal import CAUGHT_UP, EXPORT, ON_TIME, RESTORED, Result, RunJournal
+from forecourt.sources.journal import CAUGHT_UP, EXPORT, ON_TIME, RESTORED, WITHDRAWN, Result, RunJournal
 from forecourt.sources.store import FolderStore, Store
 from forecourt.workspace import concurrently, scratch_path
 
@@ -61,6 +61,7 @@ class Destination:
         """Finish the date's latest run of these tables from its stored results. False if there is none to finish."""
         latest = {result.table: result for result in self.journal.results() if result.run_date == run_date}
         stored = [latest[table] for table in tables if table in latest]
+        stored = [result for result in stored if WITHDRAWN not in result.outcomes.values()]
         is_one_run = len(stored) == len(tables) and len({result.run for result in stored}) == 1
         return is_one_run and bool(self._deliver(stored, CAUGHT_UP))
 

@@ -79,6 +79,14 @@ def test_only_an_unfinished_run_of_the_same_date_and_tables_is_resumed(healthy):
     assert [len(target.written) for target in healthy.targets.values()] == [3, 3]
 
 
+def test_a_run_whose_release_was_taken_back_is_not_resumed(healthy):
+    publish(healthy, DAYS[0], 1, MARKET_TABLES)
+    with pytest.raises(ConnectionError):
+        publish(without(healthy, "replica"), DAYS[1], 2)
+    healthy.roll_back(MARKET_RELEASE)
+    assert not healthy.resume(DAYS[1], TABLES)
+
+
 def test_a_delivery_that_was_made_but_not_entered_is_safely_made_again(healthy, monkeypatch):
     def stop(*_):
         raise SystemExit
