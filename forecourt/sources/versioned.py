@@ -110,8 +110,9 @@ class VersionedTable:
 
     def _bucket(self, buckets: int) -> Column:
         if self.ranged:
-            span = math.ceil(self.bucket_rows / _RANGES_PER_BUCKET)
-            return F.pmod(F.xxhash64(F.call_function("div", self.keys[0], F.lit(span))), F.lit(buckets))
+            number = F.call_function("div", self.keys[0], F.lit(math.ceil(self.bucket_rows / _RANGES_PER_BUCKET)))
+            # Consecutive ranges fill the buckets in turn, and far-apart ones are scattered whatever their stride.
+            return F.pmod(number.bitwiseXOR(F.xxhash64(F.shiftright(number, 10))), F.lit(buckets))
         return F.pmod(row_hash(*self.keys or self._empty().columns), F.lit(buckets))
 
     def _scan(self, part: _Part, touched: Sequence[int] | None = None) -> DataFrame:
