@@ -1,13 +1,13 @@
 """Cover trees of unit vectors (Beygelzimer, Kakade and Langford, ICML 2006) and their dual traversal."""
 
-import io
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from forecourt.llm.batches import runs
+from forecourt.llm.batches import offsets_of, padded_matrix, runs
 
 # Far more than the rounding error of a distance on the unit sphere. Bounds are widened by it.
 SLACK = 1e-6
@@ -19,11 +19,25 @@ def chord(cosine: float) -> float:
     return math.sqrt(max(2 - 2 * cosine, 0))
 
 
+def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The directions, in double precision, of one or more finite, non-zero vectors of equal length."""
+    matrix = padded_matrix(vectors, len(vectors[0]))
+    # Dividing by the largest component first keeps the squares within the range of a double.
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and the distance to it."""
+    best = np.concatenate([(points[part] @ centres.T).argmax(axis=1) for part in _parts(len(points))])
+    return best, np.linalg.norm(points - centres[best], axis=1)
+
+
 class CoverTree(NamedTuple):
     """Node i covers `points[start[i]:start[i] + size[i]]`, all within `reach[i]` of the first, its centre.
 
-    Node 0 is the root. A node's `fan_out` children are numbered from `first_child` on; the first has
-    the same centre, and a single point is its own child. `payload` has one row for each point.
+    The first nodes are the roots. A node's `fan_out` children are numbered from `first_child` on; the first
+    has the same centre, and a single point is its own child. `payload` has one row for each point.
     """
 
     points: np.ndarray
@@ -35,10 +49,13 @@ class CoverTree(NamedTuple):
     fan_out: np.ndarray
 
     @classmethod
-    def build(cls, points: np.ndarray, payload: np.ndarray) -> "CoverTree":
-        """Level by level, cover each node with balls of half its radius whose centres lie further apart than that."""
-        order = np.arange(len(points))
-        nodes, shapes = [(0, len(points), 2.0)], []
+    def build(cls, points: np.ndarray, payload: np.ndarray, root_sizes: list[int] | None = None) -> "CoverTree":
+        """Level by level, cover each node with balls of half its radius whose centres lie further apart than that.
+
+        With `root_sizes`, each run of so many consecutive points gets a root of its own.
+        """
+        order, root_sizes = np.arange(len(points)), root_sizes or [len(points)]
+        nodes, shapes = [(start, size, 2.0) for start, size in zip(offsets_of(root_sizes).tolist(), root_sizes)], []
         while len(shapes) < len(nodes):
             start, size, radius = nodes[len(shapes)]
             if size == 1:
@@ -50,7 +67,7 @@ class CoverTree(NamedTuple):
             radius /= 2
             while radius >= max(reach, SLACK):
                 radius /= 2
-            centres = _cover(points[members], radius) if radius >= SLACK else np.arange(size)
+            centres = cover(points[members], radius) if radius >= SLACK else np.arange(size)
             members[:] = members[np.lexsort([centres != np.arange(size), centres])]
             _, starts, sizes = np.unique(np.sort(centres), return_index=True, return_counts=True)
             shapes.append((reach, len(nodes), len(starts)))
@@ -58,17 +75,6 @@ class CoverTree(NamedTuple):
         starts, sizes, _ = zip(*nodes)
         return cls(points[order], payload[order], *map(np.array, (starts, sizes, *zip(*shapes))))
 
-    @classmethod
-    def from_bytes(cls, data: bytes) -> "CoverTree":
-        stream = io.BytesIO(data)
-        return cls(*(np.load(stream) for _ in cls._fields))
-
-    def to_bytes(self) -> bytes:
-        stream = io.BytesIO()
-        for array in self:
-            np.save(stream, array)
-        return stream.getvalue()
-
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return runs(self.first_child[nodes], self.fan_out[nodes])
 
@@ -77,14 +83,19 @@ class CoverTree(NamedTuple):
         return runs(self.start[nodes], self.size[nodes])
 
 
-def linked_nodes(one: CoverTree, other: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_nodes(
+    one: CoverTree, other: CoverTree, threshold: float, open_roots: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of nodes whose points all have a cosine of at least `threshold`; every such pair of points is in one.
 
     Both trees are descended together. Two nodes are dropped if their balls lie too far apart, and taken
-    whole if they lie close enough. Single points are decided by their cosine itself.
+    whole if they lie close enough. Single points are decided by their cosine itself. If the trees have
+    several roots, `open_roots` says for each pair of those whether it is to be searched.
     """
     limit = chord(threshold)
-    pending = [(np.array([0]), np.array([0]), np.array([[True]]))]
+    is_open = np.array([[True]]) if open_roots is None else open_roots
+    own, theirs = map(np.arange, is_open.shape)
+    pending = [(own[part], theirs, is_open[part]) for part in _parts(len(own))]
     while pending:
         own, theirs, is_open = pending.pop()
         cosines = one.points[one.start[own]] @ other.points[other.start[theirs]].T
@@ -100,15 +111,14 @@ def linked_nodes(one: CoverTree, other: CoverTree, threshold: float) -> Iterator
         is_open = is_open & ~is_linked & ~are_points & (distances - reaches <= limit)
         rows = np.flatnonzero(is_open.any(axis=1))
         children, parents = one.children(own[rows]), np.repeat(rows, one.fan_out[own[rows]])
-        for first in range(0, len(children), _NODES_AT_ONCE):
-            part = slice(first, first + _NODES_AT_ONCE)
+        for part in _parts(len(children)):
             inherited = is_open[parents[part]]
             columns = np.flatnonzero(inherited.any(axis=0))
             inherited = inherited[:, np.repeat(columns, other.fan_out[theirs[columns]])]
             pending.append((children[part], other.children(theirs[columns]), inherited))
 
 
-def _cover(points: np.ndarray, radius: float) -> np.ndarray:
+def cover(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point, a centre within `radius`. Centres are chosen greedily, from the first point on."""
     least = 1 - radius**2 / 2
     centres = np.full(len(points), -1)
@@ -123,3 +133,7 @@ def _cover(points: np.ndarray, radius: float) -> np.ndarray:
         centres[bare] = np.where(cosines.max(axis=1) >= least, chosen[cosines.argmax(axis=1)], -1)
         centres[chosen] = chosen
     return centres
+
+
+def _parts(count: int) -> Iterator[slice]:
+    return (slice(first, first + _NODES_AT_ONCE) for first in range(0, count, _NODES_AT_ONCE))

@@ -1,11 +1,11 @@
 """Exact near-duplicates among embeddings, by the dual traversal of a distributed cover tree.
 
-Each label has a tree. Its trunk lives in DataFrames: a branch with too many vectors for one task is
-split around a few of them, and pairs of branches descend with it, pruned by their covering radii.
-Each final branch becomes a `CoverTree`, whose radii halve from level to level, and a task goes on
-with the traversal for each pair of them that is left. Branches or nodes that lie wholly within the
-threshold are linked in bulk, so a dense cluster costs no more than its size. Vectors without any
-cluster structure leave little to prune; the work is then a product of evenly sized blocks.
+Each label has a tree whose radii halve from level to level. Its upper levels are traversed in
+DataFrames, by `cover_trunk`. The leaves that are still in an undecided pair are laid out in blocks,
+in the order of the tree. Two blocks with such a pair form a tile, which receives just the leaves that
+it needs, once, and goes on with the traversal below them. Nodes that lie wholly within the threshold
+are linked in bulk, so a dense cluster costs no more than its size. Vectors without any cluster
+structure leave little to prune; the work is then a product of evenly sized blocks.
 
 Odd input: a vector that is null, empty or zero, that holds a null or non-finite component, or whose
 label is null links with nothing and is its own component. So do vectors of different lengths. A
@@ -14,37 +14,40 @@ repeated row is linked to its copy; a row without an id is never `kept` and name
 empty table gives an empty result. Other columns are ignored.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import padded_matrix
-from forecourt.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
-from forecourt.llm.frames import is_finite, lane, norm, on_all_cores
+from forecourt.llm.batches import runs
+from forecourt.llm.cover_tree import CoverTree, chord, linked_nodes, unit_vectors
+from forecourt.llm.cover_trunk import Trunk, descend_trunk
+from forecourt.llm.frames import is_finite, running_total
 from forecourt.llm.links import TALLY, classify, number_nodes, tally
 from forecourt.workspace import materialize, shuffle_partitions, size_checked
 
-_FAN_OUT = 16
+_TREES_PER_BLOCK = 4
+_TILE = ("root", "low", "high")
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93, tree_size: int = 2048) -> DataFrame:
     """Link the rows of `vec_id`, `embedding` and `label` whose labels are equal and whose cosine reaches `threshold`.
 
     Per row: `vec_id`, `n_links` (rows linked directly), `component_id` (the smallest id that links lead
-    to) and `kept` (it is that smallest id). A task holds two trees of up to `tree_size` vectors at a time.
+    to) and `kept` (it is that smallest id). A task holds about eight times `tree_size` vectors at most.
     """
-    rows = materialize(_directions(vectors))
-    points = number_nodes(
+    rows = number_nodes(_linkable(vectors))
+    points = materialize(
         rows.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint", "branch", "unit")
-        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        .groupBy("fingerprint", "root")
+        .agg(F.min("node").alias("node"), F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     )
-    leaves, pairs, tallies = _descend_trunk(points, chord(threshold), tree_size)
-    tallies.append(_traverse(leaves, pairs, threshold))
+    stored = rows.select("node", "vector")
+    trunk = descend_trunk(points, stored, chord(threshold), tree_size)
+    tallies = [*trunk.tallies, _traverse_tiles(trunk, stored, threshold, tree_size)]
     classes = classify(points, reduce(DataFrame.unionByName, tallies))
 
     component = F.coalesce("leader", "vec_id")
@@ -56,139 +59,99 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, tree_size: int
     )
 
 
-def _distance(one: Column | str, other: Column | str) -> Column:
-    return norm(F.zip_with(one, other, lambda x, y: x - y))
+def plan_tiles(trunk: Trunk, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The points that each tile needs, and the pairs of leaves that it must search.
 
+    A tile is a `root` with its blocks `low` and `high`. A `leaf` is known by the number of points before it.
+    One that spans several blocks deals its points out to them by lot.
+    """
+    laid_out = running_total(trunk.leaves, "root", ["branch"], F.col("size")).withColumnRenamed("before", "leaf")
+    leaves = materialize(laid_out)
+    blocks = f"explode(sequence(leaf DIV {block_size}, (leaf + size - 1) DIV {block_size}))"
+    ones = leaves.selectExpr("branch AS one", "root", "leaf AS own", f"{blocks} AS own_block")
+    others = leaves.selectExpr("branch AS other", "leaf AS theirs", f"{blocks} AS their_block")
+    # Blocks ascend with the leaves, so the lower leaf of a pair is the one in the lower block.
+    searches = materialize(
+        trunk.pairs.join(ones, "one")
+        .join(others, "other")
+        .where("one != other OR own_block <= their_block")
+        .selectExpr(
+            "root",
+            "least(own_block, their_block) AS low",
+            "greatest(own_block, their_block) AS high",
+            "least(own, theirs) AS low_leaf",
+            "greatest(own, theirs) AS high_leaf",
+        )
+    )
+    needs = searches.selectExpr(*_TILE, "stack(2, low_leaf, low, high_leaf, high) AS (leaf, block)").distinct()
+    members = (
+        trunk.places.join(leaves.drop("root"), "branch")
+        .withColumn("block", F.expr(f"(leaf + pmod(xxhash64(node), size)) DIV {block_size}"))
+        .join(size_checked(needs), ["root", "leaf", "block"])
+    )
+    return members.select(*_TILE, "block", "leaf", "node", "copies"), searches
 
-def _directions(vectors: DataFrame) -> DataFrame:
-    """Each row's `unit` vector, the root `branch` of its tree, and a `fingerprint` of both if it can link."""
-
-    def divided(by: Column) -> Column:
-        return F.zip_with("unit", F.array_repeat(by, F.size("unit")), lambda x, divisor: x / divisor)
 
-    largest = F.array_max(F.transform("unit", F.abs))
-    can_link = F.col("label").isNotNull() & F.forall("unit", is_finite) & (largest > 0)
-    halves = [F.xxhash64(F.lit(half), "branch", "unit").alias(half) for half in ("high", "low")]
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("unit"))
+def _linkable(vectors: DataFrame) -> DataFrame:
+    """Each row's `vector`, the `root` of its tree, and a `fingerprint` of both if it can link."""
+    # Single precision is widened only in the tasks, which halves what is stored and shuffled.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    can_link = F.col("label").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0)
+    halves = [F.xxhash64(F.lit(half), "root", "vector").alias(half) for half in ("high", "low")]
     return (
-        # Dividing by the largest component first keeps the squares within the range of a double.
-        on_all_cores(rows)
-        .withColumn("unit", F.when(can_link, divided(largest)))
-        .withColumn("unit", divided(norm("unit")))
-        .withColumn("branch", F.to_json(F.struct("label", F.size("unit").alias("size"))))
-        .select("vec_id", "branch", "unit", F.when(F.col("unit").isNotNull(), F.struct(*halves)).alias("fingerprint"))
+        vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast(kind).alias("vector"))
+        .withColumn("root", F.to_json(F.struct("label", F.size("vector").alias("size"))))
+        .select("vec_id", "root", "vector", F.when(can_link, F.struct(*halves)).alias("fingerprint"))
     )
 
 
-def _descend_trunk(points: DataFrame, limit: float, tree_size: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """The points in their final branches, the undecided pairs of those, and the tallies of links found in bulk."""
-    points = points.select("node", "copies", "unit", "branch")
-    branches = materialize(points.groupBy("branch").agg(F.count("*").alias("size")))
-    pairs, tallies = branches.selectExpr("branch AS one", "branch AS other"), []
-    while not (crowded := branches.where(F.col("size") > tree_size)).isEmpty():
-        points = materialize(_split(points, crowded, tree_size))
-        branches = materialize(
-            points.groupBy("parent", "branch").agg(
-                F.count("*").alias("size"),
-                F.sum("copies").alias("copies"),
-                F.min("node").alias("hub"),
-                F.max("distance").alias("reach"),
-                F.min_by("unit", "distance").alias("centre"),
-            )
-        )
-        judged = materialize(_child_pairs(pairs, branches, limit))
-        tallies.append(_bulk_tallies(points, judged.where("is_linked")))
-        pairs = judged.where("NOT is_linked").selectExpr("one.branch AS one", "other.branch AS other")
-    return points, pairs, tallies
-
-
-def _split(points: DataFrame, crowded: DataFrame, tree_size: int) -> DataFrame:
-    """Move the points of crowded branches to the nearest of a few drawn centres, and note their `distance` to it."""
-    # Only a few times as many points as needed have a lot low enough to be ranked.
-    centres = (
-        points.join(crowded.select("branch", "size"), "branch")
-        .where(lane(F.col("size"), "branch", "node") < 3 * _FAN_OUT)
-        .withColumn("draw", F.row_number().over(Window.partitionBy("branch").orderBy(F.hash("branch", "node"))))
-        .where(F.col("draw") <= F.least(F.ceil(2 * F.col("size") / tree_size), F.lit(_FAN_OUT)))
-        .groupBy("branch")
-        .agg(F.collect_list(F.struct("draw", "unit")).alias("centres"))
+def _traverse_tiles(trunk: Trunk, vectors: DataFrame, threshold: float, tree_size: int) -> DataFrame:
+    def traverse(members: pa.Table, searches: pa.Table) -> pa.Table:
+        blocks = sorted({searches[end][0].as_py() for end in ("low", "high")})
+        sides = [members.filter(pc.equal(members["block"], block)) for block in blocks]
+        if not all(map(len, sides)):
+            return pa.schema(dict.fromkeys(("node", "links", "hub"), pa.int64())).empty_table()
+        grown = [_grow_trees(side, tree_size) for side in sides]
+        (one, own_leaves), (other, their_leaves) = grown[0], grown[-1]
+        is_open = _open_roots(searches, own_leaves, their_leaves)
+        return pa.table(_tally_trees(one, other, threshold, is_open | is_open.T if one is other else is_open))
+
+    members, searches = plan_tiles(trunk, _TREES_PER_BLOCK * tree_size)
+    # A tile is much more work than its bytes suggest, so these partitions must not be merged by size.
+    members, searches = (
+        rows.toDF(*rows.columns).repartition(shuffle_partitions(rows), *_TILE).groupBy(*_TILE)
+        for rows in (vectors.join(size_checked(members), "node"), searches)
     )
+    return members.cogroup(searches).applyInArrow(traverse, TALLY)
 
-    def offer(centre: Column) -> Column:
-        # Ties go by lot, so that every split makes progress.
-        lot = F.xxhash64("branch", "node", centre.draw)
-        return F.struct(_distance("unit", centre.unit).alias("distance"), lot, centre.draw.alias("draw"))
-
-    before = F.col("distance") if "distance" in points.columns else F.lit(None)
-    joined = points.join(size_checked(centres), "branch", "left")
-    return joined.withColumn("best", F.array_min(F.transform("centres", offer))).select(
-        "node",
-        "copies",
-        "unit",
-        F.col("branch").alias("parent"),
-        F.concat_ws("/", "branch", F.col("best.draw").cast("string")).alias("branch"),
-        F.coalesce("best.distance", before).alias("distance"),
-    )
 
+def _grow_trees(members: pa.Table, tree_size: int) -> tuple[CoverTree, np.ndarray]:
+    """The trees below a block's leaves, and the leaf of each root. A large leaf gets several roots."""
+    members = members.sort_by([("leaf", "ascending"), ("node", "ascending")])
+    leaves = members["leaf"].to_numpy()
+    starts = np.flatnonzero(runs(0, np.unique(leaves, return_counts=True)[1]) % tree_size == 0)
+    payload = np.column_stack([members["node"].to_numpy(), members["copies"].to_numpy()])
+    root_sizes = np.diff(starts, append=len(leaves)).tolist()
+    return CoverTree.build(unit_vectors(members["vector"]), payload, root_sizes), leaves[starts]
 
-def _child_pairs(pairs: DataFrame, branches: DataFrame, limit: float) -> DataFrame:
-    """The pairs of children that may hold a link, and whether all their points are linked."""
-    children = branches.select("parent", F.struct("branch", "copies", "hub", "reach", "centre").alias("child"))
-    pairs = pairs.withColumn("is_diagonal", F.col("one") == F.col("other"))
-    for end in ("one", "other"):
-        pairs = pairs.join(children, F.col(end) == F.col("parent")).withColumn(end, F.col("child"))
-        pairs = pairs.select("one", "other", "is_diagonal")
-    # A root that was never split has no centre, and stays undecided.
-    gap, reaches = F.col("gap"), F.col("one.reach") + F.col("other.reach") + SLACK
-    return (
-        pairs.where("NOT is_diagonal OR one.branch <= other.branch")
-        .withColumn("gap", _distance("one.centre", "other.centre"))
-        .where(F.coalesce(gap - reaches <= limit, F.lit(True)))
-        .select(
-            *(F.col(end).dropFields("centre").alias(end) for end in ("one", "other")),
-            F.coalesce(gap + reaches <= limit, F.lit(False)).alias("is_linked"),
-        )
-    )
 
+def _open_roots(searches: pa.Table, own_leaves: np.ndarray, their_leaves: np.ndarray) -> np.ndarray:
+    """For each pair of roots, whether their leaves are to be searched."""
+    low, high = (searches[end].to_numpy() for end in ("low_leaf", "high_leaf"))
+    lows, highs = np.union1d(low, own_leaves), np.union1d(high, their_leaves)
+    is_open = np.zeros((len(lows), len(highs)), bool)
+    is_open[lows.searchsorted(low), highs.searchsorted(high)] = True
+    return is_open[np.ix_(lows.searchsorted(own_leaves), highs.searchsorted(their_leaves))]
 
-def _bulk_tallies(points: DataFrame, linked: DataFrame) -> DataFrame:
-    both_ways = linked.select("one", "other").union(linked.where("one.branch != other.branch").select("other", "one"))
-    partners = both_ways.groupBy("one.branch", "one.hub").agg(
-        F.sum("other.copies").alias("partners"), F.bool_or(F.expr("one.branch = other.branch")).alias("counts_itself")
-    )
-    links = F.col("partners") - F.when(F.col("counts_itself"), F.col("copies")).otherwise(0)
-    within = points.join(size_checked(partners), "branch").select("node", links.alias("links"), "hub")
-    return within.unionByName(linked.selectExpr("one.hub AS node", "0L AS links", "other.hub AS hub"))
-
-
-def _traverse(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node")
-        payload = np.column_stack([rows["node"].to_numpy(), rows["copies"].to_numpy()])
-        tree = CoverTree.build(padded_matrix(rows["unit"], len(rows["unit"][0])), payload)
-        return pa.table({"branch": rows["branch"][:1], "tree": [tree.to_bytes()]})
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, theirs in zip(*batch.columns):
-                one = CoverTree.from_bytes(own.as_py())
-                yield _tally_trees(one, CoverTree.from_bytes(theirs.as_py()) if theirs.is_valid else one, threshold)
-
-    grouped = points.select("branch", "node", "copies", "unit").groupBy("branch")
-    trees = materialize(grouped.applyInArrow(build, "branch string, tree binary"))
-    # A pair is much more work than its bytes suggest, so these partitions must not be merged by size.
-    paired = pairs.join(trees.toDF("one", "own"), "one").repartition(shuffle_partitions(pairs), "other")
-    paired = paired.join(trees.toDF("other", "theirs"), "other")
-    return paired.selectExpr("own", "if(one != other, theirs, NULL) AS theirs").mapInArrow(traverse, TALLY)
-
-
-def _tally_trees(one: CoverTree, other: CoverTree, threshold: float) -> pa.RecordBatch:
-    """The traversal of a tree with itself gives every pair in both orders, and every point with itself."""
-    own, theirs = map(np.concatenate, zip(*linked_nodes(one, other, threshold)))
+
+def _tally_trees(one: CoverTree, other: CoverTree, threshold: float, open_roots: np.ndarray) -> pa.RecordBatch:
+    """A tree traversed with itself gives every pair in both orders, and in open roots each point with itself."""
+    own, theirs = map(np.concatenate, zip(*linked_nodes(one, other, threshold, open_roots)))
     nodes, links, members, centres = _side(one, own, other, theirs)
     if one is other:
         ends = np.append(members, one.start[own]), np.append(centres, one.start[theirs])
-        return tally(nodes, links - one.payload[:, 1], *ends)
+        meets_itself = np.repeat(open_roots.diagonal(), one.size[: len(open_roots)])
+        return tally(nodes, links - one.payload[:, 1] * meets_itself, *ends)
     their_nodes, their_links, their_members, their_centres = _side(other, theirs, one, own)
     left = np.concatenate([members, one.start[own], their_members + len(nodes)])
     right = np.concatenate([centres, other.start[theirs] + len(nodes), their_centres + len(nodes)])

@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from forecourt.llm.cover_tree import CoverTree, linked_nodes
-from forecourt.llm.embedding_dedup import near_duplicates
+from forecourt.llm.cover_tree import CoverTree, chord, linked_nodes
+from forecourt.llm.cover_trunk import descend_trunk
+from forecourt.llm.embedding_dedup import near_duplicates, plan_tiles
 from tests.llm.corpus import bag, with_clashing_columns
 from tests.llm.graphs import links_and_leaders
 
@@ -42,7 +44,7 @@ def test_children_are_nested_separated_and_within_half_the_radius():
 
 
 def test_the_traversal_gives_each_close_pair_once_and_most_of_them_in_bulk():
-    one, other = tree_of(unit_points(2)), CoverTree.from_bytes(tree_of(unit_points(3)).to_bytes())
+    one, other = tree_of(unit_points(2)), tree_of(unit_points(3))
     times_found, node_pairs = np.zeros((len(one.points), len(other.points)), int), 0
     for own, theirs in linked_nodes(one, other, 0.93):
         for node, partner in zip(own, theirs):
@@ -63,6 +65,22 @@ def test_equals_brute_force_whatever_the_trunk(spark, nothing_is_small, tree_siz
     )
 
 
+def test_tight_clusters_are_settled_by_their_summaries(spark):
+    rng = np.random.default_rng(6)
+    clustered = np.repeat(rng.normal(size=(200, 64)), 160, axis=0) + rng.normal(0, 0.05, (32_000, 64))
+    stored = spark.createDataFrame(pa.table({"node": np.arange(len(clustered)), "vector": list(clustered)}))
+    points = spark.range(len(clustered)).selectExpr("id AS node", "1L AS copies", "'all' AS root")
+    trunk = descend_trunk(points, stored, chord(0.93), tree_size=2048)
+    members, _ = plan_tiles(trunk, block_size=8192)
+    assert trunk.pairs.count() <= 5 and members.count() < len(clustered) / 10
+
+
+def test_parallel_vectors_beyond_one_tree_and_their_neighbour_at_the_threshold(spark):
+    rows = [(vec_id, [vec_id + 1.0, 0.0], 1) for vec_id in range(100)] + [(100, [3.0, 4.0], 1)]
+    found = near_duplicates(vectors(spark, rows), threshold=0.6, tree_size=4)
+    assert bag(found) == bag((vec_id, 100, 0, vec_id == 0) for vec_id in range(101))
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     alone = [(vector, 1) for vector in broken] + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 2), ([1.0, 0.0, 0.0], 1)]
