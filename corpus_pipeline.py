@@ -48,7 +48,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     as the table `documents` has them, and as they are now. Null, empty and emptied texts all go. Of repeated
     rows one stays, and a null id comes last and is compared only as it is now.
     """
-    delivered = _documents(spark, sf_dir).join(materialize(docs.select("doc_id")), "doc_id", "left_semi")
+    named = _documents(spark, sf_dir).where("doc_id IS NOT NULL")
+    # Usually far fewer ids have gone than stayed. While they fit a broadcast, no text is shuffled to meet them.
+    gone = materialize(named.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_anti"))
+    delivered = named.join(gone, "doc_id", "left_anti")
     copies = materialize(jaccard_join(delivered).where("doc_id != class_id").select("doc_id"))
     worded = docs.where(F.col("text").rlike(r"\S"))
     return drop_near_duplicates(worded.join(copies, "doc_id", "left_anti").select(worded["*"]))
