@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from forecourt.operators.ads import AD, AD_DDL, latest_states
 from forecourt.schemas import LOADED_LISTINGS
 from forecourt.sources.versioned import BUCKET_ROWS, VersionedTable
-from forecourt.workspace import concurrently, size_checked
+from forecourt.workspace import concurrently
 
 _STATE_DDL = f"{AD_DDL}, first_seen timestamp_ntz, update_time timestamp_ntz, load_time timestamp_ntz, quotes double"
 
 
 class CurrentAds:
-    """The table and its quarantine, under one folder. Deliveries may come late, twice or out of order."""
+    """The table and its quarantine, under one folder. Deliveries may come late, twice or out of order.
+
+    A delivery's ads are scattered over the whole table, so they are not looked up. The table folds each
+    ad's states itself, and a small delivery leaves a large table's files unread.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, bucket_rows: int = BUCKET_ROWS):
-        self.table = VersionedTable(spark, f"{folder}/table", _STATE_DDL, AD, bucket_rows=bucket_rows)
+        layout = {"bucket_rows": bucket_rows, "fold": latest_states}
+        self.table = VersionedTable(spark, f"{folder}/table", _STATE_DDL, AD, **layout)
         self.quarantine_dir = f"{folder}/quarantine"
 
     def merge(self, delivery: DataFrame, name: str) -> None:
@@ -28,6 +33,4 @@ class CurrentAds:
         concurrently(self.table.spark, [set_aside, partial(self._upsert, delivery.dropna(subset="update_time"))])
 
     def _upsert(self, dated: DataFrame) -> None:
-        arrived = size_checked(latest_states(dated.withColumn("first_seen", F.col("update_time"))))
-        merged = latest_states(self.table.read(only=arrived).unionByName(arrived))
-        self.table.upsert(merged, self.table.latest_version() + 1)
+        self.table.upsert(dated.withColumn("first_seen", F.col("update_time")), self.table.latest_version() + 1)

@@ -1,7 +1,7 @@
 """Parquet tables that incremental and streaming jobs change step by step."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from forecourt.functions.numbers import row_hash
 from forecourt.operators.joins import join_null_safe
 from forecourt.sources.files import child_names, is_complete, write_marked
-from forecourt.workspace import cached
+from forecourt.workspace import cached, is_small
 
 BUCKET_ROWS = 250_000
 _RANGES_PER_BUCKET = 16
@@ -43,6 +43,9 @@ class VersionedTable:
     folders that are not much larger than itself. So the number of live folders, and the number of
     times a row is rewritten, grow only with the logarithm of the table's size.
 
+    A job whose keys have no order should give the table a `fold` and look nothing up. Its batches are
+    then stored as they come, and meet a key's earlier rows only when folders are taken in or read.
+
     A version counts once its write has finished, and a finished version is never written again. A
     job may therefore stop anywhere and repeat its last step. Nothing is deleted; see `expired`.
     """
@@ -56,6 +59,9 @@ class VersionedTable:
     bucket_rows: int = BUCKET_ROWS
     ranged: bool = False
     """Whether neighbouring values of the first key share a bucket. That suits serial numbers that arrive together."""
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    """Combines a key's new rows with its stored ones instead of replacing them. Folding in parts, and in any
+    order, must give the same as folding all at once."""
 
     def latest_version(self) -> int:
         """The number of the last finished write, or -1 for a new table."""
@@ -84,14 +90,14 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table, unless this version is already stored."""
         if not self.holds(version):
-            with cached(rows.to(self._empty().schema)) as typed:
+            with cached(self._as_stored(rows)) as typed:
                 self._write(typed, typed.count(), first=0, last=version)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Replace the stored rows of the keys in `rows`, or add to them, unless this version is already stored."""
+        """Let `rows` replace, add to or fold into those of their keys, unless this version is already stored."""
         if self.holds(version):
             return
-        with cached(rows.to(self._empty().schema)) as changed:
+        with cached(self._as_stored(rows)) as changed:
             size, taken = changed.count(), []
             for part in self._live():
                 if part.rows > 2 * (size + sum(newer.rows for newer in taken)):
@@ -103,6 +109,9 @@ class VersionedTable:
             with cached(self._current([changed, *map(self._scan, taken)])) as merged:
                 self._write(merged, merged.count(), first=taken[-1].first, last=version)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return (self.fold(rows) if self.fold else rows).to(self._empty().schema)
+
     def _write(self, rows: DataFrame, size: int, first: int, last: int) -> None:
         part = _Part(last, first, size, buckets=2 ** math.ceil(math.log2(max(size / self.bucket_rows, 1))))
         bucketed = rows.withColumn("bucket", self._bucket(part.buckets)).hint("rebalance", "bucket")
@@ -129,9 +138,21 @@ class VersionedTable:
         rows = reduce(DataFrame.union, layers)
         if wanted is not None:
             rows = join_null_safe(rows, wanted.distinct(), self.keys, "left_semi")
-        if len(layers) > 1 and not self.accumulates:
-            rows = rows.withColumn("top", F.min("layer").over(Window.partitionBy(*self.keys))).where("layer = top")
-        return rows.drop("layer", "top")
+        if len(layers) == 1 or self.accumulates:
+            return rows.drop("layer")
+        changes, oldest = reduce(DataFrame.union, layers[:-1]), layers[-1]
+        if wanted is not None or not self.keys or is_small(oldest) or not is_small(changes):
+            return self._settle(rows)
+        # While the changes fit a broadcast, the rows that they leave alone are not shuffled.
+        changed, alone = (join_null_safe(oldest, changes, self.keys, how) for how in ("left_semi", "left_anti"))
+        return self._settle(changes.union(changed)).union(alone.drop("layer"))
+
+    def _settle(self, layered: DataFrame) -> DataFrame:
+        """What remains of each key's rows in several layers, of which the lowest is the newest."""
+        if self.fold:
+            return self._as_stored(layered.drop("layer"))
+        newest = F.min("layer").over(Window.partitionBy(*self.keys))
+        return layered.withColumn("top", newest).where("layer = top").drop("layer", "top")
 
     def _empty(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.ddl))

@@ -18,7 +18,6 @@ from forecourt.operators.supply import supply_counts, watched_supply
 from forecourt.schemas import PROVINCE_SUPPLY
 from forecourt.sources.versioned import BUCKET_ROWS, VersionedTable
 from forecourt.streaming.job import BatchLog, StreamJob
-from forecourt.workspace import cached
 
 _ALERT_DETAILS = ["car_platform", "id_che300", "province", "location", "update_time", "user_years", "mile", "quotes"]
 _SPELL_DDL = (
@@ -103,10 +102,11 @@ def feed_health(listings: DataFrame, folder: str, late_after: timedelta = timede
 def ad_spells(listings: DataFrame, run_date: date, folder: str, bucket_rows: int = BUCKET_ROWS) -> StreamJob:
     """Keep each ad's spells on the market. A late sighting can extend a spell or join two.
 
-    Every sighting may lower a price, but only the first at each time counts as an update. A batch merges
-    its sightings, as spells of no length, into the stored spells of just the ads that it mentions.
+    Every sighting may lower a price, but only the first at each time counts as an update. A batch stores
+    the spells of its own sightings and looks no earlier ones up: the table joins those that belong together.
     """
-    table = VersionedTable(listings.sparkSession, f"{folder}/table", _SPELL_DDL, AD, bucket_rows=bucket_rows)
+    layout = {"bucket_rows": bucket_rows, "fold": merge_spells}
+    table = VersionedTable(listings.sparkSession, f"{folder}/table", _SPELL_DDL, AD, **layout)
     seen = clean_listings(listings, run_date).select(*AD, "update_time", "quotes")
     first_seen = first_arrivals(seen, [*AD, "update_time"])
     sightings = first_seen.withColumn("updates", F.lit(1)).union(seen.withColumn("updates", F.lit(0)))
@@ -114,8 +114,7 @@ def ad_spells(listings: DataFrame, run_date: date, folder: str, bucket_rows: int
     def store(batch: DataFrame, batch_id: int) -> None:
         times = ("update_time AS first_seen", "update_time AS last_seen")
         spells = batch.selectExpr(*AD, *times, "updates", "quotes AS first_quotes", "quotes AS last_quotes")
-        with cached(spells) as arrived:
-            table.upsert(merge_spells(table.read(only=arrived).unionByName(arrived)), batch_id)
+        table.upsert(spells, batch_id)
 
     return StreamJob(sightings, "append", store, table, folder, large_state=True)
 

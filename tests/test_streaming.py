@@ -17,6 +17,7 @@ from forecourt.streaming import dealer
 from forecourt.streaming import listings as jobs
 from forecourt.streaming.job import read_feed
 from forecourt.workspace import scratch_path
+from tests.damage import unreadable
 from tests.rows import RUN_DATE, bag, catalog, financials, inventory, listings, rates, watching
 
 START = datetime(2018, 1, 1)
@@ -198,13 +199,12 @@ def rows_looked_at(spark, monkeypatch) -> list[int]:
     return sizes
 
 
-def test_a_small_batch_of_sightings_reads_few_stored_spells(inbox, folder, rows_looked_at):
+def test_a_batch_of_scattered_sightings_reads_no_stored_spell(inbox, folder):
     job = jobs.ad_spells(inbox.feed, RUN_DATE, folder, bucket_rows=100)
-    for trims in (range(3000), [7]):
-        inbox.deliver(listings(*({"id_che300": trim, "quotes": 50 - len(trims) % 2} for trim in trims)))
-        job.catch_up()
-    assert 0 < max(rows_looked_at) < 150
-    assert bag(job.table.read(), "updates", "last_quotes") == {(1, 50): 2999, (1, 49): 1}
+    process(job, inbox, *({"id_che300": trim, "quotes": 50} for trim in range(3000)))
+    with unreadable(job.table.path):
+        process(job, inbox, *({"id_che300": trim, "quotes": 49} for trim in range(0, 3000, 3)))
+    assert bag(job.table.read(), "updates", "last_quotes") == {(1, 50): 2000, (1, 49): 1000}
 
 
 def test_a_small_batch_of_sales_reads_few_stored_records(spark, tmp_path, folder, rows_looked_at):

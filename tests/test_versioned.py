@@ -1,8 +1,12 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from forecourt.session import overriding
 from forecourt.sources.versioned import VersionedTable
+from tests.damage import unreadable
 from tests.rows import bag, frame
 
 
@@ -11,6 +15,10 @@ def rows_in_files(spark, rows) -> int:
     return spark.read.parquet(*rows.inputFiles()).count()
 
 
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+
 @pytest.mark.parametrize("bucket_rows", [1000, 8])
 def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, bucket_rows):
     table = VersionedTable(spark, str(tmp_path), "key string, value int", ["key"], bucket_rows=bucket_rows)
@@ -55,3 +63,34 @@ def test_a_thousand_neighbouring_keys_read_under_a_tenth_of_four_million_rows(sp
     table.upsert(spark.range(4_000_000), 0)
     found = table.read(only=spark.range(3_990_000, 4_000_000, 10))
     assert found.count() == 1000 and rows_in_files(spark, found) < 400_000
+
+
+def test_a_fold_sees_every_row_once_across_folders_and_repeated_steps(spark, tmp_path):
+    table, expected = VersionedTable(spark, str(tmp_path), "value bigint, key int", ["key"], fold=totals), Counter()
+    for version, keys in enumerate([[*range(20), None, None], [1, 1, None], [1, 30], [], range(10, 40)]):
+        for _ in range(2):
+            table.upsert(frame(table.ddl, ((1, key) for key in keys)), version)
+        expected.update(keys)
+        assert bag(table.read(), "key", "value") == Counter(expected.items())
+        assert bag(table.read(only=frame("key int", [(None,)])), "value") == {expected[None]: 1}
+
+
+def test_a_thousand_scattered_keys_are_folded_in_without_reading_four_million_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], fold=totals)
+    table.upsert(spark.range(4_000_000).selectExpr("id AS key", "1 AS value"), 0)
+    with unreadable(tmp_path):
+        for version in (1, 2):
+            table.upsert(spark.range(0, 4_000_000, 4000).selectExpr("id AS key", "1 AS value"), version)
+    assert bag(table.read().groupBy("value").count()) == {(1, 3_999_000): 1, (3, 1000): 1}
+
+
+@pytest.mark.parametrize(("fold", "updated"), [(None, 5), (totals, 6)])
+def test_reading_does_not_shuffle_the_rows_that_small_changes_leave_alone(spark, tmp_path, fold, updated):
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], fold=fold)
+    table.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "1 AS value"), 0)
+    table.upsert(frame(table.ddl, [(None, 5), (7, 5), (-1, 9)]), 1)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        rows = table.read()
+        plan = rows._jdf.queryExecution().executedPlan().inputPlan()
+        assert "hashpartitioning" not in plan.children().last().toString()
+        assert bag(rows.groupBy("value").count()) == {(1, 19_998): 1, (updated, 2): 1, (9, 1): 1}
