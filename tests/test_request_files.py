@@ -88,6 +88,11 @@ def test_files_may_be_gbk_and_a_bad_byte_spoils_only_its_cell(read, encoding):
     }
 
 
+def test_files_may_be_utf_16(read):
+    content = f"{HEADER.decode()}\r\n1,明年,3万,待定".encode("utf-16")
+    assert bag(read(content, encoding="UTF-16")) == {(1, "明年", "3万", "待定"): 1}
+
+
 @pytest.mark.parametrize("rows", [b"", b"1,2015/1/1,2018/1/1\n"])
 def test_a_file_without_a_column_is_refused_by_name(read, rows):
     with pytest.raises(SchemaError, match="1.csv lacks select_mile"):
