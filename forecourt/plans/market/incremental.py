@@ -26,7 +26,7 @@ class MonthlySeriesCounts:
     The job's progress is the list of the files that it has taken, which is committed together with the
     counts. A run opens only files with rows left to take. So a delivery counts whenever it turns up,
     whatever its load times, and old files may be deleted from the source at any time. Delivered files
-    must not be rewritten or renamed, and run dates must not go backwards.
+    must not be rewritten or renamed. An earlier run date than the last is refused if it needs expired months.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,6 +38,7 @@ class MonthlySeriesCounts:
 
     def update(self, listings_path: str, run_date: date, loaded_before: date | None = None) -> None:
         """Add the Parquet files' listings that have not been taken yet, and drop months that are no longer recent."""
+        self._refuse_expired_months(run_date)
         stored, limit = self.store.pinned(), F.lit(loaded_before).cast("date")
         taken = stored.read_or_empty(_TAKEN_FILES)
         due = self._due_files(listings_path, taken, limit)
@@ -52,6 +53,12 @@ class MonthlySeriesCounts:
         }
         self.store.release(MONTHLY_COUNTS.name, tables, run_date)
 
+    def _refuse_expired_months(self, run_date: date) -> None:
+        """Their rows have been taken and their counts dropped, so they would come back incomplete."""
+        for last in self.store.release_dates(MONTHLY_COUNTS.name)[:1]:
+            if STANDARD_RULES.first_recent_day(run_date) < STANDARD_RULES.first_recent_day(last):
+                raise ValueError(f"A run for {run_date} needs months that expired in the run for {last}")
+
     def _due_files(self, listings_path: str, taken: DataFrame, limit: Column) -> DataFrame:
         """The files with rows left to take. For a new one, `taken_before` is null."""
         listed = self.store.spark.read.format("binaryFile").load(listings_path)

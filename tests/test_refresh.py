@@ -147,6 +147,8 @@ def test_monthly_counts_take_each_listing_once_and_expire_old_months(spark, tmp_
     august = date(2018, 8, 28)
     assert run(august, loaded_before=august) == {date(2017, 9, 1): 1, date(2018, 6, 1): 1}
     assert run(RUN_DATE) == run(RUN_DATE) == run(RUN_DATE, loaded_before=august) == {date(2018, 6, 1): 2}
+    with pytest.raises(ValueError, match="2018-08-28 needs months that expired"):
+        run(august)
     write_tables(inbox, first=listings({}))
     with pytest.raises(ValueError, match="first.parquet was rewritten"):
         run(RUN_DATE)
