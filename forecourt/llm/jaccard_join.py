@@ -5,12 +5,13 @@
 3. Candidates' signatures are compared a step at a time. A pair is dropped as soon as the posterior
    probability that it reaches the threshold falls below a tolerance. A pair that is still undecided
    must have sets of compatible sizes, and stand the same test on up to 512 further values.
-4. Only for the rest are the texts fetched, and the similarity computed exactly.
+4. Only for the rest are the texts fetched, and the similarity computed exactly, pair by pair. Nodes with
+   many surviving partners do not list them: such a crowd is verified in bulk, by a matrix product.
 
-Pairs exist only inside tasks. Both comparisons work on tiles, each a bounded block of nodes against
-itself or against one other block, so a bucket or group of any size is spread over the cluster and
-none is capped. No link is ever false. With the defaults, a pair exactly at the threshold is missed
-with a probability of a few in a million, and more similar pairs far more rarely.
+Both comparisons work on tiles, each a bounded block of nodes against itself or against one other block,
+so a bucket or group of any size is spread over the cluster and none is capped. No link is ever false.
+With the defaults, a pair exactly at the threshold is missed with a probability of a few in a million,
+and more similar pairs far more rarely.
 
 Odd input: words are split at white space and lower-cased. A text with fewer words than a shingle is
 one shingle, and so links only to the same words; null, empty and blank texts are copies of each
@@ -21,6 +22,7 @@ empty result. Other columns are ignored by the join, and pass through `drop_near
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,11 @@ from forecourt.workspace import materialize, shuffle_partitions, size_checked
 # A node's side in a tile: in the lower of two blocks, in the only one, or in the higher.
 _LOWER, _BOTH, _HIGHER = range(3)
 _PAIRS_AT_ONCE = 1 << 17
+# With more partners in a tile, a node's row of a matrix product is cheaper than its pairs one by one.
+_FEW_PARTNERS = 4
 _SHINGLES_PER_SEAT = 1024
 _SKETCH = "fingerprint binary, shingles long, signature binary, minima binary"
+_SURVIVORS = "node long, block long, partner_block long, in_crowd boolean, partners array<long>"
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,12 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
             F.min("member").alias("first"), F.count("*").alias("copies")
         )
     )
-    survivors = _prune(_candidates(nodes, settings), settings)
-    visits = materialize(survivors.join(nodes.select("node", "first", "copies"), "node").distinct())
+    survivors = (
+        _prune(_candidates(nodes, settings), settings)
+        .groupBy("node", "block", "partner_block")
+        .agg(F.bool_or("in_crowd").alias("in_crowd"), F.flatten(F.collect_set("partners")).alias("partners"))
+    )
+    visits = materialize(survivors.join(nodes.select("node", "first", "copies"), "node"))
     classes = classify(nodes, _verify(visits, texts, settings))
     return sketches.join(classes, "fingerprint", "left").select(
         "member", F.coalesce("leader", "member").alias("leader"), F.zeroifnull("n_links").alias("n_links")
@@ -151,7 +160,10 @@ def _in_tiles(rows: DataFrame, own: str, other: str, *within: str) -> DataFrame:
 
 
 def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each `node` in a `block`, every `partner_block` with a partner that survives, once or more."""
+    """For each `node` in a `block`, every `partner_block` with a partner that survives, once or more.
+
+    One node of each surviving pair names the other among its `partners`, unless both are `in_crowd`.
+    """
     required = minhash.required_matches(settings.threshold, settings.tolerance, settings.hashes)
     threshold, required_in_bins = settings.threshold, minhash.required_in_bins(settings.threshold, settings.tolerance)
 
@@ -159,16 +171,13 @@ def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
         for batch in whole_groups(batches, "tile"):
             tile, side, band, node, block, sizes = (column.to_numpy() for column in batch.columns[:6])
             signatures, minima = matrix_of(batch["signature"], np.uint16), matrix_of(batch["minima"], np.uint64)
-            blocks, codes = np.unique(block, return_inverse=True)
-            visits = [np.empty(0, np.int64)]
+            survivors = _Survivors(node, block)
             for left, right in _tile_pairs(tile, side):
                 left, right = minhash.prune(signatures, left, right, band[left], required)
                 stays = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= threshold
                 stays &= minhash.plausible_in_bins(minima, left, right, required_in_bins)
-                left, right = left[stays], right[stays]
-                visits.append(np.unique(np.append(left, right) * len(blocks) + codes[np.append(right, left)]))
-            row, partner = np.divmod(np.unique(np.concatenate(visits)), len(blocks))
-            yield pa.record_batch({"node": node[row], "block": block[row], "partner_block": blocks[partner]})
+                survivors.add(np.stack([left[stays], right[stays]]))
+            yield survivors.rows()
 
     parts = F.ceil(F.col("size") / settings.block_size).cast("int")
     seats = (
@@ -178,7 +187,35 @@ def _prune(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     tiles = _in_tiles(seats, "part", "other_part", "bucket")
     needed = tiles.select("tile", "side", "band", "node", "block", "shingles", "signature", "minima")
-    return needed.mapInArrow(prune_tiles, "node long, block long, partner_block long")
+    return needed.mapInArrow(prune_tiles, _SURVIVORS)
+
+
+class _Survivors:
+    """The surviving pairs among some rows, of which only a few a row are ever listed."""
+
+    def __init__(self, node: np.ndarray, block: np.ndarray):
+        self.node, self.block = node, block
+        self.blocks, self.codes = np.unique(block, return_inverse=True)
+        self.degree = np.zeros(len(node), np.int64)
+        self.visits, self.named = [np.empty(0, np.int64)], np.empty((2, 0), np.int64)
+
+    def add(self, pairs: np.ndarray) -> None:
+        self.visits.append(np.unique(self._visit(pairs, pairs[::-1])))
+        self.degree += np.bincount(pairs.ravel(), minlength=len(self.node))
+        named = np.hstack([self.named, pairs])
+        self.named = named[:, self.degree[named].min(axis=0) <= _FEW_PARTNERS]
+
+    def rows(self) -> pa.RecordBatch:
+        visits, naming = np.unique(np.concatenate(self.visits)), self._visit(*self.named)
+        order = naming.argsort()
+        offsets = np.append(naming[order].searchsorted(visits), len(order))
+        partners = pa.ListArray.from_arrays(offsets.astype(np.int32), self.node[self.named[1, order]])
+        row, code = np.divmod(visits, len(self.blocks))
+        columns = [self.node[row], self.block[row], self.blocks[code], self.degree[row] > _FEW_PARTNERS, partners]
+        return pa.record_batch(columns, _SURVIVORS.split()[::2])
+
+    def _visit(self, row: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        return row * len(self.blocks) + self.codes[partner]
 
 
 def _tile_pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -194,20 +231,40 @@ def _tile_pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray
 def _verify(visits: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Tallies of the exact links. Two nodes meet in one tile at most, so no link is counted twice."""
 
-    def tally_tile(sets: list[np.ndarray], side: np.ndarray, node: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
-        lower, not_higher = side.searchsorted([_BOTH, _HIGHER])
-        similarity = minhash.jaccard_matrix(sets, slice(not_higher), slice(lower, None))
-        left, right = np.nonzero(np.triu(similarity >= settings.threshold, 1 - lower))
-        ends, partners = np.append(left, right + lower), np.append(right + lower, left)
-        return tally(node, np.bincount(ends, copies[partners], len(node)).astype(np.int64), left, right + lower)
+    def tally_tile(tile: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
+        links = np.hstack([find(tile, sets, settings.threshold) for find in (_named_links, _crowd_links)])
+        counts = np.bincount(links.ravel(), tile["copies"].to_numpy()[links[::-1].ravel()], len(tile))
+        return tally(tile["node"].to_numpy(), counts.astype(np.int64), *links)
 
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             sets = minhash.shingle_sets(batch["text"], settings.words)
-            cuts = np.unique(batch["tile"].to_numpy(), return_index=True)[1][1:]
-            tiles = zip(*(np.split(batch[name].to_numpy(), cuts) for name in ("side", "node", "copies")))
-            yield pa.concat_batches([tally_tile([next(sets) for _ in tile[0]], *tile) for tile in tiles])
+            _, starts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+            tiles = map(batch.slice, starts, sizes)
+            yield pa.concat_batches([tally_tile(tile, list(islice(sets, len(tile)))) for tile in tiles])
 
     wanted = texts.where(may_be_among(F.col("member"), visits.select("first"))).dropDuplicates(["member"])
     tiles = _in_tiles(visits.join(wanted, F.col("first") == F.col("member")), "block", "partner_block")
-    return tiles.select("tile", "side", "node", "copies", "text").mapInArrow(verify_tiles, TALLY)
+    needed = tiles.select("tile", "side", "node", "copies", "in_crowd", "partners", "text")
+    return needed.mapInArrow(verify_tiles, TALLY)
+
+
+def _named_links(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Of the pairs of a tile's rows that are named and not both in its crowd, those that reach the threshold."""
+    node, partners = tile["node"].to_numpy(), tile["partners"]
+    order = node.argsort()
+    naming = np.repeat(np.arange(len(tile)), np.diff(partners.offsets.to_numpy()))
+    pairs = np.stack([naming, order[node.searchsorted(partners.flatten().to_numpy(), sorter=order)]])
+    pairs = pairs[:, ~tile["in_crowd"].to_numpy(zero_copy_only=False)[pairs].all(axis=0)]
+    return pairs[:, np.array([minhash.jaccard(sets[left], sets[right]) for left, right in pairs.T]) >= threshold]
+
+
+def _crowd_links(tile: pa.RecordBatch, sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """The pairs of rows in a tile's crowd that reach the threshold."""
+    crowd = np.flatnonzero(tile["in_crowd"].to_numpy(zero_copy_only=False))
+    if len(crowd) < 2:
+        return np.empty((2, 0), np.int64)
+    lower, not_higher = tile["side"].to_numpy()[crowd].searchsorted([_BOTH, _HIGHER])
+    similarity = minhash.jaccard_matrix([sets[row] for row in crowd], slice(not_higher), slice(lower, None))
+    left, right = np.nonzero(np.triu(similarity >= threshold, 1 - lower))
+    return np.stack([crowd[left], crowd[right + lower]])

@@ -131,6 +131,12 @@ def prune(
     return left, right
 
 
+def jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    """The exact similarity of two sorted sets."""
+    common = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
+    return common / (len(first) + len(second) - common)
+
+
 def jaccard_matrix(sets: Sequence[np.ndarray], rows: slice, columns: slice) -> np.ndarray:
     """The exact similarity of each of `sets[rows]` to each of `sets[columns]`."""
     sizes = np.array(list(map(len, sets)))

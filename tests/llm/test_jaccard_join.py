@@ -99,6 +99,25 @@ def test_texts_that_merely_share_a_long_passage_are_not_sent_to_verification(spa
     assert jaccard_join(texts).where("n_links > 0").isEmpty() and sent[0] < 1000
 
 
+def test_few_survivors_are_named_and_a_crowd_of_near_copies_lists_few_of_its_pairs(spark, monkeypatch):
+    rng, verify, seen = random.Random(12), joining._verify, []
+    popular, originals = prose(rng, 200), [prose(rng, 200) for _ in range(50)]
+    texts = [f"{original} {ending}" for original in originals for ending in ("one", "two")]
+    texts += [f"{popular} {number}" for number in range(400)]
+    monkeypatch.setattr(joining, "_verify", lambda visits, *rest: seen.append(visits) or verify(visits, *rest))
+    found = jaccard_join(documents(spark, enumerate(texts)))
+    assert bag(found.groupBy("n_links").count()) == bag([(1, 100), (399, 400)])
+    named = dict(seen[0].groupBy("in_crowd").agg(F.sum(F.size("partners"))).collect())
+    assert named[False] == 50 and named[True] <= joining._FEW_PARTNERS * 400
+
+
+def test_a_pair_that_was_dropped_is_not_verified():
+    tile = pa.record_batch({"node": [9, 7, 8], "side": [1] * 3, "in_crowd": [False] * 3, "partners": [[8], [], []]})
+    equal_sets = [np.arange(5, dtype=np.uint64)] * 3
+    assert joining._named_links(tile, equal_sets, 0.8).T.tolist() == [[0, 2]]
+    assert joining._crowd_links(tile, equal_sets, 0.8).size == 0
+
+
 def test_batches_are_recut_between_groups():
     batches = (pa.record_batch({"key": keys}) for keys in ([1, 2], [2, 2], [3], [3, 4]))
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2, 3, 3], [4]]
