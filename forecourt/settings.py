@@ -108,9 +108,10 @@ class RefreshSettings:
         """Check the settings. An unknown key is an error, so that a misspelt setting is never ignored."""
         values = dict(settings)
         targets = {name: _open_store(spark, **place) for name, place in values.pop("targets").items()}
+        optional = {key: values.pop(key) for key in ("journal_dir", "gzip_export") if key in values}
         return cls(
             source=_open_store(spark, **values.pop("source")),
-            destination=Destination(values.pop("export_dir"), targets, values.pop("journal_dir", None)),
+            destination=Destination(values.pop("export_dir"), targets, **optional),
             rules=CleaningRules(**values.pop("cleaning", {})),
             corrections=Corrections(**values.pop("corrections", {})),
             model=ModelChoice(**values.pop("model", {})),

@@ -13,17 +13,19 @@ ROWS_PER_FILE = 1_000_000
 
 _HANDOFF_FORMAT = {"header": True, "encoding": "UTF-8", "nullValue": "NA", "escape": '"'}
 _HANDOFF_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace the export at `path` with UTF-8 files that have a header, CRLF line ends and NA for null.
 
     Values are quoted where they need it. As in any text-mode file, a line feed inside a value is
-    written as CRLF too; `read_csv` turns it back.
+    written as CRLF too; `read_csv` turns it back. With `gzip`, the same bytes are stored as `.csv.gz` files.
     """
     rows.write.options(
         **_HANDOFF_FORMAT,
         **_HANDOFF_TIMES,
+        **(_QUICK_GZIP if gzip else {}),
         lineSep="\r\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -24,11 +24,15 @@ class Destination:
 
     A target that fails holds up no other. Its error is raised once the others are complete, and what it
     has missed stays in the journal, which lies in `journal_dir` or else in `_journal` among the exports.
+
+    As plain text, the export is several times as large as all other copies of a result together. Its files
+    are therefore compressed, unless `gzip_export` is turned off for a consumer that cannot read them.
     """
 
     export_dir: str
     targets: Mapping[str, Store]
     journal_dir: str | None = None
+    gzip_export: bool = True
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str | None = None) -> "Destination":
@@ -119,7 +123,8 @@ class Destination:
     def _write(self, due: Sequence[Result], recipient: str) -> None:
         tables, run_date = {result.table: self.journal.rows(result) for result in due}, due[0].run_date
         if recipient == EXPORT:
-            exports = [partial(write_csv, rows, f"{self.export_dir}/{table.name}") for table, rows in tables.items()]
+            export = partial(write_csv, gzip=self.gzip_export)
+            exports = [partial(export, rows, f"{self.export_dir}/{table.name}") for table, rows in tables.items()]
             concurrently(self.primary.spark, exports)
             return
         target = self.targets[recipient]
