@@ -125,6 +125,11 @@ def zip_folder(spark: SparkSession, folder: str, archive: str) -> None:
                 stream.transferTo(packed)
 
 
+def write_compact(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write Parquet to a new folder in little space, for results that are kept for long and in several copies."""
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+
+
 def write_marked(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet over any unfinished attempt, with a marker at the end even if the cluster turns markers off."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import Table
 from forecourt.sources.commit_log import CommitLog
-from forecourt.sources.files import child_names
+from forecourt.sources.files import child_names, write_compact
 from forecourt.workspace import concurrently
 
 OWED, ON_TIME, CAUGHT_UP, SUPERSEDED = "owed", "on_time", "caught_up", "superseded"
@@ -57,7 +57,7 @@ class RunJournal:
         """Compute and store a run's results, and owe them to the recipients in place of those that they replace."""
         checked = {table: table.conform(rows) for results in phases for table, rows in results.items()}
         folders = {table: f"{run_date}-{table.name}-{uuid4().hex}" for table in checked}
-        writes = [partial(rows.write.parquet, self._path(folders[table])) for table, rows in checked.items()]
+        writes = [partial(write_compact, rows, self._path(folders[table])) for table, rows in checked.items()]
         concurrently(self.spark, writes)
 
         with self._log.changing() as journal:

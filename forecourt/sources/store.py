@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import Table
 from forecourt.sources.commit_log import CommitLog
-from forecourt.sources.files import child_names, exists
+from forecourt.sources.files import child_names, exists, write_compact
 from forecourt.workspace import concurrently
 
 SNAPSHOT_COLUMN = "add_date"
@@ -171,10 +171,10 @@ class FolderStore:
         """Store rows where no reader looks yet."""
         name, rows = f"{self.name_of(table)}-{uuid4().hex}", table.conform(rows)
         if not table.dated:
-            rows.write.parquet(self._data(name))
+            write_compact(rows, self._data(name))
             return {_WHOLE: [name]}
         by_date = rows.withColumn("snapshot", F.col(SNAPSHOT_COLUMN)).hint("rebalance", "snapshot")
-        by_date.write.parquet(self._data(name), partitionBy="snapshot")
+        write_compact(by_date, self._data(name), partition_by="snapshot")
         children = (child for child in child_names(self.spark, self._data(name)) if child.startswith("snapshot="))
         return {child.removeprefix("snapshot="): [f"{name}/{child}"] for child in children}
 

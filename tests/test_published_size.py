@@ -2,6 +2,8 @@
 
 import gzip
 
+import pyarrow.parquet as pq
+
 from forecourt.schemas import SERIES_COUNTS
 from forecourt.settings import RefreshSettings
 from tests.rows import RUN_DATE
@@ -22,3 +24,10 @@ def test_the_export_is_the_same_text_in_a_fraction_of_the_space(spark, tmp_path)
     assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
     assert plain.read_bytes().startswith('series,count_s\r\n"朗逸, series 0",0\r\n'.encode())
     assert packed.stat().st_size < plain.stat().st_size / 4
+
+
+def test_the_journal_and_the_targets_store_results_with_zstandard(spark, tmp_path):
+    publish(spark, tmp_path)
+    for folder in ("export/_journal", "primary"):
+        files = (tmp_path / folder).rglob("part-*.parquet")
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
