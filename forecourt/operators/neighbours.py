@@ -9,6 +9,7 @@ The grids use `u` = weighted age + mileage and `v` = weighted age - mileage. The
 max(|du|, |dv|), and a cell's bounding box bounds it tightly.
 """
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import age_years
 from forecourt.functions.numbers import round_half_up
 from forecourt.operators.requests import REQUEST
-from forecourt.workspace import materialize, spread
+from forecourt.workspace import materialize
 
 # Cell widths are powers of two, so that the grids nest exactly in floating point.
 _COARSEST_WIDTH = 8.0
@@ -32,11 +33,13 @@ def nearest_listings_value(
     k: int = 20,
     age_weight: float = 3,
     points_per_cell: int = 256,
+    requests_per_task: int = 10_000,
 ) -> DataFrame:
     """Per distinct request: its `k` nearest listings and their ties, their radius, and the price they imply.
 
     The distance is `age_weight` * |difference in age| + |difference in mileage|, to six decimals.
-    `points_per_cell` only trades grid depth against the size of the last step.
+    `points_per_cell` only trades grid depth against the size of the last step. A task sorts the cells and
+    listings of at most about `requests_per_task` requests, so more requests make more tasks, not larger ones.
     """
     age = round_half_up(age_years("select_partition_month", "select_regdate"), 2)
     asked = materialize(
@@ -55,15 +58,16 @@ def nearest_listings_value(
     probe = ["ask", "series", "age", "select_mile", "u", "v"]
     cell = F.lit(0)
     position = _rotated(F.col("age") * age_weight, F.col("select_mile"))
-    frontier = spread(asked, "ask").withColumns({"cell": cell, **position})
+    tasks = max(asked.sparkSession.sparkContext.defaultParallelism, math.ceil(asked.count() / requests_per_task))
+    frontier = asked.repartition(tasks, "ask").withColumns({"cell": cell, **position})
     for cell, grid in _nested_grids(points, points_per_cell):
-        frontier = _within_reach(frontier.join(grid, ["series", "cell"]), k).selectExpr(*probe, "child AS cell")
+        frontier = _within_reach(frontier.join(grid, ["series", "cell"]), k, tasks).selectExpr(*probe, "child AS cell")
 
     apart = F.abs(F.col("user_years") - F.col("age")) * age_weight + F.abs(F.col("mile") - F.col("select_mile"))
     candidates = frontier.join(points.withColumn("cell", cell).drop("u", "v"), ["series", "cell"])
     measured = candidates.select("ask", "listings", "retention", (F.rint(apart * 1e6) / 1e6).alias("distance"))
     found = (
-        _with_radius(measured, "distance", k)
+        _with_radius(measured, "distance", k, tasks)
         .where("distance <= radius")
         .groupBy("ask")
         .agg(
@@ -95,7 +99,7 @@ def _nested_grids(points: DataFrame, points_per_cell: int) -> Iterator[tuple[Col
         parent, width = child, width / _REFINEMENT
 
 
-def _within_reach(cells: DataFrame, k: int) -> DataFrame:
+def _within_reach(cells: DataFrame, k: int, tasks: int) -> DataFrame:
     """The cells that may hold one of a request's neighbours, allowing for the rounding of distances."""
     bounded = cells.withColumns(
         {
@@ -104,12 +108,13 @@ def _within_reach(cells: DataFrame, k: int) -> DataFrame:
         }
     )
     reach = F.col("radius") * (1 + 1e-12) + 2 * _DISTANCE_UNIT
-    return _with_radius(bounded, "farthest", k).where(F.col("nearest") <= reach)
+    return _with_radius(bounded, "farthest", k, tasks).where(F.col("nearest") <= reach)
 
 
-def _with_radius(rows: DataFrame, distance: str, k: int) -> DataFrame:
+def _with_radius(rows: DataFrame, distance: str, k: int, tasks: int) -> DataFrame:
     """Add `radius`: the least `distance` that takes in `k` of a request's listings, else infinity."""
     outwards = Window.partitionBy("ask").orderBy(distance)
     taken_in = F.sum("listings").over(outwards.rowsBetween(Window.unboundedPreceding, 0))
-    sufficient = rows.withColumn("radius", F.when(taken_in >= k, F.col(distance)).otherwise(float("inf")))
+    dealt = rows.repartition(tasks, "ask")
+    sufficient = dealt.withColumn("radius", F.when(taken_in >= k, F.col(distance)).otherwise(float("inf")))
     return sufficient.withColumn("radius", F.min("radius").over(Window.partitionBy("ask")))

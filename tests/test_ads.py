@@ -1,6 +1,7 @@
 """Operators that avoid pairs and whole-ad windows, on crowded inputs, against statements that use both."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -23,6 +24,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 START = datetime(2018, 1, 1)
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_price_periods_with_many_changes_a_day(spark, tmp_path):
     chance = random.Random(1)
     sightings = (
@@ -119,3 +124,12 @@ def test_nearest_listings_with_ties_clumps_and_remote_requests(spark, tmp_path,
     market = read_clean(spark, folder, RUN_DATE)
     found = nearest_listings_value(typed_requests(cells).dropna(), known, market, points_per_cell=points_per_cell)
     assert_same_rows(found, run_sql(folder, statement("nearest_comparables_value")))
+
+
+def test_more_requests_are_searched_by_more_tasks(spark, nothing_is_small):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    dates = ("DATE '2015-09-19' AS select_regdate", "DATE '2018-09-18' AS select_partition_month")
+    asked = spark.range(tasks * 10_000).selectExpr("1L AS select_model_id", "id / 1e4 AS select_mile", *dates)
+    plan = plan_of(nearest_listings_value(asked, catalog({}), clean({})))
+    before_windows = re.findall(r"Window .*?hashpartitioning\(ask#\w+, (\d+)\)", plan, re.DOTALL)
+    assert set(before_windows) == {str(tasks)}
