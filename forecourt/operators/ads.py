@@ -84,6 +84,14 @@ def survival_curve(clean: DataFrame, run_date: date, quiet_days: int = 30) -> Da
     return durations.select("series", "days_listed", at_risk, "ended").withColumn("still_listed", surviving)
 
 
+def _with_ad_hash(rows: DataFrame) -> DataFrame:
+    """Add `ad_hash`, to stand before the `AD` columns wherever rows are sorted into ads.
+
+    Spark compares whole rows whenever their first sort key is equal, and there are only a few sites.
+    """
+    return rows.withColumn("ad_hash", F.hash(*AD))
+
+
 def latest_states(states: DataFrame) -> DataFrame:
     """Fold each ad's states into one: the latest update wins, then the latest load, then the lowest price.
 
@@ -100,23 +108,22 @@ def merge_spells(spells: DataFrame, gap: timedelta = RELISTING_GAP) -> DataFrame
     Spells that begin in the same slot of length `gap` always join. Folding those first leaves at
     most one row per slot for the ad's window, however often it was seen.
     """
-    slot = F.floor(epoch_micros("first_seen").cast("decimal(20)") / (gap // timedelta(microseconds=1)))
-    slots = _fold_spells(spells.withColumn("part", slot))
-    in_order = Window.partitionBy(*AD).orderBy("first_seen")
+    start = epoch_micros("first_seen")
+    slot = start - F.pmod(start, F.lit(gap // timedelta(microseconds=1)))
+    # Dealing by the hash alone serves both the window and the fold after it.
+    slots = _fold_spells(_with_ad_hash(spells).withColumn("part", slot)).repartition("ad_hash")
+    in_order = Window.partitionBy("ad_hash", *AD).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     relisted = slots.withColumn("relisted", F.col("first_seen") >= seen_until + F.lit(gap))
-    return _fold_spells(relisted.withColumn("part", F.count_if("relisted").over(in_order)))
+    return _fold_spells(relisted.withColumn("part", F.count_if("relisted").over(in_order))).drop("ad_hash")
 
 
 def _fold_spells(spells: DataFrame) -> DataFrame:
-    return (
-        spells.groupBy(*AD, "part")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("updates").alias("updates"),
-            F.min_by("first_quotes", F.struct("first_seen", "first_quotes")).alias("first_quotes"),
-            F.max_by("last_quotes", F.struct("last_seen", -F.col("last_quotes"))).alias("last_quotes"),
-        )
-        .drop("part")
+    keys = ["ad_hash", *AD, "part"]
+    folded = spells.groupBy(*keys).agg(
+        F.min(F.struct("first_seen", "first_quotes")).alias("opening"),
+        F.max(F.struct("last_seen", (-F.col("last_quotes")).alias("cheapness"))).alias("closing"),
+        F.sum("updates").alias("updates"),
     )
+    prices = ("opening.first_quotes", "-closing.cheapness AS last_quotes")
+    return folded.selectExpr(*keys, "opening.first_seen", "closing.last_seen", "updates", *prices)

@@ -133,3 +133,12 @@ def test_more_requests_are_searched_by_more_tasks(spark, nothing_is_small):
     plan = plan_of(nearest_listings_value(asked, catalog({}), clean({})))
     before_windows = re.findall(r"Window .*?hashpartitioning\(ask#\w+, (\d+)\)", plan, re.DOTALL)
     assert set(before_windows) == {str(tasks)}
+
+
+def test_spells_are_sorted_by_a_hash_of_the_ad_and_part_at_the_gap_before_and_after_1970():
+    times = [datetime(1970, 1, 1) + timedelta(hours=hours) for hours in (-400, -360, 360, 1079)]
+    seen = listings(*({"update_time": time, "quotes": quotes} for time in times for quotes in (50, 40)))
+    ends = ("update_time AS first_seen", "update_time AS last_seen", "quotes AS first_quotes", "quotes AS last_quotes")
+    spells = ads.merge_spells(seen.selectExpr(*ads.AD, *ends, "1 AS updates"))
+    assert set(re.findall(r"Sort \[(\w+)", plan_of(spells))) == {"ad_hash"}
+    assert bag(spells.drop(*ads.AD)) == {(*times[:2], 4, 40, 40): 1, (*times[2:], 4, 40, 40): 1}
