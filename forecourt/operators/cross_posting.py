@@ -24,6 +24,8 @@ from forecourt.workspace import materialize
 
 VEHICLE = ["id_che300", "regdate", "color", "location"]
 _PATCH = [*VEHICLE, "car_platform", "mile_cell", "time_cell"]
+# Cells are numbered as if a row of the grid had this many. Longer rows overlap, which only adds candidates.
+_ROW_LENGTH = 1 << 16
 
 
 def group_cross_posts(
@@ -31,50 +33,63 @@ def group_cross_posts(
 ) -> DataFrame:
     """Each fully described ad, with the number of ads of its car and the site and mileage of the first."""
     reach = {"mile": mile_tolerance, "time": time_tolerance // timedelta(microseconds=1)}
-    ads = materialize(
-        clean.dropna(subset=AD)
-        .groupBy(*AD)
-        .agg(F.min("update_time").alias("first_seen"))
-        .withColumns({"node": F.monotonically_increasing_id(), "time": epoch_micros("first_seen")})
-        .withColumns({f"{axis}_cell": F.floor(F.col(axis) / width) for axis, width in reach.items()})
-    )
-    labelled = ads.join(connected_components(_sparse_links(ads, reach)), "node", "left")
+    seen = clean.dropna(subset=AD).groupBy(*AD).agg(F.min("update_time").alias("first_seen"))
+    ads = _on_grid(materialize(_numbered(_on_grid(seen, reach))), reach)
+    components = connected_components(_sparse_links(ads, reach))
     cars = materialize(
-        labelled.where("component IS NOT NULL")
+        ads.join(components, "node")
         .groupBy("component")
-        .agg(F.min(F.struct("first_seen", "mile", "car_platform")).alias("lead"), F.count("*").alias("ads"))
+        .agg(F.min(F.struct("first_seen", "mile", "car_platform")).alias("lead"), F.count("*").alias("car_ads"))
+        .selectExpr("component", "lead.car_platform AS lead_platform", "lead.mile AS lead_mile", "car_ads")
     )
-    # An unlinked ad stands for itself; a null key would send all of them to one task.
-    with_cars = labelled.withColumn("component", F.coalesce("component", "node")).join(cars, "component", "left")
-    return with_cars.selectExpr(
+    return ads.join(components.join(cars, "component"), "node", "left").selectExpr(
         *AD,
         "first_seen",
-        "coalesce(lead.car_platform, car_platform) AS lead_platform",
-        "coalesce(lead.mile, mile) AS lead_mile",
-        "coalesce(ads, 1) AS car_ads",
+        "coalesce(lead_platform, car_platform) AS lead_platform",
+        "coalesce(lead_mile, mile) AS lead_mile",
+        "coalesce(car_ads, 1) AS car_ads",
     )
 
 
+def _on_grid(ads: DataFrame, reach: dict[str, float]) -> DataFrame:
+    timed = ads.withColumn("time", epoch_micros("first_seen"))
+    return timed.withColumns({f"{axis}_cell": F.floor(F.col(axis) / width) for axis, width in reach.items()})
+
+
+def _numbered(ads: DataFrame) -> DataFrame:
+    """Each ad with a `node` number and that of its `patch`, which later steps move in place of the descriptions."""
+    numbered = ads.repartition(*_PATCH).withColumn("node", F.monotonically_increasing_id())
+    return numbered.select(*AD, "first_seen", "node", F.min("node").over(Window.partitionBy(*_PATCH)).alias("patch"))
+
+
 def _facing_patches(ads: DataFrame) -> DataFrame:
     """For each patch, the patches of other sites around it, and the direction in which they lie.
 
-    One side steps in mileage and the other in time, which covers nine cells with three copies of each.
+    With a vehicle's patches sorted row by row of the grid, the nine cells around one are three short runs.
+    The window holds one row per site and cell, however many ads there are, and no patch is shuffled twice.
     """
-    patches = ads.groupBy(*_PATCH).agg(F.min("node").alias("patch"))
-    steps = F.explode(F.lit([-1, 0, 1]))
-    here = patches.withColumn("mile_step", steps).selectExpr(
-        "*", "mile_cell + mile_step AS meeting_mile", "time_cell AS meeting_time"
+    row_by_row = Window.partitionBy(*VEHICLE).orderBy("cell")
+    patch = F.struct("patch", "car_platform", "mile_cell", "time_cell")
+    runs = (
+        F.collect_list(patch).over(row_by_row.rangeBetween(middle - 1, middle + 1))
+        for middle in (-_ROW_LENGTH, 0, _ROW_LENGTH)
     )
-    there = patches.withColumn("time_step", steps).selectExpr(
-        *VEHICLE,
-        "mile_cell AS meeting_mile",
-        "time_cell - time_step AS meeting_time",
-        "car_platform AS other_platform",
-        "patch AS other_patch",
-        "time_step",
+    return (
+        ads.where("node = patch")
+        .select(*_PATCH, "patch")
+        .repartition(*VEHICLE)
+        .withColumn("cell", F.col("mile_cell") * _ROW_LENGTH + F.col("time_cell"))
+        .withColumn("around", F.concat(*runs))
+        .withColumn("other", F.explode("around"))
+        .where("car_platform != other.car_platform")
+        .selectExpr(
+            "patch",
+            "other.patch AS other_patch",
+            "other.mile_cell - mile_cell AS mile_step",
+            "other.time_cell - time_cell AS time_step",
+        )
+        .where("abs(mile_step) <= 1 AND abs(time_step) <= 1")
     )
-    facing = here.join(there, [*VEHICLE, "meeting_mile", "meeting_time"]).where("car_platform != other_platform")
-    return facing.select(*_PATCH, "patch", "other_patch", "mile_step", "time_step")
 
 
 def _sparse_links(ads: DataFrame, reach: dict[str, float]) -> DataFrame:
@@ -99,7 +114,7 @@ def _sparse_links(ads: DataFrame, reach: dict[str, float]) -> DataFrame:
             for axis, width in reach.items()
         ),
     )
-    sweeps = ads.join(materialize(_facing_patches(ads)), _PATCH).select("node", F.inline(F.array(offer, seeker)))
+    sweeps = ads.join(_facing_patches(ads), "patch").select("node", F.inline(F.array(offer, seeker)))
 
     for along, across in (("mile", "time"), ("time", "mile")):
         passed = Window.partitionBy("seeking", "offering").orderBy(along, "seeks")

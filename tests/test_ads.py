@@ -142,3 +142,23 @@ def test_spells_are_sorted_by_a_hash_of_the_ad_and_part_at_the_gap_before_and_af
     spells = ads.merge_spells(seen.selectExpr(*ads.AD, *ends, "1 AS updates"))
     assert set(re.findall(r"Sort \[(\w+)", plan_of(spells))) == {"ad_hash"}
     assert bag(spells.drop(*ads.AD)) == {(*times[:2], 4, 40, 40): 1, (*times[2:], 4, 40, 40): 1}
+
+
+def test_links_are_found_with_one_shuffle_of_the_vehicles_descriptions(monkeypatch, nothing_is_small):
+    plans = []
+
+    def noting_components(links):
+        plans.append(plan_of(links))
+        return connected_components(links)
+
+    monkeypatch.setattr("forecourt.operators.cross_posting.connected_components", noting_components)
+    cars = group_cross_posts(clean({}, {"car_platform": "b"}, {"car_platform": "b", "color": "red"}))
+    assert bag(cars, "color", "car_ads") == {("white", 2): 2, ("red", 1): 1}
+    assert len(re.findall(r"Exchange hashpartitioning\(.*color", plans[0])) == 1
+
+
+def test_ads_that_are_a_whole_row_of_cells_apart_in_time_are_not_linked():
+    delays = {"a": 0, "b": 1, "c": 2**16}
+    posted = ({"car_platform": site, "update_time": START + timedelta(seconds=late)} for site, late in delays.items())
+    cars = group_cross_posts(clean(*posted), time_tolerance=timedelta(seconds=1))
+    assert bag(cars, "car_platform", "car_ads") == {("a", 2): 1, ("b", 2): 1, ("c", 1): 1}
