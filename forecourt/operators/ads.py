@@ -98,7 +98,8 @@ def latest_states(states: DataFrame) -> DataFrame:
     The result is a valid input again, and neither order nor repetition affects it.
     """
     winner = F.max(F.struct("update_time", "load_time", (-F.col("quotes")).alias("cheapness"), "quotes"))
-    folded = states.groupBy(*AD).agg(F.min("first_seen").alias("first_seen"), winner.alias("winner"))
+    per_ad = _with_ad_hash(states).groupBy("ad_hash", *AD)
+    folded = per_ad.agg(F.min("first_seen").alias("first_seen"), winner.alias("winner"))
     return folded.selectExpr(*AD, "first_seen", "winner.update_time", "winner.load_time", "winner.quotes")
 
 

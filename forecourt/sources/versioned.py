@@ -13,15 +13,20 @@ from pyspark.sql.types import StructType
 from forecourt.functions.numbers import row_hash
 from forecourt.operators.joins import join_null_safe
 from forecourt.sources.files import child_names, is_complete, write_marked
-from forecourt.workspace import cached, is_small
+from forecourt.workspace import cached, estimated_bytes, is_small
 
 BUCKET_ROWS = 250_000
 _RANGES_PER_BUCKET = 16
 _PREFIX = "version="
+# Folders are folded together once they hold this many times as much as the largest of them.
+_FOLD_GROWTH = 4
 
 
 class _Part(NamedTuple):
-    """A folder with the changes of the versions from `first` to `last`. Its number of buckets is a power of two."""
+    """A folder with the changes of the versions from `first` to `last`. Its number of buckets is a power of two.
+
+    `rows` were counted before it was written. In a table with a fold, that leaves out the rows of the last version.
+    """
 
     last: int
     first: int
@@ -45,6 +50,8 @@ class VersionedTable:
 
     A job whose keys have no order should give the table a `fold` and look nothing up. Its batches are
     then stored as they come, and meet a key's earlier rows only when folders are taken in or read.
+    Such a batch is computed once, and neither held in memory nor bucketed. Folders are taken in, and
+    bucketed, when several of like size have gathered.
 
     A version counts once its write has finished, and a finished version is never written again. A
     job may therefore stop anywhere and repeat its last step. Nothing is deleted; see `expired`.
@@ -97,6 +104,9 @@ class VersionedTable:
         """Let `rows` replace, add to or fold into those of their keys, unless this version is already stored."""
         if self.holds(version):
             return
+        if self.fold:
+            self._fold_in(self._as_stored(rows), version)
+            return
         with cached(self._as_stored(rows)) as changed:
             size, taken = changed.count(), []
             for part in self._live():
@@ -109,6 +119,19 @@ class VersionedTable:
             with cached(self._current([changed, *map(self._scan, taken)])) as merged:
                 self._write(merged, merged.count(), first=taken[-1].first, last=version)
 
+    def _fold_in(self, batch: DataFrame, version: int) -> None:
+        live = self._live()
+        stored = [self._scan(part) for part in live]
+        sizes = [estimated_bytes(rows) for rows in stored]
+        due = (count for count in range(len(live), 1, -1) if sum(sizes[:count]) >= _FOLD_GROWTH * max(sizes[:count]))
+        if taken := stored[: next(due, 0)]:
+            earlier = reduce(DataFrame.union, taken)
+            merged = self._as_stored(batch.union(earlier))
+            self._write(merged, earlier.count(), first=live[len(taken) - 1].first, last=version)
+        else:
+            part = _Part(version, version, rows=0, buckets=1)
+            write_marked(batch.withColumn("bucket", F.lit(0)), f"{self.path}/{part.name}", partition_by="bucket")
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return (self.fold(rows) if self.fold else rows).to(self._empty().schema)
 

@@ -94,3 +94,15 @@ def test_reading_does_not_shuffle_the_rows_that_small_changes_leave_alone(spark,
         plan = rows._jdf.queryExecution().executedPlan().inputPlan()
         assert "hashpartitioning" not in plan.children().last().toString()
         assert bag(rows.groupBy("value").count()) == {(1, 19_998): 1, (updated, 2): 1, (9, 1): 1}
+
+
+def test_batches_of_like_size_are_folded_together_several_at_a_time(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], bucket_rows=2000, fold=totals)
+    for version in range(8):
+        keys = spark.range(version * 1000, version * 1000 + 1001)
+        table.upsert(keys.selectExpr("xxhash64(id) AS key", "1 AS value"), version)
+    assert bag(table.read().groupBy("value").count()) == {(1, 7994): 1, (2, 7): 1}
+    asked = spark.range(0, 8001, 1000).selectExpr("xxhash64(id) AS key")
+    assert bag(table.read(only=asked), "value") == {1: 2, 2: 7}
+    written = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count()
+    assert written < 2 * 8001 and len({Path(file).parent.parent for file in table.read().inputFiles()}) <= 4
