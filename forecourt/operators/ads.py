@@ -116,7 +116,7 @@ def merge_spells(spells: DataFrame, gap: timedelta = RELISTING_GAP) -> DataFrame
     in_order = Window.partitionBy("ad_hash", *AD).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     relisted = slots.withColumn("relisted", F.col("first_seen") >= seen_until + F.lit(gap))
-    return _fold_spells(relisted.withColumn("part", F.count_if("relisted").over(in_order))).drop("ad_hash")
+    return _fold_spells(relisted.withColumn("part", F.count_if("relisted").over(in_order))).drop("ad_hash", "part")
 
 
 def _fold_spells(spells: DataFrame) -> DataFrame:
