@@ -7,6 +7,7 @@ import pytest
 
 from forecourt.schemas import FINANCIALS, INVENTORY, SERIES_COUNTS, Table
 from forecourt.sources import files
+from forecourt.sources.commit_log import CommitLog
 from forecourt.sources.store import FolderStore
 from tests.comparison import write_tables
 from tests.rows import bag, financials, frame, inventory
@@ -81,6 +82,44 @@ def test_only_what_neither_reading_nor_rolling_back_needs_expires(spark, store):
     assert [bag(spark.read.parquet(path), "car_id") for path in store.expired()] == [{0: 1}] * 2
 
 
+def test_a_large_history_is_stored_without_a_shuffle_or_a_split_by_date(spark, store, monkeypatch, nothing_is_small):
+    history = spark.range(0, 600, 1, 2).selectExpr("id", "DATE '2018-09-18' - int(id % 52) * 7 AS add_date")
+    plans = []
+
+    def noting_write(rows, *arguments, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        files.write_compact(rows, *arguments, **options)
+
+    monkeypatch.setattr("forecourt.sources.store.write_compact", noting_write)
+    store.append(HISTORY, history)
+    assert [plan.count("Exchange") for plan in plans] == [0] and len(data_files(store)) == 2
+    assert bag(store.read(HISTORY)) == bag(history)
+
+
+def test_snapshots_that_were_written_together_are_replaced_one_by_one(store, nothing_is_small):
+    store.append(HISTORY, frame(HISTORY.ddl, [(1, DAYS[0]), (2, DAYS[1]), (3, DAYS[2]), (3, DAYS[2]), (4, None)]))
+    store.append(HISTORY, frame(HISTORY.ddl, [(5, DAYS[0]), (6, DAYS[1])]))
+    reader, before = store.pinned(), data_files(store)
+    store.replace_snapshot(HISTORY, frame(HISTORY.ddl, [(7, DAYS[0])]), DAYS[0])
+    assert sorted(bag(store.read(HISTORY), "id").elements()) == [2, 3, 3, 4, 6, 7] and not store.expired()
+    store.replace_snapshots(HISTORY, frame(HISTORY.ddl, [(8, DAYS[1]), (9, DAYS[2])]), DAYS[1:])
+    assert sorted(bag(store.read(HISTORY), "id").elements()) == [4, 7, 8, 9] and len(store.expired()) == 1
+    store.replace_snapshots(HISTORY, frame(HISTORY.ddl, []), DAYS[:2])
+    store.append(HISTORY, frame(HISTORY.ddl, [(10, DAYS[1])]))
+    assert sorted(bag(store.read(HISTORY), "id").elements()) == [4, 9, 10]
+    assert reader.read(HISTORY).count() == 7 and before.items() < data_files(store).items()
+
+
+def test_a_history_stored_in_a_folder_per_date_is_read_and_amended(spark, store):
+    rows = frame(HISTORY.ddl, [(1, DAYS[0]), (2, DAYS[1])]).selectExpr("*", "add_date AS snapshot")
+    rows.write.parquet(f"{store.folder}/_data/history-0", partitionBy="snapshot")
+    with CommitLog(spark, f"{store.folder}/_log").changing() as manifest:
+        parts = {str(day): [f"history-0/snapshot={day}"] for day in DAYS[:2]}
+        manifest["tables"] = {"history": {"ddl": HISTORY.ddl, "parts": parts}}
+    store.replace_snapshots(HISTORY, frame(HISTORY.ddl, [(3, DAYS[1]), (4, DAYS[2])]), DAYS[1:])
+    assert bag(store.read(HISTORY), "id") == {1: 1, 3: 1, 4: 1}
+
+
 def test_a_delivered_table_is_taken_over_and_its_file_left_alone(store, tmp_path):
     write_tables(tmp_path, financials=financials({}))
     delivered = data_files(store)
